@@ -22,9 +22,12 @@ def utc_month(timestamp: str) -> Column:
     return F.trunc(utc_day(timestamp), "month")
 
 
+def from_utc_day(timestamp: str, day: dt.date) -> Column:
+    """True from a UTC midnight on. The bare timestamp is compared, so Parquet can skip row groups."""
+    return F.expr(f"{timestamp} >= timestamp'{day} 00:00:00Z'")
+
+
 def in_utc_month(timestamp: str, month_start: dt.date) -> Column:
-    """A range test on the bare timestamp, which Parquet can use to skip row groups."""
+    """True within a UTC month."""
     following = (month_start + dt.timedelta(days=31)).replace(day=1)
-    return F.expr(
-        f"{timestamp} >= timestamp'{month_start} 00:00:00Z' AND {timestamp} < timestamp'{following} 00:00:00Z'"
-    )
+    return from_utc_day(timestamp, month_start) & ~from_utc_day(timestamp, following)

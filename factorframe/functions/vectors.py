@@ -32,11 +32,16 @@ def is_usable(vector: str, rank: int) -> Column:
     )
 
 
+def _sum_of(term: str, left: str, right: str, rank: int) -> Column:
+    if rank > LONGEST_UNROLLED:
+        terms = f"zip_with({left}, {right}, (a, b) -> {term.format(a='a', b='b')})"
+        return F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term)")
+    return F.expr(" + ".join(["0D", *(term.format(a=f"{left}[{f}]", b=f"{right}[{f}]") for f in range(rank))]))
+
+
 def dot(left: str, right: str, rank: int) -> Column:
     """Inner product, summed in factor order. Null if either vector is."""
-    if rank > LONGEST_UNROLLED:
-        return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, term) -> total + term)")
-    return F.expr(" + ".join(["0D", *(f"{left}[{f}] * {right}[{f}]" for f in range(rank))]))
+    return _sum_of("{a} * {b}", left, right, rank)
 
 
 def squared_length(vector: str, rank: int) -> Column:
@@ -44,6 +49,11 @@ def squared_length(vector: str, rank: int) -> Column:
     return dot(vector, vector, rank)
 
 
+def squared_distance(left: str, right: str, rank: int) -> Column:
+    """Squared Euclidean distance."""
+    return _sum_of("power({a} - {b}, 2)", left, right, rank)
+
+
 def divided(vector: str, divisor: str, rank: int) -> Column:
     """The vector with every value divided by a scalar."""
     return array_of(f"{vector}[{f}] / {divisor}" for f in range(rank))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorframe.functions.draws import gaussian_vector
-from factorframe.functions.vectors import is_usable, or_zeros
+from factorframe.functions.vectors import divided, is_usable, largest_magnitude, or_zeros, squared_length
 from factorframe.model import SIDES, Model
 from factorframe.operators.matrix import by_side
 
@@ -33,6 +33,17 @@ def densify_factors(factors: DataFrame, size: int, rank: int) -> DataFrame:
     )
 
 
+def unit_vectors(factors: DataFrame, rank: int) -> DataFrame:
+    """``(id, features)`` scaled to length 1, without the zero vectors.
+
+    Dividing by the largest value first keeps the squares of very small and very large values in range.
+    """
+    scaled = factors.withColumn("scale", largest_magnitude("features")).where("scale > 0")
+    scaled = scaled.select("id", divided("features", "scale", rank).alias("features"))
+    measured = scaled.withColumn("length", F.sqrt(squared_length("features", rank)))
+    return measured.select("id", divided("features", "length", rank).alias("features"))
+
+
 def merge_factors(base: Model, replacements: Model) -> Model:
     """Upsert: a replacement takes the place of the base vector of its id, and all other vectors are kept."""
     if base.rank != replacements.rank:

@@ -37,6 +37,16 @@ def rejection_reason() -> Column:
     return F.when(~has_cell(), "bad_id").when(~is_observation(), "bad_rating")
 
 
+def cell_fold(num_folds: int) -> Column:
+    """``(row_id + col_id) mod num_folds``. Repeats of a cell share a fold, and every id is spread over all folds."""
+    return F.expr(f"int((row_id % {num_folds} + col_id % {num_folds}) % {num_folds})")
+
+
+def is_held_out() -> Column:
+    """True for the fifth of the cells that validates a model instead of training it."""
+    return cell_fold(5) == 0
+
+
 def by_side(cells: DataFrame, *columns: Column | str) -> DataFrame:
     """Each row twice, as ``(side, id, *columns)``: once for its row and once for its column, in one scan."""
     return cells.select(F.expr("stack(2, 'w', row_id, 'h', col_id) AS (side, id)"), *columns)

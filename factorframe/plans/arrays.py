@@ -1,4 +1,4 @@
-"""Moving equal-length vectors between Arrow and NumPy, and the few reductions that need it."""
+"""Moving equal-length vectors between Arrow and NumPy, and the small dense algebra that needs it."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,18 +23,29 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(count + 1, dtype=np.int32) * width, matrix.ravel())
 
 
-def gram_matrix(rows: DataFrame, vector: str, width: int) -> np.ndarray:
-    """The sum of ``v vᵀ`` over all rows. Each task contributes one ``width × width`` partial sum."""
+def triangular_factor(rows: DataFrame, vector: str, width: int) -> np.ndarray:
+    """The ``width × width`` factor R in the QR decomposition of a tall matrix, so that ``RᵀR`` is the sum of ``v vᵀ``.
 
-    def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((width, width))
+    Each task boils its rows down to one such factor, and the factors are boiled down in the same way. Unlike
+    summing ``v vᵀ``, this does not square the condition number.
+    """
+
+    def boil_down(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        factor = np.zeros((width, width))
         for batch in batches:
-            block = to_matrix(batch[vector], width)
-            total += block.T @ block
-        yield pa.record_batch({"entry": np.arange(total.size), "value": total.ravel()})
-
-    partial_sums = rows.select(vector).mapInArrow(partial_sum, "entry long, value double")
-    gram = np.zeros(width * width)
-    for entry, value in partial_sums.groupBy("entry").agg(F.sum("value")).collect():
-        gram[entry] = value
-    return gram.reshape(width, width)
+            factor = np.linalg.qr(np.vstack([factor, to_matrix(batch[vector], width)]), mode="r")
+        yield pa.record_batch({vector: to_vectors(factor)})
+
+    schema = f"{vector} array<double>"
+    factor = rows.select(vector).mapInArrow(boil_down, schema).repartition(1).mapInArrow(boil_down, schema).collect()
+    return np.array([row[vector] for row in factor]) if factor else np.zeros((width, width))
+
+
+def times_matrix(vector: str, matrix: np.ndarray) -> Column:
+    """A vector column multiplied from the right by a small matrix."""
+
+    @F.arrow_udf("array<double>")
+    def multiply(vectors: pa.Array) -> pa.Array:
+        return to_vectors(to_matrix(vectors, len(matrix)) @ matrix)
+
+    return multiply(vector)

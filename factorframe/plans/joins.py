@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,77 +51,47 @@ def hot_keys(facts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     return small_table(spark, hot, counts.select(*keys, F.lit(1).alias("_fanout")).schema) if hot else None
 
 
-class Lookup:
-    """Joins tables onto one set of facts by the same key, finding the hot keys at most once."""
-
-    def __init__(self, facts: DataFrame, keys: str | Sequence[str]):
-        self.facts = facts
-        self.keys = [keys] if isinstance(keys, str) else list(keys)
-
-    @cached_property
-    def _hot(self) -> DataFrame | None:
-        return hot_keys(self.facts, self.keys)
-
-    def join(
-        self,
-        table: DataFrame,
-        how: str = "left",
-        *,
-        onto: DataFrame | None = None,
-        also_on: Sequence[str] = (),
-        at_most_bytes: int | None = None,
-    ) -> DataFrame:
-        """Join ``table`` onto the facts, or ``onto`` rows derived from them that have the same key skew."""
-        on = [*self.keys, *also_on]
-        if fits_broadcast(table, at_most_bytes):
-            return (self.facts if onto is None else onto).join(F.broadcast(table), on, how)
-        left = self._salted_facts() if onto is None else self._salted(onto)
-        if self._hot is None:
-            return left.join(table, on, how)
-        copies = F.explode(F.sequence(F.lit(0), F.col("_fanout") - 1))
-        right = self._with_fanout(table).withColumn("_salt", copies).drop("_fanout")
-        return left.join(right, [*on, "_salt"], how).drop("_salt")
-
-    def _with_fanout(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self._hot), self.keys, "left").fillna({"_fanout": 1})
-
-    def _salted(self, rows: DataFrame) -> DataFrame:
-        if self._hot is None:
-            return rows
-        # The input partition separates even identical rows and, unlike a random salt, is the same on a retry.
-        salt = F.pmod(F.spark_partition_id(), F.col("_fanout"))
-        return self._with_fanout(rows).withColumn("_salt", salt).drop("_fanout")
-
-    def _salted_facts(self) -> DataFrame:
-        return self._salted(self.facts)
-
-
-class RepeatedLookup(Lookup):
-    """A lookup for loops. The facts are shuffled and sorted once at most; after that only the tables move."""
-
-    _placed: DataFrame | None = None
-
-    def _salted_facts(self) -> DataFrame:
-        if self._placed is None:
-            on = self.keys if self._hot is None else [*self.keys, "_salt"]
-            width = shuffle_width(self.facts.sparkSession)
-            self._placed = self._salted(self.facts).repartition(width, *on).sortWithinPartitions(*on).persist()
-            self._placed.count()
-        return self._placed
-
-    def __enter__(self) -> RepeatedLookup:
-        return self
-
-    def __exit__(self, *_) -> None:
-        if self._placed is not None:
-            self._placed.unpersist()
-
-
-def lookup(facts: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
-    """One skew-safe join of a keyed table onto facts."""
-    return Lookup(facts, keys).join(table, how)
-
-
-def lookup_both_axes(cells: DataFrame, by_row: DataFrame, by_col: DataFrame, how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    *,
+    skewed_like: DataFrame | None = None,
+    also_on: Sequence[str] = (),
+    at_most_bytes: int | None = None,
+) -> DataFrame:
+    """Join a table onto facts without sending all facts of a hot key to one task.
+
+    Args:
+        facts: the large side, which may be skewed.
+        table: the side with few rows per key.
+        keys: the join columns on which the facts may be skewed.
+        how: ``left``, ``inner``, ``semi`` or ``anti``.
+        skewed_like: cheaper rows with the same key distribution as the facts, to look for hot keys in.
+        also_on: further join columns.
+        at_most_bytes: a proven bound on the table's size, where the optimizer's estimate is of no use.
+    """
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    on = [*keys, *also_on]
+    if fits_broadcast(table, at_most_bytes):
+        return facts.join(F.broadcast(table), on, how)
+    hot = hot_keys(facts if skewed_like is None else skewed_like, keys)
+    if hot is None:
+        return facts.join(table, on, how)
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.expr(salt)).drop("_fanout")
+
+    # The input partition separates even identical rows and, unlike a random salt, is the same on a retry.
+    spread = salted(facts, "pmod(spark_partition_id(), coalesce(_fanout, 1))")
+    copied = salted(table, "explode(sequence(0, coalesce(_fanout, 1) - 1))")
+    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def lookup_both_axes(
+    cells: DataFrame, by_row: DataFrame, by_col: DataFrame, how: str = "left", at_most_bytes: int | None = None
+) -> DataFrame:
     """Join one table on ``row_id`` and another on ``col_id``."""
-    return Lookup(cells, "col_id").join(by_col, how, onto=lookup(cells, by_row, "row_id", how))
+    with_rows = lookup(cells, by_row, "row_id", how, at_most_bytes=at_most_bytes)
+    return lookup(with_rows, by_col, "col_id", how, skewed_like=cells, at_most_bytes=at_most_bytes)

@@ -10,7 +10,9 @@ import re
 import tempfile
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from factorframe.filesystem import OwnedFolder
 
+_scope: ContextVar[list[OwnedFolder]] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -38,8 +42,23 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> OwnedFolder:
-    """A new folder for working data, which goes away when the application ends."""
-    return OwnedFolder(spark, f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}")
+    """A new folder for working data. It goes away with the enclosing ``scratch_scope``, or else the application."""
+    folder = OwnedFolder(spark, f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}")
+    _scope.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the working tables made inside the block when it ends. Long-running applications need this."""
+    folders: list[OwnedFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -33,7 +33,7 @@ from factorframe.operators.factors import start_vector
 from factorframe.operators.matrix import Shape
 from factorframe.plans.workspace import Checkpoints, materialize, save_and_measure, scratch_folder, shuffle_width
 from factorframe.training.settings import Diverged, Settings
-from factorframe.training.tiles import STATE_COLUMNS, STATE_SCHEMA, TILE_SCHEMA, pack_tile, train_tile
+from factorframe.training.tiles import NEVER, STATE_COLUMNS, STATE_SCHEMA, TILE_SCHEMA, pack_tile, train_tile
 
 TILE_SIZE = 1_000_000
 TURNS_PER_LEG = 12
@@ -112,9 +112,18 @@ class TrainingGrid:
         return max(TURNS_PER_LEG // max(len(self._turns), 1), 1)
 
     def start(
-        self, settings: Settings, model: Model | None = None, epoch: int = 0, track_loss: bool = False
+        self,
+        settings: Settings,
+        model: Model | None = None,
+        epoch: int = 0,
+        *,
+        track_loss: bool = False,
+        keep_unobserved: bool = False,
     ) -> DataFrame:
-        """The state of all observed ids before an epoch: the model's vectors or zeros, or else seeded vectors."""
+        """The state of all observed ids before an epoch: the model's vectors or zeros, or else seeded vectors.
+
+        With ``keep_unobserved``, the model's other vectors are part of the state too, and are never due.
+        """
         ids = self._first_stops.selectExpr(
             "*",
             "if(key < 0, 'h', 'w') AS side",
@@ -126,8 +135,13 @@ class TrainingGrid:
         elif model.rank != settings.rank:
             raise ValueError(f"cannot train rank {settings.rank} from a model of rank {model.rank}")
         else:
-            state = ids.join(model.vectors(), ["side", "id"], "left")
-            state = state.withColumn("features", or_zeros("features", model.rank))
+            state = ids.join(model.vectors(), ["side", "id"], "full" if keep_unobserved else "left").withColumns(
+                {
+                    "key": F.expr("if(side = 'w', id, ~id)"),
+                    "due": F.coalesce("due", F.lit(NEVER)),
+                    "features": or_zeros("features", model.rank),
+                }
+            )
         if settings.nonnegative:
             state = state.withColumn("features", F.expr("transform(features, value -> abs(value))"))
         if track_loss:

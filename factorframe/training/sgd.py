@@ -7,24 +7,21 @@ observations, their visit order and the settings, and not on the cluster, on par
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from factorframe.model import Model
 from factorframe.operators.blocks import stratify, visit_order
 from factorframe.operators.matrix import Shape, measure_shape
 from factorframe.operators.scoring import squared_loss
-from factorframe.plans.workspace import Checkpoints, small_table, write_table
-from factorframe.sources.versions import Versions, sequence_label
+from factorframe.plans.workspace import small_table
+from factorframe.sources.versions import Versions
 from factorframe.training.grid import TILE_SIZE, TrainingGrid, model_of, reported_losses
+from factorframe.training.progress import DurableProgress, Progress, checksum, fingerprint
 from factorframe.training.settings import Settings
-from factorframe.training.tiles import STATE_SCHEMA
 
 HISTORY_SCHEMA = "epoch int, loss double, rmse double"
 
@@ -79,17 +76,22 @@ def factorize(
     Raises:
         Diverged: if a factor stops being finite.
     """
-    if progress_dir is None:
-        progress = _Progress()
-    else:
-        run = _fingerprint(observed.select(*visit_order(order)), start, replace(settings, epochs=0), track_loss)
-        progress = _DurableProgress(Versions(observed.sparkSession, f"{progress_dir}/{run}"), settings)
+    progress = Progress()
+    if progress_dir is not None:
+        inputs = [observed.select(*visit_order(order)), *([start.vectors()] if start else [])]
+        run = fingerprint(checksum(*inputs), replace(settings, epochs=0), track_loss)
+        progress = DurableProgress(Versions(observed.sparkSession, f"{progress_dir}/{run}"), settings.epochs - 1)
+    if progress.state is not None:
+        start = model_of(progress.state, settings.rank)
     with training_grid(observed, settings.num_blocks, order, tile_size=tile_size) as grid:
-        state = grid.start(settings, progress.model or start, progress.epochs_done, track_loss)
+        state = grid.start(settings, start, progress.epochs_done, track_loss=track_loss)
         stride = save_every or grid.epochs_per_leg
         for first in range(progress.epochs_done, settings.epochs, stride):
             epochs = range(first, min(first + stride, settings.epochs))
-            state = progress.advance(partial(grid.train, state, settings, epochs, track_loss=track_loss), epochs, track_loss)
+            with progress.saving(epochs.stop) as save:
+                state = grid.train(state, settings, epochs, save, track_loss)
+                if track_loss:
+                    progress.losses |= reported_losses(state)
     model = model_of(state, settings.rank)
     if not track_loss:
         return Fit(model, grid.shape)
@@ -102,49 +104,3 @@ def _history(observed: DataFrame, final: Model, losses: dict[int, float], epochs
     by_epoch = [final_loss if epoch == epochs - 1 else losses.get(epoch, 0.0) for epoch in range(epochs)]
     rows = [(epoch, loss, math.sqrt(loss / n_obs) if n_obs else None) for epoch, loss in enumerate(by_epoch)]
     return small_table(observed.sparkSession, rows, HISTORY_SCHEMA)
-
-
-def _fingerprint(visits: DataFrame, start: Model | None, *settings: object) -> str:
-    """A name for a run that changes with its data or settings, so that no run continues from another's progress."""
-    tables = [visits] if start is None else [visits, start.vectors()]
-    hashes = [rows.select(F.xxhash64(*rows.columns).cast("decimal(38, 0)").alias("hash")) for rows in tables]
-    checksum = (hashes[0] if start is None else hashes[0].union(hashes[1])).agg(F.sum("hash")).collect()[0][0]
-    return hashlib.sha256(repr((checksum, visits.columns, settings)).encode()).hexdigest()[:16]
-
-
-class _Progress:
-    """How far a run has come. The state is kept for the length of the application only."""
-
-    def __init__(self) -> None:
-        self.epochs_done = 0
-        self.model: Model | None = None
-        self.losses: dict[int, float] = {}
-        self._checkpoints = Checkpoints()
-
-    def advance(self, train, epochs: range, track_loss: bool) -> DataFrame:
-        return self._measured(train(self._checkpoints.save), track_loss)
-
-    def _measured(self, state: DataFrame, track_loss: bool) -> DataFrame:
-        if track_loss:
-            self.losses |= reported_losses(state)
-        return state
-
-
-class _DurableProgress(_Progress):
-    """Progress that a later application can pick up: one committed version per save."""
-
-    def __init__(self, versions: Versions, settings: Settings):
-        super().__init__()
-        self._versions = versions
-        saved = {int(label): path for label, path in versions.complete().items() if int(label) <= settings.epochs}
-        if saved:
-            self.epochs_done = max(saved)
-            path = saved[self.epochs_done]
-            self.model = model_of(versions.spark.read.schema(STATE_SCHEMA).parquet(path), settings.rank)
-            self.losses = dict(versions.note(path)["losses"])
-
-    def advance(self, train, epochs: range, track_loss: bool) -> DataFrame:
-        with self._versions.writing(sequence_label(epochs.stop)) as draft:
-            state = self._measured(train(partial(write_table, path=draft.path)), track_loss)
-            draft.note["losses"] = list(self.losses.items())
-        return state
