@@ -15,7 +15,8 @@ DECIMAL = INTEGER + r"(?:\.[0-9]+)?"
 
 
 def _matching(field: Column, pattern: str) -> Column:
-    return F.nullif(F.regexp_extract(field, rf'\A{PADDING}("?)({pattern})\1{PADDING}\z', 2), F.lit(""))
+    """The field without quotes if it has this form, else null. Casts to numbers skip the padding themselves."""
+    return F.when(field.rlike(rf'\A{PADDING}("?){pattern}\1{PADDING}\z'), F.replace(field, F.lit('"')))
 
 
 def integer_field(field: Column) -> Column:

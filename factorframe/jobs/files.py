@@ -15,13 +15,13 @@ from factorframe.sources import model_files, rating_files
 from factorframe.sources.model_export import write_factors
 from factorframe.sources.model_files import ModelFiles
 from factorframe.sources.snapshots import Snapshots
-from factorframe.sources.tables import read_table, table_path
+from factorframe.sources.tables import table_path
 
 FINAL_W, FINAL_H = "w.csv", "h.csv"
 
 
 def _parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rating_files.parse_lines(read_table(spark, data_dir, "rating_lines"))
+    return rating_files.parse_lines(rating_files.read_lines(spark, table_path(data_dir, "rating_lines")))
 
 
 def _final_model(spark: SparkSession, data_dir: str) -> ModelFiles:

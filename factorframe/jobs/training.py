@@ -88,6 +88,13 @@ def sgd_stratum_pass(spark: SparkSession, data_dir: str, stratum: int = 1, epoch
     return factor_values(sgd_pass(observed, model, Settings(num_blocks=3), epoch, stratum, EVENT_ORDER).vectors())
 
 
+def factorize_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = STANDARD
+) -> DataFrame:
+    """Factorize the typed ratings from seeded vectors, and write factor tables that the other jobs can read."""
+    return _saved_values(factorize(observed_ratings(spark, data_dir), settings, order=EVENT_ORDER).model, out_dir)
+
+
 def factorize_warm_start(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the stored model further on many blocks. A rerun into the same folder resumes after the last epoch saved."""
     out_dir = output_folder(spark, out_dir)

@@ -66,5 +66,6 @@ class Model:
 
 def factor_values(vectors: DataFrame, name: str = "value") -> DataFrame:
     """Replace the ``features`` column by one row per ``factor`` and its value."""
-    exploded = F.posexplode("features").alias("factor", name)
+    # The inner form would make Spark test for empty vectors first, and compute every vector twice to do so.
+    exploded = F.posexplode_outer("features").alias("factor", name)
     return vectors.select(*(exploded if column == "features" else column for column in vectors.columns))

@@ -11,21 +11,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from factorframe.model import AXIS, SIDES
 from factorframe.operators.matrix import Shape, by_side, degrees, measure_shape
 from factorframe.plans.running import number_rows_with_copies, running_sum
 from factorframe.plans.workspace import small_table
 
 
-def _labelled(observed: DataFrame, row_block: str, col_block: str, num_blocks: int | str) -> DataFrame:
+def _labelled(observed: DataFrame, row_block: str, col_block: str, num_blocks: int) -> DataFrame:
     blocked = observed.selectExpr("*", f"int({row_block}) AS row_block", f"int({col_block}) AS col_block")
     return blocked.selectExpr("*", f"pmod(row_block - col_block, {num_blocks}) AS stratum")
 
 
-def _equal_width(observed: DataFrame, shape: Shape, num_blocks: int | str) -> DataFrame:
-    def block(axis: str, size: int) -> str:
-        return f"{axis} div ({max(size - 1, 0)}L div {num_blocks} + 1)"
-
-    return _labelled(observed, block("row_id", shape.n_rows), block("col_id", shape.n_cols), num_blocks)
+def _range_block(position: str, size: int, num_blocks: int | str) -> str:
+    """SQL for ``position div ceil(size / num_blocks)``."""
+    return f"int({position} div ({max(size - 1, 0)}L div {num_blocks} + 1))"
 
 
 def _require_blocks(num_blocks: int) -> None:
@@ -39,7 +38,9 @@ def stratify(observed: DataFrame, num_blocks: int, shape: Shape | None = None) -
     The width is rounded up, so the last blocks may be empty.
     """
     _require_blocks(num_blocks)
-    return _equal_width(observed, shape or measure_shape(observed), num_blocks)
+    shape = shape or measure_shape(observed)
+    row_block, col_block = (_range_block(AXIS[side], shape.size(side), num_blocks) for side in SIDES)
+    return _labelled(observed, row_block, col_block, num_blocks)
 
 
 def stratify_at_random(observed: DataFrame, num_blocks: int, seed: int) -> DataFrame:
@@ -64,6 +65,29 @@ def number_visits(strata: DataFrame, order: Sequence[str]) -> DataFrame:
     return number_rows_with_copies(strata, ["stratum", "row_block"], visit_order(order), "visit_no")
 
 
+def _vectors_per_block(labelled: DataFrame, shape: Shape, candidates: list[int]) -> DataFrame:
+    """One row per candidate, block and id in that block, from observations with a ``stratum_<n>`` per candidate.
+
+    Each id's strata are gathered as bits, so that one shuffle of one row per id serves all candidates.
+    """
+    words = [
+        f"struct({n} AS num_blocks, {first} AS first,"
+        f" bit_or(if(stratum_{n} div 64 = {first // 64}, shiftleft(1L, stratum_{n} % 64), 0L)) AS bits)"
+        for n in candidates
+        for first in range(0, n, 64)
+    ]
+    ids = by_side(labelled, *(f"stratum_{n}" for n in candidates)).groupBy("side", "id")
+    stops = (
+        ids.agg(F.expr(f"array({', '.join(words)})").alias("words"))
+        .selectExpr("side", "id", "inline_outer(words)")
+        .selectExpr("*", "explode(sequence(first, least(first + 64, num_blocks) - 1)) AS stratum")
+        .where("getbit(bits, stratum - first) = 1")
+    )
+    of_row, of_col = (_range_block("id", shape.size(side), "num_blocks") for side in SIDES)
+    row_block = f"if(side = 'w', {of_row}, pmod({of_col} + stratum, num_blocks))"
+    return stops.selectExpr("num_blocks", "stratum", f"{row_block} AS row_block")
+
+
 def block_load_profile(observed: DataFrame, candidates: Sequence[int]) -> DataFrame:
     """The load and skew of every stratum, for each candidate number of blocks.
 
@@ -72,15 +96,20 @@ def block_load_profile(observed: DataFrame, candidates: Sequence[int]) -> DataFr
     """
     for num_blocks in candidates:
         _require_blocks(num_blocks)
-    tried = observed.select("row_id", "col_id", F.explode(F.lit(sorted(set(candidates)))).alias("num_blocks"))
-    strata = _equal_width(tried, measure_shape(observed), "num_blocks")
+    candidates = sorted(set(candidates))
+    shape = measure_shape(observed)
+    labelled = observed.select("row_id", "col_id")
+    for n in candidates:
+        names = {"stratum": f"stratum_{n}", "row_block": f"row_block_{n}"}
+        labelled = stratify(labelled, n, shape).drop("col_block").withColumnsRenamed(names)
     block = ["num_blocks", "stratum", "row_block"]
+    every_grid = ", ".join(f"{n}, stratum_{n}, row_block_{n}" for n in candidates)
+    sizes = labelled.groupBy(*labelled.columns[2:]).count()
+    sizes = sizes.selectExpr(f"stack({len(candidates)}, {every_grid})", "count", "0L").toDF(*block, "n_obs", "n_vectors")
     loads = (
-        by_side(strata, *block)
-        .groupBy(*block, "side", "id")
-        .agg(F.count_if(F.col("side") == "w").alias("n_obs"))
+        sizes.union(_vectors_per_block(labelled, shape, candidates).selectExpr("*", "0L", "1L"))
         .groupBy(*block)
-        .agg(F.sum("n_obs").alias("n_obs"), F.count("*").alias("n_vectors"))
+        .agg(F.sum("n_obs").alias("n_obs"), F.sum("n_vectors").alias("n_vectors"))
         .drop("row_block")
     )
     every_stratum = [(num_blocks, stratum, 0, 0) for num_blocks in candidates for stratum in range(num_blocks)]

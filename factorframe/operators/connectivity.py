@@ -15,6 +15,9 @@ from factorframe.plans.joins import lookup, lookup_both_axes, sized
 from factorframe.plans.workspace import Checkpoints, materialize, save_and_measure
 
 LINKS_PER_TASK = 4_000_000
+PLAIN_PASSES = 2
+# A node is a row id, or the bitwise complement of a column id.
+SIDE_AND_ID = ("if(node < 0, 'h', 'w') AS side", "if(node < 0, ~node, node) AS id")
 
 
 def _roots(links: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -84,36 +87,63 @@ def components(observed: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Dat
         F.expr("count_if(node >= 0) AS n_rows"),
         F.expr("count_if(node < 0) AS n_cols"),
     )
-    return lookup(roots, sized(regions), "root").selectExpr(
-        "if(node < 0, 'h', 'w') AS side", "if(node < 0, ~node, node) AS id", "component", "n_rows", "n_cols"
-    )
+    return lookup(roots, sized(regions), "root").selectExpr(*SIDE_AND_ID, "component", "n_rows", "n_cols")
+
+
+def _follow_cascades(cells: DataFrame, fragile: DataFrame, min_degree: int, tasks: int) -> DataFrame:
+    """``(side, id)`` of the ids that are bound to fall, judged only by the cells between the ``fragile`` ids.
+
+    An id's full degree minus the cells that one task sees it lose is an upper bound on what it keeps. Each task can
+    therefore peel its own share of these cells to the end, and never condemns a member of the core.
+    """
+
+    def peel(share: pa.Table) -> pa.Table:
+        nodes, first, ends = np.unique([share["row_id"], ~share["col_id"].to_numpy()], return_index=True, return_inverse=True)
+        degree = np.concatenate([share["row_degree"], share["col_degree"]])[first]
+        while (lost := (degree[ends] < min_degree).any(axis=0)).any():
+            degree -= np.bincount(ends[:, lost].ravel(), minlength=len(nodes))
+            ends = ends[:, ~lost]
+        return pa.table({"node": nodes[degree < min_degree]})
+
+    between = lookup_both_axes(cells, *split_sides(fragile, "degree", ("row_degree", "col_degree")), "inner")
+    shares = between.withColumn("task", F.pmod(F.hash("row_id"), F.lit(tasks))).groupBy("task")
+    return shares.applyInArrow(peel, "node bigint").selectExpr(*SIDE_AND_ID)
 
 
 def dense_core(observed: DataFrame, min_degree: int) -> DataFrame:
     """``(side, id, core_degree)``: the largest submatrix in which every id has at least ``min_degree`` cells.
 
-    Ids that fall short are peeled off until none is left. The cells are written once and never shuffled again
-    while the peeled ids fit a broadcast: each pass only subtracts their cells from the degrees of the rest.
+    Ids that fall short are peeled off until none is left. The cells are written once, and each pass only subtracts
+    the peeled ids' cells from the degrees of the rest. If that drags on, as it does when each id takes just the next
+    one with it, such cascades are followed to their end within a pass.
     """
     cells = materialize(observed.select("row_id", "col_id").distinct())
-    short = F.col("degree") < min_degree
-    checkpoints = Checkpoints()
+    short, fragile = F.col("degree") < min_degree, F.col("degree") < 2 * min_degree
+    checkpoints = Checkpoints(keep=2)
     standing = degrees(cells)
-    while True:
-        standing, counts = save_and_measure(standing, checkpoints.save, peeled=F.count_if(short))
-        if not counts["peeled"]:
-            return standing.withColumnRenamed("degree", "core_degree")
-        peeled = split_sides(standing.where(short).withColumn("peeled", short), "peeled", ("row_peeled", "col_peeled"))
+    for passes in itertools.count():
+        standing, counts = save_and_measure(
+            standing, checkpoints.save, short=F.count_if(short), fragile=F.count_if(fragile)
+        )
+        if not counts["short"]:
+            break
+        peeled, rest, most_peeled = standing.where(short), standing.where(~short), counts["short"]
+        if passes >= PLAIN_PASSES:
+            tasks = 2 * min_degree * counts["fragile"] // LINKS_PER_TASK + 1
+            doomed = _follow_cascades(cells, standing.where(fragile), min_degree, tasks)
+            peeled = checkpoints.save(doomed.union(peeled.drop("degree")).distinct())
+            rest, most_peeled = standing.join(peeled, ["side", "id"], "anti"), counts["fragile"]
+        flags = split_sides(peeled.withColumn("peeled", F.lit(True)), "peeled", ("row_peeled", "col_peeled"))
         losses = (
-            lookup_both_axes(cells, *peeled, at_most_bytes=16 * counts["peeled"])
+            lookup_both_axes(cells, *flags, at_most_bytes=16 * most_peeled)
             .where("row_peeled OR col_peeled")
             .selectExpr("if(row_peeled, 'h', 'w') AS side", "if(row_peeled, col_id, row_id) AS id", "-1L AS degree")
         )
         standing = (
-            standing.where(~short)
-            .unionByName(losses)
+            rest.unionByName(losses)
             .groupBy("side", "id")
             .agg(F.sum("degree").alias("degree"), F.expr("max(degree) > 0").alias("was_standing"))
             .where("was_standing")
             .drop("was_standing")
         )
+    return standing.withColumnRenamed("degree", "core_degree")

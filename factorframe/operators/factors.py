@@ -9,20 +9,23 @@ from factorframe.functions.draws import gaussian_vector
 from factorframe.functions.vectors import divided, is_usable, largest_magnitude, or_zeros, squared_length
 from factorframe.model import SIDES, Model
 from factorframe.operators.matrix import by_side
+from factorframe.plans.workspace import shuffle_width
 
 START_SCALE = 0.01
 
 
-def start_vector(rank: int, seed: int) -> Column:
-    """A small Gaussian vector that depends only on the seed and on the columns ``side`` and ``id``."""
+def with_start_vectors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
+    """Add ``features``: a small Gaussian vector that depends only on the seed and the columns ``side`` and ``id``."""
     if rank < 1:
         raise ValueError(f"the rank must be at least 1, not {rank}")
-    return gaussian_vector("side", "id", rank, seed, START_SCALE)
+    # An id is a few bytes but many hashes, so partitions that were sized by their bytes would be far too few.
+    spread = ids.repartition(shuffle_width(ids.sparkSession), "id")
+    return spread.withColumn("features", gaussian_vector("side", "id", rank, seed, START_SCALE))
 
 
 def init_factors(observed: DataFrame, rank: int, seed: int) -> DataFrame:
     """``(side, id, features)``: a start vector for every observed row and column."""
-    return by_side(observed).distinct().withColumn("features", start_vector(rank, seed))
+    return with_start_vectors(by_side(observed).distinct(), rank, seed)
 
 
 def densify_factors(factors: DataFrame, size: int, rank: int) -> DataFrame:

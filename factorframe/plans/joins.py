@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorframe.plans.workspace import materialize, shuffle_width, small_table
+from factorframe.plans.workspace import estimated_bytes, materialize, shuffle_width, small_table
 
 # The sample only decides how far keys are spread. It never changes which rows a join returns.
 HOT_KEY_SAMPLE = 0.02
@@ -24,9 +24,7 @@ FEWEST_SAMPLED_ROWS = 20
 def fits_broadcast(table: DataFrame, at_most_bytes: int | None = None) -> bool:
     """Check a known upper bound, or else the optimizer's size of the table, against the session's limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if at_most_bytes is None:
-        at_most_bytes = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return at_most_bytes <= limit
+    return (estimated_bytes(table) if at_most_bytes is None else at_most_bytes) <= limit
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -81,7 +79,9 @@ def lookup(
         return facts.join(table, on, how)
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
-        return rows.join(F.broadcast(hot), keys, "left").withColumn("_salt", F.expr(salt)).drop("_fanout")
+        same_key = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
+        marked = rows.join(F.broadcast(hot.toDF(*(f"_hot_{key}" for key in keys), "_fanout")), same_key, "left")
+        return marked.select(*rows.columns, F.expr(salt).alias("_salt"))
 
     # The input partition separates even identical rows and, unlike a random salt, is the same on a retry.
     spread = salted(facts, "pmod(spark_partition_id(), coalesce(_fanout, 1))")

@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from factorframe.filesystem import OwnedFolder
 
+PARSED_BYTES_PER_TASK = 256 << 10
+
 _scope: ContextVar[list[OwnedFolder]] = ContextVar("scratch_scope")
 
 
@@ -110,6 +112,18 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(struct)), struct)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size of a DataFrame: near the file size for a scan, and on the high side for anything derived."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_for_parsing(rows: DataFrame) -> DataFrame:
+    """Share out stored text that is so compact that a single core would read it. Larger inputs are left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = estimated_bytes(rows) // PARSED_BYTES_PER_TASK
+    return rows.repartition(min(tasks, cores)) if 1 < tasks < 8 * cores else rows
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks a shuffle is spread over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -118,7 +118,7 @@ class InnerProductSearch:
         members = members.withColumn("home", F.col("cone")).unionByName(lowest)
         self._members = members.withColumn("shard", F.expr(f"pmod(hash(id), {_per_cone(self._shards)})"))
         homes = self._members.selectExpr("id AS target", "cone", "shard")
-        self._excluded = (
+        self._excluded = materialize(
             lookup(excluded, homes, "target", "inner", at_most_bytes=48 * int(self._directory.sizes.sum()))
             .groupBy("id", "cone", "shard")
             .agg(F.collect_set("target").alias("excluded"))
@@ -199,7 +199,7 @@ class InnerProductSearch:
         task = f"int({_per_cone(np.cumsum(tasks) - tasks)} + party * {_per_cone(self._shards)} + shard) AS task"
         visitors = (
             visits.withColumn("shard", F.expr(f"explode(sequence(0, {_per_cone(self._shards)} - 1))"))
-            .join(self._excluded.hint("merge"), ["id", "cone", "shard"], "left")
+            .join(self._excluded, ["id", "cone", "shard"], "left")
             .withColumn("party", F.expr(f"pmod(xxhash64(id), {_per_cone(parties)})"))
             .selectExpr(task, "id", "features", "floor", "excluded")
         )

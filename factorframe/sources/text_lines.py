@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 from factorframe.plans.joins import lookup, sized
 from factorframe.plans.workspace import materialize
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 COMPRESSED_FILE = r"\.(gz|gzip|bz2|deflate|snappy|lz4|zst|zstd)$"
 
 

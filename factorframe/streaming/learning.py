@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from factorframe.functions.dates import in_utc_month, utc_month
 from factorframe.model import Model
+from factorframe.operators.factors import merge_factors
 from factorframe.operators.matrix import observations
 from factorframe.operators.scoring import squared_loss
 from factorframe.plans.concurrency import run_together
@@ -101,8 +102,8 @@ class MonthlyTrainer(StreamJob):
             def learn() -> Model:
                 with training_grid(observed, settings.num_blocks, ["rating_id"]) as grid:
                     draft.note["n_obs"] = grid.shape.n_obs
-                    state = grid.start(settings, before, epoch, keep_unobserved=True)
-                    return model_of(grid.train(state, settings, range(epoch, epoch + 1)), settings.rank)
+                    state = grid.train(grid.start(settings, before, epoch), settings, range(epoch, epoch + 1))
+                    return model_of(state, settings.rank)
 
             after, draft.note["rmse_before"] = run_together(self.spark, learn, lambda: rmse(before))
-            _, draft.note["rmse_after"] = run_together(self.spark, lambda: after.save(draft.path), lambda: rmse(after))
+            _, draft.note["rmse_after"] = run_together(self.spark, lambda: merge_factors(before, after).save(draft.path), lambda: rmse(after))

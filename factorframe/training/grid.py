@@ -22,34 +22,37 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from factorframe import filesystem
 from factorframe.functions.vectors import is_usable, or_zeros
 from factorframe.model import Model
 from factorframe.operators.blocks import number_visits, select_stratum, visit_order
-from factorframe.operators.factors import start_vector
+from factorframe.operators.factors import with_start_vectors
 from factorframe.operators.matrix import Shape
 from factorframe.plans.workspace import Checkpoints, materialize, save_and_measure, scratch_folder, shuffle_width
 from factorframe.training.settings import Diverged, Settings
-from factorframe.training.tiles import NEVER, STATE_COLUMNS, STATE_SCHEMA, TILE_SCHEMA, pack_tile, train_tile
+from factorframe.training.tiles import LOSS_REPORT, PARCEL_SCHEMA, TILE_SCHEMA, Turn, pack_tile, take_turn
 
 TILE_SIZE = 1_000_000
 TURNS_PER_LEG = 12
+STATE_SCHEMA = "key bigint, due bigint, block int, features array<double>"
+IS_VECTOR = f"due < {LOSS_REPORT}"
 
 
 def model_of(state: DataFrame, rank: int) -> Model:
     """The model that a training state holds."""
     features = F.slice("features", 1, rank).alias("features")
-    w = state.where("key >= 0").select(F.col("key").alias("id"), features)
-    h = state.where("key < 0").select(F.bitwise_not("key").alias("id"), features)
+    w = state.where(f"key >= 0 AND {IS_VECTOR}").select(F.col("key").alias("id"), features)
+    h = state.where(f"key < 0 AND {IS_VECTOR}").select(F.bitwise_not("key").alias("id"), features)
     return Model(w, h, rank)
 
 
 def reported_losses(state: DataFrame) -> dict[int, float]:
     """The squared loss by epoch that was measured on the way to this state."""
-    return dict(state.where(F.isnull("key")).groupBy("block").agg(F.expr("sum(features[0])")).collect())
+    return dict(state.where(f"NOT {IS_VECTOR}").groupBy("block").agg(F.expr("sum(features[0])")).collect())
 
 
 class TrainingGrid:
@@ -81,8 +84,9 @@ class TrainingGrid:
         self._pinned: dict[int, DataFrame] = {}
         self._pinning = threading.Lock()
         travelling = min(shape.n_rows + shape.n_cols, 2 * shape.n_obs, 2 * tile_size * num_blocks * TURNS_PER_LEG)
-        self._waiting_tasks = max(math.ceil(travelling / tile_size), 1)
-        self._tasks = min(num_blocks, shape.n_rows) + min(self._waiting_tasks, shuffle_width(self._spark))
+        self._waiting_tasks = range(num_blocks, num_blocks + max(math.ceil(travelling / tile_size), 1))
+        self._tasks = min(num_blocks, shape.n_rows) + min(len(self._waiting_tasks), shuffle_width(self._spark))
+        self._parcel_schema = StructType.fromDDL(PARCEL_SCHEMA)
 
         strata = strata.select("stratum", "row_block", *visit_order(order))
         fullest = self._fullest_block(strata)
@@ -111,19 +115,8 @@ class TrainingGrid:
         """How many whole epochs fit into one Spark job."""
         return max(TURNS_PER_LEG // max(len(self._turns), 1), 1)
 
-    def start(
-        self,
-        settings: Settings,
-        model: Model | None = None,
-        epoch: int = 0,
-        *,
-        track_loss: bool = False,
-        keep_unobserved: bool = False,
-    ) -> DataFrame:
-        """The state of all observed ids before an epoch: the model's vectors or zeros, or else seeded vectors.
-
-        With ``keep_unobserved``, the model's other vectors are part of the state too, and are never due.
-        """
+    def start(self, settings: Settings, model: Model | None = None, epoch: int = 0, track_loss: bool = False) -> DataFrame:
+        """The state of all observed ids before an epoch: the model's vectors or zeros, or else seeded vectors."""
         ids = self._first_stops.selectExpr(
             "*",
             "if(key < 0, 'h', 'w') AS side",
@@ -131,22 +124,17 @@ class TrainingGrid:
             f"turn + {epoch * self._turns_per_epoch}L AS due",
         )
         if model is None:
-            state = ids.withColumn("features", start_vector(settings.rank, settings.seed))
+            state = with_start_vectors(ids, settings.rank, settings.seed)
         elif model.rank != settings.rank:
             raise ValueError(f"cannot train rank {settings.rank} from a model of rank {model.rank}")
         else:
-            state = ids.join(model.vectors(), ["side", "id"], "full" if keep_unobserved else "left").withColumns(
-                {
-                    "key": F.expr("if(side = 'w', id, ~id)"),
-                    "due": F.coalesce("due", F.lit(NEVER)),
-                    "features": or_zeros("features", model.rank),
-                }
-            )
+            state = ids.join(model.vectors(), ["side", "id"], "left")
+        features = or_zeros("features", settings.rank)
         if settings.nonnegative:
-            state = state.withColumn("features", F.expr("transform(features, value -> abs(value))"))
+            features = F.transform(features, lambda value: F.abs(value))
         if track_loss:
-            state = state.withColumn("features", F.concat("features", "features"))
-        return state.select(*STATE_COLUMNS)
+            features = F.flatten(F.array_repeat(features, 2))
+        return state.select("key", "due", "block", features.alias("features"))
 
     def train(
         self,
@@ -160,49 +148,43 @@ class TrainingGrid:
         turns = [epoch * self._turns_per_epoch + turn for epoch in epochs for turn in self._turns]
         legs = [turns[first : first + TURNS_PER_LEG] for first in range(0, len(turns), TURNS_PER_LEG)]
         stopovers = Checkpoints(keep=len(legs) + 1)
-
-        def travel(vectors: DataFrame, leg: Sequence[int]) -> DataFrame:
-            return reduce(lambda moving, now: self._take_turn(moving, settings, now, track_loss), leg, vectors)
-
-        state = state.where(F.col("key").isNotNull())
-        if len(legs) <= 1:
-            state = travel(state, turns)
-        else:
+        state = state.where(IS_VECTOR)
+        if len(legs) == 1:
+            state = self._travel(state, settings, turns, track_loss)
+        elif legs:
             # Stored rows are never rewritten: once its turn has passed, a row simply stops matching.
             stored = stopovers.save(state.sortWithinPartitions("due"))
             for leg in legs:
-                moved = travel(stored.where(F.col("due").between(leg[0], leg[-1])), leg)
+                moved = self._travel(stored.where(F.col("due").between(leg[0], leg[-1])), settings, leg, track_loss)
                 stored = stored.union(moved if leg is legs[-1] else stopovers.save(moved.sortWithinPartitions("due")))
             state = stored.where(F.col("due") > turns[-1])
-        broken = F.col("key").isNotNull() & ~is_usable(f"slice(features, 1, {settings.rank})", settings.rank)
+        broken = F.expr(IS_VECTOR) & ~is_usable(f"slice(features, 1, {settings.rank})", settings.rank)
         saved, counts = save_and_measure(state, save, broken=F.count_if(broken))
         stopovers.discard()
         if counts["broken"]:
-            raise Diverged(
-                f"{counts['broken']} vectors are not finite after epoch {epochs.stop - 1}; take smaller steps: {settings}"
-            )
+            raise Diverged(f"{counts['broken']} vectors are not finite after epoch {epochs.stop - 1} with {settings}")
         return saved
 
-    def _take_turn(self, state: DataFrame, settings: Settings, now: int, track_loss: bool) -> DataFrame:
-        epoch, turn = divmod(now, self._turns_per_epoch)
-        stratum, tile_no = divmod(turn, self._turns_per_stratum)
-        first_step = settings.first_step(self.shape.n_obs, epoch, stratum) + tile_no * self._tile_size
-        measured_epoch = epoch - 1 if track_loss else None
-
-        def train(vectors: pa.Table, tiles: pa.Table) -> pa.Table:
-            return train_tile(vectors, tiles, settings, now, first_step, measured_epoch)
-
-        waiting = f"{self._num_blocks} + pmod(hash(key), {self._waiting_tasks})"
-        routed = state.selectExpr("*", f"if(due = {now}, block, {waiting}) AS task").repartitionById(self._tasks, "task")
-        return routed.groupBy("task").cogroup(self._tiles(turn).groupBy("task")).applyInArrow(train, STATE_SCHEMA)
-
-    def _tiles(self, turn: int) -> DataFrame:
+    def _travel(self, state: DataFrame, settings: Settings, leg: list[int], track_loss: bool) -> DataFrame:
+        """The state after a leg's turns. Each turn is one shuffle of the vectors and none of the observations."""
+        waiting = f"{self._waiting_tasks.start} + pmod(hash(key), {len(self._waiting_tasks)})"
+        parcels = state.selectExpr(f"if(due = {leg[0]}, block, {waiting}) AS task", "due", "block", "array(key) AS keys", "features")
+        for now, following in zip(leg, [*leg[1:], None]):
+            epoch, turn_no = divmod(now, self._turns_per_epoch)
+            stratum, tile_no = divmod(turn_no, self._turns_per_stratum)
+            first_step = settings.first_step(self.shape.n_obs, epoch, stratum) + tile_no * self._tile_size
+            turn = Turn(now, following, first_step, self._waiting_tasks, epoch - 1 if track_loss else None)
+            meeting = parcels.repartitionById(self._tasks, "task").groupBy("task").cogroup(self._tiles(turn_no))
+            parcels = meeting.applyInArrow(_turn_function(settings, turn), self._parcel_schema)
+        return parcels.selectExpr("keys[0] AS key", "due", "block", "features")
+
+    def _tiles(self, turn_no: int) -> GroupedData:
         """A turn's tiles, cached in the tasks that train them. A lost copy is read again from the shared folder."""
         with self._pinning:
-            if turn not in self._pinned:
-                stored = self._spark.read.schema("task int, packed binary").parquet(f"{self._folder.path}/turn={turn}")
-                self._pinned[turn] = stored.repartitionById(self._tasks, "task").persist()
-            return self._pinned[turn]
+            if turn_no not in self._pinned:
+                stored = self._spark.read.schema("task int, packed binary").parquet(f"{self._folder.path}/turn={turn_no}")
+                self._pinned[turn_no] = stored.repartitionById(self._tasks, "task").persist()
+            return self._pinned[turn_no].groupBy("task")
 
     def _fullest_block(self, strata: DataFrame) -> int:
         if self.shape.n_obs <= self._tile_size:
@@ -252,5 +234,9 @@ class TrainingGrid:
         return sorted(int(path.rsplit("=", 1)[1]) for path in written)
 
 
+def _turn_function(settings: Settings, turn: Turn) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    return lambda parcels, tiles: take_turn(parcels, tiles, settings, turn)
+
+
 def _keyed(visits: DataFrame) -> DataFrame:
     return visits.selectExpr("explode(array(row_id, ~col_id)) AS key", "stratum", "turn", "task")

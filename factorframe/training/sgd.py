@@ -80,7 +80,7 @@ def factorize(
     if progress_dir is not None:
         inputs = [observed.select(*visit_order(order)), *([start.vectors()] if start else [])]
         run = fingerprint(checksum(*inputs), replace(settings, epochs=0), track_loss)
-        progress = DurableProgress(Versions(observed.sparkSession, f"{progress_dir}/{run}"), settings.epochs - 1)
+        progress = DurableProgress(Versions(observed.sparkSession, f"{progress_dir}/{run}"), settings.epochs)
     if progress.state is not None:
         start = model_of(progress.state, settings.rank)
     with training_grid(observed, settings.num_blocks, order, tile_size=tile_size) as grid:

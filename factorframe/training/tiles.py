@@ -9,18 +9,39 @@ from __future__ import annotations
 
 import io
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
-from factorframe.plans.arrays import to_matrix, to_vectors
 from factorframe.training.settings import Settings
 
 TILE_SCHEMA = "turn int, task int, packed binary"
-STATE_SCHEMA = "key bigint, due bigint, block int, features array<double>"
-STATE_COLUMNS = ["key", "due", "block", "features"]
-NEVER = 2**63 - 1
+PARCEL_SCHEMA = "task int, due bigint, block int, keys array<bigint>, features array<double>"
+VECTORS_PER_PARCEL = 2048
+
+# A "vector" with this due turn is a tile's share of a loss: its block is the epoch and its first value the amount.
+LOSS_REPORT = 2**63 - 1
+
+
+@dataclass(frozen=True)
+class Turn:
+    """What the tasks of one turn need to know.
+
+    Attributes:
+        now: the number of this turn.
+        following: the number of the next turn in the same job, or None if the vectors are stored after this one.
+        first_step: the step number of each tile's first observation.
+        waiting_tasks: the tasks that hold the vectors which a turn does not need.
+        measured_epoch: the epoch whose final loss is measured on the way, if any.
+    """
+
+    now: int
+    following: int | None
+    first_step: int
+    waiting_tasks: range
+    measured_epoch: int | None
 
 
 def wave_numbers(pairs: np.ndarray, n_vectors: int) -> np.ndarray:
@@ -76,30 +97,47 @@ def descend(vectors: np.ndarray, tile: dict[str, np.ndarray], settings: Settings
         vectors[touched] = np.maximum(new, 0.0) if settings.nonnegative else new
 
 
-def train_tile(
-    state: pa.Table, tiles: pa.Table, settings: Settings, now: int, first_step: int, measured_epoch: int | None
-) -> pa.Table:
-    """Train on one tile and address each vector to the next tile that needs it. Without a tile, vectors pass.
+def _into_parcels(keys: np.ndarray, values: np.ndarray, due: np.ndarray, blocks: np.ndarray, turn: Turn) -> pa.Table:
+    """Bundle the vectors that have the same next stop, so that the shuffle moves few, large rows."""
+    order = np.lexsort((blocks, due))
+    keys, values, due, blocks = keys[order], values[order], due[order], blocks[order]
+    opens = np.arange(len(keys)) % (1 if turn.following is None else VECTORS_PER_PARCEL) == 0
+    opens[1:] |= (due[1:] != due[:-1]) | (blocks[1:] != blocks[:-1])
+    firsts = np.flatnonzero(opens)
+    offsets = np.append(firsts, len(keys)).astype(np.int32)
+    waiting = turn.waiting_tasks.start + np.random.default_rng(abs(keys[0])).integers(len(turn.waiting_tasks), size=len(firsts))
+    return pa.table(
+        {
+            "task": np.where(due[firsts] == turn.following, blocks[firsts], waiting).astype(np.int32),
+            "due": due[firsts],
+            "block": blocks[firsts].astype(np.int32),
+            "keys": pa.ListArray.from_arrays(offsets, keys),
+            "features": pa.ListArray.from_arrays(offsets * values.shape[1], values.ravel()),
+        }
+    )
+
+
+def take_turn(parcels: pa.Table, tiles: pa.Table, settings: Settings, turn: Turn) -> pa.Table:
+    """Train on one tile and address each vector to the next tile that needs it. Without a tile, vectors just wait.
 
-    If the loss is tracked, each vector carries a second half: its value at the end of ``measured_epoch``, the
-    epoch before this one. The tile's share of that epoch's loss is then returned as an extra row without a key.
+    If the loss is tracked, each vector carries a second half: its value at the end of the epoch before. Measuring
+    that epoch then takes no pass over the observations of its own.
     """
-    state = state.select(STATE_COLUMNS)
+    key_lists = parcels["keys"].combine_chunks()
+    order = np.argsort(key_lists.flatten().to_numpy(), kind="stable")
+    keys = key_lists.flatten().to_numpy()[order]
+    values = parcels["features"].combine_chunks().flatten().to_numpy().reshape(len(keys), -1)[order]
     if tiles.num_rows == 0:
-        return state
+        due, blocks = (np.repeat(parcels[name], key_lists.value_lengths())[order] for name in ("due", "block"))
+        return _into_parcels(keys, values, due, blocks, turn)
     tile = dict(np.load(io.BytesIO(tiles["packed"][0].as_py())))
-    state = state.sort_by("key")
-    rank = settings.rank
-    carried = to_matrix(state["features"], rank if measured_epoch is None else 2 * rank)
-    vectors = carried[:, :rank].copy()
-    reports = []
+    due, blocks = tile["wait"].astype(np.int64) + turn.now, tile["next_block"]
+    vectors, settled = np.ascontiguousarray(values[:, : settings.rank]), values[:, settings.rank :]
     with np.errstate(all="ignore"):
-        descend(vectors, tile, settings, first_step)
-        if measured_epoch is not None:
-            settled = carried[:, rank:]
+        descend(vectors, tile, settings, turn.first_step)
+        if turn.measured_epoch is not None:
             residuals = tile["ratings"] - np.vecdot(settled[tile["pairs"][:, 0]], settled[tile["pairs"][:, 1]])
-            reports = [{"due": NEVER, "block": measured_epoch, "features": [np.square(residuals).sum()]}]
-            vectors = np.hstack([vectors, np.where(tile["ends_epoch"][:, None], vectors, settled)])
-    due = tile["wait"].astype(np.int64) + now
-    moved = pa.table([state["key"], due, tile["next_block"], to_vectors(vectors)], names=STATE_COLUMNS)
-    return pa.concat_tables([moved, pa.Table.from_pylist(reports, moved.schema)]) if reports else moved
+            carried = np.hstack([vectors, np.where(tile["ends_epoch"][:, None], vectors, settled)])
+            vectors = np.vstack([carried, np.full(carried.shape[1], np.square(residuals).sum())])
+            keys, due, blocks = np.append(keys, keys[0]), np.append(due, LOSS_REPORT), np.append(blocks, turn.measured_epoch)
+    return _into_parcels(keys, vectors, due, blocks, turn)
