@@ -1,13 +1,13 @@
 """The columns that share the most raters.
 
-The shared-rater counts are the sparse product ``AᵀA``, computed tile by tile. Columns are dealt into *bands* of
-bounded width, and a rater sends one short list per band rather than one record per pair of columns. A task
-streams the lists of one pair of bands into a fixed-size table of counts, and returns only the pairs that reach
-the minimum.
+The shared-rater counts are the sparse product ``AᵀA``, computed tile by tile. Columns are dealt into *bands*, and
+a rater sends one list per band rather than one record per pair of columns. A task streams the lists of one pair
+of bands, counts, and returns only the pairs that reach the minimum. The number of bands follows from the measured
+size of the product, so every tile is bounded.
 
 A rater of nearly everything would still cost a count for every pair. But the ``min_common - 1`` heaviest raters
-cannot make a pair qualify by themselves, so they are left out of the product and added back exactly: columns share
-a band only if the same ones among those raters rated them, which makes their contribution a constant per tile.
+cannot make a pair qualify by themselves, so they are left out of the product and added back exactly: each column
+is marked with those of them that rated it.
 """
 
 from __future__ import annotations
@@ -23,89 +23,105 @@ from pyspark.sql import functions as F
 from factorframe.functions.vectors import dot
 from factorframe.operators.factors import unit_vectors
 from factorframe.plans.joins import lookup
-from factorframe.plans.workspace import materialize, save_and_measure, shuffle_width
+from factorframe.plans.workspace import materialize, shuffle_width
 
-BAND_WIDTH = 2048
-PAIRS_AT_ONCE = 1 << 22
-# The raters that are set aside are bits of one number.
-MOST_SET_ASIDE = 8
+COUNTS_PER_TILE = 4_000_000
+COLUMNS_PER_BAND = 500_000
+# Within its band a column has a 31-bit code: its place, followed by one bit for each rater that was set aside.
+MARK_BITS = 8
 
 
-def _add_pairs(counts: np.ndarray, left: pa.ListArray, right: pa.ListArray) -> None:
-    """For each rater, add 1 to the count of every slot of its left list with every slot of its right list."""
-    left_slots, right_slots = left.flatten().to_numpy(), right.flatten().to_numpy()
+def _pair_codes(left: pa.ListArray, right: pa.ListArray) -> np.ndarray:
+    """For each rater, every code of its left list packed together with every code of its right list."""
     right_sizes = right.value_lengths().to_numpy()
-    raters = np.repeat(np.arange(len(left)), left.value_lengths().to_numpy())
+    raters = np.repeat(np.arange(len(left)), left.value_lengths())
     sizes, starts = right_sizes[raters], (np.cumsum(right_sizes) - right_sizes)[raters]
-    cuts = np.searchsorted(np.cumsum(sizes), np.arange(PAIRS_AT_ONCE, sizes.sum(), PAIRS_AT_ONCE))
-    for slots, size, start in zip(*(np.split(values, cuts) for values in (left_slots, sizes, starts))):
-        partners = right_slots[np.arange(size.sum()) + np.repeat(start - (np.cumsum(size) - size), size)]
-        np.add.at(counts.reshape(-1), np.repeat(slots.astype(np.int64) * len(counts), size) + partners, 1)
-
-
-def _banded_columns(cells: DataFrame, set_aside: list[int], band_width: int) -> tuple[DataFrame, int]:
-    """``(col_id, n_raters, band, slot)`` and the size of the widest band. A band's low bits are its heavy raters."""
-    bits = " + ".join(["0L", *(f"if(row_id = {rater}L, {1 << bit}L, 0L)" for bit, rater in enumerate(set_aside))])
-    columns, found = save_and_measure(
-        cells.groupBy("col_id").agg(F.count("*").alias("n_raters"), F.expr(f"sum({bits}) AS heavy")), n=F.count("*")
-    )
-    bucket = f"pmod(xxhash64(col_id), {max(math.ceil(found['n'] / band_width), 1)})"
-    banded = columns.selectExpr("col_id", "n_raters", f"shiftleft({bucket}, {MOST_SET_ASIDE}) + heavy AS band")
-    slot = F.row_number().over(Window.partitionBy("band").orderBy("col_id")) - 1
-    banded, widest = save_and_measure(banded.withColumn("slot", slot), slot=F.max("slot"))
-    return banded, (widest["slot"] or 0) + 1
-
-
-def shared_raters(observed: DataFrame, min_common: int, band_width: int = BAND_WIDTH) -> DataFrame:
+    partners = np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+    return np.repeat(left.flatten().to_numpy().astype(np.int64) << 32, sizes) | right.flatten().to_numpy()[partners]
+
+
+def _count_tile(batches: Iterator[pa.RecordBatch], same_band: bool, min_common: int) -> dict[str, np.ndarray]:
+    """The qualifying pairs of one tile. Counts are folded as they come, so memory follows the distinct pairs."""
+
+    def fold(parts: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(parts).group_by("pair").aggregate([("n", "sum")])
+        return pa.table({"pair": sums["pair"], "n": sums["n_sum"]})
+
+    held: list[pa.Table] = []
+    for batch in batches:
+        counted = np.unique(_pair_codes(batch["codes"], batch["other_codes"]), return_counts=True)
+        held.append(pa.table(list(counted), names=["pair", "n"]))
+        if sum(map(len, held[1:])) > COUNTS_PER_TILE:
+            held = [fold(held)]
+    totals = fold(held)
+    codes, others = np.divmod(totals["pair"].to_numpy(), 2**32)
+    counts = totals["n"].to_numpy() + np.bitwise_count(codes & others & (2**MARK_BITS - 1))
+    kept = (counts >= min_common) & (codes < others if same_band else True)
+    return {"code": codes[kept], "other_code": others[kept], "n_common": counts[kept]}
+
+
+def _band_columns(cells: DataFrame, set_aside: list[int], n_counts: float, counts_per_tile: int) -> DataFrame:
+    """``(col_id, n_raters, band, code)``, in enough bands to bound the tiles and to keep all tasks busy."""
+    marks = " + ".join(["0", *(f"if(row_id = {rater}L, {1 << bit}, 0)" for bit, rater in enumerate(set_aside))])
+    columns = materialize(cells.groupBy("col_id").agg(F.count("*").alias("n_raters"), F.expr(f"sum({marks}) AS marks")))
+    tiles = max(n_counts / counts_per_tile, 4 * shuffle_width(cells.sparkSession))
+    bands = math.ceil(max(math.sqrt(tiles), columns.count() / COLUMNS_PER_BAND))
+    code = f"int(shiftleft(row_number() OVER (PARTITION BY band ORDER BY col_id), {MARK_BITS}) + marks)"
+    banded = columns.withColumn("band", F.pmod(F.xxhash64("col_id"), F.lit(bands)))
+    return materialize(banded.selectExpr("col_id", "n_raters", "band", f"{code} AS code"))
+
+
+def shared_raters(observed: DataFrame, min_common: int, counts_per_tile: int = COUNTS_PER_TILE) -> DataFrame:
     """``(col_id, neighbor_id, n_common, jaccard)`` in both directions for columns with ``min_common`` shared raters."""
     if min_common < 1:
         raise ValueError(f"min_common must be at least 1, not {min_common}")
     cells = materialize(observed.select("row_id", "col_id").distinct())
-    heaviest = cells.groupBy("row_id").count().orderBy(F.desc("count"), "row_id")
-    set_aside = [row.row_id for row in heaviest.limit(min(min_common - 1, MOST_SET_ASIDE)).collect()]
-    columns, width = _banded_columns(cells, set_aside, band_width)
+    raters = materialize(cells.groupBy("row_id").count())
+    heaviest = raters.orderBy(F.desc("count"), "row_id").limit(min(min_common - 1, MARK_BITS))
+    set_aside = [row.row_id for row in heaviest.collect()]
+    counted = ~F.col("row_id").isin(set_aside)
+    n_counts = raters.where(counted).agg(F.sum(F.pow("count", 2))).collect()[0][0] or 0.0
+    columns = _band_columns(cells, set_aside, n_counts, counts_per_tile)
 
     def count_tile(bands: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        band, other_band = (value.as_py() for value in bands)
-        counts = np.zeros((width, width), np.int64)
-        for batch in batches:
-            _add_pairs(counts, batch["slots"], batch["other_slots"])
-        heavy_raters = (band & other_band & (2**MOST_SET_ASIDE - 1)).bit_count()
-        slots, others = np.divmod(np.flatnonzero(counts >= min_common - heavy_raters), width)
-        if band == other_band:
-            slots, others = slots[slots < others], others[slots < others]
-        pairs = [band * width + slots, other_band * width + others, counts[slots, others] + heavy_raters]
-        yield pa.record_batch(pairs, names=["code", "other_code", "n_common"])
-
-    lists = materialize(
-        lookup(cells.where(~F.col("row_id").isin(set_aside)), columns, "col_id")
-        .groupBy("row_id", "band")
-        .agg(F.collect_list("slot").alias("slots"))
-    )
-    tiles = lists.join(lists.toDF("row_id", "other_band", "other_slots"), "row_id").where("band <= other_band")
-    tiles = tiles.drop("row_id").repartition(shuffle_width(observed.sparkSession), "band", "other_band")
+        found = _count_tile(batches, bands[0] == bands[1], min_common)
+        band, other_band = (pa.repeat(value, len(found["code"])) for value in bands)
+        yield pa.record_batch({"band": band, "other_band": other_band, **found})
+
+    coded = lookup(cells.where(counted), columns, "col_id")
+    lists = materialize(coded.groupBy("row_id", "band").agg(F.collect_list("code").alias("codes")))
+    # A column never pairs with itself. Without this test a column rated by everybody would flood its band's own tile.
+    has_pairs = "band < other_band OR band = other_band AND size(codes) > 1"
     pairs = materialize(
-        tiles.groupBy("band", "other_band").applyInArrow(count_tile, "code bigint, other_code bigint, n_common bigint")
-    )
-    coded = columns.selectExpr(f"band * {width} + slot AS code", "col_id", "n_raters")
-    named = lookup(
-        lookup(pairs, coded, "code"), coded.toDF("other_code", "other_id", "other_raters"), "other_code", skewed_like=pairs
+        lists.join(lists.toDF("row_id", "other_band", "other_codes"), "row_id")
+        .where(has_pairs)
+        .drop("row_id")
+        .groupBy("band", "other_band")
+        .applyInArrow(count_tile, "band bigint, other_band bigint, code bigint, other_code bigint, n_common bigint")
     )
+    others = columns.toDF(*(f"other_{name}" for name in columns.columns))
+    named = lookup(lookup(pairs, columns, ["band", "code"]), others, ["other_band", "other_code"], skewed_like=pairs)
     return named.selectExpr(
-        "stack(2, col_id, other_id, other_id, col_id) AS (col_id, neighbor_id)",
+        "stack(2, col_id, other_col_id, other_col_id, col_id) AS (col_id, neighbor_id)",
         "n_common",
-        "n_common / (n_raters + other_raters - n_common) AS jaccard",
+        "n_common / (n_raters + other_n_raters - n_common) AS jaccard",
     )
 
 
 def co_rated_columns(
-    observed: DataFrame, col_factors: DataFrame, rank: int, count: int, min_common: int, band_width: int = BAND_WIDTH
+    observed: DataFrame,
+    col_factors: DataFrame,
+    rank: int,
+    count: int,
+    min_common: int,
+    counts_per_tile: int = COUNTS_PER_TILE,
 ) -> DataFrame:
     """Each column's ``count`` neighbors by Jaccard similarity of raters, with the ``cosine`` of their vectors."""
     place = F.row_number().over(Window.partitionBy("col_id").orderBy(F.desc("jaccard"), "neighbor_id"))
-    ranked = shared_raters(observed, min_common, band_width).withColumn("place", place)
+    ranked = shared_raters(observed, min_common, counts_per_tile).withColumn("place", place)
     best = materialize(ranked.where(F.col("place") <= count))
     units = unit_vectors(col_factors, rank)
     with_own = lookup(best, units.toDF("col_id", "own"), "col_id")
     with_both = lookup(with_own, units.toDF("neighbor_id", "other"), "neighbor_id", skewed_like=best)
-    return with_both.select("col_id", "place", "neighbor_id", "n_common", "jaccard", dot("own", "other", rank).alias("cosine"))
+    cosine = dot("own", "other", rank).alias("cosine")
+    return with_both.select("col_id", "place", "neighbor_id", "n_common", "jaccard", cosine)

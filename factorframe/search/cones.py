@@ -1,8 +1,9 @@
-"""An index that groups vectors by direction into *cones*.
+"""An index that groups vectors of similar length and direction into *cones*.
 
-The directory of the cones is small and has a fixed limit, so every task can hold it. From it alone a query
-can bound the best inner product that a cone could offer, and skip the cones that cannot matter (Ram and Gray,
-KDD 2012). The vectors themselves stay in a table.
+The directory of the cones has a fixed size limit, so every task can hold it. From it alone a query can bound
+the best inner product that a cone could offer, and skip the cones that cannot matter (Ram and Gray, KDD 2012).
+Vectors are first put into *tiers* by length, since a short vector cannot score high in any direction (Teflioudi
+et al., SIGMOD 2015). The vectors themselves stay in a table.
 """
 
 from __future__ import annotations
@@ -15,51 +16,56 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from factorframe.functions.vectors import squared_length
 from factorframe.plans.arrays import to_matrix
 from factorframe.plans.workspace import materialize
 
-CONE_SIZE = 1024
+CONE_SIZE = 2048
 MOST_CONES = 2048
 SAMPLE_PER_CONE = 32
-CENTER_STEPS = 8
+AXIS_STEPS = 8
+# Tiers whose lengths differ by less than this would rule nothing out.
+LEAST_TIER_RATIO = 1.02
 # Angles that come from an arc cosine are exact to about 1e-8, so cones are widened by more than that.
 ANGLE_MARGIN = 1e-6
 
 
 def directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors scaled to length 1, zero vectors left as they are, and their lengths."""
+    """The vectors scaled to length 1, zero vectors left as they are, and their lengths as a column."""
     lengths = np.hypot.reduce(vectors, axis=1, keepdims=True, initial=0.0)
     return np.divide(vectors, lengths, out=np.zeros_like(vectors), where=lengths > 0), lengths
 
 
 @dataclass(frozen=True)
 class Directory:
-    """Per cone: its axis, the widest angle of a member to it, and its members' extreme lengths and number."""
+    """Per cone: its axis and tier, and its members' number, lengths and cosines to the axis."""
 
     axes: np.ndarray
-    half_angles: np.ndarray
-    longest: np.ndarray
-    shortest: np.ndarray
+    tiers: np.ndarray
     sizes: np.ndarray
+    shortest: np.ndarray
+    longest: np.ndarray
+    least_cosine: np.ndarray
+    mean_cosine: np.ndarray
 
-    def by_promise(self, queries: np.ndarray) -> np.ndarray:
-        """For each query all cones, the one most likely to hold its best matches first."""
-        promise = np.where(self.sizes > 0, queries @ self.axes.T * self.longest, -np.inf)
-        return np.argsort(-promise, axis=1)
+    def places(self, queries: np.ndarray) -> np.ndarray:
+        """For each query and cone, how many other cones are more likely to hold the query's best matches."""
+        promise = (directions(queries)[0] @ self.axes.T + (1.0 - self.mean_cosine)) * self.longest
+        return np.where(self.sizes > 0, -promise, np.inf).argsort(axis=1).argsort(axis=1)
 
     def best_possible(self, queries: np.ndarray) -> np.ndarray:
         """For each query and cone, a value that no member's inner product with the query exceeds."""
         units, lengths = directions(queries)
         cosines = np.clip(units @ self.axes.T, -1.0, 1.0)
-        # A member lies within the cone's angle, and also on its own side of the wall to the query's nearest axis.
-        nearest = self.axes[cosines.argmax(axis=1)]
-        wall_normals = np.sqrt(np.maximum(2.0 - 2.0 * nearest @ self.axes.T, 0.0)) + ANGLE_MARGIN
-        to_wall = np.arcsin(np.minimum((cosines.max(axis=1, keepdims=True) - cosines) / wall_normals, 1.0))
-        angles = np.maximum(np.arccos(cosines) - self.half_angles, to_wall) - ANGLE_MARGIN
-        best_cosines = np.cos(np.maximum(angles, 0.0))
-        bounds = lengths * best_cosines * np.where(best_cosines > 0, self.longest, self.shortest)
-        return np.where(self.sizes > 0, bounds, -np.inf)
+        angles = np.arccos(cosines) - np.arccos(np.clip(self.least_cosine, -1.0, 1.0))
+        # A member also lies on its own side of the wall between its axis and the query's nearest axis of that tier.
+        for tier in np.unique(self.tiers):
+            within = self.tiers == tier
+            axes, near = self.axes[within], cosines[:, within]
+            apart = np.sqrt(np.maximum(2.0 - 2.0 * axes[near.argmax(axis=1)] @ axes.T, 0.0)) + ANGLE_MARGIN
+            to_wall = np.arcsin(np.minimum((near.max(axis=1, keepdims=True) - near) / apart, 1.0))
+            angles[:, within] = np.maximum(angles[:, within], to_wall)
+        best_cosines = np.cos(np.maximum(angles - ANGLE_MARGIN, 0.0))
+        return lengths * best_cosines * np.where(best_cosines > 0, self.longest, self.shortest)
 
 
 def hash_sample(vectors: DataFrame, size: int) -> DataFrame:
@@ -67,35 +73,50 @@ def hash_sample(vectors: DataFrame, size: int) -> DataFrame:
     return vectors.where("array_max(features) > 0 OR array_min(features) < 0").orderBy(F.xxhash64("id")).limit(size)
 
 
-def _choose_axes(vectors: DataFrame, rank: int, count: int) -> np.ndarray:
-    sample = hash_sample(vectors, SAMPLE_PER_CONE * count).select("features").collect() if count > 1 else []
-    if not sample:
-        return np.eye(1, rank)
-    units, _ = directions(np.array([row.features for row in sample]))
+def _spherical_means(units: np.ndarray, count: int) -> np.ndarray:
     axes = np.unique(units[:count], axis=0)
-    for _ in range(CENTER_STEPS):
+    for _ in range(AXIS_STEPS):
         sums = np.zeros_like(axes)
-        for part in np.array_split(units, math.ceil(len(units) / 4096)):
+        for part in np.array_split(units, math.ceil(len(units) / MOST_CONES)):
             np.add.at(sums, (part @ axes.T).argmax(axis=1), part)
         moved, lengths = directions(sums)
         axes = np.where(lengths > 0, moved, axes)
     return axes
 
 
+def _lay_out(vectors: DataFrame, rank: int, count: int) -> tuple[np.ndarray, np.ndarray, list[float]]:
+    """From a sample: about ``count`` axes, the tier of each, and the lengths at which a higher tier begins.
+
+    Each tier holds half as many vectors as the one below it.
+    """
+    sample = hash_sample(vectors, SAMPLE_PER_CONE * count).select("features").collect() if count > 1 else []
+    if not sample:
+        return np.eye(1, rank), np.zeros(1, int), []
+    units, lengths = directions(np.array([row.features for row in sample]))
+    cuts = [lengths.min()]
+    for cut in np.quantile(lengths, 1 - 0.5 ** np.arange(1, count.bit_length()), method="higher"):
+        if cut > LEAST_TIER_RATIO * cuts[-1]:
+            cuts.append(cut)
+    tier_of = np.digitize(lengths[:, 0], cuts[1:])
+    members = [units[tier_of == tier] for tier in range(len(cuts))]
+    axes = [_spherical_means(tier, max(round(len(tier) / len(units) * count), 1)) for tier in members]
+    return np.vstack(axes), np.repeat(np.arange(len(axes)), list(map(len, axes))), cuts[1:]
+
+
 def build_cones(vectors: DataFrame, rank: int, cone_size: int = CONE_SIZE) -> tuple[DataFrame, Directory]:
     """Add each vector's ``cone``, and describe the cones. The axes come from a sample, the bounds from all members."""
-    axes = _choose_axes(vectors, rank, min(math.ceil(vectors.count() / cone_size), MOST_CONES))
+    axes, tiers, cuts = _lay_out(vectors, rank, min(math.ceil(vectors.count() / cone_size), MOST_CONES))
 
-    @F.arrow_udf("struct<cone: bigint, cosine: double>")
+    @F.arrow_udf("struct<cone: bigint, cosine: double, length: double>")
     def place(features: pa.Array) -> pa.Array:
         units, lengths = directions(to_matrix(features, rank))
-        cosines = np.where(lengths > 0, units @ axes.T, 1.0)
-        return pa.StructArray.from_arrays([cosines.argmax(axis=1), cosines.max(axis=1)], ["cone", "cosine"])
-
-    members = materialize(vectors.select("id", "features", place("features").alias("at")).select("id", "features", "at.*"))
-    length = F.sqrt(squared_length("features", rank))
-    described = np.zeros((4, len(axes)))
-    for cone, *facts in members.groupBy("cone").agg(F.min("cosine"), F.max(length), F.min(length), F.count("*")).collect():
+        cosines = np.where(np.digitize(lengths, cuts) == tiers, np.where(lengths > 0, units @ axes.T, 1.0), -np.inf)
+        facts = [cosines.argmax(axis=1), cosines.max(axis=1), lengths[:, 0]]
+        return pa.StructArray.from_arrays(facts, ["cone", "cosine", "length"])
+
+    members = materialize(vectors.withColumn("placed", place("features")).select("id", "features", "placed.*"))
+    summary = members.groupBy("cone").agg(F.count("*"), F.min("length"), F.max("length"), F.min("cosine"), F.avg("cosine"))
+    described = np.zeros((5, len(axes)))
+    for cone, *facts in summary.collect():
         described[:, cone] = facts
-    cosines, longest, shortest, sizes = described
-    return members.drop("cosine"), Directory(axes, np.arccos(np.clip(cosines, -1, 1)), longest, shortest, sizes.astype(int))
+    return members.select("id", "features", "cone"), Directory(axes, tiers, described[0].astype(int), *described[1:])

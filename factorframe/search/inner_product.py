@@ -1,8 +1,8 @@
 """For every query vector, the target vectors with the largest inner product.
 
-A query first visits its most promising cones, which gives it a score to beat. It then visits only those other
-cones whose bound reaches that score, so the result is exact. The approximate search stops after the first
-visits, and measures on a sample how many of them the wanted recall takes.
+A query first visits its most promising cone, which gives it a score to beat. It then visits only those other
+cones whose bound reaches that score, so the result is exact. The approximate search also skips all but the most
+promising of those, and measures on a sample how many of them the wanted recall takes.
 
 A task gets a bounded share of one cone's targets and of its visitors, scores them as matrix products, and
 returns only each visitor's best few. Neither side is broadcast and no pair is ever shuffled.
@@ -12,81 +12,30 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorframe.plans.arrays import to_matrix
 from factorframe.plans.joins import lookup
 from factorframe.plans.workspace import materialize, shuffle_width
 from factorframe.search.cones import CONE_SIZE, build_cones, directions, hash_sample
+from factorframe.search.matches import LISTS_SCHEMA, Ranking, merge_lists, score_share
 
 TARGETS_PER_TASK = 200_000
-VISITORS_PER_TASK = 100_000
-SCORES_AT_ONCE = 1 << 19
+VISITS_PER_TASK = (1_000, 100_000)
 CALIBRATION_QUERIES = 1000
-MATCHES = "array<struct<demerit: double, target: bigint, score: double, cone: bigint>>"
-
-
-@dataclass(frozen=True)
-class Ranking:
-    """Keep ``count`` matches by score, rounded to ``decimals`` if given. Ties go to the smaller target id."""
-
-    count: int
-    decimals: int | None = None
-
-    def margin(self, largest_score: np.ndarray) -> np.ndarray:
-        """How far below a score another may be computed and still tie with it or beat it."""
-        return 1e-12 * largest_score + (0.0 if self.decimals is None else 10.0**-self.decimals)
-
-
-def best_matches(visitors: pa.Table, targets: pa.Table, rank: int, ranking: Ranking) -> pa.ListArray:
-    """Each visitor's best targets, other than those it has ``excluded`` and those below its ``floor``."""
-    targets = targets.sort_by("id")
-    ids, stored = targets["id"].to_numpy(), to_matrix(targets["features"], rank)
-    queries, floors = to_matrix(visitors["features"], rank), visitors["floor"].to_numpy()
-    margins = ranking.margin(directions(queries)[1][:, 0] * directions(stored)[1].max())
-    excluded = visitors["excluded"].combine_chunks()
-    barred_rows = pc.list_parent_indices(excluded).to_numpy()
-    barred_cols = np.searchsorted(ids, excluded.flatten().to_numpy())
-    stripes = np.linspace(0, len(ids), min(len(ids), 4 * ranking.count), endpoint=False).astype(int)
-    step = max(SCORES_AT_ONCE // len(ids), 1)
-    found = []
-    for first in range(0, len(queries), step):
-        chunk = slice(first, first + step)
-        scores = queries[chunk] @ stored.T
-        barred = slice(*np.searchsorted(barred_rows, [first, first + step]))
-        scores[barred_rows[barred] - first, barred_cols[barred]] = -np.inf
-        # The k-th best of the stripes' maxima is a cheap bar that all of the k best scores reach.
-        bar = np.sort(np.maximum.reduceat(scores, stripes, axis=1), axis=1)[:, -min(ranking.count, len(stripes))]
-        bar = np.maximum(np.maximum(bar, floors[chunk]) - margins[chunk], np.finfo(float).min)
-        rows, cols = np.divmod(np.flatnonzero(scores >= bar[:, None]), len(ids))
-        rows += first
-        # Matrix products may round equal vectors differently, so the finalists are summed again in factor order.
-        exact = sum(queries[rows, f] * stored[cols, f] for f in range(rank))
-        demerit = 0.0 - (exact if ranking.decimals is None else np.round(exact, ranking.decimals))
-        order = np.lexsort((demerit, rows))
-        order = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < ranking.count]
-        found.append((rows[order], cols[order], demerit[order], exact[order]))
-    rows, cols, demerit, exact = map(np.concatenate, zip(*found))
-    fields = {"demerit": demerit, "target": ids[cols], "score": exact, "cone": targets["home"].to_numpy()[cols]}
-    offsets = np.searchsorted(rows, np.arange(len(queries) + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(list(fields.values()), list(fields)))
+
+# Given query vectors and their floors, says for each query and cone whether to visit it.
+Itinerary = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def _per_cone(values: np.ndarray) -> str:
     return f"array({', '.join(map(str, values.tolist()))})[int(cone)]"
 
 
-def _as_lists(chosen: np.ndarray) -> pa.ListArray:
-    rows, cones = np.nonzero(chosen)
-    return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(chosen) + 1)).astype(np.int32), cones)
-
-
 class InnerProductSearch:
     """Targets ``(id, features)``, indexed for searching.
 
@@ -110,108 +59,111 @@ class InnerProductSearch:
     ):
         self._rank = rank
         self._ranking = ranking
-        members, self._directory = build_cones(targets, rank, cone_size)
+        self._width = shuffle_width(targets.sparkSession)
+        self._homes, self._directory = build_cones(targets, rank, cone_size)
+        sizes = self._directory.sizes
         # A zero query ties with every target and wants the smallest ids. One extra cone holds a copy of those.
-        extra_cone = len(self._directory.sizes)
-        lowest = members.orderBy("id").limit(cone_size).withColumns({"home": F.col("cone"), "cone": F.lit(extra_cone)})
-        self._shards = np.maximum(-(-np.append(self._directory.sizes, 1) // targets_per_task), 1)
-        members = members.withColumn("home", F.col("cone")).unionByName(lowest)
-        self._members = members.withColumn("shard", F.expr(f"pmod(hash(id), {_per_cone(self._shards)})"))
-        homes = self._members.selectExpr("id AS target", "cone", "shard")
+        lowest = self._homes.orderBy("id").limit(cone_size).withColumn("cone", F.lit(len(sizes)))
+        self._shards = np.append(sizes // targets_per_task + 1, 1)
+        shard = F.expr(f"pmod(hash(id), {_per_cone(self._shards)})")
+        self._members = self._homes.unionByName(lowest).withColumn("shard", shard)
+        places = self._members.selectExpr("id AS target", "cone", "shard")
         self._excluded = materialize(
-            lookup(excluded, homes, "target", "inner", at_most_bytes=48 * int(self._directory.sizes.sum()))
+            lookup(excluded, places, "target", "inner", at_most_bytes=24 * (int(sizes.sum()) + cone_size))
             .groupBy("id", "cone", "shard")
             .agg(F.collect_set("target").alias("excluded"))
         )
 
-    def exact(self, queries: DataFrame) -> DataFrame:
-        """``(id, place, target, score)``: the true best matches of every query ``(id, features)``."""
-        return self._search(queries, first_visits=1, settled=F.lit(False))
+    def search(self, queries: DataFrame, recall: float | None = None) -> DataFrame:
+        """``(id, place, target, score)``: the best matches of every query ``(id, features)``.
 
-    def approximate(self, queries: DataFrame, recall: float) -> DataFrame:
-        """Like ``exact``, with about the share ``recall`` of the true matches. Scores are exact and lists are full."""
-        full = F.size("matches") == self._ranking.count
-        return self._search(queries, self._visits_needed(queries, recall), settled=full)
-
-    def _search(self, queries: DataFrame, first_visits: int, settled: Column) -> DataFrame:
+        With a ``recall``, only about that share of the true matches is found. Scores are exact and lists are full
+        either way.
+        """
         directory, ranking = self._directory, self._ranking
+        most_visits = math.inf if recall is None else self._visits_needed(queries, recall)
 
-        def first_choice(vectors: np.ndarray, _floors: np.ndarray) -> np.ndarray:
-            chosen = np.zeros((len(vectors), len(directory.sizes)), bool)
-            np.put_along_axis(chosen, directory.by_promise(vectors)[:, :first_visits], True, axis=1)
+        def most_promising(vectors: np.ndarray, _floors: np.ndarray) -> np.ndarray:
             zero = ~vectors.any(axis=1, keepdims=True)
-            return np.hstack([chosen & ~zero, zero])
+            return np.hstack([(directory.places(vectors) == 0) & ~zero, zero])
 
         def still_possible(vectors: np.ndarray, floors: np.ndarray) -> np.ndarray:
             lengths = directions(vectors)[1]
             bar = floors[:, None] - ranking.margin(lengths * directory.longest.max())
-            open_queries = (lengths > 0) | np.isinf(bar)
-            return (directory.best_possible(vectors) >= bar) & open_queries & ~first_choice(vectors, floors)[:, :-1]
+            worthwhile = (directory.best_possible(vectors) >= bar) & (directory.places(vectors) < most_visits)
+            return worthwhile & (lengths > 0) | np.isinf(bar)
 
-        if first_visits >= len(directory.sizes):
+        if len(directory.sizes) == 1:
             best = self._visit_all(queries)
         else:
-            early = materialize(self._merge(self._visit(queries.withColumn("floor", F.lit(-math.inf)), first_choice)))
-            floor = F.coalesce(F.get("matches", ranking.count - 1)["score"], F.lit(-math.inf))
-            late = self._visit(early.where(~settled).select("id", "features", floor.alias("floor")), still_possible)
-            best = self._merge(early.unionByName(late))
-        placed = best.select("id", F.posexplode("matches"))
-        return placed.selectExpr("id", "pos + 1 AS place", "col.target", "col.score")
+            first = self._route(queries.withColumn("floor", F.lit(-math.inf)), most_promising)
+            lists, n_early = self._visit(first)
+            early = materialize(self._merge(lists, n_early))
+            floor = F.coalesce(F.get("scores", ranking.count - 1), "floor").alias("floor")
+            informed = first.join(early, "id", "left").select("id", "features", floor, F.col("cones").alias("seen"))
+            second = self._route(informed, still_possible).withColumn("cones", F.array_except("cones", "seen"))
+            lists, n_late = self._visit(second)
+            best = self._merge(early.unionByName(lists), n_early + n_late)
+        placed = best.select("id", "scores", F.posexplode("targets"))
+        return placed.selectExpr("id", "pos + 1 AS place", "col AS target", "scores[pos] AS score")
 
     def _visits_needed(self, queries: DataFrame, recall: float) -> int:
         """Search a sample exhaustively, and see how far down its lists of promising cones the matches were."""
         if len(self._directory.sizes) == 1:
             return 1
-        sample = self._visit_all(hash_sample(queries, CALIBRATION_QUERIES)).select("features", "matches.cone").collect()
-        vectors = np.array([row.features for row in sample]).reshape(-1, self._rank)
-        places = self._directory.by_promise(vectors).argsort(axis=1)
-        needed = [place[cone] + 1 for row, place in zip(sample, places) for cone in row.cone]
-        return int(np.quantile(needed, recall, method="higher")) if needed else 1
+        sample = materialize(hash_sample(queries, CALIBRATION_QUERIES))
+        matches = self._visit_all(sample).select("id", F.explode("targets").alias("target"))
+        found = matches.join(self._homes.selectExpr("id AS target", "cone"), "target").select("id", "cone").collect()
+        places = {row.id: self._directory.places(np.array([row.features]))[0] for row in sample.collect()}
+        return 1 + int(np.quantile([places[query][cone] for query, cone in found] or [0], recall, method="higher"))
 
     def _visit_all(self, queries: DataFrame) -> DataFrame:
         filled = self._directory.sizes > 0
         visitors = queries.withColumn("floor", F.lit(-math.inf))
-        return self._merge(self._visit(visitors, lambda vectors, _: np.tile(filled, (len(vectors), 1))))
+        return self._merge(*self._visit(self._route(visitors, lambda vectors, _: np.tile(filled, (len(vectors), 1)))))
 
-    def _visit(self, queries: DataFrame, choose: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-        """``(id, features, matches)`` for each query ``(id, features, floor)`` and each shard of its chosen cones."""
-        rank, ranking = self._rank, self._ranking
+    def _route(self, queries: DataFrame, itinerary: Itinerary) -> DataFrame:
+        """Add the ``cones`` to visit to queries ``(id, features, floor)``."""
+        rank = self._rank
 
         @F.arrow_udf("array<bigint>")
         def cones_to_visit(features: pa.Array, floors: pa.Array) -> pa.Array:
-            return _as_lists(choose(to_matrix(features, rank), floors.to_numpy()))
+            rows, cones = np.nonzero(itinerary(to_matrix(features, rank), floors.to_numpy()))
+            return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(floors) + 1)).astype(np.int32), cones)
 
-        def score(visitors: pa.Table, targets: pa.Table) -> pa.Table:
-            if not (visitors.num_rows and targets.num_rows):
-                return pa.table({})
-            matches = best_matches(visitors, targets, rank, ranking)
-            return visitors.select(["id", "features"]).append_column("matches", matches)
+        return materialize(queries.withColumn("cones", cones_to_visit("features", "floor")))
 
-        routed = materialize(queries.withColumn("cones", cones_to_visit("features", "floor")))
+    def _visit(self, routed: DataFrame) -> tuple[DataFrame, int]:
+        """A list of matches per query and shard of its cones, and a bound on the number of these lists."""
+        rank, ranking, shards = self._rank, self._ranking, self._shards
         visits = routed.select("id", "features", "floor", F.explode("cones").alias("cone"))
-        demand = np.zeros(len(self._shards), int)
+        demand = np.zeros(len(shards), int)
         for cone, count in visits.groupBy("cone").count().collect():
             demand[cone] = count
         # A popular cone's visitors are dealt into parties, each of which gets its own copy of the cone's shards.
-        width = shuffle_width(queries.sparkSession)
-        parties = -(-demand // np.clip(demand.sum() // (2 * width), CONE_SIZE, VISITORS_PER_TASK))
-        tasks = parties * self._shards
-        task = f"int({_per_cone(np.cumsum(tasks) - tasks)} + party * {_per_cone(self._shards)} + shard) AS task"
+        parties = -(-demand // self._visits_per_task(demand.sum()))
+        tasks = parties * shards
+        task = f"int({_per_cone(np.cumsum(tasks) - tasks)} + party * {_per_cone(shards)} + shard) AS task"
         visitors = (
-            visits.withColumn("shard", F.expr(f"explode(sequence(0, {_per_cone(self._shards)} - 1))"))
+            visits.withColumn("shard", F.expr(f"explode(sequence(0, {_per_cone(shards)} - 1))"))
             .join(self._excluded, ["id", "cone", "shard"], "left")
-            .withColumn("party", F.expr(f"pmod(xxhash64(id), {_per_cone(parties)})"))
+            .withColumn("party", F.expr(f"pmod(xxhash64(cone, id), {_per_cone(parties)})"))
             .selectExpr(task, "id", "features", "floor", "excluded")
         )
         targets = (
             self._members.where(f"{_per_cone(parties)} > 0")
             .withColumn("party", F.expr(f"explode(sequence(0, {_per_cone(parties)} - 1))"))
-            .selectExpr(task, "id AS id", "features AS features", "home")
+            .selectExpr(task, "id", "features")
         )
-        left, right = (rows.repartitionById(int(np.clip(tasks.sum(), 1, width)), "task") for rows in (visitors, targets))
-        schema = f"id bigint, features array<double>, matches {MATCHES}"
-        return left.groupBy("task").cogroup(right.groupBy("task")).applyInArrow(score, schema)
-
-    def _merge(self, lists: DataFrame) -> DataFrame:
-        best = F.slice(F.array_distinct(F.sort_array(F.flatten(F.collect_list("matches")))), 1, self._ranking.count)
-        return lists.groupBy("id").agg(F.first("features").alias("features"), best.alias("matches"))
+        left, right = (rows.repartitionById(self._width, "task").groupBy("task") for rows in (visitors, targets))
+        lists = left.cogroup(right).applyInArrow(lambda a, b: score_share(a, b, rank, ranking), LISTS_SCHEMA)
+        return lists, int(demand @ shards)
+
+    def _merge(self, lists: DataFrame, most_lists: int) -> DataFrame:
+        ranking = self._ranking
+        tasks = most_lists // self._visits_per_task(most_lists) + 1
+        grouped = lists.withColumn("task", F.pmod(F.hash("id"), F.lit(tasks))).repartitionById(self._width, "task")
+        return grouped.groupBy("task").applyInArrow(lambda share: merge_lists(share, ranking), LISTS_SCHEMA)
+
+    def _visits_per_task(self, visits: int) -> int:
+        return int(np.clip(visits // self._width + 1, *VISITS_PER_TASK))

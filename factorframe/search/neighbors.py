@@ -20,9 +20,8 @@ def recommend(observed: DataFrame, model: Model, count: int, recall: float | Non
     The result is exact unless a ``recall`` below 1 is asked for. ``layout`` goes to ``InnerProductSearch``.
     """
     rated = observed.selectExpr("row_id AS id", "col_id AS target")
-    search = InnerProductSearch(model.h, model.rank, Ranking(count), rated, **layout)
-    best = search.exact(model.w) if recall is None else search.approximate(model.w, recall)
-    return best.toDF("row_id", "place", "col_id", "score")
+    index = InnerProductSearch(model.h, model.rank, Ranking(count), rated, **layout)
+    return index.search(model.w, recall).toDF("row_id", "place", "col_id", "score")
 
 
 def similar_vectors(factors: DataFrame, rank: int, count: int, recall: float | None = None, **layout) -> DataFrame:
@@ -32,6 +31,5 @@ def similar_vectors(factors: DataFrame, rank: int, count: int, recall: float | N
     copy_no = F.row_number().over(Window.partitionBy("features").orderBy("id"))
     targets = materialize(units.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1).drop("copy_no"))
     itself = targets.selectExpr("id", "id AS target")
-    search = InnerProductSearch(targets, rank, Ranking(count, COSINE_DECIMALS), itself, **layout)
-    best = search.exact(units) if recall is None else search.approximate(units, recall)
-    return best.toDF("id", "place", "neighbor_id", "cosine")
+    index = InnerProductSearch(targets, rank, Ranking(count, COSINE_DECIMALS), itself, **layout)
+    return index.search(units, recall).toDF("id", "place", "neighbor_id", "cosine")

@@ -1,21 +1,16 @@
-"""The work of one training task: a *tile* of consecutive observations of one block.
-
-Gradient steps are sequential, since each sees the result of the one before, and no Spark aggregate can express
-that. Steps that share neither a row nor a column commute, though. A tile is therefore sorted once into *waves*
-of such steps, and each wave is a handful of NumPy operations. The result equals that of one step at a time.
-"""
+"""The two task functions of training: packing a tile of observations, and taking a turn on it."""
 
 from __future__ import annotations
 
 import io
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 
 from factorframe.training.settings import Settings
+from factorframe.training.steps import descend, plan_waves
 
 TILE_SCHEMA = "turn int, task int, packed binary"
 PARCEL_SCHEMA = "task int, due bigint, block int, keys array<bigint>, features array<double>"
@@ -44,59 +39,22 @@ class Turn:
     measured_epoch: int | None
 
 
-def wave_numbers(pairs: np.ndarray, n_vectors: int) -> np.ndarray:
-    """For steps in visit order: the earliest wave that follows the previous steps on both of their vectors."""
-    next_free = [0] * n_vectors
-    waves = []
-    for w, h in zip(pairs[:, 0].tolist(), pairs[:, 1].tolist()):
-        wave = max(next_free[w], next_free[h])
-        next_free[w] = next_free[h] = wave + 1
-        waves.append(wave)
-    return np.array(waves)
-
-
 def pack_tile(visits: pa.Table, stops: pa.Table, order: Sequence[str]) -> pa.Table:
-    """Pack a tile's observations, and the facts about the vectors they touch, into one row of arrays."""
+    """Pack a tile's observations, and the facts about the vectors they touch, into one row of arrays.
+
+    Within the tile, a vector is known by its place among the tile's keys in ascending order.
+    """
     visits = visits.sort_by([(name, "ascending") for name in order], null_placement="at_start")
     stops = stops.sort_by("key")
     keys = np.column_stack([visits["row_id"].to_numpy(), ~visits["col_id"].to_numpy()])
-    pairs = np.searchsorted(stops["key"].to_numpy(), keys).astype(np.int32)
-    waves = wave_numbers(pairs, stops.num_rows)
-    positions = np.argsort(waves, kind="stable").astype(np.int32)
+    tile = plan_waves(np.searchsorted(stops["key"].to_numpy(), keys))
+    tile["ratings"] = visits["rating"].to_numpy()[tile["positions"]]
+    tile |= {name: stops[name].to_numpy() for name in ("degree", "wait", "next_block", "ends_epoch")}
     packed = io.BytesIO()
-    np.savez(
-        packed,
-        pairs=pairs[positions],
-        ratings=visits["rating"].to_numpy()[positions],
-        positions=positions,
-        wave_ends=np.cumsum(np.bincount(waves)).astype(np.int32),
-        **{name: stops[name].to_numpy() for name in ("degree", "wait", "next_block", "ends_epoch")},
-    )
+    np.savez(packed, **tile)
     return visits.select(["turn", "task"]).slice(0, 1).append_column("packed", pa.array([packed.getvalue()]))
 
 
-def descend(vectors: np.ndarray, tile: dict[str, np.ndarray], settings: Settings, first_step: int) -> None:
-    """Take one gradient step per observation of the tile, changing ``vectors`` in place.
-
-    With step size s and residual e, a step multiplies the stacked pair (w, h) by the matrix
-    ``[[1 - 2s·penalty/degree(w), 2s·e], [2s·e, 1 - 2s·penalty/degree(h)]]``, so both halves see the old values.
-    """
-    pairs, ratings = tile["pairs"].astype(np.intp), tile["ratings"]
-    rates = np.broadcast_to(2.0 * settings.size_of_step(tile["positions"] + float(first_step)), ratings.shape)
-    shrink = settings.penalty / tile["degree"]
-    mixing = np.empty((len(pairs), 2, 2))
-    mixing[:, 0, 0] = 1.0 - rates * shrink[pairs[:, 0]]
-    mixing[:, 1, 1] = 1.0 - rates * shrink[pairs[:, 1]]
-    pull_on_w, pull_on_h = mixing[:, 0, 1], mixing[:, 1, 0]
-    for start, end in pairwise([0, *tile["wave_ends"].tolist()]):
-        wave = slice(start, end)
-        touched = pairs[wave]
-        old = vectors.take(touched, axis=0)
-        pull_on_w[wave] = pull_on_h[wave] = (ratings[wave] - np.vecdot(old[:, 0], old[:, 1])) * rates[wave]
-        new = mixing[wave] @ old
-        vectors[touched] = np.maximum(new, 0.0) if settings.nonnegative else new
-
-
 def _into_parcels(keys: np.ndarray, values: np.ndarray, due: np.ndarray, blocks: np.ndarray, turn: Turn) -> pa.Table:
     """Bundle the vectors that have the same next stop, so that the shuffle moves few, large rows."""
     order = np.lexsort((blocks, due))
@@ -105,7 +63,9 @@ def _into_parcels(keys: np.ndarray, values: np.ndarray, due: np.ndarray, blocks:
     opens[1:] |= (due[1:] != due[:-1]) | (blocks[1:] != blocks[:-1])
     firsts = np.flatnonzero(opens)
     offsets = np.append(firsts, len(keys)).astype(np.int32)
-    waiting = turn.waiting_tasks.start + np.random.default_rng(abs(keys[0])).integers(len(turn.waiting_tasks), size=len(firsts))
+    # The draw is seeded by the contents, so a retried task sends every parcel to the same place.
+    draw = np.random.default_rng([len(keys), int(keys[0]) % 2**32])
+    waiting = draw.integers(turn.waiting_tasks.start, turn.waiting_tasks.stop, len(firsts))
     return pa.table(
         {
             "task": np.where(due[firsts] == turn.following, blocks[firsts], waiting).astype(np.int32),
@@ -124,20 +84,23 @@ def take_turn(parcels: pa.Table, tiles: pa.Table, settings: Settings, turn: Turn
     that epoch then takes no pass over the observations of its own.
     """
     key_lists = parcels["keys"].combine_chunks()
-    order = np.argsort(key_lists.flatten().to_numpy(), kind="stable")
-    keys = key_lists.flatten().to_numpy()[order]
-    values = parcels["features"].combine_chunks().flatten().to_numpy().reshape(len(keys), -1)[order]
+    keys = key_lists.flatten().to_numpy()
+    values = parcels["features"].combine_chunks().flatten().to_numpy().reshape(len(keys), -1)
+    order = np.argsort(keys, kind="stable")
+    keys, values = keys[order], values[order]
     if tiles.num_rows == 0:
         due, blocks = (np.repeat(parcels[name], key_lists.value_lengths())[order] for name in ("due", "block"))
         return _into_parcels(keys, values, due, blocks, turn)
+
     tile = dict(np.load(io.BytesIO(tiles["packed"][0].as_py())))
     due, blocks = tile["wait"].astype(np.int64) + turn.now, tile["next_block"]
     vectors, settled = np.ascontiguousarray(values[:, : settings.rank]), values[:, settings.rank :]
+    step_sizes = settings.size_of_step(tile["positions"] + float(turn.first_step))
     with np.errstate(all="ignore"):
-        descend(vectors, tile, settings, turn.first_step)
-        if turn.measured_epoch is not None:
-            residuals = tile["ratings"] - np.vecdot(settled[tile["pairs"][:, 0]], settled[tile["pairs"][:, 1]])
-            carried = np.hstack([vectors, np.where(tile["ends_epoch"][:, None], vectors, settled)])
-            vectors = np.vstack([carried, np.full(carried.shape[1], np.square(residuals).sum())])
-            keys, due, blocks = np.append(keys, keys[0]), np.append(due, LOSS_REPORT), np.append(blocks, turn.measured_epoch)
-    return _into_parcels(keys, vectors, due, blocks, turn)
+        descend(vectors, tile, tile["ratings"], step_sizes, settings.penalty / tile["degree"], settings.nonnegative)
+        if turn.measured_epoch is None:
+            return _into_parcels(keys, vectors, due, blocks, turn)
+        loss = np.square(tile["ratings"] - np.vecdot(*settled[tile["pairs"].T])).sum()
+    carried = np.hstack([vectors, np.where(tile["ends_epoch"][:, None], vectors, settled)])
+    report = (keys[:1], np.full_like(carried[:1], loss), np.array([LOSS_REPORT]), np.array([turn.measured_epoch]))
+    return pa.concat_tables([_into_parcels(keys, carried, due, blocks, turn), _into_parcels(*report, turn)])

@@ -5,12 +5,16 @@ from __future__ import annotations
 import os
 from contextlib import contextmanager
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.support import made_up
 from tests.support.tables import Tables
 
+hypothesis.settings.register_profile("repeatable", deadline=None, derandomize=True)
+hypothesis.settings.load_profile("repeatable")
+
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.001", help="the folder under TEST_DATA_DIR that the jobs are checked on")

@@ -55,7 +55,8 @@ def test_approximate_search_reaches_the_recall_it_is_asked_for(spark):
 
 def test_co_rating_is_exact_across_many_bands(spark, tables):
     observed, model = observed_ratings(spark, tables.path), stored_model(spark, tables.path)
-    assert_same_rows(co_rated_columns(observed, model.h, 10, 10, 3, band_width=9), tables.arrow(serving_sql.CO_RATED_COLUMNS))
+    result = co_rated_columns(observed, model.h, 10, 10, 3, counts_per_tile=len(tables.observed()) // 10)
+    assert_same_rows(result, tables.arrow(serving_sql.CO_RATED_COLUMNS))
 
 
 def test_raters_of_everything_count_in_full_without_listing_their_pairs(spark):

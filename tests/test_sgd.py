@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import example, given
 from hypothesis import strategies as st
 
 from factorframe.jobs.inputs import observed_ratings
@@ -17,7 +17,7 @@ from factorframe.training.grid import TrainingGrid
 from factorframe.training.schedules import train_shuffled
 from factorframe.training.settings import Diverged, InvalidSettings, Settings
 from factorframe.training.sgd import factorize, sgd_pass, training_grid
-from factorframe.training.tiles import wave_numbers
+from factorframe.training.steps import LONGEST_RUN, descend, plan_waves
 from tests.support import serial
 from tests.support.frames import Stopped, model_from, plan_nodes, ratings_frame, stop_at_call
 from tests.support.made_up import SMALL_H, SMALL_RATINGS, SMALL_W
@@ -63,11 +63,27 @@ def test_one_epoch_of_the_worked_example(small, num_blocks, first_row, loss):
     assert_same_rows(fit.history, [(0, loss, math.sqrt(loss / 8))], 1e-6)
 
 
-@given(st.lists(st.tuples(st.integers(0, 4), st.integers(5, 8)), min_size=1, max_size=40))
-def test_waves_keep_the_order_of_steps_that_share_a_vector(pairs):
-    waves = wave_numbers(np.array(pairs), 9)
-    for later, pair in enumerate(pairs):
-        assert all(waves[earlier] < waves[later] for earlier in range(later) if set(pairs[earlier]) & set(pair))
+@given(
+    cells=st.lists(st.tuples(st.integers(0, 150), st.sampled_from([0, 0, 0, 0, 1, 2])), min_size=1, max_size=200),
+    transposed=st.booleans(),
+    nonnegative=st.booleans(),
+)
+@example(cells=[(row, 0) for row in range(3 * LONGEST_RUN)], transposed=False, nonnegative=False)
+def test_waves_and_runs_equal_one_step_at_a_time(cells, transposed, nonnegative):
+    observed = [(*cell[:: -1 if transposed else 1], float(place % 5)) for place, cell in enumerate(cells)]
+    settings = Settings(rank=3, num_blocks=1, beta=0.8, penalty=2.0, nonnegative=nonnegative)
+    start = {key: 50 * vector for key, vector in serial.seeded(observed, 3).items()}
+    numbers = {key: number for number, key in enumerate(start)}
+    plan = plan_waves(np.array([(numbers["w", row], numbers["h", col]) for row, col, _ in observed]))
+    vectors, ratings = np.array(list(start.values())), np.array(observed)[plan["positions"], 2]
+    penalties = settings.penalty / np.bincount(plan["pairs"].ravel())
+    descend(vectors, plan, ratings, settings.size_of_step(plan["positions"]), penalties, nonnegative)
+    assert np.allclose(vectors, list(serial.epoch(start, observed, settings, 0).values()), rtol=0, atol=1e-12)
+
+
+def test_a_hub_needs_far_fewer_waves_than_it_has_steps():
+    plan = plan_waves(np.array([(row, 0) for row in range(1, 10 * LONGEST_RUN + 1)]))
+    assert plan["run_lengths"].tolist() == [LONGEST_RUN] * 10
 
 
 @pytest.mark.parametrize("tile_size", [60, 400])
