@@ -13,6 +13,7 @@ from __future__ import annotations
 import numpy as np
 
 LONGEST_RUN = 48
+EARLIER = np.tri(LONGEST_RUN, k=-1, dtype=bool)
 
 
 def plan_waves(pairs: np.ndarray) -> dict[str, np.ndarray]:
@@ -51,7 +52,7 @@ def _follow_hub(run: np.ndarray, ratings: np.ndarray, rates: np.ndarray, keeps:
     """
     partners, hubs = run[:, 0], run[:, 1]
     gains = rates / keeps
-    earlier = np.tri(len(run), k=-1)
+    earlier = EARLIER[: len(run), : len(run)]
     coupling = earlier * ((partners * gains[:, None]) @ partners.T)
     # Clipping is not linear, and steps that overshoot would make the system ill-conditioned.
     if nonnegative or not (np.abs(coupling).max() < 1 and keeps[0] > 0.5):
@@ -60,7 +61,7 @@ def _follow_hub(run: np.ndarray, ratings: np.ndarray, rates: np.ndarray, keeps:
             hubs[step + 1] = np.maximum(keeps[step] * hubs[step] + pull * partners[step], 0 if nonnegative else -np.inf)
         return
     kept = keeps.cumprod() / keeps
-    np.fill_diagonal(coupling, 1.0)
+    coupling.flat[:: len(run) + 1] = 1.0
     multiples = np.linalg.solve(coupling, gains * (ratings / kept - partners @ hubs[0]))
     hubs[:] = kept[:, None] * (hubs[0] + (earlier * multiples) @ partners)
 
