@@ -20,6 +20,7 @@ from factorframe.sources.snapshots import read_series
 from factorframe.training.settings import Diverged, InvalidSettings, Settings
 
 ROWS_SHOWN = 100
+EXPECTED_FAILURES = (InvalidSettings, Diverged, FileNotFoundError, workflows.NoObservations, workflows.TrainingFailed)
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
     for module in (training, files, matrix, factors, evaluation, serving, streams)
@@ -150,7 +151,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     builder = SparkSession.builder.appName(f"factorframe {args.command}").config("spark.ui.enabled", "false")
     try:
         result = args.run(SparkSession.getActiveSession() or builder.getOrCreate(), args)
-    except (InvalidSettings, Diverged, FileNotFoundError, workflows.NoObservations, workflows.TrainingFailed) as problem:
+    except EXPECTED_FAILURES as problem:
         raise SystemExit(f"factorframe {args.command}: {problem}") from problem
     if result is not None:
         result.show(ROWS_SHOWN, truncate=False)

@@ -58,11 +58,14 @@ BASELINE_ERRORS = f"""
 WITH {SCORED},
     means AS (
         SELECT rating, prediction, avg(rating) OVER () AS overall,
-               (sum(rating) OVER own_row - sum(rating) OVER cell) / nullif(count(*) OVER own_row - count(*) OVER cell, 0) AS by_row,
-               (sum(rating) OVER own_col - sum(rating) OVER cell) / nullif(count(*) OVER own_col - count(*) OVER cell, 0) AS by_col
+               (sum(rating) OVER own_row - sum(rating) OVER cell)
+                   / nullif(count(*) OVER own_row - count(*) OVER cell, 0) AS by_row,
+               (sum(rating) OVER own_col - sum(rating) OVER cell)
+                   / nullif(count(*) OVER own_col - count(*) OVER cell, 0) AS by_col
         FROM scored
-        WINDOW own_row AS (PARTITION BY row_id), own_col AS (PARTITION BY col_id), cell AS (PARTITION BY row_id, col_id)),
-    predictors AS (SELECT unnest(['model', 'global_mean', 'row_mean', 'col_mean']) AS predictor, unnest([1, 2, 3, 4]) AS place),
+        WINDOW own_row AS (PARTITION BY row_id), own_col AS (PARTITION BY col_id),
+               cell AS (PARTITION BY row_id, col_id)),
+    predictors(place, predictor) AS (VALUES (1, 'model'), (2, 'global_mean'), (3, 'row_mean'), (4, 'col_mean')),
     errors AS (
         SELECT unnest([1, 2, 3, 4]) AS place,
                rating - unnest([prediction, overall, coalesce(by_row, overall), coalesce(by_col, overall)]) AS error

@@ -56,7 +56,8 @@ def read_row_factors(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def read_col_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Import the final H file and transpose it into a table of one vector per column."""
     factors = model_files.as_factors(model_files.col_vectors(_final_model(spark, data_dir).pieces))
-    return write_table(factors.withColumnRenamed("id", "col_id"), table_path(output_folder(spark, out_dir), "col_factors"))
+    path = table_path(output_folder(spark, out_dir), "col_factors")
+    return write_table(factors.withColumnRenamed("id", "col_id"), path)
 
 
 def read_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,8 +95,8 @@ def snapshot_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Score the final W and H files against the rating files."""
-    v_path = table_path(data_dir, "rating_lines")
-    return workflows.score_files(spark, v_path, _final_model(spark, data_dir), output_folder(spark, out_dir)).drop("rmse")
+    v_path, files = table_path(data_dir, "rating_lines"), _final_model(spark, data_dir)
+    return workflows.score_files(spark, v_path, files, output_folder(spark, out_dir)).drop("rmse")
 
 
 def snapshot_error_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -25,14 +25,16 @@ READ_COL_FACTORS = f"""
 WITH {FILE_VALUES},
     h AS (SELECT * FROM file_values WHERE side = 'h' AND file_name = 'h.csv'),
     grid AS (SELECT id, unnest(range((SELECT max(factor) + 1 FROM h))) AS factor FROM (SELECT DISTINCT id FROM h))
-SELECT id AS col_id, list(coalesce(value, 0) ORDER BY factor) AS features, (count(*) - count(value))::INT AS n_unreadable
+SELECT id AS col_id, list(coalesce(value, 0) ORDER BY factor) AS features,
+       (count(*) - count(value))::INT AS n_unreadable
 FROM grid LEFT JOIN h USING (id, factor) GROUP BY id"""
 
 READ_SNAPSHOTS = f"WITH {SNAPSHOT_VALUES} SELECT * FROM snapshot_values"
 
 WRITE_ROW_FACTORS = f"""
 WITH {OBSERVED}, {SHAPE}, {MODEL}
-SELECT row_id AS line_no, array_to_string(list_transform(coalesce(w, {ZEROS}), lambda x: printf('%.4f', x)), ',') AS line
+SELECT row_id AS line_no,
+       array_to_string(list_transform(coalesce(w, {ZEROS}), lambda x: printf('%.4f', x)), ',') AS line
 FROM (SELECT unnest(range(n)) AS row_id FROM shape) LEFT JOIN rows_stored USING (row_id)"""
 
 WRITE_COL_FACTORS = f"""
@@ -42,7 +44,8 @@ FROM (SELECT unnest(range(m)) AS col_id FROM shape) LEFT JOIN cols_stored USING
 
 AUDIT_MODEL_FILES = f"""
 WITH {PARSED_LINES}, {FILE_VALUES},
-    rated AS (SELECT 'w' AS side, row_id AS id, true AS rated FROM listed_cells UNION SELECT 'h', col_id, true FROM listed_cells)
+    rated AS (
+        SELECT DISTINCT unnest(['w', 'h']) AS side, unnest([row_id, col_id]) AS id, true AS rated FROM listed_cells)
 SELECT side, file_name, max(id) + 1 AS n_ids, max(factor) + 1 AS n_factors,
        (max(id) + 1) * (max(factor) + 1) - count(*) AS n_absent, count(*) - count(value) AS n_unreadable,
        count(DISTINCT id) FILTER (value <> 0) AS n_live,

@@ -4,19 +4,19 @@ ZEROS = "[0, 0, 0, 0, 0, 0, 0, 0, 0, 0]::DOUBLE[]"
 USABLE = "len(features) = 10 AND len(list_filter(features, lambda x: isfinite(x))) = 10"
 
 
-def unwrapped(field: str) -> str:
-    """A text field without its padding and one pair of quotes."""
-    return f"""regexp_replace(trim({field}, ' ' || chr(9) || chr(13)), '(?s)^"(.*)"$', '\\1')"""
+def _number(field: str, pattern: str, kind: str) -> str:
+    unwrapped = f"""regexp_replace(trim({field}, ' ' || chr(9) || chr(13)), '(?s)^"(.*)"$', '\\1')"""
+    return f"if(regexp_full_match({unwrapped}, '{pattern}'), try_cast({unwrapped} AS {kind}) + 0, NULL)"
 
 
 def decimal(field: str) -> str:
     """A text field as a number, or null unless it is in plain decimal notation."""
-    return f"if(regexp_full_match({unwrapped(field)}, '[+-]?[0-9]+([.][0-9]+)?'), try_cast({unwrapped(field)} AS DOUBLE) + 0, NULL)"
+    return _number(field, "[+-]?[0-9]+([.][0-9]+)?", "DOUBLE")
 
 
 def integer(field: str) -> str:
     """A text field as a whole number, or null."""
-    return f"if(regexp_full_match({unwrapped(field)}, '[+-]?[0-9]+'), try_cast({unwrapped(field)} AS BIGINT), NULL)"
+    return _number(field, "[+-]?[0-9]+", "BIGINT")
 
 
 def utc_day(timestamp: str) -> str:
@@ -69,7 +69,7 @@ PARSED_LINES = f"""
     typed_lines AS (
         SELECT *, {integer("fields[1]")} AS i, {integer("fields[2]")} AS j, {decimal("fields[3]")} AS r
         FROM split_lines),
-    judged_lines AS (
+    classified AS (
         SELECT *, CASE WHEN trim(line, ' ' || chr(9) || chr(13)) = '' THEN 'blank'
                        WHEN len(fields) < 3 THEN 'short'
                        WHEN NOT coalesce(i >= 1 AND j >= 1, false) THEN 'bad_id'
@@ -79,14 +79,15 @@ PARSED_LINES = f"""
     parsed AS (
         SELECT line_id, file_name, status, if(status = 'ok', i - 1, NULL) AS row_id,
                if(status = 'ok', j - 1, NULL) AS col_id, if(status = 'ok', r, NULL) AS rating
-        FROM judged_lines),
+        FROM classified),
     listed_cells AS (
         SELECT row_id, col_id, sum(rating) AS rating_sum, count(*) AS n_obs
         FROM parsed WHERE status = 'ok' GROUP BY row_id, col_id)"""
 
 FILE_VALUES = f"""
     file_fields AS (
-        SELECT file_name, 'w' AS side, line_no AS id, generate_subscripts(fields, 1) - 1 AS factor, unnest(fields) AS field
+        SELECT file_name, 'w' AS side, line_no AS id, generate_subscripts(fields, 1) - 1 AS factor,
+               unnest(fields) AS field
         FROM (SELECT *, string_split(line, ',') AS fields FROM w_lines)
         UNION ALL
         SELECT file_name, 'h', first_field + generate_subscripts(fields, 1) - 1, line_no, unnest(fields)
@@ -96,8 +97,8 @@ FILE_VALUES = f"""
 SNAPSHOT_VALUES = f"""{FILE_VALUES},
     paired AS (
         SELECT name.prefix AS prefix, try_cast(name.epoch AS INT) AS epoch
-        FROM (SELECT DISTINCT regexp_extract(file_name, '(?s)^(.*)W_(0|[1-9][0-9]*)[.]csv$', ['prefix', 'epoch']) AS name
-              FROM w_lines)
+        FROM (SELECT regexp_extract(file_name, '(?s)^(.*)W_(0|[1-9][0-9]*)[.]csv$', ['prefix', 'epoch']) AS name
+              FROM (SELECT DISTINCT file_name FROM w_lines))
         WHERE name.epoch <> '' AND name.prefix || 'H_' || name.epoch || '.csv' IN (SELECT file_name FROM h_pieces)),
     counted AS (SELECT * FROM paired QUALIFY row_number() OVER (PARTITION BY prefix ORDER BY epoch) - 1 = epoch),
     snapshot_values AS (

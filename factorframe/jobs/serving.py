@@ -39,7 +39,7 @@ def approx_similar_rows(spark: SparkSession, data_dir: str, count: int = 5) -> D
 
 
 def co_rated_columns(spark: SparkSession, data_dir: str, count: int = 10, min_common: int = 3) -> DataFrame:
-    """List the columns that share the most raters next to their vectors' cosine, to check the model against the data."""
+    """List the columns that share the most raters, with their vectors' cosine as a check on the model."""
     observed, model = observed_ratings(spark, data_dir), stored_model(spark, data_dir)
     return co_rating.co_rated_columns(observed, model.h, model.rank, count, min_common)
 

@@ -24,7 +24,8 @@ WITH {OBSERVED}, {MODEL}, {DIRECTED_COLUMNS},
     cells AS (
         SELECT *, count(*) OVER (PARTITION BY col_id) AS raters FROM (SELECT DISTINCT row_id, col_id FROM observed)),
     pairs AS (
-        SELECT a.col_id, b.col_id AS neighbor_id, count(*) AS n_common, count(*) / (a.raters + b.raters - count(*)) AS jaccard
+        SELECT a.col_id, b.col_id AS neighbor_id, count(*) AS n_common,
+               count(*) / (a.raters + b.raters - count(*)) AS jaccard
         FROM cells a JOIN cells b ON a.row_id = b.row_id AND a.col_id <> b.col_id
         GROUP BY a.col_id, b.col_id, a.raters, b.raters HAVING count(*) >= 3),
     best AS (

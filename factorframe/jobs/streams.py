@@ -12,7 +12,13 @@ from factorframe.sources.tables import BYTES_PER_BATCH, read_table, stream_table
 from factorframe.streaming.learning import ARRIVAL_ORDER, MonthlyTrainer, OnlineRowTrainer
 from factorframe.streaming.ratings import CellsFromFiles, DegreeTracker, RatingIngest, watch_rating_files
 from factorframe.streaming.replay import replay_in_order, restore_text_files
-from factorframe.streaming.serving import ErrorMonitor, FeedbackMatcher, RequestScorer, ServedModel, requests_and_ratings
+from factorframe.streaming.serving import (
+    ErrorMonitor,
+    FeedbackMatcher,
+    RequestScorer,
+    ServedModel,
+    requests_and_ratings,
+)
 from factorframe.training.settings import Settings
 
 
@@ -20,12 +26,16 @@ def _ratings_as_received(spark: SparkSession, data_dir: str, out_dir: str, batch
     return replay_in_order(read_table(spark, data_dir, "ratings"), ARRIVAL_ORDER, f"{out_dir}/feed", batches)
 
 
-def stream_files_to_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_files_to_cells(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Take in the rating files a few at a time, and keep a table of summed cells current."""
     out_dir = output_folder(spark, out_dir)
-    files = restore_text_files(read_table(spark, data_dir, "rating_lines"), f"{out_dir}/feed")
-    bytes_per_batch = min(filesystem.total_bytes(spark, f"{out_dir}/feed") // max(batches - 1, 1) + 1, BYTES_PER_BATCH)
-    return CellsFromFiles(spark, out_dir).catch_up(watch_rating_files(spark, files, bytes_per_batch))
+    inbox = restore_text_files(read_table(spark, data_dir, "rating_lines"), f"{out_dir}/feed")
+    # A batch takes whole files for as long as they fit, so it is seldom full.
+    bytes_per_batch = min(filesystem.total_bytes(spark, inbox) // max(batches - 1, 1) + 1, BYTES_PER_BATCH)
+    arrivals = watch_rating_files(spark, f"{filesystem.literal(inbox)}/file_name=*", bytes_per_batch)
+    return CellsFromFiles(spark, out_dir).catch_up(arrivals)
 
 
 def stream_ingest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -64,7 +74,9 @@ def stream_request_feedback(spark: SparkSession, data_dir: str, out_dir: str | N
     return job.catch_up(requests_and_ratings(requests, ratings))
 
 
-def stream_online_row_steps(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3) -> DataFrame:
+def stream_online_row_steps(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = 3
+) -> DataFrame:
     """Adapt each row's vector by one gradient step per arriving rating, with the column vectors held."""
     out_dir = output_folder(spark, out_dir)
     job = OnlineRowTrainer(spark, out_dir, stored_model(spark, data_dir), Settings())

@@ -96,7 +96,7 @@ def factorize_ratings(
 
 
 def factorize_warm_start(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train the stored model further on many blocks. A rerun into the same folder resumes after the last epoch saved."""
+    """Train the stored model further on many blocks. A rerun into the same folder resumes at the next epoch."""
     out_dir = output_folder(spark, out_dir)
     stored = stored_model(spark, data_dir)
     fit = factorize(
@@ -171,7 +171,9 @@ def adaptive_parameter_search(
     return trials
 
 
-def alternating_least_squares(spark: SparkSession, data_dir: str, out_dir: str | None = None, sweeps: int = 3) -> DataFrame:
+def alternating_least_squares(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sweeps: int = 3
+) -> DataFrame:
     """Refine the stored model by exact alternating minimization, as a yardstick for gradient training."""
     observed, stored = observed_ratings(spark, data_dir), stored_model(spark, data_dir)
     return _saved_values(least_squares.alternating_least_squares(observed, stored, STORED_PENALTY, sweeps), out_dir)
@@ -180,7 +182,7 @@ def alternating_least_squares(spark: SparkSession, data_dir: str, out_dir: str |
 def factorize_implicit_feedback(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, confidence: float = 10.0, sweeps: int = 3
 ) -> DataFrame:
-    """Factorize who rated what, with unlisted cells as weak negatives, for data in which rating at all is the signal."""
+    """Factorize who rated what, with unlisted cells as weak negatives, for data whose signal is the act of rating."""
     observed, stored = observed_events(spark, data_dir), stored_model(spark, data_dir)
     model = least_squares.factorize_implicit(observed, stored.h, stored.rank, confidence, STORED_PENALTY, sweeps)
     return _saved_values(model, out_dir)
@@ -203,7 +205,8 @@ def temporal_backtest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Predict each month's ratings with a model of the earlier months only, and write the RMSE by month."""
     out_dir = output_folder(spark, out_dir)
     predicted = offsets.backtest_by_month(observed_events(spark, data_dir, "received_at"))
-    predicted = write_table(predicted.select("rating_id", "month_start", "rating", "prediction"), f"{out_dir}/predictions")
+    predicted = predicted.select("rating_id", "month_start", "rating", "prediction")
+    predicted = write_table(predicted, f"{out_dir}/predictions")
     errors = predicted.groupBy("month_start").agg(
         F.count("*").alias("n_obs"), root_mean_square("rating - prediction").alias("rmse")
     )

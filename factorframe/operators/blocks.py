@@ -103,9 +103,9 @@ def block_load_profile(observed: DataFrame, candidates: Sequence[int]) -> DataFr
         names = {"stratum": f"stratum_{n}", "row_block": f"row_block_{n}"}
         labelled = stratify(labelled, n, shape).drop("col_block").withColumnsRenamed(names)
     block = ["num_blocks", "stratum", "row_block"]
-    every_grid = ", ".join(f"{n}, stratum_{n}, row_block_{n}" for n in candidates)
+    every_grid = f"stack({len(candidates)}, {', '.join(f'{n}, stratum_{n}, row_block_{n}' for n in candidates)})"
     sizes = labelled.groupBy(*labelled.columns[2:]).count()
-    sizes = sizes.selectExpr(f"stack({len(candidates)}, {every_grid})", "count", "0L").toDF(*block, "n_obs", "n_vectors")
+    sizes = sizes.selectExpr(every_grid, "count", "0L").toDF(*block, "n_obs", "n_vectors")
     loads = (
         sizes.union(_vectors_per_block(labelled, shape, candidates).selectExpr("*", "0L", "1L"))
         .groupBy(*block)

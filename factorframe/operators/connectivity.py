@@ -26,10 +26,12 @@ def _roots(links: list[pa.RecordBatch]) -> pa.RecordBatch:
     nodes, ends = np.unique(np.concatenate([table["node"], table["other"]]), return_inverse=True)
     ends = ends.reshape(2, -1)
     parent = np.arange(len(nodes))
-    while (ends := parent[ends][:, parent[ends[0]] != parent[ends[1]]]).size:
+    while ends.size:
         np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
         while not np.array_equal(parent, parent[parent]):
             parent = parent[parent]
+        ends = parent[ends]
+        ends = ends[:, ends[0] != ends[1]]
     return pa.record_batch({"node": nodes, "other": nodes[parent]})
 
 
@@ -66,7 +68,7 @@ def _merge_neighbors(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]
 def components(observed: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``(side, id, component, n_rows, n_cols)``: each id's connected region, named by its smallest row id.
 
-    The graph is contracted until at most ``links_per_task`` links are left, and those are settled in one go. The
+    Neighbors are merged until at most ``links_per_task`` links are left, and those are settled in one go. The
     number of passes is logarithmic in the number of ids, however long the chains between them are.
     """
     checkpoints = Checkpoints()
@@ -91,14 +93,15 @@ def components(observed: DataFrame, links_per_task: int = LINKS_PER_TASK) -> Dat
 
 
 def _follow_cascades(cells: DataFrame, fragile: DataFrame, min_degree: int, tasks: int) -> DataFrame:
-    """``(side, id)`` of the ids that are bound to fall, judged only by the cells between the ``fragile`` ids.
+    """``(side, id)`` of the ids that are bound to fall, going only by the cells between the ``fragile`` ids.
 
     An id's full degree minus the cells that one task sees it lose is an upper bound on what it keeps. Each task can
     therefore peel its own share of these cells to the end, and never condemns a member of the core.
     """
 
     def peel(share: pa.Table) -> pa.Table:
-        nodes, first, ends = np.unique([share["row_id"], ~share["col_id"].to_numpy()], return_index=True, return_inverse=True)
+        links = np.stack([share["row_id"].to_numpy(), ~share["col_id"].to_numpy()])
+        nodes, first, ends = np.unique(links, return_index=True, return_inverse=True)
         degree = np.concatenate([share["row_degree"], share["col_degree"]])[first]
         while (lost := (degree[ends] < min_degree).any(axis=0)).any():
             degree -= np.bincount(ends[:, lost].ravel(), minlength=len(nodes))

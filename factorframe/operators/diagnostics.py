@@ -41,13 +41,16 @@ def error_by_degree(observed: DataFrame, model: Model) -> DataFrame:
         side: observed.groupBy(AXIS[side]).agg(F.expr("shiftleft(1L, length(bin(count(*))) - 1)").alias(name))
         for side, name in zip(SIDES, ("row_band", "col_band"))
     }
-    scored = _with_vectors_and(observed, model, **bands).withColumn("residual", F.col("rating") - prediction(model.rank))
+    residual = F.col("rating") - prediction(model.rank)
+    scored = _with_vectors_and(observed, model, **bands).withColumn("residual", residual)
     # A cube copies every row four times, so it is applied to the few sums rather than to the observations.
     pairs = scored.groupBy("row_band", "col_band").agg(
         F.count("*").alias("n"), F.sum("residual").alias("total"), F.expr("sum(residual * residual)").alias("loss")
     )
     totals = pairs.cube("row_band", "col_band").agg(
-        F.expr("sum(n) AS n_obs"), F.expr("sum(total) / sum(n) AS mean_residual"), F.expr("sqrt(sum(loss) / sum(n)) AS rmse")
+        F.sum("n").alias("n_obs"),
+        (F.sum("total") / F.sum("n")).alias("mean_residual"),
+        F.sqrt(F.sum("loss") / F.sum("n")).alias("rmse"),
     )
     return totals.where("n_obs > 0").fillna(0, ["row_band", "col_band"])
 
@@ -86,8 +89,14 @@ def baseline_errors(observed: DataFrame, model: Model) -> DataFrame:
     row_mean, col_mean = (
         F.coalesce(F.expr(f"try_divide({side}_sum - rating_sum, {side}_n - n_obs)"), global_mean) for side in SIDES
     )
-    predictors = {"model": prediction(model.rank), "global_mean": global_mean, "row_mean": row_mean, "col_mean": col_mean}
-    predicted = _with_vectors_and(cells, model, **totals).withColumns(predictors).select("row_id", "col_id", *predictors)
+    predictors = {
+        "model": prediction(model.rank),
+        "global_mean": global_mean,
+        "row_mean": row_mean,
+        "col_mean": col_mean,
+    }
+    cell = ["row_id", "col_id"]
+    predicted = _with_vectors_and(cells, model, **totals).withColumns(predictors).select(*cell, *predictors)
     scores = [
         F.struct(
             F.lit(name).alias("predictor"),
@@ -97,7 +106,7 @@ def baseline_errors(observed: DataFrame, model: Model) -> DataFrame:
         )
         for name in predictors
     ]
-    return lookup(observed, predicted, ["row_id", "col_id"]).agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+    return lookup(observed, predicted, cell).agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
 
 
 def ranking_quality(observed: DataFrame, model: Model, depth: int) -> DataFrame:
@@ -117,7 +126,8 @@ def ranking_quality(observed: DataFrame, model: Model, depth: int) -> DataFrame:
         )
     )
     sizes = scored.groupBy("row_id").agg(F.count("*").alias("n_cells")).where("n_cells >= 2")
-    return sizes.join(gains, "row_id").selectExpr("row_id", "n_cells", "dcg", "if(best > 0, least(dcg / best, 1D), NULL) AS ndcg")
+    ndcg = F.when(F.col("best") > 0, F.least(F.col("dcg") / F.col("best"), F.lit(1.0)))
+    return sizes.join(gains, "row_id").select("row_id", "n_cells", "dcg", ndcg.alias("ndcg"))
 
 
 def prediction_calibration(observed: DataFrame, model: Model, num_bins: int) -> DataFrame:
@@ -131,13 +141,17 @@ def prediction_calibration(observed: DataFrame, model: Model, num_bins: int) ->
     )
     n = whole["n"] or 1
 
-    def first_position(bin_no: str) -> str:
+    def bin_of(position: str) -> str:
+        return f"{num_bins} * ({position}) div {n}"
+
+    def start_of(bin_no: str) -> str:
         return f"(({bin_no}) * {n}L + {num_bins - 1}) div {num_bins}"
 
     shares = (
-        running_sum(distinct, [], ["prediction", "rating_id"], "copies", "through")
-        .selectExpr("*", f"explode(sequence({num_bins} * (through - copies) div {n}, {num_bins} * (through - 1) div {n})) AS bin")
-        .selectExpr("*", f"least(through, {first_position('bin + 1')}) - greatest(through - copies, {first_position('bin')}) AS share")
+        running_sum(distinct, [], ["prediction", "rating_id"], "copies", "stop")
+        .withColumn("start", F.col("stop") - F.col("copies"))
+        .withColumn("bin", F.expr(f"explode(sequence({bin_of('start')}, {bin_of('stop - 1')}))"))
+        .withColumn("share", F.expr(f"least(stop, {start_of('bin + 1')}) - greatest(start, {start_of('bin')})"))
         .where("share > 0")
     )
     return shares.groupBy(F.col("bin").cast("int").alias("bin")).agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorframe.functions.dates import from_utc_day, utc_month
@@ -20,14 +20,23 @@ from factorframe.sources.versions import Versions
 # 2^14 registers give a standard error of 0.8% in about 16 KB.
 SKETCH_BITS = 14
 COUNTED = ("rows", "cols", "cells")
+MERGE_GROUPS = 1024
+
+
+def _merge_group() -> Column:
+    """Every input task makes a sketch. They are merged in groups first, so that no one task has to merge them all."""
+    return F.spark_partition_id() % MERGE_GROUPS
 
 
 def monthly_sketches(observed: DataFrame) -> DataFrame:
     """Per UTC month of arrival: the observation count, and HyperLogLog sketches of its rows, columns and cells."""
     keys = dict(zip(COUNTED, (F.col("row_id"), F.col("col_id"), F.xxhash64("row_id", "col_id"))))
-    return observed.groupBy(utc_month("received_at").alias("month_start")).agg(
+    partial_sketches = observed.groupBy(utc_month("received_at").alias("month_start"), _merge_group()).agg(
         F.count("*").alias("n_obs"), *(F.hll_sketch_agg(key, SKETCH_BITS).alias(name) for name, key in keys.items())
     )
+    return partial_sketches.groupBy("month_start").agg(
+        F.sum("n_obs").alias("n_obs"), *(F.hll_union_agg(name).alias(name) for name in COUNTED)
+    )
 
 
 def refresh_sketches(observed: DataFrame, folder: str) -> DataFrame:
@@ -72,8 +81,11 @@ def heavy_ids(observed: DataFrame, share: float) -> DataFrame:
     One pass fills a frequent-items sketch per side. With ``16 / share`` counters its error is below a quarter
     of the share, so a cut at three quarters keeps both promises.
     """
-    top = F.expr(f"approx_top_k(id, {math.ceil(2 / share)}, {math.ceil(16 / share)})")
-    sides = by_side(observed).groupBy("side").agg(top.alias("top"), F.count("*").alias("n_obs"))
+    counters = math.ceil(16 / share)
+    sketch = F.expr(f"approx_top_k_accumulate(id, {counters})").alias("sketch")
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {math.ceil(2 / share)})")
+    partial_sketches = by_side(observed).groupBy("side", _merge_group()).agg(sketch, F.count("*").alias("n_obs"))
+    sides = partial_sketches.groupBy("side").agg(top.alias("top"), F.sum("n_obs").alias("n_obs"))
     candidates = sides.selectExpr("side", "inline(top) AS (id, est_degree)", "n_obs")
     return candidates.where(F.col("est_degree") >= 0.75 * share * F.col("n_obs"))
 

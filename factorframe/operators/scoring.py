@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from factorframe.functions.vectors import dot, resized, squared_length
@@ -19,9 +19,9 @@ from factorframe.plans.joins import lookup, lookup_both_axes
 from factorframe.plans.workspace import save_and_measure
 
 
-def with_vectors(cells: DataFrame, model: Model) -> DataFrame:
+def with_vectors(cells: DataFrame, model: Model, skewed_like: DataFrame | None = None) -> DataFrame:
     """Add each cell's row vector ``w`` and column vector ``h``, null where missing."""
-    return lookup_both_axes(cells, model.keyed("w", "w"), model.keyed("h", "h"))
+    return lookup_both_axes(cells, model.keyed("w", "w"), model.keyed("h", "h"), skewed_like=skewed_like)
 
 
 def prediction(rank: int, w: str = "w", h: str = "h") -> Column:
@@ -53,6 +53,11 @@ def squared_loss(observed: DataFrame, model: Model, by: Sequence[str] = ()) -> D
     )
 
 
+def measure_fit(observed: DataFrame, model: Model) -> Row:
+    """The one row of ``squared_loss``, for loops that decide by it."""
+    return squared_loss(observed, model).collect()[0]
+
+
 def objective(observed: DataFrame, model: Model, penalty: float) -> DataFrame:
     """``squared_loss`` plus the ``penalty`` on the observed ids' vectors and their sum, which training minimizes."""
     fit = squared_loss(observed, model)
@@ -74,7 +79,7 @@ def cell_errors(observed: DataFrame, model: Model) -> DataFrame:
     cells = observed.groupBy("row_id", "col_id").agg(
         F.count("*").alias("n"), F.sum("rating").alias("total"), F.var_pop("rating").alias("spread")
     )
-    scored = with_vectors(cells, model).withColumn("prediction", prediction(model.rank))
+    scored = with_vectors(cells, model, skewed_like=observed).withColumn("prediction", prediction(model.rank))
     return scored.selectExpr(
         "coalesce(sum(n), 0) AS n_obs",
         "count(*) AS n_cells",

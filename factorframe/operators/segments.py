@@ -51,14 +51,17 @@ def _assignment(centers: np.ndarray) -> Column:
     return assign("features")
 
 
+def _mean_vector(rank: int) -> Column:
+    return array_of(f"sum(weight * features[{f}]) / sum(weight)" for f in range(rank))
+
+
 def _summarize(points: DataFrame, centers: np.ndarray) -> list:
     """One distributed assignment step. Returns one row per center that has members."""
-    mean = array_of(f"sum(weight * features[{f}]) / sum(weight)" for f in range(centers.shape[1]))
     grouped = points.withColumn("nearest", _assignment(centers)).groupBy("nearest.center")
     summary = grouped.agg(
         F.min("id").alias("segment"),
         F.sum("weight").alias("size"),
-        mean.alias("mean"),
+        _mean_vector(centers.shape[1]).alias("mean"),
         F.expr("sum(weight * nearest.distance) AS cost"),
         F.max("nearest.distance").alias("radius"),
         F.expr("max_by(id, nearest.distance) AS farthest_id"),
@@ -67,10 +70,12 @@ def _summarize(points: DataFrame, centers: np.ndarray) -> list:
 
 
 def _seeding_sample(points: DataFrame, rank: int, size: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """A weighted sample of fixed size that favors outliers, which a uniform one would miss (Bachem et al., KDD 2018)."""
-    mean = array_of(f"sum(weight * features[{f}]) / sum(weight)" for f in range(rank))
+    """Points and weights of a fixed-size sample that stands for all vectors.
+
+    It favors outliers, which a uniform sample would miss (Bachem, Lucic and Krause, KDD 2018).
+    """
     squares = F.sum(F.col("weight") * squared_length("features", rank))
-    total, center, square_sum = points.agg(F.sum("weight"), mean, squares).collect()[0]
+    total, center, square_sum = points.agg(F.sum("weight"), _mean_vector(rank), squares).collect()[0]
     if not total:
         return np.empty((0, rank)), np.empty(0)
     variance = max(square_sum / total - sum(value**2 for value in center), 0.0) or 1.0
@@ -107,9 +112,8 @@ def segment_vectors(
         elif not cost < (1 - tolerance) * previous_cost:
             break
         centers, previous_cost = np.array(means), cost
-    segments = small_table(
-        factors.sparkSession, [row[:4] for row in summary], "center bigint, segment bigint, size bigint, mean array<double>"
-    )
+    schema = "center bigint, segment bigint, size bigint, mean array<double>"
+    segments = small_table(factors.sparkSession, [row[:4] for row in summary], schema)
     members = factors.withColumn("center", _assignment(centers)["center"]).join(F.broadcast(segments), "center", "left")
     return (
         members.select("id", "segment", squared_distance("features", "mean", rank).alias("sq_distance")),

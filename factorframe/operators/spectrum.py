@@ -38,7 +38,7 @@ def leading_singular_values(observed: DataFrame, count: int, tolerance: float =
     """``(component, singular_value, total_energy)`` of the matrix of cell means minus the mean rating.
 
     A random block of ``3 · count`` directions is multiplied by ``AᵀA`` and made orthonormal again (Halko,
-    Martinsson and Tropp, SIAM Review 2011). The estimates rise towards the true values. Even on a flat spectrum
+    Martinsson and Tropp, 2011). The estimates rise towards the true values. Even on a flat spectrum
     what is left after t passes is about t times the last change, so that product is held to ``tolerance``.
     """
     width = 3 * count
@@ -51,7 +51,8 @@ def leading_singular_values(observed: DataFrame, count: int, tolerance: float =
             return matrix.gather(side, block, width).agg(weighted_sum("entry", "block", width).alias("block"))
 
         # Columns with more energy weigh more in the leading directions, and so get more weight from the start.
-        draws = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda f: (uniform(seed, "id", f) - 0.5) * F.col("energy"))
+        places = F.sequence(F.lit(1), F.lit(width))
+        draws = F.transform(places, lambda place: (uniform(seed, "id", place) - 0.5) * F.col("energy"))
         columns = matrix.per_id("h").agg(F.expr("sum(entry * entry) AS energy")).withColumn("block", draws)
         block, whole = save_and_measure(columns, checkpoints.save, energy=F.expr("coalesce(sum(energy), 0D)"))
         estimates = np.zeros(count)

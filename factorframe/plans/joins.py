@@ -90,8 +90,14 @@ def lookup(
 
 
 def lookup_both_axes(
-    cells: DataFrame, by_row: DataFrame, by_col: DataFrame, how: str = "left", at_most_bytes: int | None = None
+    cells: DataFrame,
+    by_row: DataFrame,
+    by_col: DataFrame,
+    how: str = "left",
+    *,
+    skewed_like: DataFrame | None = None,
+    at_most_bytes: int | None = None,
 ) -> DataFrame:
-    """Join one table on ``row_id`` and another on ``col_id``."""
-    with_rows = lookup(cells, by_row, "row_id", how, at_most_bytes=at_most_bytes)
-    return lookup(with_rows, by_col, "col_id", how, skewed_like=cells, at_most_bytes=at_most_bytes)
+    """Join one table on ``row_id`` and another on ``col_id``. The options are those of ``lookup``."""
+    options = {"skewed_like": cells if skewed_like is None else skewed_like, "at_most_bytes": at_most_bytes}
+    return lookup(lookup(cells, by_row, "row_id", how, **options), by_col, "col_id", how, **options)

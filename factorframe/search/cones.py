@@ -115,7 +115,9 @@ def build_cones(vectors: DataFrame, rank: int, cone_size: int = CONE_SIZE) -> tu
         return pa.StructArray.from_arrays(facts, ["cone", "cosine", "length"])
 
     members = materialize(vectors.withColumn("placed", place("features")).select("id", "features", "placed.*"))
-    summary = members.groupBy("cone").agg(F.count("*"), F.min("length"), F.max("length"), F.min("cosine"), F.avg("cosine"))
+    summary = members.groupBy("cone").agg(
+        F.count("*"), F.min("length"), F.max("length"), F.min("cosine"), F.avg("cosine")
+    )
     described = np.zeros((5, len(axes)))
     for cone, *facts in summary.collect():
         described[:, cone] = facts

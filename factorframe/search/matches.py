@@ -43,7 +43,8 @@ def score_share(visitors: pa.Table, targets: pa.Table, rank: int, ranking: Ranki
         return pa.table({})
     targets = targets.sort_by("id")
     target_ids, stored = targets["id"].to_numpy(), to_matrix(targets["features"], rank)
-    ids, floors, queries = visitors["id"].to_numpy(), visitors["floor"].to_numpy(), to_matrix(visitors["features"], rank)
+    ids, queries = visitors["id"].to_numpy(), to_matrix(visitors["features"], rank)
+    floors = visitors["floor"].to_numpy()
     margins = ranking.margin(directions(queries)[1][:, 0] * directions(stored)[1].max())
     excluded = visitors["excluded"].combine_chunks()
     barred_rows = pc.list_parent_indices(excluded).to_numpy()

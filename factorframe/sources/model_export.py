@@ -19,7 +19,7 @@ from factorframe.plans.concurrency import map_together
 from factorframe.plans.workspace import materialize
 from factorframe.sources.versions import Versions
 
-VALUES_PER_PART = 4_000_000
+VALUES_PER_PART = 1_000_000
 # Spark numbers part files with five digits, so more parts than this would not sort by name.
 MOST_PARTS = 100_000
 

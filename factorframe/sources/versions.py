@@ -22,6 +22,8 @@ MARKER = "_COMPLETE"
 PREFIX = "version-"
 FEWEST_BATCHES_TO_COMPACT = 8
 
+Merge = Callable[[DataFrame], DataFrame]
+
 
 def sequence_label(number: int) -> str:
     """A label that sorts like the number."""
@@ -82,14 +84,16 @@ class BatchTable:
     Without ``merge`` the table is append-only. With it, the table is an upsert table: ``merge`` folds rows of
     the same key into one and must accept its own output. A batch then costs only as much as its own rows. The
     folding is left to readers until the unmerged batches are half as large as the merged table, so each row is
-    rewritten only a few times however long the table lives.
+    rewritten only a few times however long the table lives. The merged table is sorted on ``cluster_by``, which
+    lets a reader of one range of that column skip the rest.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None
+        self, spark: SparkSession, root: str, schema: str, merge: Merge | None = None, cluster_by: str | None = None
     ):
         self._empty = small_table(spark, [], schema)
-        self._merge = merge
+        self._merge = merge or (lambda rows: rows)
+        self._cluster_by = cluster_by
         self._batches = Versions(spark, f"{root}/batches")
         self._merged = Versions(spark, f"{root}/merged")
 
@@ -111,17 +115,18 @@ class BatchTable:
         merged, pending = self._parts()
         rows = self._scan([*merged, *pending.values()])
         rows = narrow(rows) if narrow else rows
-        return self._merge(rows) if self._merge and pending else rows
+        return self._merge(rows) if pending else rows
 
     def compact_if_due(self) -> None:
         """Fold the unmerged batches into a new merged table once that is worth its cost."""
         merged, pending = self._parts()
-        if self._merge is None or len(pending) < FEWEST_BATCHES_TO_COMPACT:
+        if len(pending) < FEWEST_BATCHES_TO_COMPACT:
             return
         if 2 * self._bytes(list(pending.values())) < self._bytes(merged):
             return
+        rows = self._merge(self._scan([*merged, *pending.values()]))
         with self._merged.writing() as draft:
-            self._merge(self._scan([*merged, *pending.values()])).write.parquet(draft.path)
+            (rows.orderBy(self._cluster_by) if self._cluster_by else rows).write.parquet(draft.path)
             draft.note["batches"] = [*self._covered(merged), *pending]
 
     def _covered(self, merged: list[str]) -> list[str]:

@@ -7,15 +7,15 @@ each batch once, and computes a batch's rows only from the batch itself and from
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from factorframe.plans.concurrency import map_together
-from factorframe.plans.workspace import save_and_measure, scratch_scope
-from factorframe.sources.versions import BatchTable, sequence_label
+from factorframe.plans.workspace import materialize, save_and_measure, scratch_scope
+from factorframe.sources.versions import BatchTable, Merge, sequence_label
 
 
 class StreamJob(ABC):
@@ -26,9 +26,9 @@ class StreamJob(ABC):
         self.folder = folder
         self._tables: list[BatchTable] = []
 
-    def table(self, name: str, schema: str, merge: Callable[[DataFrame], DataFrame] | None = None) -> BatchTable:
+    def table(self, name: str, schema: str, merge: Merge | None = None, cluster_by: str | None = None) -> BatchTable:
         """Declare one of the job's tables."""
-        self._tables.append(BatchTable(self.spark, f"{self.folder}/{name}", schema, merge))
+        self._tables.append(BatchTable(self.spark, f"{self.folder}/{name}", schema, merge, cluster_by))
         return self._tables[-1]
 
     @abstractmethod
@@ -72,19 +72,17 @@ class FirstDeliveries:
     def __init__(self, job: StreamJob, event_id: str, timestamp: str):
         self._event_id = event_id
         self._micros = F.unix_micros(timestamp)
-        self._ledger = job.table("delivered", "event_id bigint, micros bigint, batch string", self._in_time_order)
-
-    @staticmethod
-    def _in_time_order(entries: DataFrame) -> DataFrame:
-        return entries.orderBy("micros")
+        self._ledger = job.table("delivered", "event_id bigint, micros bigint, batch string", cluster_by="micros")
 
     def of(self, batch: DataFrame, label: str) -> DataFrame:
         """One row for each event of the batch that no earlier batch had."""
-        distinct, span = save_and_measure(
+        fresh, span = save_and_measure(
             batch.dropDuplicates([self._event_id]), first=F.min(self._micros), last=F.max(self._micros)
         )
-        earlier = self._ledger.read().where((F.col("batch") < label) & F.col("micros").between(span["first"], span["last"]))
-        fresh = distinct.join(earlier.select(F.col("event_id").alias(self._event_id)), self._event_id, "anti")
+        if self._ledger.labels():
+            could_be_copies = (F.col("batch") < label) & F.col("micros").between(span["first"], span["last"])
+            earlier = self._ledger.read().where(could_be_copies).select(F.col("event_id").alias(self._event_id))
+            fresh = materialize(fresh.join(earlier, self._event_id, "anti"))
         entries = fresh.select(self._event_id, self._micros, F.lit(label)).toDF("event_id", "micros", "batch")
         self._ledger.add(label, entries)
         return fresh

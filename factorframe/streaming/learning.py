@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorframe.functions.dates import in_utc_month, utc_month
+from factorframe.functions.dates import utc_month
 from factorframe.model import Model
 from factorframe.operators.factors import merge_factors
 from factorframe.operators.matrix import observations
-from factorframe.operators.scoring import squared_loss
+from factorframe.operators.scoring import measure_fit
 from factorframe.plans.concurrency import run_together
 from factorframe.plans.workspace import materialize, scratch_scope, small_table
 from factorframe.sources.versions import Versions
@@ -25,7 +26,9 @@ ARRIVAL_ORDER = ("received_at", "rating_id")
 
 
 def _furthest_state(states: DataFrame) -> DataFrame:
-    return states.groupBy("row_id").agg(F.max_by("features", "n_steps").alias("features"), F.max("n_steps").alias("n_steps"))
+    return states.groupBy("row_id").agg(
+        F.max_by("features", "n_steps").alias("features"), F.max("n_steps").alias("n_steps")
+    )
 
 
 class OnlineRowTrainer(StreamJob):
@@ -58,16 +61,16 @@ class MonthlyTrainer(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, start: Model, settings: Settings):
         super().__init__(spark, folder)
-        schema = "rating_id bigint, row_id bigint, col_id bigint, rating double, received_at timestamp"
-        self._arrivals = self.table("arrivals", schema, lambda rows: rows.orderBy("received_at"))
+        schema = "rating_id bigint, row_id bigint, col_id bigint, rating double, month_start date"
+        self._arrivals = self.table("arrivals", schema, cluster_by="month_start")
         self._months = self.table("months", "month_start date", lambda rows: rows.distinct())
         self._models = Versions(spark, f"{folder}/models")
         self._start = start
         self._settings = settings
 
     def process(self, batch: DataFrame, label: str) -> None:
-        stored = self._arrivals.add(label, observations(batch))
-        self._months.add(label, stored.select(utc_month("received_at").alias("month_start")).distinct())
+        stored = self._arrivals.add(label, observations(batch).withColumn("month_start", utc_month("received_at")))
+        self._months.add(label, stored.select("month_start").distinct())
         for month in self._untrained_months()[:-1]:
             self._train(month)
 
@@ -82,8 +85,9 @@ class MonthlyTrainer(StreamJob):
         return Model.load(self.spark, latest, self._start.rank) if latest else self._start
 
     def result(self) -> DataFrame:
-        notes = {dt.date.fromisoformat(label): self._models.note(path) for label, path in self._models.complete().items()}
-        rows = [(month, note["n_obs"], note["rmse_before"], note["rmse_after"]) for month, note in notes.items()]
+        scores = itemgetter("n_obs", "rmse_before", "rmse_after")
+        published = self._models.complete().items()
+        rows = [(dt.date.fromisoformat(month), *scores(self._models.note(path))) for month, path in published]
         return small_table(self.spark, rows, "month_start date, n_obs bigint, rmse_before double, rmse_after double")
 
     def _untrained_months(self) -> list[dt.date]:
@@ -92,18 +96,17 @@ class MonthlyTrainer(StreamJob):
 
     def _train(self, month: dt.date) -> None:
         settings, before, epoch = self._settings, self.model(), len(self._models.complete())
-        arrivals = self._arrivals.read().where(in_utc_month("received_at", month))
         with scratch_scope(), self._models.writing(month.isoformat()) as draft:
-            observed = materialize(arrivals.drop("received_at").distinct())
-
-            def rmse(model: Model) -> float:
-                return squared_loss(observed, model).collect()[0]["rmse"]
+            observed = materialize(self._arrivals.read().where(F.col("month_start") == month).distinct())
 
             def learn() -> Model:
                 with training_grid(observed, settings.num_blocks, ["rating_id"]) as grid:
-                    draft.note["n_obs"] = grid.shape.n_obs
                     state = grid.train(grid.start(settings, before, epoch), settings, range(epoch, epoch + 1))
-                    return model_of(state, settings.rank)
+                return model_of(state, settings.rank)
+
+            def publish() -> None:
+                merge_factors(before, learned).save(draft.path)
 
-            after, draft.note["rmse_before"] = run_together(self.spark, learn, lambda: rmse(before))
-            _, draft.note["rmse_after"] = run_together(self.spark, lambda: merge_factors(before, after).save(draft.path), lambda: rmse(after))
+            learned, old = run_together(self.spark, learn, lambda: measure_fit(observed, before))
+            _, new = run_together(self.spark, publish, lambda: measure_fit(observed, learned))
+            draft.note.update(n_obs=new.n_obs, rmse_before=old.rmse, rmse_after=new.rmse)

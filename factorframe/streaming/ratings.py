@@ -23,7 +23,7 @@ def is_late(hours: int = LATE_AFTER_HOURS) -> Column:
 
 
 def watch_rating_files(spark: SparkSession, path: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """A stream of the text files that arrive in a folder. The stream's checkpoint sees to it that each is taken once."""
+    """A stream of the text files that arrive in a folder. Its checkpoint sees to it that each is taken once."""
     return scan_text(spark.readStream.option("maxBytesPerTrigger", bytes_per_batch), path)
 
 
@@ -59,7 +59,8 @@ class RatingIngest(StreamJob):
         self._late_after_hours = late_after_hours
 
     def process(self, batch: DataFrame, label: str) -> None:
-        timing = F.when(F.isnull("rated_at"), "undated").when(is_late(self._late_after_hours), "late").otherwise("on_time")
+        late = is_late(self._late_after_hours)
+        timing = F.when(F.isnull("rated_at"), "undated").when(late, "late").otherwise("on_time")
         routed = self._first_deliveries.of(batch, label).withColumns(
             {
                 "rating": F.when(is_finite("rating"), F.col("rating")),

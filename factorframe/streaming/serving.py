@@ -18,6 +18,18 @@ from factorframe.sources.tables import SCHEMAS
 from factorframe.streaming.job import FirstDeliveries, StreamJob
 from factorframe.streaming.ratings import is_late
 
+CELL = ("row_id", "col_id")
+SERVED_SCHEMA = (
+    "side string, id bigint, features array<double>, emitted_at timestamp, update_id bigint, n_updates bigint"
+)
+EVENT_SCHEMA = (
+    "row_id bigint, col_id bigint, micros bigint, request_id bigint, rating_id bigint, rating double, batch string"
+)
+FEEDBACK_SCHEMA = (
+    "request_id bigint, batch string, prediction double,"
+    " feedback struct<micros: bigint, rating_id: bigint, rating: double>"
+)
+
 
 def _add_versions(versions: DataFrame) -> DataFrame:
     return newest_versions(versions, F.sum("n_updates").alias("n_updates"))
@@ -28,8 +40,7 @@ class ServedModel(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, start: Model):
         super().__init__(spark, folder)
-        schema = "side string, id bigint, features array<double>, emitted_at timestamp, update_id bigint, n_updates bigint"
-        self.factors = self.table("factors", schema, _add_versions)
+        self.factors = self.table("factors", SERVED_SCHEMA, _add_versions)
         self.quarantine = self.table("quarantine", f"{SCHEMAS['factor_updates']}, reason string")
         self._first_deliveries = FirstDeliveries(self, "update_id", "emitted_at")
         self._rank = start.rank
@@ -37,8 +48,8 @@ class ServedModel(StreamJob):
 
     def process(self, batch: DataFrame, label: str) -> None:
         fresh = self._first_deliveries.of(batch, label)
-        versions = update_versions(fresh, self._rank).withColumn("n_updates", F.lit(1))
-        self.commit(label, {self.factors: _add_versions(versions), self.quarantine: rejected_updates(fresh, self._rank)})
+        newest = _add_versions(update_versions(fresh, self._rank).withColumn("n_updates", F.lit(1)))
+        self.commit(label, {self.factors: newest, self.quarantine: rejected_updates(fresh, self._rank)})
 
     def result(self) -> DataFrame:
         return self.factors.read().drop("emitted_at")
@@ -69,7 +80,7 @@ def _add_windows(parts: DataFrame) -> DataFrame:
 class ErrorMonitor(StreamJob):
     """The model's error in windows of ``rated_at`` that start at every UTC midnight.
 
-    Lateness is judged by each event's own two timestamps and not by a watermark, so the order of arrival cannot
+    Lateness follows from each event's own two timestamps and not from a watermark, so the order of arrival cannot
     change a window. Ratings are summed per day before they are spread over the windows that overlap the day.
     """
 
@@ -104,6 +115,7 @@ def requests_and_ratings(requests: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def _earliest_feedback(matches: DataFrame) -> DataFrame:
+    """A request keeps the prediction that it was first given, even if the model has changed since."""
     return matches.groupBy("request_id").agg(
         F.min("batch").alias("batch"),
         F.min_by("prediction", "batch").alias("prediction"),
@@ -121,42 +133,36 @@ class FeedbackMatcher(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: Model, horizon_hours: int = 24):
         super().__init__(spark, folder)
-        self._events = self.table(
-            "events",
-            "row_id bigint, col_id bigint, micros bigint, request_id bigint, rating_id bigint, rating double, batch string",
-            lambda events: events.orderBy("micros"),
-        )
-        self.feedback = self.table(
-            "feedback",
-            "request_id bigint, batch string, prediction double, "
-            "feedback struct<micros: bigint, rating_id: bigint, rating: double>",
-            _earliest_feedback,
-        )
+        self._events = self.table("events", EVENT_SCHEMA, cluster_by="micros")
+        self.feedback = self.table("feedback", FEEDBACK_SCHEMA, _earliest_feedback)
         self._model = model
         self._horizon = horizon_hours * MICROS_PER_HOUR
 
     def process(self, batch: DataFrame, label: str) -> None:
         logged = self._events.add(label, batch.distinct().withColumn("batch", F.lit(label)))
+        requests = self._with_feedback(self._affected_events(logged, label))
+        scored = with_vectors(requests, self._model, skewed_like=logged)
+        answer = {"prediction": prediction(self._model.rank), "batch": F.lit(label)}
+        self.feedback.add(label, scored.withColumns(answer))
+
+    def result(self) -> DataFrame:
+        matched = self.feedback.read().select("request_id", "prediction", "feedback.rating_id", "feedback.rating")
+        return matched.withColumn("residual", F.col("rating") - F.col("prediction"))
+
+    def _affected_events(self, logged: DataFrame, label: str) -> DataFrame:
+        """The events near the batch in time, of the cells that have a request and an event of the batch."""
         first, last = logged.agg(F.min("micros") - self._horizon, F.max("micros") + self._horizon).collect()[0]
         nearby = self._events.read().where(F.col("micros").between(first, last))
-        cell = ["row_id", "col_id"]
         affected = F.bool_or(F.col("batch") == label) & F.bool_or(F.col("request_id").isNotNull())
-        cells = materialize(nearby.groupBy(*cell).agg(affected.alias("affected")).where("affected").select(*cell))
-        # Complemented times and ids turn "the earliest rating from here on" into a running maximum.
-        timeline = lookup(nearby, cells, cell, "semi").withColumns(
-            {
-                "backwards": F.bitwise_not("micros"),
-                "offer": F.expr("if(request_id IS NULL, struct(~micros AS at, ~rating_id AS id, rating), NULL)"),
-            }
-        )
-        requests = running_max(timeline, cell, ["backwards", "request_id", "rating_id"], "offer", "next")
-        feedback = f"if(~next.at - micros <= {self._horizon}, struct(~next.at AS micros, ~next.id AS rating_id, next.rating), NULL)"
-        matches = with_vectors(requests.where(F.col("request_id").isNotNull()), self._model).select(
-            "request_id", "batch", prediction(self._model.rank).alias("prediction"), F.expr(feedback).alias("feedback")
-        )
-        self.feedback.add(label, matches)
+        cells = nearby.groupBy(*CELL).agg(affected.alias("affected")).where("affected").select(*CELL)
+        return lookup(nearby, materialize(cells), CELL, "semi")
 
-    def result(self) -> DataFrame:
-        return self.feedback.read().selectExpr(
-            "request_id", "prediction", "feedback.rating_id", "feedback.rating", "feedback.rating - prediction AS residual"
-        )
+    def _with_feedback(self, events: DataFrame) -> DataFrame:
+        """The requests among the events, each with the first rating that follows it in time, if that is near enough."""
+        # Complemented times and ids turn "the earliest rating from here on" into a running maximum.
+        offer = F.when(F.isnull("request_id"), F.expr("struct(~micros AS at, ~rating_id AS id, rating)"))
+        timeline = events.withColumns({"backwards": F.bitwise_not("micros"), "offer": offer})
+        walked = running_max(timeline, CELL, ["backwards", "request_id", "rating_id"], "offer", "next")
+        feedback = F.expr("struct(~next.at AS micros, ~next.id AS rating_id, next.rating)")
+        in_time = feedback["micros"] - F.col("micros") <= self._horizon
+        return walked.where(F.col("request_id").isNotNull()).withColumn("feedback", F.when(in_time, feedback))

@@ -19,7 +19,6 @@ from __future__ import annotations
 import math
 import threading
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, Window
@@ -38,6 +37,7 @@ from factorframe.training.tiles import LOSS_REPORT, PARCEL_SCHEMA, TILE_SCHEMA,
 
 TILE_SIZE = 1_000_000
 TURNS_PER_LEG = 12
+LEGS_PER_TIDYING = 16
 STATE_SCHEMA = "key bigint, due bigint, block int, features array<double>"
 IS_VECTOR = f"due < {LOSS_REPORT}"
 
@@ -85,7 +85,8 @@ class TrainingGrid:
         self._pinning = threading.Lock()
         travelling = min(shape.n_rows + shape.n_cols, 2 * shape.n_obs, 2 * tile_size * num_blocks * TURNS_PER_LEG)
         self._waiting_tasks = range(num_blocks, num_blocks + max(math.ceil(travelling / tile_size), 1))
-        self._tasks = min(num_blocks, shape.n_rows) + min(len(self._waiting_tasks), shuffle_width(self._spark))
+        most_at_once = max(shuffle_width(self._spark), self._spark.sparkContext.defaultParallelism)
+        self._partitions = min(self._waiting_tasks.stop, most_at_once)
         self._parcel_schema = StructType.fromDDL(PARCEL_SCHEMA)
 
         strata = strata.select("stratum", "row_block", *visit_order(order))
@@ -96,9 +97,8 @@ class TrainingGrid:
         stops = self._stops(visits, only_stratum)
         if only_stratum is not None:
             visits = select_stratum(visits, only_stratum)
-        self._first_stops = _keyed(visits).groupBy("key").agg(
-            F.min("turn").alias("turn"), F.min_by("task", "turn").alias("block")
-        )
+        first_stop = F.min("turn").alias("turn"), F.min_by("task", "turn").alias("block")
+        self._first_stops = _keyed(visits).groupBy("key").agg(*first_stop)
         self._folder = scratch_folder(self._spark)
         self._turns = self._write_tiles(visits, stops, tile_order, tiles_per_file=max(tile_size // fullest, 1))
 
@@ -115,7 +115,9 @@ class TrainingGrid:
         """How many whole epochs fit into one Spark job."""
         return max(TURNS_PER_LEG // max(len(self._turns), 1), 1)
 
-    def start(self, settings: Settings, model: Model | None = None, epoch: int = 0, track_loss: bool = False) -> DataFrame:
+    def start(
+        self, settings: Settings, model: Model | None = None, epoch: int = 0, track_loss: bool = False
+    ) -> DataFrame:
         """The state of all observed ids before an epoch: the model's vectors or zeros, or else seeded vectors."""
         ids = self._first_stops.selectExpr(
             "*",
@@ -147,17 +149,20 @@ class TrainingGrid:
         """Run consecutive epochs and return the state as saved. Raises ``Diverged`` if a value is not finite."""
         turns = [epoch * self._turns_per_epoch + turn for epoch in epochs for turn in self._turns]
         legs = [turns[first : first + TURNS_PER_LEG] for first in range(0, len(turns), TURNS_PER_LEG)]
-        stopovers = Checkpoints(keep=len(legs) + 1)
+        stopovers = Checkpoints(keep=LEGS_PER_TIDYING + 1)
         state = state.where(IS_VECTOR)
         if len(legs) == 1:
             state = self._travel(state, settings, turns, track_loss)
         elif legs:
-            # Stored rows are never rewritten: once its turn has passed, a row simply stops matching.
-            stored = stopovers.save(state.sortWithinPartitions("due"))
-            for leg in legs:
-                moved = self._travel(stored.where(F.col("due").between(leg[0], leg[-1])), settings, leg, track_loss)
-                stored = stored.union(moved if leg is legs[-1] else stopovers.save(moved.sortWithinPartitions("due")))
-            state = stored.where(F.col("due") > turns[-1])
+            # A leg stores only the vectors that it moved. Their older rows stay behind but are no longer due, until
+            # the state is tidied into one table again. Sorting lets a leg skip the parts that it has no use for.
+            for number, leg in enumerate(legs):
+                if number % LEGS_PER_TIDYING == 0:
+                    state = stopovers.save(state.where(F.col("due") >= leg[0]).sortWithinPartitions("due"))
+                    stopovers.discard(keep=1)
+                moved = self._travel(state.where(F.col("due").between(leg[0], leg[-1])), settings, leg, track_loss)
+                state = state.union(moved if leg is legs[-1] else stopovers.save(moved.sortWithinPartitions("due")))
+            state = state.where(F.col("due") > turns[-1])
         broken = F.expr(IS_VECTOR) & ~is_usable(f"slice(features, 1, {settings.rank})", settings.rank)
         saved, counts = save_and_measure(state, save, broken=F.count_if(broken))
         stopovers.discard()
@@ -168,13 +173,14 @@ class TrainingGrid:
     def _travel(self, state: DataFrame, settings: Settings, leg: list[int], track_loss: bool) -> DataFrame:
         """The state after a leg's turns. Each turn is one shuffle of the vectors and none of the observations."""
         waiting = f"{self._waiting_tasks.start} + pmod(hash(key), {len(self._waiting_tasks)})"
-        parcels = state.selectExpr(f"if(due = {leg[0]}, block, {waiting}) AS task", "due", "block", "array(key) AS keys", "features")
+        task = f"if(due = {leg[0]}, block, {waiting})"
+        parcels = state.selectExpr(f"{task} AS task", "due", "block", "array(key) AS keys", "features")
         for now, following in zip(leg, [*leg[1:], None]):
             epoch, turn_no = divmod(now, self._turns_per_epoch)
             stratum, tile_no = divmod(turn_no, self._turns_per_stratum)
             first_step = settings.first_step(self.shape.n_obs, epoch, stratum) + tile_no * self._tile_size
             turn = Turn(now, following, first_step, self._waiting_tasks, epoch - 1 if track_loss else None)
-            meeting = parcels.repartitionById(self._tasks, "task").groupBy("task").cogroup(self._tiles(turn_no))
+            meeting = parcels.repartitionById(self._partitions, "task").groupBy("task").cogroup(self._tiles(turn_no))
             parcels = meeting.applyInArrow(_turn_function(settings, turn), self._parcel_schema)
         return parcels.selectExpr("keys[0] AS key", "due", "block", "features")
 
@@ -182,8 +188,9 @@ class TrainingGrid:
         """A turn's tiles, cached in the tasks that train them. A lost copy is read again from the shared folder."""
         with self._pinning:
             if turn_no not in self._pinned:
-                stored = self._spark.read.schema("task int, packed binary").parquet(f"{self._folder.path}/turn={turn_no}")
-                self._pinned[turn_no] = stored.repartitionById(self._tasks, "task").persist()
+                path = f"{self._folder.path}/turn={turn_no}"
+                stored = self._spark.read.schema("task int, packed binary").parquet(path)
+                self._pinned[turn_no] = stored.repartitionById(self._partitions, "task").persist()
             return self._pinned[turn_no].groupBy("task")
 
     def _fullest_block(self, strata: DataFrame) -> int:
@@ -229,7 +236,9 @@ class TrainingGrid:
 
         by_tile = [rows.groupBy("turn", "task") for rows in (visits.drop("stratum"), stops.toDF(*stops.columns))]
         tiles = by_tile[0].cogroup(by_tile[1]).applyInArrow(pack, TILE_SCHEMA)
-        tiles.write.mode("append").option("maxRecordsPerFile", tiles_per_file).partitionBy("turn").parquet(self._folder.path)
+        # Tiles are very large rows, so their number per file is limited to keep the reader's batches small.
+        writer = tiles.write.mode("append").option("maxRecordsPerFile", tiles_per_file)
+        writer.partitionBy("turn").parquet(self._folder.path)
         written = filesystem.glob(self._spark, f"{filesystem.literal(self._folder.path)}/turn=*")
         return sorted(int(path.rsplit("=", 1)[1]) for path in written)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorframe.functions.vectors import or_zeros
@@ -20,12 +20,34 @@ from factorframe.training.settings import STEP_OFFSET, Settings
 STEPS_PER_STRETCH = 20_000
 
 
-def _fold(start: str, rating_weight: str, rank: int) -> str:
-    """SQL that takes a vector through a stretch's ``steps``. Without the ratings, that is the linear part alone."""
+def _scheduled(settings: Settings) -> Column:
+    """A stretch's ``steps``, each with the two factors by which it moves a vector."""
+    rate = f"2 * power({STEP_OFFSET} + n_steps + step.place, -{float(settings.beta)!r}D)"
+    keep = f"1 - {rate} * {float(settings.penalty)!r}D / (n_steps + step.place + 1)"
+    return F.expr(f"transform(steps, step -> struct(step.rating, step.h, {rate} AS rate, {keep} AS keep))")
+
+
+def _images(rank: int) -> Column:
+    """Where a stretch's steps take their start.
+
+    The first stretch has one image, that of the row's vector. For a later stretch, image 0 is that of the zero
+    vector, which is the offset. Image f is that of the f-th unit vector without the ratings: a column of the matrix.
+    """
+    start = f"if(stretch = 0, features, transform(sequence(1, {rank}), f -> if(f = image, 1D, 0D)))"
     predicted = " + ".join(f"w[{f}] * step.h[{f}]" for f in range(rank))
+    pull = f"step.rate * (if(image = 0, step.rating, 0D) - ({predicted}))"
     moved = ", ".join(f"w[{f}] * step.keep + pull * step.h[{f}]" for f in range(rank))
-    pull = f"step.rate * ({rating_weight} * step.rating - ({predicted}))"
-    return f"aggregate(steps, {start}, (w, step) -> transform(array({pull}), pull -> array({moved}))[0])"
+    folded = f"aggregate(steps, {start}, (w, step) -> transform(array({pull}), pull -> array({moved}))[0])"
+    return F.expr(f"transform(sequence(0, if(stretch = 0, 0, {rank})), image -> {folded})")
+
+
+def _chained(rank: int) -> Column:
+    """The vector after all of a row's ``stretches``."""
+    linear_part = " + ".join(f"w[{f}] * later.images[{f + 1}][i]" for f in range(rank))
+    return F.expr(
+        "aggregate(slice(stretches, 2, size(stretches)), stretches[0].images[0],"
+        f" (w, later) -> transform(later.images[0], (shift, i) -> shift + {linear_part}))"
+    )
 
 
 def step_rows(
@@ -43,30 +65,21 @@ def step_rows(
     """
     rank = settings.rank
     numbered = number_rows(observed.select("row_id", "col_id", "rating", *order), ["row_id"], order, "place")
+    step = F.struct("place", "rating", or_zeros("h", rank).alias("h"))
     stretches = (
         lookup(numbered, col_factors.toDF("col_id", "h"), "col_id", skewed_like=observed)
         .groupBy("row_id", F.expr(f"place div {steps_per_stretch}").alias("stretch"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "rating", or_zeros("h", rank).alias("h")))).alias("steps"))
+        .agg(F.sort_array(F.collect_list(step)).alias("steps"), (F.max("place") + 1).alias("taken"))
         .join(rows, "row_id", "left")
         .withColumns({"features": or_zeros("features", rank), "n_steps": F.coalesce("n_steps", F.lit(0))})
     )
-    rate = f"2 * power({STEP_OFFSET} + n_steps + s.place, -{float(settings.beta)!r}D)"
-    keep = f"1 - {rate} * {float(settings.penalty)!r}D / (n_steps + s.place + 1)"
-    scheduled = stretches.withColumn(
-        "steps", F.expr(f"transform(steps, s -> struct(s.rating, s.h, {rate} AS rate, {keep} AS keep))")
-    )
-    # Image 0 is where the stretch takes its start, which is zero for later stretches. Image f + 1 is column f of the matrix.
-    probe = f"if(stretch = 0, features, transform(sequence(1, {rank}), f -> if(f = image, 1D, 0D)))"
-    images = f"transform(sequence(0, if(stretch = 0, 0, {rank})), image -> {_fold(probe, 'int(image = 0)', rank)})"
-    applied = " + ".join(f"w[{f}] * later.images[{f + 1}][i]" for f in range(rank))
     return (
-        scheduled.selectExpr("row_id", "n_steps", "size(steps) AS taken", f"struct(stretch, {images} AS images) AS folded")
+        stretches.withColumn("steps", _scheduled(settings))
+        .withColumn("images", _images(rank))
         .groupBy("row_id")
-        .agg(F.sort_array(F.collect_list("folded")).alias("folded"), F.expr("max(n_steps) + sum(taken) AS n_steps"))
-        .selectExpr(
-            "row_id",
-            "aggregate(slice(folded, 2, size(folded)), folded[0].images[0],"
-            f" (w, later) -> transform(later.images[0], (shift, i) -> shift + {applied})) AS features",
-            "n_steps",
+        .agg(
+            F.sort_array(F.collect_list(F.struct("stretch", "images"))).alias("stretches"),
+            F.max(F.col("n_steps") + F.col("taken")).alias("n_steps"),
         )
+        .select("row_id", _chained(rank).alias("features"), "n_steps")
     )

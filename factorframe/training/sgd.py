@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from factorframe.model import Model
 from factorframe.operators.blocks import stratify, visit_order
 from factorframe.operators.matrix import Shape, measure_shape
-from factorframe.operators.scoring import squared_loss
+from factorframe.operators.scoring import measure_fit
 from factorframe.plans.workspace import small_table
 from factorframe.sources.versions import Versions
 from factorframe.training.grid import TILE_SIZE, TrainingGrid, model_of, reported_losses
@@ -100,7 +100,7 @@ def factorize(
 
 def _history(observed: DataFrame, final: Model, losses: dict[int, float], epochs: int) -> DataFrame:
     """Each epoch measures the one before it in passing, which leaves only the last to be scored by a join."""
-    n_obs, final_loss, _ = squared_loss(observed, final).collect()[0]
+    n_obs, final_loss, _ = measure_fit(observed, final)
     by_epoch = [final_loss if epoch == epochs - 1 else losses.get(epoch, 0.0) for epoch in range(epochs)]
     rows = [(epoch, loss, math.sqrt(loss / n_obs) if n_obs else None) for epoch, loss in enumerate(by_epoch)]
     return small_table(observed.sparkSession, rows, HISTORY_SCHEMA)

@@ -44,7 +44,8 @@ TRICKY_LINES = [
     ("1,1,NaN", "bad_rating", None),
 ]
 
-BROKEN_VECTORS = [None, [], [1.0] * 9, [1.0] * 11, *([bad] + [0.5] * 9 for bad in (None, math.nan, math.inf, -math.inf))]
+BAD_VALUES = (None, math.nan, math.inf, -math.inf)
+BROKEN_VECTORS = [None, [], [1.0] * 9, [1.0] * 11, *([bad] + [0.5] * 9 for bad in BAD_VALUES)]
 
 
 def hours(count: float) -> dt.datetime:
@@ -67,7 +68,7 @@ def _ratings(draw: random.Random) -> list[tuple]:
         delay = draw.choice([0, 0, 12, 24, 24.001, 300, -2, None])
         rated = None if delay is None else hours(received - delay)
         rows.append((rating_id, row, col, draw.choice([-1.0, 0.0, 1.0, 2.5, 3.0, 4.0, 5.0]), rated, hours(received)))
-    unusable = [(None, 1, 3.0), (1, None, 3.0), (-1, 99, 3.0), (99, 1, None), (98, 1, math.nan), (1, 98, math.inf), (None, 1, None)]
+    unusable = [(None, 1, 3.0), (1, None, 3.0), (-1, 99, 3.0), (None, 1, None), *((99, 98, bad) for bad in BAD_VALUES)]
     rows += [(6000 + n, *values, hours(n), hours(n)) for n, values in enumerate(unusable)]
     rows += [rows[600]] * 350 + rows[::9]
     draw.shuffle(rows)
@@ -99,7 +100,8 @@ def _requests(draw: random.Random) -> list[tuple]:
 
 def _rating_lines(draw: random.Random) -> list[tuple]:
     def ordinary(count: int) -> list[str]:
-        return [f"{draw.randint(1, 30)},{draw.choice([4, draw.randint(1, 13)])},{draw.randint(1, 4)}" for _ in range(count)]
+        cols = [draw.choice([4, draw.randint(1, 13)]) for _ in range(count)]
+        return [f"{draw.randint(1, 30)},{col},{draw.randint(1, 4)}" for col in cols]
 
     tricky = [line for line, _, _ in TRICKY_LINES]
     files = {"b/first file.csv": tricky + ordinary(90), "A.csv": ordinary(110), "a.csv": ["", "33,15,2", "x"]}
@@ -110,7 +112,8 @@ def _rating_lines(draw: random.Random) -> list[tuple]:
 def _model_text(draw: random.Random) -> tuple[list[tuple], list[tuple]]:
     def fields(count: int) -> str:
         odd = ["", "nan", "inf", " 0.5000 ", '"0.2500"', "-0.0000", "1e-3"]
-        return ",".join(draw.choice(odd) if draw.random() < 0.1 else f"{draw.uniform(-0.5, 1):.4f}" for _ in range(count))
+        values = [f"{draw.uniform(-0.5, 1):.4f}" for _ in range(count)]
+        return ",".join(draw.choice(odd) if draw.random() < 0.1 else value for value in values)
 
     # W name, H name, W's lines and rank, H's fields and rank.
     models = [

@@ -57,14 +57,13 @@ class Tables:
 
     def observed(self, source: str = "observed", where: str = "true", order: str = "rating_id") -> list[tuple]:
         """``(row, col, rating)`` of the typed ``observed`` rows or of the distinct ``events``."""
-        return self.rows(f"WITH {inputs_sql.EVENTS} SELECT row_id, col_id, rating FROM {source} WHERE {where} ORDER BY {order}")
+        query = f"SELECT row_id, col_id, rating FROM {source} WHERE {where} ORDER BY {order}"
+        return self.rows(f"WITH {inputs_sql.EVENTS}, {inputs_sql.PARSED_LINES} {query}")
 
     @cached_property
     def listed(self) -> list[tuple]:
         """``(row, col, rating)`` of the well-formed rating lines, in line order."""
-        return self.rows(
-            f"WITH {inputs_sql.PARSED_LINES} SELECT row_id, col_id, rating FROM parsed WHERE status = 'ok' ORDER BY line_id"
-        )
+        return self.observed("parsed", "status = 'ok'", "line_id")
 
     @cached_property
     def stored(self) -> dict:

@@ -59,13 +59,14 @@ def test_cluster_row_factors(spark, tables, tmp_path):
     row_ids, segments, distances = (column.to_numpy() for column in result.columns)
     assert row_ids.tolist() == ids.tolist()
     assert len(set(segments)) == 8
-    assert len({(*point, segment) for point, segment in zip(points, segments)}) == len({tuple(point) for point in points})
+    assert len(np.unique(np.column_stack([points, segments]), axis=0)) == len(np.unique(points, axis=0))
     described = []
     for segment in set(segments.tolist()):
         members = segments == segment
         assert ids[members].min() == segment
-        assert distances[members] == pytest.approx(np.square(points[members] - points[members].mean(axis=0)).sum(axis=1))
-        described.append((segment, int(members.sum()), points[members].mean(axis=0).tolist()))
+        mean = points[members].mean(axis=0)
+        assert distances[members] == pytest.approx(np.square(points[members] - mean).sum(axis=1))
+        described.append((segment, int(members.sum()), mean.tolist()))
     assert distances.sum() <= 1.25 * lowest_k_means_cost(points, 8)
     assert_same_rows(spark.read.parquet(str(tmp_path / "segments")), described)
 
@@ -91,9 +92,8 @@ def test_approx_heavy_ids(spark, tables):
 
 
 def test_approx_residual_quantiles(spark, tables):
-    errors = dict(
-        tables.rows(f"WITH {inputs_sql.SCORED} SELECT col_id, list_sort(list(abs(residual))) FROM scored GROUP BY col_id")
-    )
+    query = "SELECT col_id, list_sort(list(abs(residual))) FROM scored GROUP BY col_id"
+    errors = dict(tables.rows(f"WITH {inputs_sql.SCORED} {query}"))
     result = as_tuples(evaluation.approx_residual_quantiles(spark, tables.path))
     assert sorted(row[:2] for row in result) == sorted((col, len(ranked)) for col, ranked in errors.items())
     for col, n, *estimates in result:

@@ -71,7 +71,9 @@ def test_resume_after_a_further_stop_repeats_no_epoch_and_gives_the_same_files(s
         [float(row["rmse"]) for row in undisturbed]
     )
     assert [call[3].start for call in epochs] == [1, 2, 2]
-    whole, stopped = (ModelFiles.read_pair(spark, *snapshot_names(f"{tmp_path}/{name}/", 2)) for name in ("whole", "stopped"))
+    whole, stopped = (
+        ModelFiles.read_pair(spark, *snapshot_names(f"{tmp_path}/{name}/", 2)) for name in ("whole", "stopped")
+    )
     assert_same_rows(stopped.values().drop("file_name"), whole.values().drop("file_name"), tolerance=0)
 
 

@@ -68,7 +68,8 @@ def test_gaussian_draws_have_the_wanted_moments(spark):
 
 
 def test_days_and_months_are_those_of_utc(spark):
-    instants = [dt.datetime(*parts, tzinfo=dt.timezone.utc) for parts in [(1969, 12, 31, 23, 59, 59, 999999), (1970, 1, 1)]]
+    midnight = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    instants = [midnight - dt.timedelta(microseconds=1), midnight]
     dated = small_table(spark, [(instant,) for instant in instants], "at timestamp")
     result = dated.select(utc_day("at"), utc_month("at"), in_utc_month("at", dt.date(1969, 12, 1)))
     assert_same_rows(result, [(at.date(), at.date().replace(day=1), at.year == 1969) for at in instants])

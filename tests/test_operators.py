@@ -22,7 +22,7 @@ from tests.support.made_up import SMALL_H, SMALL_W
 from tests.support.tables import as_tuples, assert_same_rows
 
 
-def test_long_chains_are_contracted_over_many_tasks(spark, large_table_plans):
+def test_long_chains_are_followed_over_many_tasks(spark, large_table_plans):
     draw = random.Random(0)
     rows, cols = draw.sample(range(400), 400), draw.sample(range(400), 400)
     observed = [(rows[link // 2], cols[(link + 1) // 2], 1.0) for link in range(790) if link not in (3, 5, 500)]
@@ -70,7 +70,8 @@ def test_the_sample_does_not_depend_on_the_layout(spark, awkward):
 def test_stored_sketches_spare_the_reading_of_old_months(spark, awkward, tmp_path):
     observed = observed_ratings(spark, awkward.path, "received_at")
     estimates.refresh_sketches(observed.where("received_at < timestamp'2024-02-10 00:00:00Z'"), str(tmp_path))
-    sketches = estimates.refresh_sketches(observed.where("received_at >= timestamp'2024-02-01 00:00:00Z'"), str(tmp_path))
+    without_january = observed.where("received_at >= timestamp'2024-02-01 00:00:00Z'")
+    sketches = estimates.refresh_sketches(without_january, str(tmp_path))
     assert_same_rows(estimates.matrix_growth(sketches), estimates.matrix_growth(estimates.monthly_sketches(observed)))
 
 

@@ -87,7 +87,9 @@ def test_a_hub_needs_far_fewer_waves_than_it_has_steps():
 
 
 @pytest.mark.parametrize("tile_size", [60, 400])
-def test_tiles_smaller_than_a_block_or_a_run_of_copies_change_nothing(spark, awkward, large_table_plans, tile_size):
+def test_tiles_smaller_than_a_run_of_copies_change_nothing(spark, awkward, large_table_plans, monkeypatch, tile_size):
+    monkeypatch.setattr("factorframe.training.grid.TURNS_PER_LEG", 4)
+    monkeypatch.setattr("factorframe.training.grid.LEGS_PER_TIDYING", 2)
     settings, observed = Settings(rank=3, num_blocks=3, epochs=2, beta=0.7), awkward.observed()
     models = [serial.train(serial.seeded(observed, 3), observed, replace(settings, epochs=n)) for n in (1, 2)]
     scattered = observed_ratings(spark, awkward.path).repartition(5)
@@ -168,7 +170,16 @@ def test_a_start_model_of_another_rank_is_refused(small):
 
 @pytest.mark.parametrize(
     ("name", "value"),
-    [("rank", 0), ("rank", 2.5), ("num_blocks", 0), ("epochs", -1), ("beta", None), ("beta", math.nan), ("penalty", -1)],
+    [
+        ("rank", 0),
+        ("rank", 2.5),
+        ("num_blocks", 0),
+        ("epochs", -1),
+        ("beta", None),
+        ("beta", math.nan),
+        ("penalty", -1),
+        ("step_size", math.inf),
+    ],
 )
 def test_bad_settings_are_refused_by_name(name, value):
     with pytest.raises(InvalidSettings, match=name):

@@ -12,7 +12,13 @@ from factorframe.sources.tables import stream_table
 from factorframe.sources.versions import BatchTable
 from factorframe.streaming.job import StreamJob
 from factorframe.streaming.ratings import CellsFromFiles, DegreeTracker, RatingIngest
-from factorframe.streaming.serving import ErrorMonitor, FeedbackMatcher, RequestScorer, ServedModel, requests_and_ratings
+from factorframe.streaming.serving import (
+    ErrorMonitor,
+    FeedbackMatcher,
+    RequestScorer,
+    ServedModel,
+    requests_and_ratings,
+)
 from factorframe.training.grid import TrainingGrid
 from tests.support.frames import Stopped, stop_at_call
 from tests.support.tables import as_tuples, assert_same_rows, write_rows
@@ -102,8 +108,9 @@ def test_a_stop_between_two_tables_of_a_batch_loses_and_repeats_nothing(spark, a
         streams.stream_files_to_cells(spark, awkward.path, str(tmp_path))
     cells = streams.stream_files_to_cells(spark, awkward.path, str(tmp_path))
     assert_same_rows(cells, awkward.arrow(streams_sql.STREAM_FILES_TO_CELLS))
-    malformed = f"WITH {inputs_sql.PARSED_LINES} SELECT line, status FROM judged_lines WHERE status NOT IN ('ok', 'blank')"
-    assert_same_rows(CellsFromFiles(spark, str(tmp_path)).quarantine.read().select("line", "reason"), awkward.arrow(malformed))
+    malformed = "SELECT line, status FROM classified WHERE status NOT IN ('ok', 'blank')"
+    quarantined = CellsFromFiles(spark, str(tmp_path)).quarantine.read().select("line", "reason")
+    assert_same_rows(quarantined, awkward.arrow(f"WITH {inputs_sql.PARSED_LINES} {malformed}"))
 
 
 def test_online_steps_apply_no_rating_twice(spark, awkward, tmp_path, monkeypatch):

@@ -37,30 +37,31 @@ def saved_values(spark, folder):
     return factor_values(Model.load(spark, str(folder), 10).vectors())
 
 
-def test_train_and_export(spark, sample):
-    zeros = {(side, i): np.zeros(10) for side, size in zip("wh", shape_of(sample.listed)) for i in range(size)}
-    expected = zeros | serial.as_exported(standard_run(sample)[0])
-    assert_same_rows(training.train_and_export(spark, sample.path), serial.values(expected))
+def test_train_and_export(spark, tables):
+    zeros = {(side, i): np.zeros(10) for side, size in zip("wh", shape_of(tables.listed)) for i in range(size)}
+    expected = zeros | serial.as_exported(standard_run(tables)[0])
+    assert_same_rows(training.train_and_export(spark, tables.path), serial.values(expected))
 
 
-def test_train_with_history(spark, sample, tmp_path):
-    expected = [(epoch, loss, math.sqrt(loss / len(sample.listed))) for epoch, loss in enumerate(standard_run(sample)[1])]
-    assert_same_rows(training.train_with_history(spark, sample.path, str(tmp_path)), expected)
+def test_train_with_history(spark, tables, tmp_path):
+    _, losses = standard_run(tables)
+    expected = [(epoch, loss, math.sqrt(loss / len(tables.listed))) for epoch, loss in enumerate(losses)]
+    assert_same_rows(training.train_with_history(spark, tables.path, str(tmp_path)), expected)
     (listing,) = tmp_path.glob("history/*/rmse/*.csv")
     assert [line.split(",")[0] for line in listing.read_text().splitlines()] == ["epoch", *map(str, range(30))]
 
 
-def test_train_and_validate(spark, sample):
-    mse = serial.summed_mse(serial.as_exported(standard_run(sample)[0]), sample.listed)
-    expected = [(len(sample.listed), *shape_of(sample.listed), mse)]
-    assert_same_rows(training.train_and_validate(spark, sample.path), expected)
+def test_train_and_validate(spark, tables):
+    mse = serial.summed_mse(serial.as_exported(standard_run(tables)[0]), tables.listed)
+    expected = [(len(tables.listed), *shape_of(tables.listed), mse)]
+    assert_same_rows(training.train_and_validate(spark, tables.path), expected)
 
 
-def test_train_unpenalized_and_score(spark, sample):
-    listed = sample.listed
+def test_train_unpenalized_and_score(spark, tables):
+    listed = tables.listed
     model = serial.as_exported(serial.train(serial.seeded(listed, 20), listed, Settings(20, 3, 15, 0.5, 0.0)))
     expected = [(len(listed), serial.summed_mse(model, listed), serial.rmse(model, listed))]
-    assert_same_rows(training.train_unpenalized_and_score(spark, sample.path), expected)
+    assert_same_rows(training.train_unpenalized_and_score(spark, tables.path), expected)
 
 
 def test_resume_training_from_snapshots(spark, tables):
@@ -87,10 +88,10 @@ def test_sgd_stratum_pass(spark, tables):
     assert_same_rows(training.sgd_stratum_pass(spark, tables.path), serial.values(touched))
 
 
-def test_factorize_ratings(spark, sample):
-    observed = sample.observed()
+def test_factorize_ratings(spark, awkward):
+    observed = awkward.observed()
     model = serial.train(serial.seeded(observed, 10), observed, Settings(10, 2, 30, 0.6, 0.1))
-    assert_same_rows(training.factorize_ratings(spark, sample.path), serial.values(model))
+    assert_same_rows(training.factorize_ratings(spark, awkward.path), serial.values(model))
 
 
 def test_factorize_warm_start(spark, tables, tmp_path):
@@ -112,14 +113,14 @@ def test_train_with_early_stop(spark, tables, tmp_path):
     assert_same_rows(saved_values(spark, tmp_path), serial.values(models[1 + int(np.argmin(errors[1:]))]))
 
 
-def test_train_adaptive_step(spark, sample):
-    observed, model, step, expected = sample.observed(), sample.stored, 0.05, []
+def test_train_adaptive_step(spark, tables):
+    observed, model, step, expected = tables.observed(), tables.stored, 0.05, []
     previous = serial.loss(model, observed)
     for epoch in range(8):
         model = serial.epoch(model, observed, Settings(step_size=step), epoch)
         expected.append((epoch, step, serial.loss(model, observed)))
         step, previous = step * (1.05 if expected[-1][2] < previous else 0.5), expected[-1][2]
-    assert_same_rows(training.train_adaptive_step(spark, sample.path), expected)
+    assert_same_rows(training.train_adaptive_step(spark, tables.path), expected)
 
 
 def test_train_nonnegative(spark, tables):
@@ -166,17 +167,18 @@ def test_cross_validate_penalty(spark, tables):
             model = serial.train(tables.stored, train, Settings(epochs=2, penalty=penalty))
             scores.append((penalty, fold, len(test), serial.rmse(model, test)))
     chosen = min((0.0, 0.1, 1.0), key=lambda penalty: sum(score[3] for score in scores if score[0] == penalty))
-    assert_same_rows(training.cross_validate_penalty(spark, tables.path), [(*score, score[0] == chosen) for score in scores])
+    expected = [(*score, score[0] == chosen) for score in scores]
+    assert_same_rows(training.cross_validate_penalty(spark, tables.path), expected)
 
 
-def test_adaptive_search_keeps_its_budget_and_releases_its_best_trial(spark, sample, tmp_path):
-    trials = training.adaptive_parameter_search(spark, sample.path, str(tmp_path)).collect()
+def test_adaptive_search_keeps_its_budget_and_releases_its_best_trial(spark, tables, tmp_path):
+    trials = training.adaptive_parameter_search(spark, tables.path, str(tmp_path)).collect()
     (best,) = [trial for trial in trials if trial.status == "best"]
     assert sum(trial.epochs_run for trial in trials) <= 30
     assert min(trial.epochs_run for trial in trials) < best.epochs_run == max(trial.epochs_run for trial in trials)
     finalists = [trial for trial in trials if trial.epochs_run == best.epochs_run and trial.status != "diverged"]
     assert best.valid_rmse == min(trial.valid_rmse for trial in finalists)
-    train, valid = sample.observed(where=f"NOT {HELD_OUT}"), sample.observed(where=HELD_OUT)
+    train, valid = tables.observed(where=f"NOT {HELD_OUT}"), tables.observed(where=HELD_OUT)
     settings = Settings(best["rank"], best.num_blocks, best.epochs_run, best.beta, best.penalty)
     model = serial.train(serial.seeded(train, settings.rank), train, settings)
     assert best.valid_rmse == pytest.approx(serial.rmse(model, valid))
@@ -204,7 +206,8 @@ def test_fold_in_new_ids(spark, tables, tmp_path):
 
 def test_factorize_implicit_feedback_equals_the_dense_solution(spark, tables):
     events = tables.observed("events")
-    (rows, row_at), (cols, col_at) = (np.unique([cell[axis] for cell in events], return_inverse=True) for axis in (0, 1))
+    rows, row_at = np.unique([row for row, _, _ in events], return_inverse=True)
+    cols, col_at = np.unique([col for _, col, _ in events], return_inverse=True)
     counts = np.zeros((len(rows), len(cols)), np.int32)
     np.add.at(counts, (row_at, col_at), 1)
 
@@ -216,7 +219,8 @@ def test_factorize_implicit_feedback_equals_the_dense_solution(spark, tables):
     for _ in range(3):
         w = solve(counts, h)
         h = solve(counts.T, w)
-    model = {(side, i): v for side, ids, vectors in (("w", rows, w), ("h", cols, h)) for i, v in zip(ids.tolist(), vectors)}
+    model = {("w", row): vector for row, vector in zip(rows.tolist(), w)}
+    model |= {("h", col): vector for col, vector in zip(cols.tolist(), h)}
     assert_same_rows(training.factorize_implicit_feedback(spark, tables.path), serial.values(model), 1e-7)
 
 

@@ -31,7 +31,8 @@ def test_a_version_counts_only_once_it_is_committed(spark, tmp_path):
 
 def test_a_batch_table_takes_each_batch_once_before_and_after_compaction(spark, tmp_path):
     schema = "key int, total bigint"
-    table = BatchTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(F.sum("total").alias("total")))
+    total = F.sum("total").alias("total")
+    table = BatchTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(total), cluster_by="key")
     for batch in [*range(10), 9, 0]:
         table.add(f"day-{batch}", small_table(spark, [(batch % 2, batch)], schema))
         table.compact_if_due()
