@@ -20,7 +20,7 @@ from factorframe.sources.snapshots import read_series
 from factorframe.training.settings import Diverged, InvalidSettings, Settings
 
 ROWS_SHOWN = 100
-EXPECTED_FAILURES = (InvalidSettings, Diverged, FileNotFoundError, workflows.NoObservations, workflows.TrainingFailed)
+EXPECTED_FAILURES = (InvalidSettings, Diverged, OSError, workflows.NoObservations, workflows.TrainingFailed)
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
     for module in (training, files, matrix, factors, evaluation, serving, streams)
@@ -36,7 +36,8 @@ def _training_run(args: argparse.Namespace) -> tuple[Settings, str, str, str, st
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Factorize rating files and export W and H."""
-    fit = workflows.train_to_files(spark, *_training_run(args), track_loss=args.track_loss)
+    reports = {"track_loss": args.track_loss, "snapshot_prefix": args.snapshots}
+    fit = workflows.train_to_files(spark, *_training_run(args), **reports)
     print("W: {}\nH: {}".format(*current_files(spark, args.w, args.h)))
     return fit.history
 
@@ -115,13 +116,14 @@ ARGUMENTS = {
     "data_dir": {"help": "the folder of the input tables"},
     "--seed": {"type": int, "default": Settings.seed, "help": "seed of the start vectors"},
     "--track-loss": {"action": "store_true", "help": "report loss and RMSE after every epoch"},
+    "--snapshots": {"metavar": "PREFIX", "help": "also export every epoch's model under this path prefix"},
     "--work-dir": {"help": "where quarantined lines, progress and reports go"},
     "--out-dir": {"help": "where the job writes its outputs"},
     "--result": {"help": "write the result here as Parquet instead of showing it"},
 }
 TRAINING = "rank blocks epochs beta penalty v w h --seed --work-dir"
 COMMANDS = {
-    "train": (_train, f"{TRAINING} --track-loss"),
+    "train": (_train, f"{TRAINING} --track-loss --snapshots"),
     "validate": (_validate, TRAINING),
     "score": (_score, "v w h --work-dir"),
     "curve": (_curve, "prefix v --work-dir"),

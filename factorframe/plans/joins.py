@@ -72,11 +72,14 @@ def lookup(
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     on = [*keys, *also_on]
-    if fits_broadcast(table, at_most_bytes):
+    size = estimated_bytes(table) if at_most_bytes is None else at_most_bytes
+    if fits_broadcast(table, size):
         return facts.join(F.broadcast(table), on, how)
+    # If each task's share of the table is as small, hashing that share spares the sorting of the facts.
+    strategy = "shuffle_hash" if fits_broadcast(table, size // shuffle_width(table.sparkSession)) else "merge"
     hot = hot_keys(facts if skewed_like is None else skewed_like, keys)
     if hot is None:
-        return facts.join(table, on, how)
+        return facts.join(table.hint(strategy), on, how)
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
         same_key = F.expr(" AND ".join(f"{key} <=> _hot_{key}" for key in keys))
@@ -86,7 +89,7 @@ def lookup(
     # The input partition separates even identical rows and, unlike a random salt, is the same on a retry.
     spread = salted(facts, "pmod(spark_partition_id(), coalesce(_fanout, 1))")
     copied = salted(table, "explode(sequence(0, coalesce(_fanout, 1) - 1))")
-    return spread.join(copied, [*on, "_salt"], how).drop("_salt")
+    return spread.join(copied.hint(strategy), [*on, "_salt"], how).drop("_salt")
 
 
 def lookup_both_axes(

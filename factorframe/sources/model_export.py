@@ -7,7 +7,7 @@ again commits a new version that replaces the earlier one for all readers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorframe import filesystem
@@ -28,6 +28,11 @@ def _ceil_div(dividend: int, divisor: int) -> int:
     return -(-dividend // divisor)
 
 
+def as_exported(vector: str) -> Column:
+    """A vector with the values that it has after being exported and read back."""
+    return F.expr(f"transform({vector}, value -> try_cast({four_decimals('value')} AS double) + 0D)")
+
+
 def _write_rows(dense: DataFrame, folder: str, size: int, rank: int, values_per_part: int) -> None:
     lines_per_part = max(values_per_part // rank, _ceil_div(size, MOST_PARTS), 1)
     line = f"array_join(transform(features, value -> {four_decimals('value')}), ',')"

@@ -1,17 +1,11 @@
 """Stratified stochastic gradient descent (Gemulla et al., KDD 2011) as a chain of cogroups.
 
-The observations are packed once into tiles and then stay where they are. The vectors travel: each one is
-addressed to the next tile that needs it.
-
-* A *tile* is a stretch of at most ``tile_size`` consecutive visits of one block. A task holds one tile and only
-  the vectors that it touches, so its memory is bounded however large or skewed a block is.
-* A *turn* trains one tile of every block of a stratum at the same time. A stratum whose blocks each fit one tile
-  takes one turn; a stratum with a crowded block takes more. The tile size never changes the result.
-* A *leg* is a few turns that run as one Spark job and end in a durable write. Vectors that a leg does not need
-  stay in storage.
-
-The training *state* is a table ``(key, due, block, features)``. The key is the id for a row and the bitwise
-complement of the id for a column; ``due`` and ``block`` are the turn and the task that need the vector next.
+The observations are packed once into tiles (see ``packing``) and then stay where they are. The vectors travel:
+each one is addressed to the next tile that needs it. The training *state* is a table ``(key, due, block, features)``,
+in which ``due`` and ``block`` are the turn and the task of that tile.
+
+A *leg* is a few turns that run as one Spark job and end in a durable write. Vectors that a leg does not need stay
+in storage.
 """
 
 from __future__ import annotations
@@ -21,19 +15,18 @@ import threading
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from factorframe import filesystem
 from factorframe.functions.vectors import is_usable, or_zeros
 from factorframe.model import Model
-from factorframe.operators.blocks import number_visits, select_stratum, visit_order
 from factorframe.operators.factors import with_start_vectors
 from factorframe.operators.matrix import Shape
 from factorframe.plans.workspace import Checkpoints, materialize, save_and_measure, scratch_folder, shuffle_width
+from factorframe.training.packing import pack_strata
 from factorframe.training.settings import Diverged, Settings
-from factorframe.training.tiles import LOSS_REPORT, PARCEL_SCHEMA, TILE_SCHEMA, Turn, pack_tile, take_turn
+from factorframe.training.tiles import LOSS_REPORT, PARCEL_SCHEMA, Turn, take_turn
 
 TILE_SIZE = 1_000_000
 TURNS_PER_LEG = 12
@@ -88,19 +81,17 @@ class TrainingGrid:
         most_at_once = max(shuffle_width(self._spark), self._spark.sparkContext.defaultParallelism)
         self._partitions = min(self._waiting_tasks.stop, most_at_once)
         self._parcel_schema = StructType.fromDDL(PARCEL_SCHEMA)
-
-        strata = strata.select("stratum", "row_block", *visit_order(order))
-        fullest = self._fullest_block(strata)
-        self._turns_per_stratum = math.ceil(fullest / tile_size)
-        self._turns_per_epoch = self._turns_per_stratum * num_blocks
-        visits, tile_order = self._cut_into_tiles(strata, order)
-        stops = self._stops(visits, only_stratum)
-        if only_stratum is not None:
-            visits = select_stratum(visits, only_stratum)
-        first_stop = F.min("turn").alias("turn"), F.min_by("task", "turn").alias("block")
-        self._first_stops = _keyed(visits).groupBy("key").agg(*first_stop)
         self._folder = scratch_folder(self._spark)
-        self._turns = self._write_tiles(visits, stops, tile_order, tiles_per_file=max(tile_size // fullest, 1))
+        self._packing = pack_strata(
+            strata,
+            self._folder.path,
+            n_obs=shape.n_obs,
+            num_blocks=num_blocks,
+            order=order,
+            tile_size=tile_size,
+            only_stratum=only_stratum,
+        )
+        self._turns_per_epoch = self._packing.turns_per_stratum * num_blocks
 
     def __enter__(self) -> TrainingGrid:
         return self
@@ -113,13 +104,13 @@ class TrainingGrid:
     @property
     def epochs_per_leg(self) -> int:
         """How many whole epochs fit into one Spark job."""
-        return max(TURNS_PER_LEG // max(len(self._turns), 1), 1)
+        return max(TURNS_PER_LEG // max(len(self._packing.tile_folders), 1), 1)
 
     def start(
         self, settings: Settings, model: Model | None = None, epoch: int = 0, track_loss: bool = False
     ) -> DataFrame:
         """The state of all observed ids before an epoch: the model's vectors or zeros, or else seeded vectors."""
-        ids = self._first_stops.selectExpr(
+        ids = self._packing.first_stops.selectExpr(
             "*",
             "if(key < 0, 'h', 'w') AS side",
             "if(key < 0, ~key, key) AS id",
@@ -147,7 +138,9 @@ class TrainingGrid:
         track_loss: bool = False,
     ) -> DataFrame:
         """Run consecutive epochs and return the state as saved. Raises ``Diverged`` if a value is not finite."""
-        turns = [epoch * self._turns_per_epoch + turn for epoch in epochs for turn in self._turns]
+        if settings.num_blocks != self._num_blocks:
+            raise ValueError(f"the observations were packed for {self._num_blocks} blocks, not {settings.num_blocks}")
+        turns = [epoch * self._turns_per_epoch + turn for epoch in epochs for turn in self._packing.tile_folders]
         legs = [turns[first : first + TURNS_PER_LEG] for first in range(0, len(turns), TURNS_PER_LEG)]
         stopovers = Checkpoints(keep=LEGS_PER_TIDYING + 1)
         state = state.where(IS_VECTOR)
@@ -177,7 +170,7 @@ class TrainingGrid:
         parcels = state.selectExpr(f"{task} AS task", "due", "block", "array(key) AS keys", "features")
         for now, following in zip(leg, [*leg[1:], None]):
             epoch, turn_no = divmod(now, self._turns_per_epoch)
-            stratum, tile_no = divmod(turn_no, self._turns_per_stratum)
+            stratum, tile_no = divmod(turn_no, self._packing.turns_per_stratum)
             first_step = settings.first_step(self.shape.n_obs, epoch, stratum) + tile_no * self._tile_size
             turn = Turn(now, following, first_step, self._waiting_tasks, epoch - 1 if track_loss else None)
             meeting = parcels.repartitionById(self._partitions, "task").groupBy("task").cogroup(self._tiles(turn_no))
@@ -188,64 +181,11 @@ class TrainingGrid:
         """A turn's tiles, cached in the tasks that train them. A lost copy is read again from the shared folder."""
         with self._pinning:
             if turn_no not in self._pinned:
-                path = f"{self._folder.path}/turn={turn_no}"
+                path = self._packing.tile_folders[turn_no]
                 stored = self._spark.read.schema("task int, packed binary").parquet(path)
                 self._pinned[turn_no] = stored.repartitionById(self._partitions, "task").persist()
             return self._pinned[turn_no].groupBy("task")
 
-    def _fullest_block(self, strata: DataFrame) -> int:
-        if self.shape.n_obs <= self._tile_size:
-            return max(self.shape.n_obs, 1)
-        return strata.groupBy("stratum", "row_block").count().agg(F.max("count")).collect()[0][0]
-
-    def _cut_into_tiles(self, strata: DataFrame, order: Sequence[str]) -> tuple[DataFrame, list[str]]:
-        """Label each observation with its ``turn`` and ``task``. Also returns the columns that order a tile."""
-        if self._turns_per_stratum == 1:
-            turn, tile_order = "stratum", visit_order(order)
-        else:
-            strata = materialize(number_visits(strata, order))
-            turn = f"int(stratum * {self._turns_per_stratum} + visit_no div {self._tile_size})"
-            tile_order = visit_order(["visit_no"])
-        return strata.selectExpr("stratum", f"{turn} AS turn", "row_block AS task", *tile_order), tile_order
-
-    def _stops(self, visits: DataFrame, only_stratum: int | None) -> DataFrame:
-        """One row per tile and vector, with the vector's degree and its way to the next tile that needs it.
-
-        A vector has one stop per turn at most, so the windows stay small even for the heaviest id.
-        """
-        stops = _keyed(visits).groupBy("key", "stratum", "turn", "task").count()
-        stops = stops.withColumn("degree", F.sum("count").over(Window.partitionBy("key")))
-        if only_stratum is not None:
-            stops = select_stratum(stops, only_stratum)
-        route = "OVER (PARTITION BY key ORDER BY turn)"
-        return stops.selectExpr(
-            "turn",
-            "task",
-            "key",
-            "degree",
-            f"coalesce(lead(turn) {route}, first(turn) {route} + {self._turns_per_epoch}) - turn AS wait",
-            f"coalesce(lead(task) {route}, first(task) {route}) AS next_block",
-            f"lead(turn) {route} IS NULL AS ends_epoch",
-        )
-
-    def _write_tiles(self, visits: DataFrame, stops: DataFrame, order: list[str], tiles_per_file: int) -> list[int]:
-        """Pack and store the tiles. Returns the turns that have any."""
-
-        def pack(tile_visits: pa.Table, tile_stops: pa.Table) -> pa.Table:
-            return pack_tile(tile_visits, tile_stops, order)
-
-        by_tile = [rows.groupBy("turn", "task") for rows in (visits.drop("stratum"), stops.toDF(*stops.columns))]
-        tiles = by_tile[0].cogroup(by_tile[1]).applyInArrow(pack, TILE_SCHEMA)
-        # Tiles are very large rows, so their number per file is limited to keep the reader's batches small.
-        writer = tiles.write.mode("append").option("maxRecordsPerFile", tiles_per_file)
-        writer.partitionBy("turn").parquet(self._folder.path)
-        written = filesystem.glob(self._spark, f"{filesystem.literal(self._folder.path)}/turn=*")
-        return sorted(int(path.rsplit("=", 1)[1]) for path in written)
-
 
 def _turn_function(settings: Settings, turn: Turn) -> Callable[[pa.Table, pa.Table], pa.Table]:
     return lambda parcels, tiles: take_turn(parcels, tiles, settings, turn)
-
-
-def _keyed(visits: DataFrame) -> DataFrame:
-    return visits.selectExpr("explode(array(row_id, ~col_id)) AS key", "stratum", "turn", "task")

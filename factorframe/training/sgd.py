@@ -8,7 +8,7 @@ observations, their visit order and the settings, and not on the cluster, on par
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -59,6 +59,7 @@ def factorize(
     track_loss: bool = False,
     progress_dir: str | None = None,
     save_every: int | None = None,
+    on_save: Callable[[int, Fit], None] | None = None,
     tile_size: int = TILE_SIZE,
 ) -> Fit:
     """Train for exactly ``settings.epochs`` epochs.
@@ -71,6 +72,7 @@ def factorize(
         track_loss: also report the loss and RMSE after each epoch. This does not change the model.
         progress_dir: keep progress here. A later run on the same input with the same settings goes on from it.
         save_every: epochs between two saves; by default as many as fit into one Spark job.
+        on_save: called with the epoch just finished and its model, before that save counts as progress.
         tile_size: the most observations that one task holds. This does not change the model either.
 
     Raises:
@@ -81,21 +83,24 @@ def factorize(
         inputs = [observed.select(*visit_order(order)), *([start.vectors()] if start else [])]
         run = fingerprint(checksum(*inputs), replace(settings, epochs=0), track_loss)
         progress = DurableProgress(Versions(observed.sparkSession, f"{progress_dir}/{run}"), settings.epochs)
-    if progress.state is not None:
-        start = model_of(progress.state, settings.rank)
-    with training_grid(observed, settings.num_blocks, order, tile_size=tile_size) as grid:
-        state = grid.start(settings, start, progress.epochs_done, track_loss=track_loss)
-        stride = save_every or grid.epochs_per_leg
-        for first in range(progress.epochs_done, settings.epochs, stride):
-            epochs = range(first, min(first + stride, settings.epochs))
-            with progress.saving(epochs.stop) as save:
-                state = grid.train(state, settings, epochs, save, track_loss)
-                if track_loss:
-                    progress.losses |= reported_losses(state)
+    shape, state = measure_shape(observed), progress.state
+    if state is None or progress.epochs_done < settings.epochs:
+        strata = stratify(observed, settings.num_blocks, shape)
+        with TrainingGrid(strata, shape, settings.num_blocks, order, tile_size=tile_size) as grid:
+            so_far = start if state is None else model_of(state, settings.rank)
+            state = grid.start(settings, so_far, progress.epochs_done, track_loss)
+            stride = save_every or grid.epochs_per_leg
+            # Even a run of no epochs saves its state once, as the start state does not outlive the grid.
+            for first in range(progress.epochs_done, max(settings.epochs, 1), stride):
+                epochs = range(first, min(first + stride, settings.epochs))
+                with progress.saving(epochs.stop) as save:
+                    state = grid.train(state, settings, epochs, save, track_loss)
+                    if track_loss:
+                        progress.losses |= reported_losses(state)
+                    if on_save and epochs:
+                        on_save(epochs[-1], Fit(model_of(state, settings.rank), shape))
     model = model_of(state, settings.rank)
-    if not track_loss:
-        return Fit(model, grid.shape)
-    return Fit(model, grid.shape, _history(observed, model, progress.losses, settings.epochs))
+    return Fit(model, shape, _history(observed, model, progress.losses, settings.epochs) if track_loss else None)
 
 
 def _history(observed: DataFrame, final: Model, losses: dict[int, float], epochs: int) -> DataFrame:

@@ -77,6 +77,20 @@ def test_resume_after_a_further_stop_repeats_no_epoch_and_gives_the_same_files(s
     assert_same_rows(stopped.values().drop("file_name"), whole.values().drop("file_name"), tolerance=0)
 
 
+def test_a_series_is_written_continued_in_place_and_scored(run):
+    history = run("train 2 2 2 0.5 0.1 @v.csv @w.csv @h.csv --track-loss --snapshots @series/")
+    history += run("resume 2 1 0.5 0.1 @v.csv @series/ @series/")
+    curve = [float(row["mse"]) ** 0.5 for row in run("curve @series/ @v.csv")]
+    assert curve == pytest.approx([float(row["rmse"]) for row in history], abs=1e-3)
+
+
+def test_a_series_with_stale_snapshots_is_not_continued_in_place(run, tmp_path):
+    (tmp_path / "W_2.csv").write_text(W_TEXT)
+    (tmp_path / "H_2.csv").write_text(H_TEXT)
+    with pytest.raises(SystemExit, match="stale"):
+        run("resume 2 1 0.5 0.1 @v.csv @ @")
+
+
 @pytest.mark.parametrize(
     ("line", "message"),
     [
