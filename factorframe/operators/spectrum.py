@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorframe.functions.draws import uniform
@@ -47,14 +47,13 @@ def leading_singular_values(observed: DataFrame, count: int, tolerance: float =
     checkpoints = Checkpoints()
     with SparseMatrix(cells) as matrix:
 
-        def multiply(side: str, block: DataFrame) -> DataFrame:
-            return matrix.gather(side, block, width).agg(weighted_sum("entry", "block", width).alias("block"))
+        def multiply(side: str, block: DataFrame, *also: Column) -> DataFrame:
+            return matrix.gather(side, block, width).agg(weighted_sum("entry", "block", width).alias("block"), *also)
 
-        # Columns with more energy weigh more in the leading directions, and so get more weight from the start.
-        places = F.sequence(F.lit(1), F.lit(width))
-        draws = F.transform(places, lambda place: (uniform(seed, "id", place) - 0.5) * F.col("energy"))
-        columns = matrix.per_id("h").agg(F.expr("sum(entry * entry) AS energy")).withColumn("block", draws)
-        block, whole = save_and_measure(columns, checkpoints.save, energy=F.expr("coalesce(sum(energy), 0D)"))
+        draws = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda place: uniform(seed, "id", place) - 0.5)
+        energy = F.expr("sum(entry * entry)").alias("energy")
+        start = multiply("h", matrix.per_id("w").count().select("id", draws.alias("block")), energy)
+        block, whole = save_and_measure(start, checkpoints.save, energy=F.expr("coalesce(sum(energy), 0D)"))
         estimates = np.zeros(count)
         for passes in itertools.count():
             _, lengths, directions = np.linalg.svd(triangular_factor(block, "block", width))

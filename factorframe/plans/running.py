@@ -25,9 +25,13 @@ def _running(
     aggregate: Callable[[str], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
+    if not by:
+        one_group = rows.withColumn("_group", F.lit(0))
+        return _running(one_group, ["_group"], order, value, name, aggregate, combine).drop("_group")
     # Range bounds come from a sample, so they are fixed by writing the rows before anything reads them twice.
     ranged = materialize(rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
-    earlier_ranges = Window.partitionBy(*by or [F.lit(0)]).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    # This window sees one total per range of a group, and never the rows themselves.
+    earlier_ranges = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a range can have begun earlier, so this has at most one row per range.
     carried = (
         ranged.groupBy(*by, "_range")

@@ -60,11 +60,12 @@ def _count_tile(batches: Iterator[pa.RecordBatch], same_band: bool, min_common:
     return {"code": codes[kept], "other_code": others[kept], "n_common": counts[kept]}
 
 
-def _band_columns(cells: DataFrame, set_aside: list[int], n_counts: float, counts_per_tile: int) -> DataFrame:
-    """``(col_id, n_raters, band, code)``, in enough bands to bound the tiles and to keep all tasks busy."""
+def _band_columns(cells: DataFrame, set_aside: list[int], min_common: int, fewest_tiles: float) -> DataFrame:
+    """``(col_id, n_raters, band, code)`` of the columns that can qualify, in enough bands to bound the tiles."""
     marks = " + ".join(["0", *(f"if(row_id = {rater}L, {1 << bit}, 0)" for bit, rater in enumerate(set_aside))])
-    columns = materialize(cells.groupBy("col_id").agg(F.count("*").alias("n_raters"), F.expr(f"sum({marks}) AS marks")))
-    tiles = max(n_counts / counts_per_tile, 4 * shuffle_width(cells.sparkSession))
+    columns = cells.groupBy("col_id").agg(F.count("*").alias("n_raters"), F.expr(f"sum({marks}) AS marks"))
+    columns = materialize(columns.where(F.col("n_raters") >= min_common))
+    tiles = max(fewest_tiles, 4 * shuffle_width(cells.sparkSession))
     bands = math.ceil(max(math.sqrt(tiles), columns.count() / COLUMNS_PER_BAND))
     code = f"int(shiftleft(row_number() OVER (PARTITION BY band ORDER BY col_id), {MARK_BITS}) + marks)"
     banded = columns.withColumn("band", F.pmod(F.xxhash64("col_id"), F.lit(bands)))
@@ -81,14 +82,14 @@ def shared_raters(observed: DataFrame, min_common: int, counts_per_tile: int = C
     set_aside = [row.row_id for row in heaviest.collect()]
     counted = ~F.col("row_id").isin(set_aside)
     n_counts = raters.where(counted).agg(F.sum(F.pow("count", 2))).collect()[0][0] or 0.0
-    columns = _band_columns(cells, set_aside, n_counts, counts_per_tile)
+    columns = _band_columns(cells, set_aside, min_common, n_counts / counts_per_tile)
 
     def count_tile(bands: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = _count_tile(batches, bands[0] == bands[1], min_common)
         band, other_band = (pa.repeat(value, len(found["code"])) for value in bands)
         yield pa.record_batch({"band": band, "other_band": other_band, **found})
 
-    coded = lookup(cells.where(counted), columns, "col_id")
+    coded = lookup(cells.where(counted), columns, "col_id", "inner")
     lists = materialize(coded.groupBy("row_id", "band").agg(F.collect_list("code").alias("codes")))
     # A column never pairs with itself. Without this test a column rated by everybody would flood its band's own tile.
     has_pairs = "band < other_band OR band = other_band AND size(codes) > 1"

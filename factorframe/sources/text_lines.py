@@ -31,7 +31,7 @@ def scan_text(reader: DataFrameReader | DataStreamReader, path: str, separator:
     )
 
 
-def number_records(scan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def number_records(scan: DataFrame, by: Sequence[str]) -> DataFrame:
     """Number the records of ``scan_text`` from 0, across files in name order and separately per ``by`` group.
 
     Returns ``(*by, source, record_no, text, ends_source)``. Records are counted within their split, and only
@@ -44,7 +44,7 @@ def number_records(scan: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.min("seen").alias("first_seen"),
         F.sum(F.octet_length("text") + 1).alias("n_bytes"),
     )
-    in_order = Window.partitionBy(*by or [F.lit(0)]).orderBy("source", "split_start")
+    in_order = Window.partitionBy(*by).orderBy("source", "split_start")
     splits = splits.withColumn("first_no", F.sum("n_records").over(in_order) - F.col("n_records"))
     source = Window.partitionBy(*by, "source")
     # The line reader silently drops a byte-order mark. Its three bytes show as a shortfall against the file

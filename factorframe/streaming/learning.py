@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,8 @@ from factorframe.training.online import step_rows
 from factorframe.training.settings import Settings
 from factorframe.training.sgd import training_grid
 
+logger = logging.getLogger(__name__)
+
 ARRIVAL_ORDER = ("received_at", "rating_id")
 
 
@@ -69,8 +72,12 @@ class MonthlyTrainer(StreamJob):
         self._settings = settings
 
     def process(self, batch: DataFrame, label: str) -> None:
+        first_attempt = label not in self._months.labels()
         stored = self._arrivals.add(label, observations(batch).withColumn("month_start", utc_month("received_at")))
-        self._months.add(label, stored.select("month_start").distinct())
+        months = self._months.add(label, stored.select("month_start").distinct())
+        closed = self._models.complete().keys() & {month.isoformat() for (month,) in months.collect()}
+        if first_attempt and closed:
+            logger.warning("ratings came for the closed months %s; they are stored but not learned", sorted(closed))
         for month in self._untrained_months()[:-1]:
             self._train(month)
 

@@ -49,6 +49,16 @@ def test_singular_values_beyond_the_rank_are_zero(spark):
     assert_same_rows(model_spectrum(model), [(1, 5**0.5, 1.0), (2, 0.0, 0.0)])
 
 
+def test_singular_values_are_found_on_a_flat_spectrum_with_one_hidden_block(spark):
+    draw = np.random.default_rng(0)
+    dense = np.where(draw.random((1500, 1500)) < 0.01, draw.choice([-1.0, 1.0], (1500, 1500)), np.nan)
+    dense[:30, :30] = 0.3
+    observed = [(row, col, dense[row, col]) for row, col in np.argwhere(~np.isnan(dense)).tolist()]
+    expected = np.linalg.svd(np.nan_to_num(dense - np.nanmean(dense)), compute_uv=False)[:10]
+    found = leading_singular_values(ratings_frame(spark, observed), 10).collect()
+    assert [row.singular_value for row in found] == pytest.approx(expected, rel=0.03)
+
+
 def test_few_distinct_vectors_make_as_many_segments(spark):
     vectors = factors_frame(spark, {i: [0.1 * (i % 3), -0.0 if i % 2 else 0.0] for i in range(30)})
     members, segments = segment_vectors(vectors, 2, 8)
