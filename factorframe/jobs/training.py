@@ -159,7 +159,7 @@ def cross_validate_penalty(
 
 
 def adaptive_parameter_search(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, epoch_budget: int = 30
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, epoch_budget: int | None = None
 ) -> DataFrame:
     """Search around the listed configurations within a budget of epochs, and release the best model."""
     configs = read_table(spark, data_dir, "train_configs")

@@ -61,6 +61,13 @@ def _write_columns(dense: DataFrame, folder: str, size: int, rank: int, values_p
         named.where(chosen).drop("part").write.mode("append").partitionBy("piece").text(folder, lineSep=ending)
 
 
+def require_exportable(spark: SparkSession, *paths: str) -> None:
+    """Fail if a plain file is in the way of an export. It was not written here, so it is not replaced either."""
+    for path in paths:
+        if filesystem.is_file(spark, path):
+            raise FileExistsError(f"{path} is a plain file, but an export is a folder; choose another path")
+
+
 def write_factors(
     factors: DataFrame,
     path: str,
@@ -72,6 +79,7 @@ def write_factors(
     values_per_part: int = VALUES_PER_PART,
 ) -> str:
     """Export the vectors of the ids below ``size`` as a W or an H file. Returns the folder that holds the parts."""
+    require_exportable(factors.sparkSession, path)
     write = {"w": _write_rows, "h": _write_columns}[side]
     with Versions(factors.sparkSession, path).writing(label) as draft:
         write(densify_factors(factors, size, rank), draft.path, size, rank, values_per_part)

@@ -97,6 +97,7 @@ def test_a_series_with_stale_snapshots_is_not_continued_in_place(run, tmp_path):
         ("train 0 2 1 0.6 0.1 @v.csv @w.csv @h.csv", "rank must be"),
         ("train 2 2 1 0.6 0.1 @W_0.csv @w.csv @h.csv", "no well-formed line"),
         ("validate 2 1 12 0 0.1 @v.csv @w.csv @h.csv", "nothing was scored.*not finite"),
+        ("train 2 2 1 0.6 0.1 @v.csv @w.csv @H_0.csv", "plain file"),
         ("score @v.csv @w.csv @h.csv", "no complete model file"),
     ],
 )

@@ -7,6 +7,7 @@ import pytest
 
 from factorframe.jobs import matrix_sql
 from factorframe.jobs.inputs import observed_ratings
+from factorframe.model import factor_values
 from factorframe.operators import estimates
 from factorframe.operators.blocks import block_load_profile
 from factorframe.operators.connectivity import components, dense_core
@@ -14,6 +15,7 @@ from factorframe.operators.factors import merge_factors
 from factorframe.operators.segments import segment_vectors
 from factorframe.operators.spectrum import leading_singular_values, model_spectrum
 from factorframe.plans.workspace import small_table
+from factorframe.training.least_squares import alternating_least_squares
 from factorframe.training.online import step_rows
 from factorframe.training.settings import Settings
 from tests.support import serial
@@ -95,6 +97,16 @@ def test_a_heavy_row_is_stepped_in_stretches_with_the_same_result(spark, large_t
     assert_same_rows(cut, whole)
 
 
+def test_least_squares_at_a_rank_too_wide_for_generated_code(spark):
+    observed = [(n % 7, n % 5, float(n % 4)) for n in range(30)]
+    start = {key: 50 * vector for key, vector in serial.seeded(observed, 24).items()}
+    w, h = ({i: vector for (tag, i), vector in start.items() if tag == side} for side in "wh")
+    expected = start | serial.least_squares(start, observed, "w", rank=24)
+    expected |= serial.least_squares(expected, observed, "h", rank=24)
+    result = alternating_least_squares(ratings_frame(spark, observed), model_from(spark, w, h), 0.1, sweeps=1)
+    assert_same_rows(factor_values(result.vectors()), serial.values(expected))
+
+
 def test_models_of_different_rank_do_not_merge(spark):
     with pytest.raises(ValueError, match="rank"):
         merge_factors(model_from(spark, SMALL_W, SMALL_H), model_from(spark, {0: [1.0]}, {0: [1.0]}))

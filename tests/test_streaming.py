@@ -11,6 +11,7 @@ from factorframe.jobs.inputs import stored_model
 from factorframe.sources.tables import stream_table
 from factorframe.sources.versions import BatchTable
 from factorframe.streaming.job import StreamJob
+from factorframe.streaming.learning import MonthlyTrainer
 from factorframe.streaming.ratings import CellsFromFiles, DegreeTracker, RatingIngest
 from factorframe.streaming.serving import (
     ErrorMonitor,
@@ -20,6 +21,7 @@ from factorframe.streaming.serving import (
     requests_and_ratings,
 )
 from factorframe.training.grid import TrainingGrid
+from factorframe.training.settings import Settings
 from tests.support.frames import Stopped, stop_at_call
 from tests.support.tables import as_tuples, assert_same_rows, write_rows
 
@@ -129,3 +131,8 @@ def test_no_month_is_trained_twice(spark, awkward, tmp_path, monkeypatch):
     assert_same_rows(streams.stream_continuous_training(spark, awkward.path, str(tmp_path), batches=4), in_one_batch)
     assert [run[3].start for run in runs] == [0, 1, 1, 2]
     assert len(list(tmp_path.glob("models/*/_COMPLETE"))) == 3
+
+
+def test_ratings_for_a_closed_month_are_reported(spark, model, scrambled, tmp_path, caplog):
+    MonthlyTrainer(spark, str(tmp_path / "job"), model, Settings()).catch_up(scrambled("ratings"))
+    assert "closed months ['2024-01-01', '2024-02-01']" in caplog.text

@@ -172,12 +172,12 @@ def test_cross_validate_penalty(spark, tables):
 
 
 def test_adaptive_search_keeps_its_budget_and_releases_its_best_trial(spark, tables, tmp_path):
-    trials = training.adaptive_parameter_search(spark, tables.path, str(tmp_path)).collect()
+    trials = training.adaptive_parameter_search(spark, tables.path, str(tmp_path), epoch_budget=30).collect()
     (best,) = [trial for trial in trials if trial.status == "best"]
     assert sum(trial.epochs_run for trial in trials) <= 30
-    assert min(trial.epochs_run for trial in trials) < best.epochs_run == max(trial.epochs_run for trial in trials)
-    finalists = [trial for trial in trials if trial.epochs_run == best.epochs_run and trial.status != "diverged"]
-    assert best.valid_rmse == min(trial.valid_rmse for trial in finalists)
+    scored = sorted((trial for trial in trials if trial.status != "diverged"), key=lambda trial: trial.valid_rmse)
+    assert best == scored[0]
+    assert scored[-1].epochs_run < max(trial.epochs_run for trial in trials), "the weakest run must end early"
     train, valid = tables.observed(where=f"NOT {HELD_OUT}"), tables.observed(where=HELD_OUT)
     settings = Settings(best["rank"], best.num_blocks, best.epochs_run, best.beta, best.penalty)
     model = serial.train(serial.seeded(train, settings.rank), train, settings)

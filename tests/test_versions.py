@@ -60,6 +60,14 @@ def test_merging_the_same_updates_again_changes_nothing(spark, awkward, tmp_path
     assert_same_rows(reasons, [("bad_side",), ("bad_id",), ("bad_vector",)])
 
 
+def test_a_stored_block_can_be_read_alone_and_shares_no_id_within_its_stratum(spark, awkward, tmp_path):
+    strata = matrix.stratify_ratings(spark, awkward.path, str(tmp_path))
+    alone = spark.read.parquet(str(tmp_path / "strata" / "stratum=1" / "row_block=1"))
+    assert_same_rows(alone, strata.where("stratum = 1 AND row_block = 1").select(*alone.columns))
+    for axis in ("row_id", "col_id"):
+        assert strata.groupBy("stratum", axis).agg(F.count_distinct("row_block").alias("n")).where("n > 1").isEmpty()
+
+
 def test_deliveries_replayed_after_a_stop_count_once(spark, awkward, tmp_path, monkeypatch):
     stop_at_call(monkeypatch, BatchTable, "add", 5)
     with pytest.raises(Stopped):
