@@ -107,7 +107,7 @@ class MonthlyTrainer(StreamJob):
             observed = materialize(self._arrivals.read().where(F.col("month_start") == month).distinct())
 
             def learn() -> Model:
-                with training_grid(observed, settings.num_blocks, ["rating_id"]) as grid:
+                with training_grid(observed, settings, ["rating_id"]) as grid:
                     state = grid.train(grid.start(settings, before, epoch), settings, range(epoch, epoch + 1))
                 return model_of(state, settings.rank)
 

@@ -28,7 +28,8 @@ from factorframe.training.packing import pack_strata
 from factorframe.training.settings import Diverged, Settings
 from factorframe.training.tiles import LOSS_REPORT, PARCEL_SCHEMA, Turn, take_turn
 
-TILE_SIZE = 1_000_000
+# The most factor values that a tile may touch. Up to rank 10 that allows a million observations.
+VALUES_PER_TILE = 20_000_000
 TURNS_PER_LEG = 12
 LEGS_PER_TIDYING = 16
 STATE_SCHEMA = "key bigint, due bigint, block int, features array<double>"
@@ -54,9 +55,9 @@ class TrainingGrid:
     Args:
         strata: observations labelled with ``row_block`` and ``stratum``.
         shape: the shape of the whole matrix.
-        num_blocks: the blocks per axis that the labels were made for.
+        settings: the number of blocks that the labels were made for, and the highest rank that will be trained.
         order: columns that give the visit order within a block; ties are settled by cell and rating.
-        tile_size: the most observations that one task holds.
+        tile_size: the most observations that one task holds; by default as many as the rank allows.
         only_stratum: train on this stratum alone. Degrees and step numbers still refer to the whole matrix.
     """
 
@@ -64,12 +65,14 @@ class TrainingGrid:
         self,
         strata: DataFrame,
         shape: Shape,
-        num_blocks: int,
+        settings: Settings,
         order: Sequence[str],
         *,
-        tile_size: int = TILE_SIZE,
+        tile_size: int | None = None,
         only_stratum: int | None = None,
     ):
+        num_blocks = settings.num_blocks
+        tile_size = tile_size or math.ceil(VALUES_PER_TILE / (2 * max(settings.rank, 10)))
         self.shape = shape
         self._spark = strata.sparkSession
         self._num_blocks = num_blocks

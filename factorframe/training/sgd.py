@@ -19,7 +19,7 @@ from factorframe.operators.matrix import Shape, measure_shape
 from factorframe.operators.scoring import measure_fit
 from factorframe.plans.workspace import small_table
 from factorframe.sources.versions import Versions
-from factorframe.training.grid import TILE_SIZE, TrainingGrid, model_of, reported_losses
+from factorframe.training.grid import TrainingGrid, model_of, reported_losses
 from factorframe.training.progress import DurableProgress, Progress, checksum, fingerprint
 from factorframe.training.settings import Settings
 
@@ -35,17 +35,17 @@ class Fit:
     history: DataFrame | None = None
 
 
-def training_grid(observed: DataFrame, num_blocks: int, order: Sequence[str], **options) -> TrainingGrid:
+def training_grid(observed: DataFrame, settings: Settings, order: Sequence[str], **options) -> TrainingGrid:
     """Measure, stratify and pack observations. The options are those of ``TrainingGrid``."""
     shape = measure_shape(observed)
-    return TrainingGrid(stratify(observed, num_blocks, shape), shape, num_blocks, order, **options)
+    return TrainingGrid(stratify(observed, settings.num_blocks, shape), shape, settings, order, **options)
 
 
 def sgd_pass(
     observed: DataFrame, model: Model, settings: Settings, epoch: int, stratum: int, order: Sequence[str] = ()
 ) -> Model:
     """One pass over one stratum. Returns only the vectors that it touched."""
-    with training_grid(observed, settings.num_blocks, order, only_stratum=stratum) as grid:
+    with training_grid(observed, settings, order, only_stratum=stratum) as grid:
         state = grid.train(grid.start(settings, model, epoch), settings, range(epoch, epoch + 1))
     return model_of(state, settings.rank)
 
@@ -60,7 +60,7 @@ def factorize(
     progress_dir: str | None = None,
     save_every: int | None = None,
     on_save: Callable[[int, Fit], None] | None = None,
-    tile_size: int = TILE_SIZE,
+    tile_size: int | None = None,
 ) -> Fit:
     """Train for exactly ``settings.epochs`` epochs.
 
@@ -86,7 +86,7 @@ def factorize(
     shape, state = measure_shape(observed), progress.state
     if state is None or progress.epochs_done < settings.epochs:
         strata = stratify(observed, settings.num_blocks, shape)
-        with TrainingGrid(strata, shape, settings.num_blocks, order, tile_size=tile_size) as grid:
+        with TrainingGrid(strata, shape, settings, order, tile_size=tile_size) as grid:
             so_far = start if state is None else model_of(state, settings.rank)
             state = grid.start(settings, so_far, progress.epochs_done, track_loss)
             stride = save_every or grid.epochs_per_leg

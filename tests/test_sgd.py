@@ -129,7 +129,7 @@ def test_a_stopped_run_resumes_after_its_last_saved_epoch(spark, small, tmp_path
 
 
 def test_training_survives_the_loss_of_all_cached_data(spark, small):
-    with training_grid(small[0], 3, []) as grid:
+    with training_grid(small[0], SMALL, []) as grid:
         state = grid.train(grid.start(SMALL), SMALL, range(1))
         undisturbed = grid.train(state, SMALL, range(1, 2))
         spark.catalog.clearCache()
@@ -143,7 +143,7 @@ def test_each_turn_shuffles_the_vectors_once_and_the_observations_never(small):
         plans.append(plan_nodes(state))
         return materialize(state)
 
-    with training_grid(small[0], 3, []) as grid:
+    with training_grid(small[0], SMALL, []) as grid:
         grid.train(grid.train(grid.start(SMALL), SMALL, range(1)), SMALL, range(1, 2), save)
     assert sum(node.startswith("Exchange") for node in plans[0]) == 3
 
