@@ -12,6 +12,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The full, escaped address of a path, which means the same on every machine and to other libraries."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def literal(path: str) -> str:
     """The glob pattern that matches this path and no other."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

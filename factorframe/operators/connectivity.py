@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,79 +10,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorframe.operators.matrix import degrees, split_sides
+from factorframe.plans.graphs import LINKS_PER_TASK, connect
 from factorframe.plans.joins import lookup, lookup_both_axes, sized
 from factorframe.plans.workspace import Checkpoints, materialize, save_and_measure
 
-LINKS_PER_TASK = 4_000_000
 PLAIN_PASSES = 2
 # A node is a row id, or the bitwise complement of a column id.
 SIDE_AND_ID = ("if(node < 0, 'h', 'w') AS side", "if(node < 0, ~node, node) AS id")
 
 
-def _roots(links: list[pa.RecordBatch]) -> pa.RecordBatch:
-    """Every node of these links with the smallest node connected to it, by hooking and pointer jumping."""
-    table = pa.Table.from_batches(links)
-    nodes, ends = np.unique(np.concatenate([table["node"], table["other"]]), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    parent = np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
-        while not np.array_equal(parent, parent[parent]):
-            parent = parent[parent]
-        ends = parent[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    return pa.record_batch({"node": nodes, "other": nodes[parent]})
-
-
-def _to_stars(links: DataFrame, links_per_task: int) -> DataFrame:
-    """Replace each task's links by one link per node, which connects the same nodes and needs no shuffle."""
-
-    def reduce_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n_held = [], 0
-        for batch in batches:
-            held.append(batch)
-            n_held += batch.num_rows
-            if n_held > links_per_task:
-                yield _roots(held)
-                held, n_held = [], 0
-        if held:
-            yield _roots(held)
-
-    return links.mapInArrow(reduce_links, "node bigint, other bigint")
-
-
-def _merge_neighbors(links: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
-    """Move every node to the node with the lowest hash around it, itself included.
-
-    Returns ``(node, other)`` for these moves, and the links that are left. A fresh hash removes a constant share
-    of the nodes whatever the graph's shape (Bögeholz, Brand and Todor, ICDE 2020).
-    """
-    around = links.selectExpr("stack(4, node, other, other, node, node, node, other, other) AS (node, other)")
-    moves = materialize(around.groupBy("node").agg(F.min_by("other", F.xxhash64(F.lit(seed), "other")).alias("other")))
-    moved = lookup(links, moves.toDF("node", "a"), "node")
-    moved = lookup(moved, moves.toDF("other", "b"), "other", skewed_like=links)
-    return moves, moved.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct()
-
-
 def components(observed: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """``(side, id, component, n_rows, n_cols)``: each id's connected region, named by its smallest row id.
-
-    Neighbors are merged until at most ``links_per_task`` links are left, and those are settled in one go. The
-    number of passes is logarithmic in the number of ids, however long the chains between them are.
-    """
-    checkpoints = Checkpoints()
-    links = observed.selectExpr("row_id AS node", "~col_id AS other")
-    earlier_moves = []
-    for seed in itertools.count():
-        links, left = save_and_measure(_to_stars(links, links_per_task), checkpoints.save, links=F.count("*"))
-        if left["links"] <= links_per_task:
-            break
-        moves, links = _merge_neighbors(links, seed)
-        earlier_moves.append(moves)
-    roots = checkpoints.save(_to_stars(links.coalesce(1), links_per_task).toDF("node", "root"))
-    for moves in reversed(earlier_moves):
-        followed = lookup(moves, roots.toDF("other", "root"), "other")
-        roots = checkpoints.save(followed.selectExpr("node", "coalesce(root, other) AS root"))
+    """``(side, id, component, n_rows, n_cols)``: each id's connected region, named by its smallest row id."""
+    roots = connect(observed.selectExpr("row_id AS node", "~col_id AS other"), links_per_task)
     regions = roots.groupBy("root").agg(
         F.expr("min(if(node >= 0, node, NULL)) AS component"),
         F.expr("count_if(node >= 0) AS n_rows"),
