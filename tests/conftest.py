@@ -79,9 +79,15 @@ def large_table_plans(configured):
 
 
 @pytest.fixture(scope="session")
-def sample(pytestconfig):
+def data_root():
+    """The folder that holds the delivered tables at each scale. Tests that need it are skipped without it."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+
+
+@pytest.fixture(scope="session")
+def sample(data_root, pytestconfig):
     """The delivered tables."""
-    return Tables(os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("tables")))
+    return Tables(os.path.join(data_root, pytestconfig.getoption("tables")))
 
 
 @pytest.fixture(scope="session")
