@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+import uuid
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -13,9 +16,22 @@ def _locate(spark: SparkSession, path: str):
 
 
 def uri(spark: SparkSession, path: str) -> str:
-    """The full, escaped address of a path, which means the same on every machine and to other libraries."""
+    """The full, escaped address of a path, under which a task can reach it through PyArrow."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3[an]:", "s3:", system.makeQualified(location).toUri().toASCIIString())
+
+
+def create_in_task(folder_uri: str, name: str) -> pa.NativeFile:
+    """A stream into a new file, for formats that Spark's writers cannot make. Each attempt needs a name of its own."""
+    system, folder = fs.FileSystem.from_uri(folder_uri)
+    system.create_dir(folder)
+    return system.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20)
+
+
+def open_in_task(folder_uri: str, name: str) -> pa.NativeFile:
+    """A file that can be read at any position."""
+    system, folder = fs.FileSystem.from_uri(folder_uri)
+    return system.open_input_file(f"{folder}/{name}")
 
 
 def literal(path: str) -> str:
@@ -49,13 +65,14 @@ def total_bytes(spark: SparkSession, path: str) -> int:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all."""
-    system, draft = _locate(spark, f"{path}.draft")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _locate(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    rename(spark, f"{path}.draft", path)
+    rename(spark, draft, path)
 
 
 def read_note(spark: SparkSession, path: str) -> str:
@@ -69,9 +86,11 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 
 def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a new name."""
-    system, location = _locate(spark, path)
-    if not system.rename(location, _locate(spark, new_path)[1]):
+    """Give a file or folder a new name, which must be free."""
+    system, target = _locate(spark, new_path)
+    if not system.exists(target.getParent()):
+        system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(_locate(spark, path)[1], target):
         raise OSError(f"could not rename {path} to {new_path}")
 
 
@@ -94,6 +113,10 @@ class OwnedFolder:
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
+    def remove_part(self, name: str) -> None:
+        """Remove a subfolder that has served its purpose."""
+        self._system.delete(self._location.suffix(f"/{name}"), True)
+
     def remove(self) -> None:
         """Remove the folder now instead of when the application ends."""
         self._system.cancelDeleteOnExit(self._location)

@@ -1,31 +1,37 @@
 """Writing a model as dense, headerless, comma-separated text with four decimals.
 
-The W file has one line per row id and the H file one line per factor. Ids without a vector hold zeros. A
-file is written as a folder of parts which, joined in name order, are the file. Exporting to the same path
-again commits a new version that replaces the earlier one for all readers.
+The W file has one line per row id and the H file one line per factor. Ids without a vector hold zeros. A file is a
+folder of parts with whole lines, which any text reader can take in name order.
+
+The text is first written beside its path, under ``<path>.versions``. Only when all of it is there do its parts change
+places with those of the export before, which are kept in that folder. Files from other tools are left where they are.
 """
 
 from __future__ import annotations
 
+import itertools
+import uuid
+from collections.abc import Iterator, Mapping
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorframe import filesystem
+from factorframe.filesystem import create_in_task
 from factorframe.functions.text import four_decimals
 from factorframe.model import SIDES, Model
 from factorframe.operators.factors import densify_factors
 from factorframe.operators.matrix import Shape
 from factorframe.plans.concurrency import map_together
-from factorframe.plans.workspace import materialize
-from factorframe.sources.versions import Versions
-
-VALUES_PER_PART = 1_000_000
-# Spark numbers part files with five digits, so more parts than this would not sort by name.
-MOST_PARTS = 100_000
+from factorframe.sources.versions import PREFIX, Versions
 
+VALUES_PER_PIECE = 1_000_000
+# While this empty file lies among the parts, they are being exchanged.
+UNFINISHED = "_PUBLISHING"
 
-def _ceil_div(dividend: int, divisor: int) -> int:
-    return -(-dividend // divisor)
+# The folder of a written version, and its parts in order.
+Written = tuple[str, list[str]]
 
 
 def as_exported(vector: str) -> Column:
@@ -33,32 +39,40 @@ def as_exported(vector: str) -> Column:
     return F.expr(f"transform({vector}, value -> try_cast({four_decimals('value')} AS double) + 0D)")
 
 
-def _write_rows(dense: DataFrame, folder: str, size: int, rank: int, values_per_part: int) -> None:
-    lines_per_part = max(values_per_part // rank, _ceil_div(size, MOST_PARTS), 1)
-    line = f"array_join(transform(features, value -> {four_decimals('value')}), ',')"
-    lines = dense.selectExpr(f"int(id div {lines_per_part}) AS part", "id", f"{line} AS line")
-    parts = lines.repartitionById(max(_ceil_div(size, lines_per_part), 1), "part")
-    parts.sortWithinPartitions("id").select("line").write.text(folder)
+def _name(path: str) -> str:
+    return path.rsplit("/", 1)[1]
 
 
-def _write_columns(dense: DataFrame, folder: str, size: int, rank: int, values_per_part: int) -> None:
-    parts_per_line = max(_ceil_div(size, values_per_part), 1)
-    fields = dense.select("id", F.posexplode("features").alias("factor", "value")).selectExpr(
-        f"int(factor * {parts_per_line} + id div {values_per_part}) AS part", "id", f"{four_decimals('value')} AS field"
-    )
-    parts = (
-        fields.repartitionById(rank * parts_per_line, "part")
-        .groupBy("part")
-        .agg(F.expr("array_join(sort_array(collect_list(struct(id, field))).field, ',')").alias("text"))
+def _write_rows(dense: DataFrame, folder: str, size: int, rank: int, values_per_piece: int) -> list[str]:
+    lines_per_part = max(values_per_piece // rank, 1)
+    line = f"array_join(transform(features, value -> {four_decimals('value')}), ',')"
+    lines = dense.selectExpr(f"int(id div {lines_per_part}) AS part", "id", f"{line} AS line")
+    parts = lines.repartitionById(max(size - 1, 0) // lines_per_part + 1, "part")
+    parts.sortWithinPartitions("id").select("line").write.option("maxRecordsPerFile", 0).text(folder)
+    written = filesystem.glob(dense.sparkSession, f"{filesystem.literal(folder)}/part-*")
+    return sorted(written, key=lambda path: int(_name(path).split("-")[1]))
+
+
+def _write_columns(dense: DataFrame, folder: str, size: int, rank: int, values_per_piece: int) -> list[str]:
+    """Each line is one part. Its pieces are formatted in parallel and streamed into the file, so no task holds it."""
+    address = filesystem.uri(dense.sparkSession, folder)
+
+    def write_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for batch in batches for piece in batch.to_pylist())
+        for factor, line in itertools.groupby(pieces, lambda piece: piece["factor"]):
+            name = f"line-{factor}-{uuid.uuid4().hex}"
+            with create_in_task(address, name) as stream:
+                for piece in line:
+                    stream.write(piece["text"].encode() + (b"\n" if piece["last_id"] == size - 1 else b","))
+            yield pa.record_batch({"factor": [factor], "name": [name]})
+
+    fields = dense.select("id", F.posexplode("features").alias("factor", "value"))
+    pieces = fields.groupBy("factor", F.expr(f"id div {values_per_piece} AS piece")).agg(
+        F.max("id").alias("last_id"),
+        F.expr(f"array_join(sort_array(collect_list(struct(id, {four_decimals('value')} AS field))).field, ',') AS text"),
     )
-    if parts_per_line == 1:
-        parts.select("text").write.text(folder)
-        return
-    # A line too long for one task runs on through several parts, each but the last ending in a comma.
-    named = materialize(parts).selectExpr("part", "lpad(string(part), 10, '0') AS piece", "text")
-    ends_line = F.col("part") % parts_per_line == parts_per_line - 1
-    for chosen, ending in ((~ends_line, ","), (ends_line, "\n")):
-        named.where(chosen).drop("part").write.mode("append").partitionBy("piece").text(folder, lineSep=ending)
+    in_order = pieces.repartitionById(rank, "factor").sortWithinPartitions("piece")
+    return [f"{folder}/{name}" for _, name in sorted(in_order.mapInArrow(write_lines, "factor long, name string").collect())]
 
 
 def require_exportable(spark: SparkSession, *paths: str) -> None:
@@ -68,48 +82,51 @@ def require_exportable(spark: SparkSession, *paths: str) -> None:
             raise FileExistsError(f"{path} is a plain file, but an export is a folder; choose another path")
 
 
-def write_factors(
-    factors: DataFrame,
-    path: str,
-    side: str,
-    size: int,
-    rank: int,
-    *,
-    label: str | None = None,
-    values_per_part: int = VALUES_PER_PART,
-) -> str:
-    """Export the vectors of the ids below ``size`` as a W or an H file. Returns the folder that holds the parts."""
+def _versions(spark: SparkSession, path: str) -> Versions:
+    return Versions(spark, f"{path.rstrip('/')}.versions")
+
+
+def _write_version(factors: DataFrame, path: str, side: str, size: int, rank: int, values_per_piece: int) -> Written:
     require_exportable(factors.sparkSession, path)
     write = {"w": _write_rows, "h": _write_columns}[side]
-    with Versions(factors.sparkSession, path).writing(label) as draft:
-        write(densify_factors(factors, size, rank), draft.path, size, rank, values_per_part)
-    return draft.path
+    with _versions(factors.sparkSession, path).writing() as draft:
+        parts = write(densify_factors(factors, size, rank), draft.path, size, rank, values_per_piece)
+    return draft.path, parts
+
+
+def _publish(spark: SparkSession, written: Mapping[str, Written]) -> None:
+    """Exchange the parts at every path. A part's name says to which version's folder it goes back."""
+    for path in written:
+        if not filesystem.exists(spark, f"{path}/{UNFINISHED}"):
+            filesystem.write_note(spark, f"{path}/{UNFINISHED}", "")
+    for path, (folder, parts) in written.items():
+        for earlier in filesystem.glob(spark, f"{filesystem.literal(path)}/part-*.{PREFIX}*.txt"):
+            version = _name(earlier).split(".")[1]
+            filesystem.rename(spark, earlier, f"{_versions(spark, path).root}/{version}/{_name(earlier)}")
+        for number, part in enumerate(parts):
+            filesystem.rename(spark, part, f"{path}/part-{number:010d}.{_name(folder)}.txt")
+    for path, (folder, _) in written.items():
+        filesystem.rename(spark, f"{path}/{UNFINISHED}", f"{folder}/_PUBLISHED")
+
+
+def write_factors(
+    factors: DataFrame, path: str, side: str, size: int, rank: int, values_per_piece: int = VALUES_PER_PIECE
+) -> None:
+    """Export the vectors of the ids below ``size`` as a W or an H file. The piece size does not change the text."""
+    _publish(factors.sparkSession, {path: _write_version(factors, path, side, size, rank, values_per_piece)})
 
 
 def export_model(model: Model, shape: Shape, w_path: str, h_path: str) -> None:
-    """Export both files under one version label. Readers of the pair see it only once both are complete."""
-    spark = model.w.sparkSession
-    paths = {"w": w_path, "h": h_path}
-    label = max(Versions(spark, path).next_label() for path in paths.values())
-    map_together(
-        spark,
-        lambda side: write_factors(model.side(side), paths[side], side, shape.size(side), model.rank, label=label),
-        SIDES,
-    )
+    """Export both files. Neither path changes until the text of both is complete."""
+    spark, paths = model.w.sparkSession, {"w": w_path, "h": h_path}
+
+    def write(side: str) -> Written:
+        return _write_version(model.side(side), paths[side], side, shape.size(side), model.rank, VALUES_PER_PIECE)
+
+    _publish(spark, dict(zip(paths.values(), map_together(spark, write, SIDES))))
 
 
-def current_files(spark: SparkSession, *paths: str) -> list[str] | None:
-    """Where the text of these model files is, or None if one of them is missing or half-written.
-
-    Exports resolve to the newest version that is complete in all of them. A file or a folder of parts that was
-    written by another tool is taken as it is.
-    """
-    exports = {path: Versions(spark, path) for path in paths}
-    versions = {path: export.complete() for path, export in exports.items() if export.attempted()}
-    for path in set(paths) - set(versions):
-        if not filesystem.exists(spark, path) or filesystem.exists(spark, f"{path}/_temporary"):
-            return None
-    if not versions:
-        return list(paths)
-    shared = set.intersection(*map(set, versions.values()))
-    return [versions[path][max(shared)] if path in versions else path for path in paths] if shared else None
+def are_complete(spark: SparkSession, *paths: str) -> bool:
+    """Whether all these model files are there, and none is being written by this library or by Spark."""
+    busy = (f"{path}/{name}" for path in paths for name in (UNFINISHED, "_temporary"))
+    return all(filesystem.exists(spark, path) for path in paths) and not any(filesystem.exists(spark, b) for b in busy)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -20,6 +20,7 @@ from factorframe.plans.workspace import small_table
 
 MARKER = "_COMPLETE"
 PREFIX = "version-"
+TOKEN = "?" * 12
 FEWEST_BATCHES_TO_COMPACT = 8
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -54,6 +55,11 @@ class Versions:
         """The folder of every committed version, in label order."""
         return self._folders(f"/{MARKER}")
 
+    def find(self, label: str) -> str | None:
+        """The folder of the committed version with this label."""
+        found = filesystem.glob(self.spark, f"{filesystem.literal(f'{self.root}/{PREFIX}{label}')}-{TOKEN}/{MARKER}")
+        return found[-1].removesuffix(f"/{MARKER}") if found else None
+
     def attempted(self) -> list[str]:
         """The labels of all versions that were begun, committed or not."""
         return list(self._folders())
@@ -73,7 +79,7 @@ class Versions:
     @contextmanager
     def writing(self, label: str | None = None) -> Iterator[Draft]:
         """Hand out a new folder, and commit it if the block ends without an error."""
-        draft = Draft(f"{self.root}/{PREFIX}{label or self.next_label()}-{uuid.uuid4().hex[:12]}")
+        draft = Draft(f"{self.root}/{PREFIX}{label or self.next_label()}-{uuid.uuid4().hex[: len(TOKEN)]}")
         yield draft
         filesystem.write_note(self.spark, f"{draft.path}/{MARKER}", json.dumps(draft.note))
 
@@ -85,27 +91,33 @@ class BatchTable:
     the same key into one and must accept its own output. A batch then costs only as much as its own rows. The
     folding is left to readers until the unmerged batches are half as large as the merged table, so each row is
     rewritten only a few times however long the table lives. The merged table is sorted on ``cluster_by``, which
-    lets a reader of one range of that column skip the rest.
+    lets a reader of one range of those columns skip the rest.
+
+    Each merged table begins a new *generation* of batches, and only the current generation is ever listed.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str, merge: Merge | None = None, cluster_by: str | None = None
+        self, spark: SparkSession, root: str, schema: str, merge: Merge | None = None, cluster_by: Sequence[str] = ()
     ):
+        self._spark = spark
+        self._root = root
         self._empty = small_table(spark, [], schema)
         self._merge = merge or (lambda rows: rows)
         self._cluster_by = cluster_by
-        self._batches = Versions(spark, f"{root}/batches")
-        self._merged = Versions(spark, f"{root}/merged")
+        self._generation = 0
 
-    def labels(self) -> list[str]:
-        """The batches that the table holds."""
-        return list(self._batches.complete())
+    def __contains__(self, label: str) -> bool:
+        return self._find(label) is not None
+
+    def is_new(self) -> bool:
+        """Whether the table has not taken any batch yet."""
+        return not any(self._parts())
 
     def add(self, label: str, rows: DataFrame) -> DataFrame:
         """Store a batch, unless one with this label is there already. Returns the batch as stored."""
-        path = self._batches.complete().get(label)
+        path = self._find(label)
         if path is None:
-            with self._batches.writing(label) as draft:
+            with self._batches().writing(label) as draft:
                 rows.to(self._empty.schema).write.parquet(draft.path)
             path = draft.path
         return self._scan([path])
@@ -124,21 +136,39 @@ class BatchTable:
             return
         if 2 * self._bytes(list(pending.values())) < self._bytes(merged):
             return
-        rows = self._merge(self._scan([*merged, *pending.values()]))
-        with self._merged.writing() as draft:
-            (rows.orderBy(self._cluster_by) if self._cluster_by else rows).write.parquet(draft.path)
-            draft.note["batches"] = [*self._covered(merged), *pending]
-
-    def _covered(self, merged: list[str]) -> list[str]:
-        return [label for path in merged for label in self._merged.note(path)["batches"]]
+        rows, path = self._merge(self._scan([*merged, *pending.values()])), f"{self._root}/merged/{uuid.uuid4().hex}"
+        (rows.orderBy(*self._cluster_by) if self._cluster_by else rows).write.parquet(path)
+        for label, batch in pending.items():
+            self._point(f"folded/{label}", batch)
+        self._point(f"generation-{self._generation + 1}/_BASE", path)
+
+    def _point(self, name: str, folder: str) -> None:
+        """Leave a small file that names one of the table's folders."""
+        if self._follow(name) is None:
+            filesystem.write_note(self._spark, f"{self._root}/{name}", "/".join(folder.split("/")[-2:]))
+
+    def _follow(self, name: str) -> str | None:
+        if not filesystem.exists(self._spark, f"{self._root}/{name}"):
+            return None
+        return f"{self._root}/{filesystem.read_note(self._spark, f'{self._root}/{name}')}"
+
+    def _batches(self) -> Versions:
+        generation = self._generation
+        while self._follow(f"generation-{generation + 1}/_BASE"):
+            generation += 1
+        self._generation = generation
+        return Versions(self._spark, f"{self._root}/generation-{generation}")
+
+    def _find(self, label: str) -> str | None:
+        return self._batches().find(label) or self._follow(f"folded/{label}")
 
     def _parts(self) -> tuple[list[str], dict[str, str]]:
-        merged = list(self._merged.complete().values())[-1:]
-        covered = set(self._covered(merged))
-        return merged, {label: path for label, path in self._batches.complete().items() if label not in covered}
+        pending = self._batches().complete()
+        merged = self._follow(f"generation-{self._generation}/_BASE")
+        return [merged] if merged else [], pending
 
     def _bytes(self, paths: list[str]) -> int:
-        return sum(filesystem.total_bytes(self._empty.sparkSession, path) for path in paths)
+        return sum(filesystem.total_bytes(self._spark, path) for path in paths)
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        return self._empty.sparkSession.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
+        return self._spark.read.schema(self._empty.schema).parquet(*paths) if paths else self._empty
