@@ -25,9 +25,3 @@ def utc_month(timestamp: str) -> Column:
 def from_utc_day(timestamp: str, day: dt.date) -> Column:
     """True from a UTC midnight on. The bare timestamp is compared, so Parquet can skip row groups."""
     return F.expr(f"{timestamp} >= timestamp'{day} 00:00:00Z'")
-
-
-def in_utc_month(timestamp: str, month_start: dt.date) -> Column:
-    """True within a UTC month."""
-    following = (month_start + dt.timedelta(days=31)).replace(day=1)
-    return from_utc_day(timestamp, month_start) & ~from_utc_day(timestamp, following)

@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorframe.functions.dates import in_utc_month, utc_month
 from factorframe.jobs.inputs import EVENT_COLUMNS, EVENT_ORDER, STORED_RANK, observed_ratings
 from factorframe.operators import blocks, connectivity, estimates, matrix, spectrum
-from factorframe.plans.concurrency import map_together, run_together
+from factorframe.plans.concurrency import run_together
 from factorframe.plans.joins import lookup_both_axes
 from factorframe.plans.workspace import output_folder, write_table
 from factorframe.sources.cell_store import CellStore
@@ -92,14 +89,8 @@ def compact_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def upsert_rating_cells(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each month's delivery into a table that holds the newest rating of every cell."""
-    ratings = read_table(spark, data_dir, "ratings")
     store = CellStore(spark, output_folder(spark, out_dir))
-
-    def deliver(month: dt.date) -> None:
-        store.merge(month.isoformat(), ratings.where(in_utc_month("received_at", month)))
-
-    map_together(spark, deliver, [month for (month,) in ratings.select(utc_month("received_at")).distinct().collect()])
-    store.cells.compact_if_due()
+    store.merge(read_table(spark, data_dir, "ratings"))
     return store.cells.read()
 
 

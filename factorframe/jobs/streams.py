@@ -23,7 +23,7 @@ from factorframe.training.settings import Settings
 
 
 def _ratings_as_received(spark: SparkSession, data_dir: str, out_dir: str, batches: int) -> DataFrame:
-    return replay_in_order(read_table(spark, data_dir, "ratings"), ARRIVAL_ORDER, f"{out_dir}/feed", batches)
+    return replay_in_order(read_table(spark, data_dir, "ratings"), "rating_id", ARRIVAL_ORDER, f"{out_dir}/feed", batches)
 
 
 def stream_files_to_cells(
@@ -32,9 +32,9 @@ def stream_files_to_cells(
     """Take in the rating files a few at a time, and keep a table of summed cells current."""
     out_dir = output_folder(spark, out_dir)
     inbox = restore_text_files(read_table(spark, data_dir, "rating_lines"), f"{out_dir}/feed")
+    n_bytes = sum(filesystem.total_bytes(spark, folder) for folder in filesystem.glob(spark, inbox))
     # A batch takes whole files for as long as they fit, so it is seldom full.
-    bytes_per_batch = min(filesystem.total_bytes(spark, inbox) // max(batches - 1, 1) + 1, BYTES_PER_BATCH)
-    arrivals = watch_rating_files(spark, f"{filesystem.literal(inbox)}/file_name=*", bytes_per_batch)
+    arrivals = watch_rating_files(spark, inbox, min(n_bytes // max(batches - 1, 1) + 1, BYTES_PER_BATCH))
     return CellsFromFiles(spark, out_dir).catch_up(arrivals)
 
 
@@ -90,5 +90,5 @@ def stream_continuous_training(
     out_dir = output_folder(spark, out_dir)
     job = MonthlyTrainer(spark, out_dir, stored_model(spark, data_dir), Settings())
     job.catch_up(_ratings_as_received(spark, data_dir, out_dir, batches))
-    job.close_last_month()
+    job.publish_open_month()
     return job.result()

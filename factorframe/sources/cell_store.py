@@ -5,26 +5,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorframe import filesystem
+from factorframe.functions.dates import utc_month
 from factorframe.operators.matrix import newest_ratings, observations, rejection_reason
+from factorframe.plans.concurrency import map_together
+from factorframe.sources.inbox import deliver_new_rows
 from factorframe.sources.tables import SCHEMAS
 from factorframe.sources.versions import BatchTable
 
 CELL_SCHEMA = "row_id bigint, col_id bigint, rating double, rating_id bigint, rated_at timestamp, n_versions bigint"
 
 
+def _write_by_month(ratings: DataFrame, path: str) -> None:
+    ratings.withColumn("month", utc_month("received_at")).write.partitionBy("month").parquet(path)
+
+
 class CellStore:
     """The table of ``cells`` and a ``quarantine`` for rating rows that are no observations."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.cells = BatchTable(spark, f"{root}/cells", CELL_SCHEMA, newest_ratings)
         self.quarantine = BatchTable(spark, f"{root}/quarantine", f"{SCHEMAS['ratings']}, reason string")
+        self._spark, self._inbox = spark, f"{root}/inbox"
 
-    def merge(self, label: str, delivery: DataFrame) -> None:
-        """Merge a complete delivery, which holds all copies of its events.
+    def merge(self, ratings: DataFrame) -> None:
+        """Merge the events that the store has not seen, as one batch per UTC month of arrival.
 
-        Deliveries may come in any order, and one whose label is known changes nothing.
+        One pass sorts them into their months. They may come in any order and any number of times, and a month may be
+        continued later. Batches that a stopped call left over are merged too.
         """
-        events = observations(delivery).dropDuplicates(["rating_id"]).withColumn("n_versions", F.lit(1))
-        rejected = delivery.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
-        self.quarantine.add(label, rejected)
+        deliveries = deliver_new_rows(ratings, "rating_id", self._inbox, _write_by_month)
+        map_together(self._spark, self._merge_batch, filesystem.glob(self._spark, f"{deliveries}/month=*"))
+        self.cells.compact_if_due()
+
+    def _merge_batch(self, path: str) -> None:
+        *_, delivery, _, month = path.split("/")
+        label = f"{delivery}.{month.removeprefix('month=')}"
+        if label in self.cells:
+            return
+        batch = self._spark.read.schema(SCHEMAS["ratings"]).parquet(filesystem.literal(path))
+        events = observations(batch).dropDuplicates(["rating_id"]).withColumn("n_versions", F.lit(1))
+        self.quarantine.add(label, batch.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull()))
         self.cells.add(label, newest_ratings(events))

@@ -7,7 +7,7 @@ each batch once, and computes a batch's rows only from the batch itself and from
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ class StreamJob(ABC):
         self.folder = folder
         self._tables: list[BatchTable] = []
 
-    def table(self, name: str, schema: str, merge: Merge | None = None, cluster_by: str | None = None) -> BatchTable:
+    def table(self, name: str, schema: str, merge: Merge | None = None, cluster_by: Sequence[str] = ()) -> BatchTable:
         """Declare one of the job's tables."""
         self._tables.append(BatchTable(self.spark, f"{self.folder}/{name}", schema, merge, cluster_by))
         return self._tables[-1]
@@ -72,14 +72,14 @@ class FirstDeliveries:
     def __init__(self, job: StreamJob, event_id: str, timestamp: str):
         self._event_id = event_id
         self._micros = F.unix_micros(timestamp)
-        self._ledger = job.table("delivered", "event_id bigint, micros bigint, batch string", cluster_by="micros")
+        self._ledger = job.table("delivered", "event_id bigint, micros bigint, batch string", cluster_by=["micros"])
 
     def of(self, batch: DataFrame, label: str) -> DataFrame:
         """One row for each event of the batch that no earlier batch had."""
         fresh, span = save_and_measure(
             batch.dropDuplicates([self._event_id]), first=F.min(self._micros), last=F.max(self._micros)
         )
-        if self._ledger.labels():
+        if not self._ledger.is_new():
             could_be_copies = (F.col("batch") < label) & F.col("micros").between(span["first"], span["last"])
             earlier = self._ledger.read().where(could_be_copies).select(F.col("event_id").alias(self._event_id))
             fresh = materialize(fresh.join(earlier, self._event_id, "anti"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-import logging
+import itertools
 from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,8 +23,6 @@ from factorframe.training.online import step_rows
 from factorframe.training.settings import Settings
 from factorframe.training.sgd import training_grid
 
-logger = logging.getLogger(__name__)
-
 ARRIVAL_ORDER = ("received_at", "rating_id")
 
 
@@ -54,57 +52,68 @@ class OnlineRowTrainer(StreamJob):
         return self.rows.read(lambda rows: rows.where("n_steps > 0"))
 
 
+def _add_months(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("month_start").agg(F.sum("count").alias("count"))
+
+
 class MonthlyTrainer(StreamJob):
     """Trains one epoch on each UTC month of arrivals, and publishes a model version per month.
 
     Ratings wait in a table until a later month shows that theirs is complete. A month is scored before the model
     learns from it, which is an honest measure of live error, and again after. The model and both scores are
     committed together, so no restart trains a month twice.
+
+    A version is labelled with its month and with the number of events up to then. If a published month grows after
+    all, it and the months after it are due again, and are rebuilt from the last version that still holds.
     """
 
     def __init__(self, spark: SparkSession, folder: str, start: Model, settings: Settings):
         super().__init__(spark, folder)
         schema = "rating_id bigint, row_id bigint, col_id bigint, rating double, month_start date"
-        self._arrivals = self.table("arrivals", schema, cluster_by="month_start")
-        self._months = self.table("months", "month_start date", lambda rows: rows.distinct())
+        self._arrivals = self.table("arrivals", schema, cluster_by=["month_start"])
+        self._months = self.table("months", "month_start date, count bigint", _add_months)
+        self._first_deliveries = FirstDeliveries(self, "rating_id", "received_at")
         self._models = Versions(spark, f"{folder}/models")
         self._start = start
         self._settings = settings
 
     def process(self, batch: DataFrame, label: str) -> None:
-        first_attempt = label not in self._months.labels()
-        stored = self._arrivals.add(label, observations(batch).withColumn("month_start", utc_month("received_at")))
-        months = self._months.add(label, stored.select("month_start").distinct())
-        closed = self._models.complete().keys() & {month.isoformat() for (month,) in months.collect()}
-        if first_attempt and closed:
-            logger.warning("ratings came for the closed months %s; they are stored but not learned", sorted(closed))
-        for month in self._untrained_months()[:-1]:
-            self._train(month)
-
-    def close_last_month(self) -> None:
-        """Train on the month that is still open. Call this when the stream has ended."""
-        for month in self._untrained_months():
-            self._train(month)
+        fresh = self._first_deliveries.of(observations(batch), label).withColumn("month_start", utc_month("received_at"))
+        self.commit(label, {self._arrivals: fresh, self._months: fresh.groupBy("month_start").count()})
+        self._publish(self._labels()[:-1])
+
+    def publish_open_month(self) -> None:
+        """Train on the last month as far as it has come. Call this when the stream has caught up."""
+        self._publish(self._labels())
 
     def model(self) -> Model:
         """The newest published model, or the start model before the first month has closed."""
-        latest = self._models.latest()
-        return Model.load(self.spark, latest, self._start.rank) if latest else self._start
+        return self._load(self._models.latest())
 
     def result(self) -> DataFrame:
         scores = itemgetter("n_obs", "rmse_before", "rmse_after")
-        published = self._models.complete().items()
-        rows = [(dt.date.fromisoformat(month), *scores(self._models.note(path))) for month, path in published]
+        published = [(month, path) for month, label in self._labels() if (path := self._models.find(label))]
+        rows = [(month, *scores(self._models.note(path))) for month, path in published]
         return small_table(self.spark, rows, "month_start date, n_obs bigint, rmse_before double, rmse_after double")
 
-    def _untrained_months(self) -> list[dt.date]:
-        trained = self._models.complete()
-        return sorted(month for (month,) in self._months.read().collect() if month.isoformat() not in trained)
+    def _labels(self) -> list[tuple[dt.date, str]]:
+        """Every month in order, with the label of the version that has learned all events up to its end."""
+        months = sorted(self._months.read().collect())
+        totals = itertools.accumulate(count for _, count in months)
+        return [(month, f"{month}.{total:019d}") for (month, _), total in zip(months, totals)]
+
+    def _load(self, path: str | None) -> Model:
+        return Model.load(self.spark, path, self._start.rank) if path else self._start
+
+    def _publish(self, months: list[tuple[dt.date, str]]) -> None:
+        previous = None
+        for epoch, (month, label) in enumerate(months):
+            previous = self._models.find(label) or self._train(month, label, epoch, self._load(previous))
 
-    def _train(self, month: dt.date) -> None:
-        settings, before, epoch = self._settings, self.model(), len(self._models.complete())
-        with scratch_scope(), self._models.writing(month.isoformat()) as draft:
-            observed = materialize(self._arrivals.read().where(F.col("month_start") == month).distinct())
+    def _train(self, month: dt.date, label: str, epoch: int, before: Model) -> str:
+        settings = self._settings
+        with scratch_scope(), self._models.writing(label) as draft:
+            observed = materialize(self._arrivals.read().where(F.col("month_start") == month))
 
             def learn() -> Model:
                 with training_grid(observed, settings, ["rating_id"]) as grid:
@@ -117,3 +126,4 @@ class MonthlyTrainer(StreamJob):
             learned, old = run_together(self.spark, learn, lambda: measure_fit(observed, before))
             _, new = run_together(self.spark, publish, lambda: measure_fit(observed, learned))
             draft.note.update(n_obs=new.n_obs, rmse_before=old.rmse, rmse_after=new.rmse)
+        return draft.path

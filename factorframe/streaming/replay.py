@@ -1,53 +1,52 @@
-"""Backfills: playing stored rows, unchanged, into a job that expects a live feed."""
+"""Backfills: playing stored rows, unchanged, into a job that expects a live feed.
+
+Each call adds to the feed in ``folder`` the rows that are new since the call before, so a restarted job finds the
+files that it knows and, after them, whatever the table has gained.
+"""
 
 from __future__ import annotations
 
 import math
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorframe import filesystem
-from factorframe.sources.versions import Versions
+from factorframe.sources.inbox import deliver_new_rows
 
 ROWS_PER_FILE = 4_000_000
 
 
-def _staged(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
-    """Write the feed only if no earlier run completed it, so that a restarted job finds the same files."""
-    feeds = Versions(spark, folder)
-    if feeds.latest() is None:
-        with feeds.writing() as draft:
-            write(draft.path)
-    return feeds.latest()
-
-
-def replay_in_order(rows: DataFrame, order: Sequence[str], folder: str, batches: int) -> DataFrame:
-    """A stream of the rows in about so many micro-batches, each of which carries on where the one before ended."""
-    spark = rows.sparkSession
+def replay_in_order(events: DataFrame, event_id: str, order: Sequence[str], folder: str, batches: int) -> DataFrame:
+    """A stream of the events in about so many micro-batches, each of which carries on where the one before ended."""
+    spark = events.sparkSession
 
-    def write(path: str) -> None:
+    def write(rows: DataFrame, path: str) -> None:
         # The input partition is the last sort key, so that even a long run of copies can be cut.
         placed = rows.withColumn("_input", F.spark_partition_id())
         ranges = placed.repartitionByRange(max(batches, rows.count() // ROWS_PER_FILE), *order, "_input")
         ranges.drop("_input").write.parquet(path)
 
-    feed = _staged(spark, folder, write)
-    parts = filesystem.glob(spark, f"{filesystem.literal(feed)}/part-*")
+    feed = deliver_new_rows(events, event_id, folder, write)
+    parts = filesystem.glob(spark, f"{feed}/part-*")
     # The file source takes the oldest files first.
     for second, part in enumerate(parts, int(time.time()) - len(parts)):
         filesystem.set_modified(spark, part, 1000 * second)
     files_per_batch = max(math.ceil(len(parts) / batches), 1)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(feed)
+    return spark.readStream.schema(events.schema).option("maxFilesPerTrigger", files_per_batch).parquet(feed)
 
 
 def restore_text_files(lines: DataFrame, folder: str) -> str:
-    """Write archived lines out as text again. Returns a folder with one subfolder ``file_name=<name>`` per file.
+    """Write archived lines out as text again. Returns a pattern that matches one folder ``file_name=<name>`` per file.
 
     A file of more than ``ROWS_PER_FILE`` lines comes in several parts, so that no task has to write all of it.
     """
-    spread = lines.repartition("file_name", F.expr(f"line_id div {ROWS_PER_FILE}"))
-    ordered = spread.sortWithinPartitions("file_name", "line_id").select("file_name", "line")
-    return _staged(lines.sparkSession, folder, ordered.write.partitionBy("file_name").text)
+
+    def write(rows: DataFrame, path: str) -> None:
+        spread = rows.repartition("file_name", F.expr(f"line_id div {ROWS_PER_FILE}"))
+        ordered = spread.sortWithinPartitions("file_name", "line_id").select("file_name", "line")
+        ordered.write.partitionBy("file_name").text(path)
+
+    return f"{deliver_new_rows(lines, 'line_id', folder, write)}/file_name=*"

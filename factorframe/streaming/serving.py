@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorframe.functions.dates import MICROS_PER_HOUR, utc_day
+from factorframe.functions.dates import MICROS_PER_DAY, MICROS_PER_HOUR, utc_day
 from factorframe.model import Model
 from factorframe.operators.factors import base_versions, newest_versions, rejected_updates, update_versions
 from factorframe.operators.matrix import has_cell, observations
@@ -13,7 +15,7 @@ from factorframe.operators.scoring import predict, prediction, with_vectors
 from factorframe.operators.serving import score_requests
 from factorframe.plans.joins import lookup
 from factorframe.plans.running import running_max
-from factorframe.plans.workspace import materialize
+from factorframe.plans.workspace import save_and_measure
 from factorframe.sources.tables import SCHEMAS
 from factorframe.streaming.job import FirstDeliveries, StreamJob
 from factorframe.streaming.ratings import is_late
@@ -23,7 +25,7 @@ SERVED_SCHEMA = (
     "side string, id bigint, features array<double>, emitted_at timestamp, update_id bigint, n_updates bigint"
 )
 EVENT_SCHEMA = (
-    "row_id bigint, col_id bigint, micros bigint, request_id bigint, rating_id bigint, rating double, batch string"
+    "row_id bigint, col_id bigint, micros bigint, request_id bigint, rating_id bigint, rating double, day bigint"
 )
 FEEDBACK_SCHEMA = (
     "request_id bigint, batch string, prediction double,"
@@ -127,20 +129,20 @@ class FeedbackMatcher(StreamJob):
     """Matches each request with the first rating of its cell within ``horizon_hours``.
 
     A rating counts however late it arrives, which rules out a watermarked stream-stream join; such a join would
-    also pair every request of a popular cell with every rating of it. Instead the events are logged. Each batch
-    revisits its own cells within its own stretch of time, and walks their timelines backwards.
+    also pair every request of a popular cell with every rating of it. Instead the events are logged by day and cell.
+    Each batch reads only the days that it touches, keeps only its own cells, and walks their timelines backwards.
     """
 
     def __init__(self, spark: SparkSession, folder: str, model: Model, horizon_hours: int = 24):
         super().__init__(spark, folder)
-        self._events = self.table("events", EVENT_SCHEMA, cluster_by="micros")
+        self._events = self.table("events", EVENT_SCHEMA, cluster_by=["day", *CELL])
         self.feedback = self.table("feedback", FEEDBACK_SCHEMA, _earliest_feedback)
         self._model = model
         self._horizon = horizon_hours * MICROS_PER_HOUR
 
     def process(self, batch: DataFrame, label: str) -> None:
-        logged = self._events.add(label, batch.distinct().withColumn("batch", F.lit(label)))
-        requests = self._with_feedback(self._affected_events(logged, label))
+        logged = self._events.add(label, batch.distinct().selectExpr("*", f"micros div {MICROS_PER_DAY} AS day"))
+        requests = self._with_feedback(self._affected_events(logged))
         scored = with_vectors(requests, self._model, skewed_like=logged)
         answer = {"prediction": prediction(self._model.rank), "batch": F.lit(label)}
         self.feedback.add(label, scored.withColumns(answer))
@@ -149,13 +151,14 @@ class FeedbackMatcher(StreamJob):
         matched = self.feedback.read().select("request_id", "prediction", "feedback.rating_id", "feedback.rating")
         return matched.withColumn("residual", F.col("rating") - F.col("prediction"))
 
-    def _affected_events(self, logged: DataFrame, label: str) -> DataFrame:
-        """The events near the batch in time, of the cells that have a request and an event of the batch."""
-        first, last = logged.agg(F.min("micros") - self._horizon, F.max("micros") + self._horizon).collect()[0]
-        nearby = self._events.read().where(F.col("micros").between(first, last))
-        affected = F.bool_or(F.col("batch") == label) & F.bool_or(F.col("request_id").isNotNull())
-        cells = nearby.groupBy(*CELL).agg(affected.alias("affected")).where("affected").select(*CELL)
-        return lookup(nearby, materialize(cells), CELL, "semi")
+    def _affected_events(self, logged: DataFrame) -> DataFrame:
+        """The logged events of the batch's cells, on the days that lie within the horizon of that cell's new events."""
+        first, last = (f"(micros + {shift}L) div {MICROS_PER_DAY}" for shift in (-self._horizon, self._horizon))
+        wanted = logged.selectExpr(*CELL, f"explode(sequence({first}, {last})) AS day").distinct()
+        wanted, calendar = save_and_measure(wanted, days=F.collect_set("day"))
+        runs = [[day for _, day in run] for _, run in groupby(enumerate(sorted(calendar["days"])), lambda d: d[1] - d[0])]
+        on_those_days = " OR ".join(["false", *(f"day BETWEEN {run[0]} AND {run[-1]}" for run in runs)])
+        return lookup(self._events.read().where(on_those_days), wanted, [*CELL, "day"], "semi")
 
     def _with_feedback(self, events: DataFrame) -> DataFrame:
         """The requests among the events, each with the first rating that follows it in time, if that is near enough."""

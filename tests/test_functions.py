@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from factorframe.functions.dates import in_utc_month, utc_day, utc_month
+from factorframe.functions.dates import from_utc_day, utc_day, utc_month
 from factorframe.functions.draws import gaussian_vector
 from factorframe.functions.text import decimal_field, four_decimals, plain_decimal
 from factorframe.functions.vectors import LONGEST_UNROLLED, dot, is_usable
@@ -71,5 +71,5 @@ def test_days_and_months_are_those_of_utc(spark):
     midnight = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     instants = [midnight - dt.timedelta(microseconds=1), midnight]
     dated = small_table(spark, [(instant,) for instant in instants], "at timestamp")
-    result = dated.select(utc_day("at"), utc_month("at"), in_utc_month("at", dt.date(1969, 12, 1)))
+    result = dated.select(utc_day("at"), utc_month("at"), ~from_utc_day("at", midnight.date()))
     assert_same_rows(result, [(at.date(), at.date().replace(day=1), at.year == 1969) for at in instants])

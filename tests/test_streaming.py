@@ -6,8 +6,9 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from factorframe.jobs import inputs_sql, streams, streams_sql
+from factorframe.jobs import inputs_sql, matrix, streams, streams_sql
 from factorframe.jobs.inputs import stored_model
+from factorframe.plans.workspace import small_table
 from factorframe.sources.tables import stream_table
 from factorframe.sources.versions import BatchTable
 from factorframe.streaming.job import StreamJob
@@ -23,7 +24,7 @@ from factorframe.streaming.serving import (
 from factorframe.training.grid import TrainingGrid
 from factorframe.training.settings import Settings
 from tests.support.frames import Stopped, stop_at_call
-from tests.support.tables import as_tuples, assert_same_rows, write_rows
+from tests.support.tables import Tables, as_tuples, assert_same_rows, write_rows
 
 
 @pytest.fixture
@@ -133,6 +134,41 @@ def test_no_month_is_trained_twice(spark, awkward, tmp_path, monkeypatch):
     assert len(list(tmp_path.glob("models/*/_COMPLETE"))) == 3
 
 
-def test_ratings_for_a_closed_month_are_reported(spark, model, scrambled, tmp_path, caplog):
-    MonthlyTrainer(spark, str(tmp_path / "job"), model, Settings()).catch_up(scrambled("ratings"))
-    assert "closed months ['2024-01-01', '2024-02-01']" in caplog.text
+def test_ratings_for_a_published_month_are_learned_after_all(spark, awkward, model, scrambled, tmp_path):
+    job = MonthlyTrainer(spark, str(tmp_path / "job"), model, Settings())
+    job.catch_up(scrambled("ratings"))
+    job.publish_open_month()
+    assert_same_rows(job.result(), streams.stream_continuous_training(spark, awkward.path, batches=1))
+
+
+@pytest.mark.parametrize(
+    ("job", "epochs"),
+    [
+        (streams.stream_files_to_cells, []),
+        (streams.stream_online_row_steps, []),
+        (streams.stream_continuous_training, [0, 1, 1, 2]),
+        (matrix.upsert_rating_cells, []),
+    ],
+)
+def test_a_rerun_on_grown_tables_equals_a_fresh_run(spark, awkward, tmp_path, monkeypatch, job, epochs):
+    early = {"ratings": "received_at < TIMESTAMPTZ '2024-02-15 00:00:00Z'", "rating_lines": "line_id % 3 = 0"}
+    names = [*early, "row_factors", "col_factors"]
+    part = Tables.write(tmp_path / "part", {n: awkward.rows(f"FROM {n} WHERE {early.get(n, True)}") for n in names})
+    fresh, out_dir = as_tuples(job(spark, awkward.path)), str(tmp_path / "out")
+    trained = stop_at_call(monkeypatch, TrainingGrid, "train", 0)
+    assert set(as_tuples(job(spark, part.path, out_dir))) - set(fresh)
+    for _ in range(2):
+        assert_same_rows(job(spark, awkward.path, out_dir), fresh)
+    assert [call[3].start for call in trained] == epochs, "only the month that has grown is trained again"
+
+
+def test_a_batch_revisits_only_its_own_cells_on_its_own_days(spark, model, tmp_path, monkeypatch):
+    def events(*rows):
+        return small_table(spark, rows, "row_id long, col_id long, micros long, request_id long, rating_id long, rating double")
+
+    day, job = 86_400_000_000, FeedbackMatcher(spark, str(tmp_path), model)
+    job.process(events(*((row, 0, at * day, 100 * row + at, None, None) for row in range(3) for at in (0, 30, 60))), "0")
+    revisited = stop_at_call(monkeypatch, FeedbackMatcher, "_with_feedback", 0)
+    job.process(events((0, 0, 5, None, 1, 4.0), (1, 0, 61 * day, None, 2, 4.0)), "1")
+    assert_same_rows(revisited[0][1].select("request_id").dropna(), [(0,), (160,)])
+    assert_same_rows(job.result().select("request_id", "rating_id").dropna(), [(0, 1), (160, 2)])
