@@ -5,7 +5,7 @@ each one is addressed to the next tile that needs it. The training *state* is a
 in which ``due`` and ``block`` are the turn and the task of that tile.
 
 A *leg* is a few turns that run as one Spark job and end in a durable write. Vectors that a leg does not need stay
-in storage.
+in storage (see ``stopovers``). The application holds the plans of one leg at a time, however many turns there are.
 """
 
 from __future__ import annotations
@@ -13,9 +13,11 @@ from __future__ import annotations
 import math
 import threading
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,15 +25,15 @@ from factorframe.functions.vectors import is_usable, or_zeros
 from factorframe.model import Model
 from factorframe.operators.factors import with_start_vectors
 from factorframe.operators.matrix import Shape
-from factorframe.plans.workspace import Checkpoints, materialize, save_and_measure, scratch_folder, shuffle_width
+from factorframe.plans.workspace import materialize, save_and_measure, scratch_folder, shuffle_width
 from factorframe.training.packing import pack_strata
 from factorframe.training.settings import Diverged, Settings
+from factorframe.training.stopovers import Stopovers
 from factorframe.training.tiles import LOSS_REPORT, PARCEL_SCHEMA, Turn, take_turn
 
 # The most factor values that a tile may touch. Up to rank 10 that allows a million observations.
 VALUES_PER_TILE = 20_000_000
 TURNS_PER_LEG = 12
-LEGS_PER_TIDYING = 16
 STATE_SCHEMA = "key bigint, due bigint, block int, features array<double>"
 IS_VECTOR = f"due < {LOSS_REPORT}"
 
@@ -46,7 +48,8 @@ def model_of(state: DataFrame, rank: int) -> Model:
 
 def reported_losses(state: DataFrame) -> dict[int, float]:
     """The squared loss by epoch that was measured on the way to this state."""
-    return dict(state.where(f"NOT {IS_VECTOR}").groupBy("block").agg(F.expr("sum(features[0])")).collect())
+    reports = state.where(f"NOT {IS_VECTOR} AND block >= 0")
+    return dict(reports.groupBy("block").agg(F.expr("sum(features[0])")).collect())
 
 
 class TrainingGrid:
@@ -71,18 +74,17 @@ class TrainingGrid:
         tile_size: int | None = None,
         only_stratum: int | None = None,
     ):
+        if 2 * settings.rank > VALUES_PER_TILE:
+            raise MemoryError(f"a task cannot hold even one observation's vectors of rank {settings.rank}")
         num_blocks = settings.num_blocks
         tile_size = tile_size or math.ceil(VALUES_PER_TILE / (2 * max(settings.rank, 10)))
         self.shape = shape
         self._spark = strata.sparkSession
         self._num_blocks = num_blocks
         self._tile_size = tile_size
-        self._pinned: dict[int, DataFrame] = {}
+        self._pinned: dict[int, tuple[DataFrame, int]] = {}
         self._pinning = threading.Lock()
-        travelling = min(shape.n_rows + shape.n_cols, 2 * shape.n_obs, 2 * tile_size * num_blocks * TURNS_PER_LEG)
-        self._waiting_tasks = range(num_blocks, num_blocks + max(math.ceil(travelling / tile_size), 1))
-        most_at_once = max(shuffle_width(self._spark), self._spark.sparkContext.defaultParallelism)
-        self._partitions = min(self._waiting_tasks.stop, most_at_once)
+        self._most_at_once = max(shuffle_width(self._spark), self._spark.sparkContext.defaultParallelism)
         self._parcel_schema = StructType.fromDDL(PARCEL_SCHEMA)
         self._folder = scratch_folder(self._spark)
         self._packing = pack_strata(
@@ -100,14 +102,14 @@ class TrainingGrid:
         return self
 
     def __exit__(self, *_) -> None:
-        for tiles in self._pinned.values():
+        for tiles, _ in self._pinned.values():
             tiles.unpersist()
         self._folder.remove()
 
     @property
     def epochs_per_leg(self) -> int:
         """How many whole epochs fit into one Spark job."""
-        return max(TURNS_PER_LEG // max(len(self._packing.tile_folders), 1), 1)
+        return TURNS_PER_LEG // max(len(list(islice(self._packing.turns(), TURNS_PER_LEG))), 1)
 
     def start(
         self, settings: Settings, model: Model | None = None, epoch: int = 0, track_loss: bool = False
@@ -143,51 +145,59 @@ class TrainingGrid:
         """Run consecutive epochs and return the state as saved. Raises ``Diverged`` if a value is not finite."""
         if settings.num_blocks != self._num_blocks:
             raise ValueError(f"the observations were packed for {self._num_blocks} blocks, not {settings.num_blocks}")
-        turns = [epoch * self._turns_per_epoch + turn for epoch in epochs for turn in self._packing.tile_folders]
-        legs = [turns[first : first + TURNS_PER_LEG] for first in range(0, len(turns), TURNS_PER_LEG)]
-        stopovers = Checkpoints(keep=LEGS_PER_TIDYING + 1)
-        state = state.where(IS_VECTOR)
-        if len(legs) == 1:
-            state = self._travel(state, settings, turns, track_loss)
-        elif legs:
-            # A leg stores only the vectors that it moved. Their older rows stay behind but are no longer due, until
-            # the state is tidied into one table again. Sorting lets a leg skip the parts that it has no use for.
-            for number, leg in enumerate(legs):
-                if number % LEGS_PER_TIDYING == 0:
-                    state = stopovers.save(state.where(F.col("due") >= leg[0]).sortWithinPartitions("due"))
-                    stopovers.discard(keep=1)
-                moved = self._travel(state.where(F.col("due").between(leg[0], leg[-1])), settings, leg, track_loss)
-                state = state.union(moved if leg is legs[-1] else stopovers.save(moved.sortWithinPartitions("due")))
-            state = state.where(F.col("due") > turns[-1])
-        broken = F.expr(IS_VECTOR) & ~is_usable(f"slice(features, 1, {settings.rank})", settings.rank)
-        saved, counts = save_and_measure(state, save, broken=F.count_if(broken))
-        stopovers.discard()
+        every_turn = (epoch * self._turns_per_epoch + turn for epoch in epochs for turn in self._packing.turns())
+        opening, state = list(islice(every_turn, TURNS_PER_LEG + 1)), state.where(IS_VECTOR)
+        with ExitStack() as stack:
+            if len(opening) > TURNS_PER_LEG:
+                turns = range(opening[0], epochs.stop * self._turns_per_epoch)
+                stopovers = stack.enter_context(Stopovers(state, turns, TURNS_PER_LEG))
+                state = stopovers.run(lambda due, leg: self._travel(due, settings, leg, track_loss))
+            else:
+                state = self._travel(state, settings, opening, track_loss)
+            broken = F.expr(IS_VECTOR) & ~is_usable(f"slice(features, 1, {settings.rank})", settings.rank)
+            saved, counts = save_and_measure(state, save, broken=F.count_if(broken))
         if counts["broken"]:
             raise Diverged(f"{counts['broken']} vectors are not finite after epoch {epochs.stop - 1} with {settings}")
         return saved
 
-    def _travel(self, state: DataFrame, settings: Settings, leg: list[int], track_loss: bool) -> DataFrame:
-        """The state after a leg's turns. Each turn is one shuffle of the vectors and none of the observations."""
-        waiting = f"{self._waiting_tasks.start} + pmod(hash(key), {len(self._waiting_tasks)})"
-        task = f"if(due = {leg[0]}, block, {waiting})"
+    def _travel(self, state: DataFrame, settings: Settings, turns: Sequence[int], track_loss: bool) -> DataFrame:
+        """The state after a leg's turns. Each turn shuffles the vectors once, among as many tasks as it needs."""
+        widths = {now: width for now in turns if (width := self._packing.width(now % self._turns_per_epoch))}
+        if not widths:
+            return state
+        leg, n_waiting = list(widths), self._tasks_to_hold(sum(widths.values()))
+        task = f"if(due = {leg[0]}, block, {widths[leg[0]]} + pmod(hash(key), {n_waiting}))"
         parcels = state.selectExpr(f"{task} AS task", "due", "block", "array(key) AS keys", "features")
         for now, following in zip(leg, [*leg[1:], None]):
             epoch, turn_no = divmod(now, self._turns_per_epoch)
             stratum, tile_no = divmod(turn_no, self._packing.turns_per_stratum)
             first_step = settings.first_step(self.shape.n_obs, epoch, stratum) + tile_no * self._tile_size
-            turn = Turn(now, following, first_step, self._waiting_tasks, epoch - 1 if track_loss else None)
-            meeting = parcels.repartitionById(self._partitions, "task").groupBy("task").cogroup(self._tiles(turn_no))
+            waiting = range(widths.get(following, 0), widths.get(following, 0) + n_waiting)
+            turn = Turn(now, following, first_step, waiting, epoch - 1 if track_loss else None)
+            tiles, partitions = self._tiles(turn_no, min(widths[now] + n_waiting, self._most_at_once))
+            meeting = parcels.repartitionById(partitions, "task").groupBy("task").cogroup(tiles.groupBy("task"))
             parcels = meeting.applyInArrow(_turn_function(settings, turn), self._parcel_schema)
         return parcels.selectExpr("keys[0] AS key", "due", "block", "features")
 
-    def _tiles(self, turn_no: int) -> GroupedData:
-        """A turn's tiles, cached in the tasks that train them. A lost copy is read again from the shared folder."""
+    def _tasks_to_hold(self, n_tiles: int) -> int:
+        """How many tasks can hold all the vectors that so many tiles touch."""
+        touched = min(self.shape.n_rows + self.shape.n_cols, 2 * self.shape.n_obs, 2 * self._tile_size * n_tiles)
+        return math.ceil(touched / self._tile_size)
+
+    def _tiles(self, turn_no: int, partitions: int) -> tuple[DataFrame, int]:
+        """A turn's tiles, and the number of partitions that they are in.
+
+        One leg's worth of turns is cached in the tasks that train them, which is all of a short epoch. The other
+        turns, and lost copies, are read from the shared folder.
+        """
         with self._pinning:
-            if turn_no not in self._pinned:
-                path = self._packing.tile_folders[turn_no]
-                stored = self._spark.read.schema("task int, packed binary").parquet(path)
-                self._pinned[turn_no] = stored.repartitionById(self._partitions, "task").persist()
-            return self._pinned[turn_no].groupBy("task")
+            if turn_no in self._pinned:
+                return self._pinned[turn_no]
+            stored = self._spark.read.schema("task int, packed binary").parquet(f"{self._packing.folder}/turn={turn_no}")
+            tiles = stored.repartitionById(partitions, "task")
+            if len(self._pinned) < TURNS_PER_LEG:
+                self._pinned[turn_no] = tiles.persist(), partitions
+            return tiles, partitions
 
 
 def _turn_function(settings: Settings, turn: Turn) -> Callable[[pa.Table, pa.Table], pa.Table]:

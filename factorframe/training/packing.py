@@ -11,8 +11,7 @@ A vector's ``key`` is its id for a row, and the bitwise complement of its id for
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -24,35 +23,58 @@ from factorframe.plans.joins import lookup
 from factorframe.plans.workspace import materialize, save_and_measure, scratch_scope, write_table
 from factorframe.training.tiles import TILE_SCHEMA, pack_tile
 
+TileCounts = dict[int, dict[int, int]]
+
 
 @dataclass(frozen=True)
 class Packing:
-    """Stored tiles.
+    """Stored tiles. This description grows with the number of blocks, but not with the observations.
 
     Attributes:
+        folder: the tiles of turn t lie in its subfolder ``turn=t``.
         turns_per_stratum: stratum s has the turn numbers from ``s * turns_per_stratum`` on.
-        tile_folders: where the tiles of each turn lie, in turn order. Turns without a tile are left out.
+        tile_counts: for each stratum with observations, how many of its blocks have how many tiles.
         first_stops: ``(key, turn, block)`` of each vector's first stop in an epoch.
     """
 
+    folder: str
     turns_per_stratum: int
-    tile_folders: dict[int, str]
+    tile_counts: TileCounts
     first_stops: DataFrame
 
+    def width(self, turn_no: int) -> int:
+        """How many tasks, counted from 0, may have a tile in this turn."""
+        stratum, tile_no = divmod(turn_no, self.turns_per_stratum)
+        return sum(blocks for tiles, blocks in self.tile_counts.get(stratum, {}).items() if tiles > tile_no)
+
+    def turns(self) -> Iterator[int]:
+        """The turns of an epoch that have a tile, in order."""
+        for stratum, counts in sorted(self.tile_counts.items()):
+            yield from range(stratum * self.turns_per_stratum, stratum * self.turns_per_stratum + max(counts))
 
-def _number_crowded(strata: DataFrame, n_obs: int, order: Sequence[str], tile_size: int) -> tuple[DataFrame, int]:
-    """Add ``visit_no`` in the blocks that need several tiles, and 0 in those that one task can sort for itself.
 
-    Also returns a bound on the size of the fullest block.
+def _number_crowded(
+    strata: DataFrame, n_obs: int, order: Sequence[str], tile_size: int
+) -> tuple[DataFrame, int, TileCounts]:
+    """Add ``task`` and ``visit_no``, which is 0 in the blocks that one task can sort for itself.
+
+    Also returns a bound on the size of the fullest block and, if that needs several tiles, the tile counts. A
+    stratum's fullest blocks then get its first tasks, so that its later turns need only those.
     """
     block, fullest = ["stratum", "row_block"], max(n_obs, 1)
     if fullest > tile_size:
-        sizes, measured = save_and_measure(strata.groupBy(*block).count(), fullest=F.max("count"))
-        crowded, fullest = sizes.where(F.col("count") > tile_size), measured["fullest"]
+        sizes = strata.groupBy(*block).count().withColumn("tiles", F.expr(f"(count - 1) div {tile_size} + 1"))
+        task = F.row_number().over(Window.partitionBy("stratum").orderBy(F.desc("tiles"), "row_block")) - 1
+        sizes, measured = save_and_measure(sizes.withColumn("task", task), fullest=F.max("count"))
+        sizes, fullest = sizes.drop("count"), measured["fullest"]
         if fullest > tile_size:
-            others = lookup(strata, crowded, block, "anti").selectExpr("*", "0L AS visit_no")
-            return materialize(number_visits(lookup(strata, crowded, block, "semi"), order)).union(others), fullest
-    return strata.selectExpr("*", "0L AS visit_no"), fullest
+            counts: TileCounts = {}
+            for stratum, tiles, blocks in sizes.groupBy("stratum", "tiles").count().collect():
+                counts.setdefault(stratum, {})[tiles] = blocks
+            crowded, others = (lookup(strata, sizes.where(test), block, "inner") for test in ("tiles > 1", "tiles = 1"))
+            numbered = materialize(number_visits(crowded, order)).unionByName(others.selectExpr("*", "0L AS visit_no"))
+            return numbered.drop("row_block", "tiles"), fullest, counts
+    return strata.selectExpr("*", "0L AS visit_no").withColumnRenamed("row_block", "task"), fullest, {}
 
 
 def _stops(visits: DataFrame, turns_per_epoch: int, only_stratum: int | None) -> DataFrame:
@@ -89,11 +111,12 @@ def pack_strata(
     """Write the tiles of all strata, or of only one, into a folder."""
     order = visit_order(order)
     with scratch_scope():
-        numbered, fullest = _number_crowded(strata.select("stratum", "row_block", *order), n_obs, order, tile_size)
-        turns_per_stratum = math.ceil(fullest / tile_size)
+        narrow = strata.select("stratum", "row_block", *order)
+        numbered, fullest, counts = _number_crowded(narrow, n_obs, order, tile_size)
+        turns_per_stratum = max(map(max, counts.values()), default=1)
         turns_per_epoch = turns_per_stratum * num_blocks
         turn = F.expr(f"int(stratum * {turns_per_stratum} + visit_no div {tile_size})")
-        visits = numbered.withColumn("turn", turn).withColumnRenamed("row_block", "task")
+        visits = numbered.withColumn("turn", turn)
         stops = write_table(_stops(visits, turns_per_epoch, only_stratum), f"{folder}/stops")
         if only_stratum is not None:
             visits = select_stratum(visits, only_stratum)
@@ -102,11 +125,9 @@ def pack_strata(
         # Tiles are very large rows, so their number per file is limited to keep the reader's batches small.
         writer = tiles.write.option("maxRecordsPerFile", max(tile_size // fullest, 1))
         writer.partitionBy("turn").parquet(f"{folder}/tiles")
-    written = filesystem.glob(strata.sparkSession, f"{filesystem.literal(folder)}/tiles/turn=*")
+    if not counts:
+        written = filesystem.glob(strata.sparkSession, f"{filesystem.literal(folder)}/tiles/turn=*")
+        counts = {int(path.rsplit("=", 1)[1]): {1: num_blocks} for path in written}
     # After its last stop of an epoch, a vector is on its way to its first.
     first_stops = stops.where("ends_epoch").selectExpr("key", f"turn + wait - {turns_per_epoch}", "next_block")
-    return Packing(
-        turns_per_stratum,
-        dict(sorted((int(path.rsplit("=", 1)[1]), path) for path in written)),
-        first_stops.toDF("key", "turn", "block"),
-    )
+    return Packing(f"{folder}/tiles", turns_per_stratum, counts, first_stops.toDF("key", "turn", "block"))

@@ -7,11 +7,12 @@ observations, their visit order and the settings, and not on the cluster, on par
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from factorframe.model import Model
 from factorframe.operators.blocks import stratify, visit_order
@@ -20,9 +21,11 @@ from factorframe.operators.scoring import measure_fit
 from factorframe.plans.workspace import small_table
 from factorframe.sources.versions import Versions
 from factorframe.training.grid import TrainingGrid, model_of, reported_losses
-from factorframe.training.progress import DurableProgress, Progress, checksum, fingerprint
+from factorframe.training.progress import DurableProgress, Progress, checksum, fingerprint, sum_of_hashes
 from factorframe.training.settings import Settings
 
+logger = logging.getLogger(__name__)
+
 HISTORY_SCHEMA = "epoch int, loss double, rmse double"
 
 
@@ -69,21 +72,21 @@ def factorize(
         settings: rank, blocks, epochs, step decay and penalty.
         order: columns that give the visit order within a block; ties are settled by cell and rating.
         start: continue from this model, with zeros for ids it lacks, instead of from seeded vectors.
-        track_loss: also report the loss and RMSE after each epoch. This does not change the model.
+        track_loss: also log each epoch's loss and RMSE once it is known, and return them. This changes no value.
         progress_dir: keep progress here. A later run on the same input with the same settings goes on from it.
         save_every: epochs between two saves; by default as many as fit into one Spark job.
         on_save: called with the epoch just finished and its model, before that save counts as progress.
-        tile_size: the most observations that one task holds. This does not change the model either.
+        tile_size: the most observations that one task holds. This changes no value either.
 
     Raises:
         Diverged: if a factor stops being finite.
     """
-    progress = Progress()
+    progress, content = Progress(), Observation()
+    shape = measure_shape(observed.observe(content, sum_of_hashes(*visit_order(order)).alias("checksum")))
     if progress_dir is not None:
-        inputs = [observed.select(*visit_order(order)), *([start.vectors()] if start else [])]
-        run = fingerprint(checksum(*inputs), replace(settings, epochs=0), track_loss)
+        run = fingerprint(content.get, start and checksum(start.vectors()), replace(settings, epochs=0), track_loss)
         progress = DurableProgress(Versions(observed.sparkSession, f"{progress_dir}/{run}"), settings.epochs)
-    shape, state = measure_shape(observed), progress.state
+    state = progress.state
     if state is None or progress.epochs_done < settings.epochs:
         strata = stratify(observed, settings.num_blocks, shape)
         with TrainingGrid(strata, shape, settings, order, tile_size=tile_size) as grid:
@@ -96,16 +99,30 @@ def factorize(
                 with progress.saving(epochs.stop) as save:
                     state = grid.train(state, settings, epochs, save, track_loss)
                     if track_loss:
-                        progress.losses |= reported_losses(state)
+                        for epoch, loss in sorted(reported_losses(state).items()):
+                            progress.losses[epoch] = loss
+                            report_epoch(epoch, loss, shape.n_obs)
                     if on_save and epochs:
                         on_save(epochs[-1], Fit(model_of(state, settings.rank), shape))
     model = model_of(state, settings.rank)
     return Fit(model, shape, _history(observed, model, progress.losses, settings.epochs) if track_loss else None)
 
 
+def _history_row(epoch: int, loss: float, n_obs: int) -> tuple[int, float, float | None]:
+    return epoch, loss, math.sqrt(loss / n_obs) if n_obs else None
+
+
+def report_epoch(epoch: int, loss: float, n_obs: int) -> tuple[int, float, float | None]:
+    """Log an epoch's loss and RMSE, and return them as a row of ``HISTORY_SCHEMA``."""
+    row = _history_row(epoch, loss, n_obs)
+    logger.info("epoch %d: loss %s, RMSE %s", *row)
+    return row
+
+
 def _history(observed: DataFrame, final: Model, losses: dict[int, float], epochs: int) -> DataFrame:
     """Each epoch measures the one before it in passing, which leaves only the last to be scored by a join."""
     n_obs, final_loss, _ = measure_fit(observed, final)
-    by_epoch = [final_loss if epoch == epochs - 1 else losses.get(epoch, 0.0) for epoch in range(epochs)]
-    rows = [(epoch, loss, math.sqrt(loss / n_obs) if n_obs else None) for epoch, loss in enumerate(by_epoch)]
+    rows = [_history_row(epoch, losses.get(epoch, 0.0), n_obs) for epoch in range(epochs - 1)]
+    if epochs:
+        rows.append(report_epoch(epochs - 1, final_loss, n_obs))
     return small_table(observed.sparkSession, rows, HISTORY_SCHEMA)

@@ -1,5 +1,6 @@
 """The gradient trainer: its arithmetic, what must not affect it, and how it fails."""
 
+import logging
 import math
 from dataclasses import replace
 
@@ -18,6 +19,7 @@ from factorframe.training.schedules import train_shuffled
 from factorframe.training.settings import Diverged, InvalidSettings, Settings
 from factorframe.training.sgd import factorize, sgd_pass, training_grid
 from factorframe.training.steps import LONGEST_RUN, descend, plan_waves
+from factorframe.training.stopovers import Stopovers
 from tests.support import serial
 from tests.support.frames import Stopped, model_from, plan_nodes, ratings_frame, stop_at_call
 from tests.support.made_up import SMALL_H, SMALL_RATINGS, SMALL_W
@@ -89,7 +91,7 @@ def test_a_hub_needs_far_fewer_waves_than_it_has_steps():
 @pytest.mark.parametrize("tile_size", [60, 400])
 def test_tiles_smaller_than_a_run_of_copies_change_nothing(spark, awkward, large_table_plans, monkeypatch, tile_size):
     monkeypatch.setattr("factorframe.training.grid.TURNS_PER_LEG", 4)
-    monkeypatch.setattr("factorframe.training.grid.LEGS_PER_TIDYING", 2)
+    monkeypatch.setattr("factorframe.training.stopovers.FOLDERS_PER_LEVEL", 2)
     settings, observed = Settings(rank=3, num_blocks=3, epochs=2, beta=0.7), awkward.observed()
     models = [serial.train(serial.seeded(observed, 3), observed, replace(settings, epochs=n)) for n in (1, 2)]
     scattered = observed_ratings(spark, awkward.path).repartition(5)
@@ -98,6 +100,35 @@ def test_tiles_smaller_than_a_run_of_copies_change_nothing(spark, awkward, large
     assert_same_rows(fit.history.drop("rmse"), enumerate(serial.loss(model, observed) for model in models))
 
 
+def test_a_long_epoch_caches_one_leg_and_moves_only_the_vectors_that_are_due(spark, configured, monkeypatch):
+    monkeypatch.setattr("factorframe.training.grid.TURNS_PER_LEG", 2)
+    observed = [(row, 0, 1.0) for row in range(400)] + [(row, 400 * (row // 400), 2.0) for row in (400, 800, 1599)]
+    settings, file, filed, cached = Settings(rank=2, num_blocks=4, epochs=1), Stopovers._file, [], []
+
+    def count_then_file(stopovers, rows, after):
+        filed.append(rows.count())
+        cached.append(spark.sparkContext._jsc.getPersistentRDDs().size())
+        file(stopovers, rows, after)
+
+    monkeypatch.setattr(Stopovers, "_file", count_then_file)
+    turns = stop_at_call(monkeypatch, TrainingGrid, "_tiles", 0)
+    with configured({"spark.sql.shuffle.partitions": "16"}):
+        fit = factorize(ratings_frame(spark, observed), settings, tile_size=20)
+    expected = serial.train(serial.seeded(observed, 2), observed, settings)
+    assert_same_rows(factor_values(fit.model.vectors()), serial.values(expected))
+    assert len(filed) == 11 and filed[0] == len(expected) and max(filed[1:]) < 50
+    assert max(cached) - cached[0] == 2
+    assert turns[1][2] < turns[0][2], "a turn in which only the crowded block has a tile takes fewer tasks"
+
+
+def test_each_loss_is_logged_while_training_goes_on(small, caplog):
+    logged = []
+    with caplog.at_level(logging.INFO, "factorframe"):
+        options = {"track_loss": True, "save_every": 1, "on_save": lambda *_: logged.append(len(caplog.records))}
+        history = factorize(small[0], replace(SMALL, epochs=3), **options).history
+    assert logged == [0, 1, 2] and [record.args for record in caplog.records] == as_tuples(history)
+
+
 @pytest.mark.parametrize("settings", [Settings(1, 7, 2), Settings(2, 2, 0)], ids=["empty_blocks", "no_epochs"])
 def test_no_vector_is_lost(spark, settings):
     observed = [*SMALL_RATINGS, (2**62, 1, 3.0)]

@@ -9,13 +9,15 @@ from factorframe.model import Model
 from factorframe.operators.factors import apply_updates
 from factorframe.operators.serving import gate_release
 from factorframe.plans.workspace import small_table
+from factorframe.sources import cell_store
 from factorframe.sources.cell_store import CellStore
 from factorframe.sources.registry import ModelRegistry
 from factorframe.sources.tables import read_table
 from factorframe.sources.versions import BatchTable, Versions
+from factorframe.training import selection
 from factorframe.training.grid import TrainingGrid
 from tests.support.frames import Stopped, model_from, ratings_frame, stop_at_call
-from tests.support.tables import assert_same_rows
+from tests.support.tables import Tables, assert_same_rows
 
 
 def test_a_version_counts_only_once_it_is_committed(spark, tmp_path):
@@ -32,12 +34,13 @@ def test_a_version_counts_only_once_it_is_committed(spark, tmp_path):
 def test_a_batch_table_takes_each_batch_once_before_and_after_compaction(spark, tmp_path):
     schema = "key int, total bigint"
     total = F.sum("total").alias("total")
-    table = BatchTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(total), cluster_by="key")
+    table = BatchTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(total), cluster_by=["key"])
     for batch in [*range(10), 9, 0]:
         table.add(f"day-{batch}", small_table(spark, [(batch % 2, batch)], schema))
         table.compact_if_due()
     assert_same_rows(table.read(), [(0, 20), (1, 25)])
     assert not [name for name in table.read().inputFiles() if "day-0" in name]
+    assert list(BatchTable(spark, str(tmp_path), schema)._batches().complete()) == ["day-8", "day-9"]
 
 
 def test_only_a_better_candidate_goes_live_and_earlier_versions_stay(spark, tmp_path):
@@ -78,10 +81,26 @@ def test_deliveries_replayed_after_a_stop_count_once(spark, awkward, tmp_path, m
     assert CellStore(spark, str(tmp_path)).quarantine.read().count() == rejected
 
 
+def test_one_pass_over_the_ratings_serves_all_months(spark, awkward, tmp_path, monkeypatch):
+    passes, batches = stop_at_call(monkeypatch, cell_store, "_write_by_month", 0), stop_at_call(monkeypatch, BatchTable, "add", 0)
+    matrix.upsert_rating_cells(spark, awkward.path, str(tmp_path))
+    assert len(passes) == 1 and len(batches) >= 6
+    assert not [name for _, _, rows in batches for name in rows.inputFiles() if awkward.path in name]
+
+
 def test_a_failing_configuration_stops_no_other_and_only_it_is_run_again(spark, awkward, tmp_path, monkeypatch):
     runs = stop_at_call(monkeypatch, TrainingGrid, "train", 1)
-    with pytest.raises(Stopped):
-        training.parameter_sweep(spark, awkward.path, str(tmp_path))
+    assert not training.parameter_sweep(spark, awkward.path, str(tmp_path)).where("status = 'failed'").isEmpty()
     assert len(runs) == 3
     assert training.parameter_sweep(spark, awkward.path, str(tmp_path)).where("status = 'ok'").count() == 3
     assert len(runs) == 4 and runs[3][2] == runs[0][2]
+
+
+def test_a_configuration_that_cannot_be_packed_is_listed_and_all_pages_are_worked(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(selection, "CONFIGS_PER_PAGE", 2)
+    configs = [(n, rank, 2, 1, 0.6, 0.1) for n, rank in enumerate([2**31 - 1, 2, None, 2, 0])]
+    data = Tables.write(tmp_path / "data", {"ratings": awkward.rows("SELECT * FROM ratings"), "train_configs": configs})
+    results = training.parameter_sweep(spark, data.path, str(tmp_path / "out")).drop("rmse")
+    assert_same_rows(results, enumerate(["failed", "ok", "invalid", "ok", "invalid"]))
+    (failure,) = spark.read.parquet(f"{tmp_path}/out/results/*/failures").collect()
+    assert failure.config_id == 0 and "rank 2147483647" in failure.error
