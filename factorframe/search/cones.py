@@ -1,26 +1,16 @@
-"""An index that groups vectors of similar length and direction into *cones*.
+"""Splitting a set of vectors into *cones* of similar length and direction, which is one step of the search tree.
 
-The directory of the cones has a fixed size limit, so every task can hold it. From it alone a query can bound
-the best inner product that a cone could offer, and skip the cones that cannot matter (Ram and Gray, KDD 2012).
-Vectors are first put into *tiers* by length, since a short vector cannot score high in any direction (Teflioudi
-et al., SIGMOD 2015). The vectors themselves stay in a table.
+From the directory of the cones alone, a query can bound the best inner product that each could offer, and skip those
+that cannot matter (Ram and Gray, KDD 2012). Vectors are first put into *tiers* by length, since a short vector cannot
+score high in any direction (Teflioudi et al., SIGMOD 2015).
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from factorframe.plans.arrays import to_matrix
-from factorframe.plans.workspace import materialize
-
-CONE_SIZE = 2048
-MOST_CONES = 2048
 SAMPLE_PER_CONE = 32
 AXIS_STEPS = 8
 # Tiers whose lengths differ by less than this would rule nothing out.
@@ -31,94 +21,80 @@ ANGLE_MARGIN = 1e-6
 
 def directions(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The vectors scaled to length 1, zero vectors left as they are, and their lengths as a column."""
-    lengths = np.hypot.reduce(vectors, axis=1, keepdims=True, initial=0.0)
-    return np.divide(vectors, lengths, out=np.zeros_like(vectors), where=lengths > 0), lengths
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = vectors / np.where(largest > 0, largest, 1)
+    norms = np.sqrt(np.vecdot(scaled, scaled))[:, None]
+    return scaled / np.maximum(norms, 1), norms * largest
+
+
+def _spherical_means(units: np.ndarray, count: int) -> np.ndarray:
+    axes = np.unique(units[:count], axis=0)
+    for _ in range(AXIS_STEPS):
+        sums = np.zeros_like(axes)
+        np.add.at(sums, (units @ axes.T).argmax(axis=1), units)
+        moved, lengths = directions(sums)
+        axes = np.where(lengths > 0, moved, axes)
+    return axes
+
+
+def lay_out(sample: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """About ``count`` axes, and for each the length at which its tier begins. A tier is half as full as the one below."""
+    units, lengths = directions(sample[sample.any(axis=1)])
+    if not len(units):
+        return np.eye(1, sample.shape[1]), np.zeros(1)
+    cuts = [lengths.min()]
+    for cut in np.quantile(lengths, 1 - 0.5 ** np.arange(1, count.bit_length()), method="higher"):
+        if cut > LEAST_TIER_RATIO * cuts[-1]:
+            cuts.append(cut)
+    tier_of = np.digitize(lengths[:, 0], cuts[1:])
+    members = [units[tier_of == tier] for tier in range(len(cuts))]
+    axes = [_spherical_means(tier, max(round(len(tier) / len(units) * count), 1)) for tier in members]
+    return np.vstack(axes), np.repeat([0.0, *cuts[1:]], list(map(len, axes)))
+
+
+def assign(vectors: np.ndarray, axes: np.ndarray, tiers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each vector: the nearest axis of its tier, its cosine to that axis, and its length."""
+    units, lengths = directions(vectors)
+    own_tier = np.where(tiers <= lengths, tiers, 0).max(axis=1, keepdims=True)
+    cosines = np.where(tiers == own_tier, np.where(lengths > 0, units @ axes.T, 1.0), -np.inf)
+    return cosines.argmax(axis=1), cosines.max(axis=1), lengths[:, 0]
 
 
 @dataclass(frozen=True)
 class Directory:
-    """Per cone: its axis and tier, and its members' number, lengths and cosines to the axis."""
+    """Per cone that has members: its axis and tier, and their lengths, cosines to the axis and smallest id.
+
+    A zero query ties with every target and wants the smallest ids, so it is steered as if it scored minus the id.
+    """
 
     axes: np.ndarray
     tiers: np.ndarray
-    sizes: np.ndarray
     shortest: np.ndarray
     longest: np.ndarray
     least_cosine: np.ndarray
     mean_cosine: np.ndarray
+    first_id: np.ndarray
 
-    def places(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and cone, how many other cones are more likely to hold the query's best matches."""
-        promise = (directions(queries)[0] @ self.axes.T + (1.0 - self.mean_cosine)) * self.longest
-        return np.where(self.sizes > 0, -promise, np.inf).argsort(axis=1).argsort(axis=1)
+    def most_promising(self, units: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each query, the cone most likely to hold its best matches."""
+        promise = (units @ self.axes.T + (1.0 - self.mean_cosine)) * self.longest
+        return np.where(lengths[:, 0] > 0, promise.argmax(axis=1), self.first_id.argmin())
 
-    def best_possible(self, queries: np.ndarray) -> np.ndarray:
-        """For each query and cone, a value that no member's inner product with the query exceeds."""
-        units, lengths = directions(queries)
+    def best_possible(self, units: np.ndarray, lengths: np.ndarray, reach: np.ndarray | float = 1.0) -> np.ndarray:
+        """For each query and cone, a value that no member's inner product with the query exceeds.
+
+        A ``reach`` below 1 takes the cones to be narrower by that factor, and so overlooks their outermost members.
+        """
         cosines = np.clip(units @ self.axes.T, -1.0, 1.0)
-        angles = np.arccos(cosines) - np.arccos(np.clip(self.least_cosine, -1.0, 1.0))
+        to_axis = np.arccos(cosines)
+        angles = to_axis - np.arccos(np.clip(self.least_cosine, -1.0, 1.0))
         # A member also lies on its own side of the wall between its axis and the query's nearest axis of that tier.
-        for tier in np.unique(self.tiers):
+        for tier in set(self.tiers):
             within = self.tiers == tier
             axes, near = self.axes[within], cosines[:, within]
-            apart = np.sqrt(np.maximum(2.0 - 2.0 * axes[near.argmax(axis=1)] @ axes.T, 0.0)) + ANGLE_MARGIN
+            apart = np.sqrt(np.maximum(2.0 - 2.0 * axes @ axes.T, 0.0))[near.argmax(axis=1)] + ANGLE_MARGIN
             to_wall = np.arcsin(np.minimum((near.max(axis=1, keepdims=True) - near) / apart, 1.0))
             angles[:, within] = np.maximum(angles[:, within], to_wall)
-        best_cosines = np.cos(np.maximum(angles - ANGLE_MARGIN, 0.0))
-        return lengths * best_cosines * np.where(best_cosines > 0, self.longest, self.shortest)
-
-
-def hash_sample(vectors: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` vectors that are not zero, picked by a hash of the id and so the same on every run."""
-    return vectors.where("array_max(features) > 0 OR array_min(features) < 0").orderBy(F.xxhash64("id")).limit(size)
-
-
-def _spherical_means(units: np.ndarray, count: int) -> np.ndarray:
-    axes = np.unique(units[:count], axis=0)
-    for _ in range(AXIS_STEPS):
-        sums = np.zeros_like(axes)
-        for part in np.array_split(units, math.ceil(len(units) / MOST_CONES)):
-            np.add.at(sums, (part @ axes.T).argmax(axis=1), part)
-        moved, lengths = directions(sums)
-        axes = np.where(lengths > 0, moved, axes)
-    return axes
-
-
-def _lay_out(vectors: DataFrame, rank: int, count: int) -> tuple[np.ndarray, np.ndarray, list[float]]:
-    """From a sample: about ``count`` axes, the tier of each, and the lengths at which a higher tier begins.
-
-    Each tier holds half as many vectors as the one below it.
-    """
-    sample = hash_sample(vectors, SAMPLE_PER_CONE * count).select("features").collect() if count > 1 else []
-    if not sample:
-        return np.eye(1, rank), np.zeros(1, int), []
-    units, lengths = directions(np.array([row.features for row in sample]))
-    cuts = [lengths.min()]
-    for cut in np.quantile(lengths, 1 - 0.5 ** np.arange(1, count.bit_length()), method="higher"):
-        if cut > LEAST_TIER_RATIO * cuts[-1]:
-            cuts.append(cut)
-    tier_of = np.digitize(lengths[:, 0], cuts[1:])
-    members = [units[tier_of == tier] for tier in range(len(cuts))]
-    axes = [_spherical_means(tier, max(round(len(tier) / len(units) * count), 1)) for tier in members]
-    return np.vstack(axes), np.repeat(np.arange(len(axes)), list(map(len, axes))), cuts[1:]
-
-
-def build_cones(vectors: DataFrame, rank: int, cone_size: int = CONE_SIZE) -> tuple[DataFrame, Directory]:
-    """Add each vector's ``cone``, and describe the cones. The axes come from a sample, the bounds from all members."""
-    axes, tiers, cuts = _lay_out(vectors, rank, min(math.ceil(vectors.count() / cone_size), MOST_CONES))
-
-    @F.arrow_udf("struct<cone: bigint, cosine: double, length: double>")
-    def place(features: pa.Array) -> pa.Array:
-        units, lengths = directions(to_matrix(features, rank))
-        cosines = np.where(np.digitize(lengths, cuts) == tiers, np.where(lengths > 0, units @ axes.T, 1.0), -np.inf)
-        facts = [cosines.argmax(axis=1), cosines.max(axis=1), lengths[:, 0]]
-        return pa.StructArray.from_arrays(facts, ["cone", "cosine", "length"])
-
-    members = materialize(vectors.withColumn("placed", place("features")).select("id", "features", "placed.*"))
-    summary = members.groupBy("cone").agg(
-        F.count("*"), F.min("length"), F.max("length"), F.min("cosine"), F.avg("cosine")
-    )
-    described = np.zeros((5, len(axes)))
-    for cone, *facts in summary.collect():
-        described[:, cone] = facts
-    return members.select("id", "features", "cone"), Directory(axes, tiers, described[0].astype(int), *described[1:])
+        best_cosines = np.cos(np.maximum(reach * angles + (1 - reach) * to_axis - ANGLE_MARGIN, 0.0))
+        bounds = lengths * best_cosines * np.where(best_cosines > 0, self.longest, self.shortest)
+        return np.where(lengths > 0, bounds, -self.first_id.astype(float))

@@ -1,17 +1,16 @@
 """For every query vector, the target vectors with the largest inner product.
 
-A query first visits its most promising cone, which gives it a score to beat. It then visits only those other
-cones whose bound reaches that score, so the result is exact. The approximate search also skips all but the most
-promising of those, and measures on a sample how many of them the wanted recall takes.
+The targets form a tree of cones. A query first follows the most promising path, which gives it a score to beat. It
+then visits only those other nodes whose bound reaches that score, so the result is exact. The approximate search
+takes every cone to be narrower than it is, and measures on a sample how far the wanted recall allows that.
 
-A task gets a bounded share of one cone's targets and of its visitors, scores them as matrix products, and
-returns only each visitor's best few. Neither side is broadcast and no pair is ever shuffled.
+A task gets a bounded share of one node's targets and of its visitors, and returns only each visitor's best few.
+Neither side is broadcast and no pair is ever shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -20,20 +19,15 @@ from pyspark.sql import functions as F
 
 from factorframe.plans.arrays import to_matrix
 from factorframe.plans.joins import lookup
-from factorframe.plans.workspace import materialize, shuffle_width
-from factorframe.search.cones import CONE_SIZE, build_cones, directions, hash_sample
-from factorframe.search.matches import LISTS_SCHEMA, Ranking, merge_lists, score_share
+from factorframe.plans.workspace import materialize, save_and_measure
+from factorframe.search.cones import directions
+from factorframe.search.levels import Layout, build_index, directory_of, meet, rows_per_task
+from factorframe.search.matches import LISTS_SCHEMA, Ranking, ShareSearch, merge_lists
 
-TARGETS_PER_TASK = 200_000
-VISITS_PER_TASK = (1_000, 100_000)
 CALIBRATION_QUERIES = 1000
-
-# Given query vectors and their floors, says for each query and cone whether to visit it.
-Itinerary = Callable[[np.ndarray, np.ndarray], np.ndarray]
-
-
-def _per_cone(values: np.ndarray) -> str:
-    return f"array({', '.join(map(str, values.tolist()))})[int(cone)]"
+REACHES = [step / 10 for step in range(2, 11)]
+# A query is one search for the vector of an id. It looks for scores from its floor up, and is on its way to a node.
+VISITS_SCHEMA = "query bigint, id bigint, features array<double>, reach double, floor double, node bigint"
 
 
 class InnerProductSearch:
@@ -44,35 +38,19 @@ class InnerProductSearch:
         rank: the length of all vectors.
         ranking: how many matches to keep and how to compare them.
         excluded: pairs ``(id, target)`` that must not be returned.
-        cone_size: targets per cone, until the directory is full.
-        targets_per_task: larger cones are split into shards of about this size.
+        layout: the shape of the tree, which does not change an exact result.
+
+    Attributes:
+        pairs_scored: an accumulator of the work that the last search has done so far, without its calibration.
     """
 
-    def __init__(
-        self,
-        targets: DataFrame,
-        rank: int,
-        ranking: Ranking,
-        excluded: DataFrame,
-        cone_size: int = CONE_SIZE,
-        targets_per_task: int = TARGETS_PER_TASK,
-    ):
-        self._rank = rank
-        self._ranking = ranking
-        self._width = shuffle_width(targets.sparkSession)
-        self._homes, self._directory = build_cones(targets, rank, cone_size)
-        sizes = self._directory.sizes
-        # A zero query ties with every target and wants the smallest ids. One extra cone holds a copy of those.
-        lowest = self._homes.orderBy("id").limit(cone_size).withColumn("cone", F.lit(len(sizes)))
-        self._shards = np.append(sizes // targets_per_task + 1, 1)
-        shard = F.expr(f"pmod(hash(id), {_per_cone(self._shards)})")
-        self._members = self._homes.unionByName(lowest).withColumn("shard", shard)
-        places = self._members.selectExpr("id AS target", "cone", "shard")
-        self._excluded = materialize(
-            lookup(excluded, places, "target", "inner", at_most_bytes=24 * (int(sizes.sum()) + cone_size))
-            .groupBy("id", "cone", "shard")
-            .agg(F.collect_set("target").alias("excluded"))
-        )
+    def __init__(self, targets: DataFrame, rank: int, ranking: Ranking, excluded: DataFrame, layout: Layout = Layout()):
+        self._rank, self._ranking, self._layout = rank, ranking, layout
+        self._index = build_index(targets, rank, layout)
+        homes = self._index.members.selectExpr("id AS target", "node", "shard")
+        barred = lookup(excluded, homes, "target", "inner").groupBy("id", "node", "shard")
+        self._excluded = materialize(barred.agg(F.collect_set("target").alias("excluded")))
+        self.pairs_scored = targets.sparkSession.sparkContext.accumulator(0)
 
     def search(self, queries: DataFrame, recall: float | None = None) -> DataFrame:
         """``(id, place, target, score)``: the best matches of every query ``(id, features)``.
@@ -80,90 +58,73 @@ class InnerProductSearch:
         With a ``recall``, only about that share of the true matches is found. Scores are exact and lists are full
         either way.
         """
-        directory, ranking = self._directory, self._ranking
-        most_visits = math.inf if recall is None else self._visits_needed(queries, recall)
-
-        def most_promising(vectors: np.ndarray, _floors: np.ndarray) -> np.ndarray:
-            zero = ~vectors.any(axis=1, keepdims=True)
-            return np.hstack([(directory.places(vectors) == 0) & ~zero, zero])
-
-        def still_possible(vectors: np.ndarray, floors: np.ndarray) -> np.ndarray:
-            lengths = directions(vectors)[1]
-            bar = floors[:, None] - ranking.margin(lengths * directory.longest.max())
-            worthwhile = (directory.best_possible(vectors) >= bar) & (directory.places(vectors) < most_visits)
-            return worthwhile & (lengths > 0) | np.isinf(bar)
-
-        if len(directory.sizes) == 1:
-            best = self._visit_all(queries)
-        else:
-            first = self._route(queries.withColumn("floor", F.lit(-math.inf)), most_promising)
-            lists, n_early = self._visit(first)
-            early = materialize(self._merge(lists, n_early))
-            floor = F.coalesce(F.get("scores", ranking.count - 1), "floor").alias("floor")
-            informed = first.join(early, "id", "left").select("id", "features", floor, F.col("cones").alias("seen"))
-            second = self._route(informed, still_possible).withColumn("cones", F.array_except("cones", "seen"))
-            lists, n_late = self._visit(second)
-            best = self._merge(early.unionByName(lists), n_early + n_late)
-        placed = best.select("id", "scores", F.posexplode("targets"))
-        return placed.selectExpr("id", "pos + 1 AS place", "col AS target", "scores[pos] AS score")
-
-    def _visits_needed(self, queries: DataFrame, recall: float) -> int:
-        """Search a sample exhaustively, and see how far down its lists of promising cones the matches were."""
-        if len(self._directory.sizes) == 1:
-            return 1
-        sample = materialize(hash_sample(queries, CALIBRATION_QUERIES))
-        matches = self._visit_all(sample).select("id", F.explode("targets").alias("target"))
-        found = matches.join(self._homes.selectExpr("id AS target", "cone"), "target").select("id", "cone").collect()
-        places = {row.id: self._directory.places(np.array([row.features]))[0] for row in sample.collect()}
-        return 1 + int(np.quantile([places[query][cone] for query, cone in found] or [0], recall, method="higher"))
-
-    def _visit_all(self, queries: DataFrame) -> DataFrame:
-        filled = self._directory.sizes > 0
-        visitors = queries.withColumn("floor", F.lit(-math.inf))
-        return self._merge(*self._visit(self._route(visitors, lambda vectors, _: np.tile(filled, (len(vectors), 1)))))
-
-    def _route(self, queries: DataFrame, itinerary: Itinerary) -> DataFrame:
-        """Add the ``cones`` to visit to queries ``(id, features, floor)``."""
-        rank = self._rank
-
-        @F.arrow_udf("array<bigint>")
-        def cones_to_visit(features: pa.Array, floors: pa.Array) -> pa.Array:
-            rows, cones = np.nonzero(itinerary(to_matrix(features, rank), floors.to_numpy()))
-            return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(floors) + 1)).astype(np.int32), cones)
-
-        return materialize(queries.withColumn("cones", cones_to_visit("features", "floor")))
-
-    def _visit(self, routed: DataFrame) -> tuple[DataFrame, int]:
-        """A list of matches per query and shard of its cones, and a bound on the number of these lists."""
-        rank, ranking, shards = self._rank, self._ranking, self._shards
-        visits = routed.select("id", "features", "floor", F.explode("cones").alias("cone"))
-        demand = np.zeros(len(shards), int)
-        for cone, count in visits.groupBy("cone").count().collect():
-            demand[cone] = count
-        # A popular cone's visitors are dealt into parties, each of which gets its own copy of the cone's shards.
-        parties = -(-demand // self._visits_per_task(demand.sum()))
-        tasks = parties * shards
-        task = f"int({_per_cone(np.cumsum(tasks) - tasks)} + party * {_per_cone(shards)} + shard) AS task"
-        visitors = (
-            visits.withColumn("shard", F.expr(f"explode(sequence(0, {_per_cone(shards)} - 1))"))
-            .join(self._excluded, ["id", "cone", "shard"], "left")
-            .withColumn("party", F.expr(f"pmod(xxhash64(cone, id), {_per_cone(parties)})"))
-            .selectExpr(task, "id", "features", "floor", "excluded")
-        )
-        targets = (
-            self._members.where(f"{_per_cone(parties)} > 0")
-            .withColumn("party", F.expr(f"explode(sequence(0, {_per_cone(parties)} - 1))"))
-            .selectExpr(task, "id", "features")
-        )
-        left, right = (rows.repartitionById(self._width, "task").groupBy("task") for rows in (visitors, targets))
-        lists = left.cogroup(right).applyInArrow(lambda a, b: score_share(a, b, rank, ranking), LISTS_SCHEMA)
-        return lists, int(demand @ shards)
-
-    def _merge(self, lists: DataFrame, most_lists: int) -> DataFrame:
+        reach = 1.0 if recall is None else self._reach_needed(queries, recall)
+        self.pairs_scored.value = 0
+        best = self._best(queries.selectExpr("id AS query", "id", "features", f"{reach}D AS reach"))
+        placed = best.select("query", "scores", F.posexplode("targets"))
+        return placed.selectExpr("query AS id", "pos + 1 AS place", "col AS target", "scores[pos] AS score")
+
+    def _reach_needed(self, queries: DataFrame, recall: float) -> float:
+        """Search a sample with each of ``REACHES``, and compare with the last, which is exact."""
+        sample = queries.orderBy(F.xxhash64("id")).limit(CALIBRATION_QUERIES)
+        trials = sample.withColumn("reach", F.explode(F.lit(REACHES)))
+        trials = materialize(trials.select(F.monotonically_increasing_id().alias("query"), "id", "features", "reach"))
+        lists = self._best(trials).join(trials, "query").select("reach", "id", "targets").collect()
+        found = {reach: set() for reach in REACHES}
+        for reach, query_id, targets in lists:
+            found[reach].update((query_id, target) for target in targets)
+        return next(reach for reach in REACHES if len(found[reach] & found[1.0]) >= recall * len(found[1.0]))
+
+    def _best(self, queries: DataFrame) -> DataFrame:
+        first = self._descend(queries.withColumn("floor", F.lit(-math.inf)), only_best=True)
+        early = self._visit(first)
+        if not self._index.levels:
+            return early
+        early, last = materialize(self._merge(early)), self._ranking.count - 1
+        to_beat = f"if(exists(features, x -> x != 0), get(scores, {last}), -double(get(targets, {last})))"
+        informed = first.join(early, "query", "left").withColumn("floor", F.expr(f"coalesce({to_beat}, floor)"))
+        others = self._descend(informed, only_best=False).join(first, ["query", "node"], "anti")
+        return self._merge(early.union(self._visit(others)))
+
+    def _descend(self, queries: DataFrame, only_best: bool) -> DataFrame:
+        """``VISITS_SCHEMA`` at the last level: each query's most promising node, or all that can reach its floor."""
+        rank, ranking, columns = self._rank, self._ranking, ["query", "id", "features", "reach", "floor"]
+
+        def route(party: pa.Table, cones: pa.Table) -> pa.Table:
+            cones = cones.sort_by("child")
+            directory, (units, lengths) = directory_of(cones, rank), directions(to_matrix(party["features"], rank))
+            if only_best:
+                rows, chosen = np.arange(len(party)), directory.most_promising(units, lengths)
+            else:
+                bar = party["floor"].to_numpy()[:, None] - ranking.margin(lengths * directory.longest)
+                bounds = directory.best_possible(units, lengths, party["reach"].to_numpy()[:, None])
+                rows, chosen = np.nonzero(bounds >= bar)
+            return party.select(columns).take(rows).append_column("node", cones["child"].take(chosen))
+
+        visits = queries.selectExpr(*columns, "0L AS node")
+        for level in self._index.levels:
+            visits = materialize(meet(visits, level, ["node"], route, VISITS_SCHEMA))
+        return visits
+
+    def _visit(self, visits: DataFrame) -> DataFrame:
+        """A list of matches per visit and shard of its node."""
+        rank, ranking, leaf_size, pairs_scored = self._rank, self._ranking, self._layout.leaf_size, self.pairs_scored
+
+        def search_share(visitors: pa.Table, targets: pa.Table) -> pa.Table:
+            search = ShareSearch(visitors, targets, rank, ranking)
+            lists = search.run(leaf_size)
+            pairs_scored.add(search.n_scored)
+            return lists
+
+        to_shards = lookup(visits, self._index.shards, "node", "inner")
+        to_shards = to_shards.withColumn("shard", F.expr("explode(sequence(0, shards - 1))"))
+        visitors = to_shards.join(self._excluded, ["id", "node", "shard"], "left")
+        visitors = materialize(visitors.select("query", "features", "reach", "floor", "excluded", "node", "shard"))
+        return meet(visitors, self._index.members, ["node", "shard"], search_share, LISTS_SCHEMA)
+
+    def _merge(self, lists: DataFrame) -> DataFrame:
         ranking = self._ranking
-        tasks = most_lists // self._visits_per_task(most_lists) + 1
-        grouped = lists.withColumn("task", F.pmod(F.hash("id"), F.lit(tasks))).repartitionById(self._width, "task")
-        return grouped.groupBy("task").applyInArrow(lambda share: merge_lists(share, ranking), LISTS_SCHEMA)
-
-    def _visits_per_task(self, visits: int) -> int:
-        return int(np.clip(visits // self._width + 1, *VISITS_PER_TASK))
+        lists, measured = save_and_measure(lists, count=F.count("*"))
+        tasks = measured["count"] // rows_per_task(lists.sparkSession, measured["count"]) + 1
+        grouped = lists.withColumn("task", F.pmod(F.xxhash64("query"), F.lit(tasks))).groupBy("task")
+        return grouped.applyInArrow(lambda share: merge_lists(share, ranking), LISTS_SCHEMA)

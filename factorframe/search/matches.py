@@ -1,7 +1,8 @@
-"""The two task functions of a top-k search: scoring a share of the pairs, and merging lists of matches."""
+"""The two task functions of a top-k search: searching one share of the targets, and merging lists of matches."""
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,11 +10,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from factorframe.plans.arrays import to_matrix
-from factorframe.search.cones import directions
+from factorframe.search.cones import SAMPLE_PER_CONE, Directory, assign, directions, lay_out
 
-LISTS_SCHEMA = "id bigint, targets array<bigint>, scores array<double>"
+LISTS_SCHEMA = "query bigint, targets array<bigint>, scores array<double>"
+CONES_PER_BRANCH = 32
 SCORES_AT_ONCE = 1 << 19
 
+# A leaf is the places of its targets; a branch is a directory and a tree per cone.
+Tree = np.ndarray | tuple[Directory, list["Tree"]]
+
 
 @dataclass(frozen=True)
 class Ranking:
@@ -26,49 +31,110 @@ class Ranking:
         """How far below a score another may be computed and still tie with it or beat it."""
         return 1e-12 * largest_score + (0.0 if self.decimals is None else 10.0**-self.decimals)
 
-    def best(self, ids: np.ndarray, targets: np.ndarray, scores: np.ndarray) -> pa.Table:
-        """One row per id with its best distinct targets and their scores, best first."""
-        order = np.lexsort((targets, -(scores if self.decimals is None else np.round(scores, self.decimals)), ids))
-        order = np.delete(order, 1 + np.flatnonzero((np.diff(ids[order]) == 0) & (np.diff(targets[order]) == 0)))
-        order = order[np.arange(len(order)) - np.searchsorted(ids[order], ids[order]) < self.count]
-        owners, firsts = np.unique(ids[order], return_index=True)
+    def winners(self, queries: np.ndarray, targets: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """The places of each query's best matches, by query and then best first."""
+        order = np.lexsort((targets, -(scores if self.decimals is None else np.round(scores, self.decimals)), queries))
+        return order[np.arange(len(order)) - np.searchsorted(queries[order], queries[order]) < self.count]
+
+    def lists(self, queries: np.ndarray, targets: np.ndarray, scores: np.ndarray) -> pa.Table:
+        """One row per query with its best targets and their scores."""
+        order = self.winners(queries, targets, scores)
+        owners, firsts = np.unique(queries[order], return_index=True)
         offsets = np.append(firsts, len(order)).astype(np.int32)
         lists = (pa.ListArray.from_arrays(offsets, values[order]) for values in (targets, scores))
-        return pa.table([owners, *lists], names=["id", "targets", "scores"])
-
-
-def score_share(visitors: pa.Table, targets: pa.Table, rank: int, ranking: Ranking) -> pa.Table:
-    """Each visitor's best targets, other than those it has ``excluded`` and those below its ``floor``."""
-    if not (visitors.num_rows and targets.num_rows):
-        return pa.table({})
-    targets = targets.sort_by("id")
-    target_ids, stored = targets["id"].to_numpy(), to_matrix(targets["features"], rank)
-    ids, queries = visitors["id"].to_numpy(), to_matrix(visitors["features"], rank)
-    floors = visitors["floor"].to_numpy()
-    margins = ranking.margin(directions(queries)[1][:, 0] * directions(stored)[1].max())
-    excluded = visitors["excluded"].combine_chunks()
-    barred_rows = pc.list_parent_indices(excluded).to_numpy()
-    barred_cols = np.searchsorted(target_ids, excluded.flatten().to_numpy())
-    stripes = np.linspace(0, len(stored), min(len(stored), 4 * ranking.count), endpoint=False).astype(int)
-    step = max(SCORES_AT_ONCE // len(stored), 1)
-    found = []
-    for first in range(0, len(queries), step):
-        chunk = slice(first, first + step)
-        scores = queries[chunk] @ stored.T
-        barred = slice(*np.searchsorted(barred_rows, [first, first + step]))
-        scores[barred_rows[barred] - first, barred_cols[barred]] = -np.inf
-        # The k-th best of the stripes' maxima is a cheap bar that all of the k best scores reach.
-        bar = np.sort(np.maximum.reduceat(scores, stripes, axis=1), axis=1)[:, -min(ranking.count, len(stripes))]
-        bar = np.maximum(np.maximum(bar, floors[chunk]) - margins[chunk], np.finfo(float).min)
-        rows, cols = np.divmod(np.flatnonzero(scores >= bar[:, None]), len(stored))
-        # Matrix products may round equal vectors differently, so the finalists are summed again in factor order.
-        exact = sum((queries[first + rows] * stored[cols]).T)
-        found.append(ranking.best(ids[first + rows], target_ids[cols], exact))
-    return pa.concat_tables(found)
+        return pa.table([owners, *lists], names=["query", "targets", "scores"])
+
+
+def grow_tree(vectors: np.ndarray, ids: np.ndarray, places: np.ndarray, leaf_size: int) -> Tree:
+    """Split the vectors at these places into cones, and those again, down to leaves of about ``leaf_size``."""
+    count = min(math.ceil(len(places) / leaf_size), CONES_PER_BRANCH)
+    if count <= 2:
+        return places
+    axes, tiers = lay_out(vectors[places[:: math.ceil(len(places) / (SAMPLE_PER_CONE * count))]], count)
+    cone_of, cosines, lengths = assign(vectors[places], axes, tiers)
+    used, sizes = np.unique(cone_of, return_counts=True)
+    # Copies of one vector cannot be split.
+    if sizes.max() > 0.95 * len(places):
+        return places
+    cones = [cone_of == cone for cone in used]
+    facts = [(lengths[c].min(), lengths[c].max(), cosines[c].min(), cosines[c].mean()) for c in cones]
+    directory = Directory(axes[used], tiers[used], *np.transpose(facts), np.array([ids[places[c]].min() for c in cones]))
+    return directory, [grow_tree(vectors, ids, places[cone], leaf_size) for cone in cones]
+
+
+class ShareSearch:
+    """Visitors ``(query, features, floor, reach, excluded)`` on their way through the targets of one task.
+
+    At each branch a visitor first enters its most promising cone, which raises its floor, the score to beat. It then
+    enters only the cones whose bound reaches that floor. Visitors of one leaf are scored as one matrix product.
+    """
+
+    def __init__(self, visitors: pa.Table, targets: pa.Table, rank: int, ranking: Ranking):
+        targets, excluded = targets.sort_by("id"), visitors["excluded"].combine_chunks()
+        self._ranking, self._names = ranking, visitors["query"].to_numpy()
+        self._ids, self._stored = targets["id"].to_numpy(), to_matrix(targets["features"], rank)
+        self._queries, self._reach = to_matrix(visitors["features"], rank), visitors["reach"].to_numpy()
+        self._units, self._lengths = directions(self._queries)
+        self._margins = ranking.margin(self._lengths[:, 0] * directions(self._stored)[1].max())
+        self._best = np.repeat(visitors["floor"].to_numpy()[:, None], ranking.count, axis=1)
+        barred = pc.list_parent_indices(excluded).to_numpy() * len(self._ids)
+        barred = barred + np.searchsorted(self._ids, excluded.flatten().to_numpy())
+        self._barred = np.append(np.sort(barred), len(self._names) * len(self._ids))
+        self._finalists, self._n_finalists = [np.empty((2, 0), np.int64)], 0
+        self.n_scored = 0
+
+    def run(self, leaf_size: int) -> pa.Table:
+        """Each visitor's best targets, other than those it has excluded and those below its floor."""
+        tree = grow_tree(self._stored, self._ids, np.arange(len(self._ids)), leaf_size)
+        self._enter(tree, np.arange(len(self._names)))
+        rows, places, scores = self._settle()
+        return self._ranking.lists(self._names[rows], self._ids[places], scores)
+
+    def _bar(self, rows: np.ndarray) -> np.ndarray:
+        return np.maximum(self._best[rows, 0] - self._margins[rows], np.finfo(float).min)
+
+    def _enter(self, tree: Tree, rows: np.ndarray) -> None:
+        if isinstance(tree, np.ndarray):
+            step = SCORES_AT_ONCE // len(tree) + 1
+            for first in range(0, len(rows), step):
+                self._score(tree, rows[first : first + step])
+        elif len(rows):
+            directory, cones = tree
+            first = directory.most_promising(self._units[rows], self._lengths[rows])
+            bounds = directory.best_possible(self._units[rows], self._lengths[rows], self._reach[rows, None])
+            for is_first in (True, False):
+                for number, cone in enumerate(cones):
+                    self._enter(cone, rows[((first == number) == is_first) & (bounds[:, number] >= self._bar(rows))])
+
+    def _score(self, places: np.ndarray, rows: np.ndarray) -> None:
+        scores = self._queries[rows] @ self._stored[places].T
+        scores[self._lengths[rows, 0] == 0] = -self._ids[places].astype(float)
+        self.n_scored += scores.size
+        gaining = scores.max(axis=1) >= self._bar(rows)
+        rows, scores = rows[gaining], scores[gaining]
+        at_row, at_place = np.nonzero(scores >= self._bar(rows)[:, None])
+        pairs = rows[at_row] * len(self._ids) + places[at_place]
+        barred = self._barred[np.searchsorted(self._barred, pairs)] == pairs
+        scores[at_row[barred], at_place[barred]] = -np.inf
+        self._best[rows] = np.partition(np.hstack([scores, self._best[rows]]), len(places), axis=1)[:, len(places) :]
+        still = scores[at_row, at_place] >= self._bar(rows)[at_row]
+        self._finalists.append(np.stack([rows[at_row[still]], places[at_place[still]]]))
+        self._n_finalists += still.sum()
+        # Ties could pile up without limit.
+        if self._n_finalists > 4 * self._best.size + SCORES_AT_ONCE:
+            self._finalists, self._n_finalists = [np.stack(self._settle()[:2])], 0
+
+    def _settle(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The winners so far. Matrix products may round equal vectors differently, so these are summed in order."""
+        rows, places = np.hstack(self._finalists)
+        scores = sum((self._queries[rows] * self._stored[places]).T)
+        close = np.flatnonzero((scores >= self._bar(rows)) | (self._lengths[rows, 0] == 0))
+        kept = close[self._ranking.winners(rows[close], places[close], scores[close])]
+        return rows[kept], places[kept], scores[kept]
 
 
 def merge_lists(lists: pa.Table, ranking: Ranking) -> pa.Table:
-    """The best matches of each id among all its lists."""
+    """The best matches of each query among all its lists."""
     targets, scores = lists["targets"].combine_chunks(), lists["scores"].combine_chunks()
-    ids = np.repeat(lists["id"].to_numpy(), targets.value_lengths())
-    return ranking.best(ids, targets.flatten().to_numpy(), scores.flatten().to_numpy())
+    queries = np.repeat(lists["query"].to_numpy(), targets.value_lengths())
+    return ranking.lists(queries, targets.flatten().to_numpy(), scores.flatten().to_numpy())

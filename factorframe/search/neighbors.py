@@ -2,34 +2,54 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorframe.model import Model
 from factorframe.operators.factors import unit_vectors
 from factorframe.plans.workspace import materialize
-from factorframe.search.inner_product import InnerProductSearch, Ranking
+from factorframe.search.inner_product import InnerProductSearch
+from factorframe.search.levels import Layout
+from factorframe.search.matches import Ranking
 
 # Cosines are compared at this precision, so that parallel vectors tie whatever their length.
 COSINE_DECIMALS = 9
 
 
-def recommend(observed: DataFrame, model: Model, count: int, recall: float | None = None, **layout) -> DataFrame:
+def recommend(
+    observed: DataFrame, model: Model, count: int, recall: float | None = None, layout: Layout = Layout()
+) -> DataFrame:
     """``(row_id, place, col_id, score)``: each row's ``count`` unrated columns with the highest prediction.
 
-    The result is exact unless a ``recall`` below 1 is asked for. ``layout`` goes to ``InnerProductSearch``.
+    The result is exact unless a ``recall`` below 1 is asked for.
     """
     rated = observed.selectExpr("row_id AS id", "col_id AS target")
-    index = InnerProductSearch(model.h, model.rank, Ranking(count), rated, **layout)
+    index = InnerProductSearch(model.h, model.rank, Ranking(count), rated, layout)
     return index.search(model.w, recall).toDF("row_id", "place", "col_id", "score")
 
 
-def similar_vectors(factors: DataFrame, rank: int, count: int, recall: float | None = None, **layout) -> DataFrame:
+def recommendation_hits(observed: DataFrame, held_out: Column, model: Model, count: int) -> DataFrame:
+    """``(row_id, n_targets, n_recommended, n_hits)`` for each row with *targets*: cells that are only ever held out.
+
+    The row is recommended ``count`` columns outside its other cells, and a hit is a recommended target.
+    """
+    cells = materialize(observed.groupBy("row_id", "col_id").agg(F.bool_and(held_out).alias("is_target")))
+    targets = cells.where("is_target")
+    rows = materialize(targets.groupBy("row_id").agg(F.count("*").alias("n_targets")))
+    asking = Model(model.w.join(rows.selectExpr("row_id AS id"), "id", "semi"), model.h, model.rank)
+    listed = recommend(cells.where("NOT is_target"), asking, count).join(targets, ["row_id", "col_id"], "left")
+    counts = listed.groupBy("row_id").agg(F.expr("int(count(*)) AS n_recommended"), F.expr("int(count(is_target)) AS n_hits"))
+    return rows.join(counts, "row_id", "left").fillna(0)
+
+
+def similar_vectors(
+    factors: DataFrame, rank: int, count: int, recall: float | None = None, layout: Layout = Layout()
+) -> DataFrame:
     """``(id, place, neighbor_id, cosine)``: each nonzero vector's ``count`` most similar others."""
     units = materialize(unit_vectors(factors, rank))
     # Ties go to the smaller id, so of many equal vectors only the first count + 1 can be anybody's neighbor.
     copy_no = F.row_number().over(Window.partitionBy("features").orderBy("id"))
     targets = materialize(units.withColumn("copy_no", copy_no).where(F.col("copy_no") <= count + 1).drop("copy_no"))
     itself = targets.selectExpr("id", "id AS target")
-    index = InnerProductSearch(targets, rank, Ranking(count, COSINE_DECIMALS), itself, **layout)
+    index = InnerProductSearch(targets, rank, Ranking(count, COSINE_DECIMALS), itself, layout)
     return index.search(units, recall).toDF("id", "place", "neighbor_id", "cosine")

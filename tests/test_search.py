@@ -2,25 +2,31 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from factorframe.jobs import serving_sql
 from factorframe.jobs.inputs import observed_ratings, stored_model
-from factorframe.search.co_rating import co_rated_columns, shared_raters
-from factorframe.search.cones import build_cones
+from factorframe.plans.workspace import small_table
+from factorframe.search import co_rating
+from factorframe.search.co_rating import co_rated_columns, pair_lists, shared_raters
+from factorframe.search.cones import directions
+from factorframe.search.inner_product import InnerProductSearch
+from factorframe.search.levels import Layout, build_index
+from factorframe.search.matches import Ranking, grow_tree
 from factorframe.search.neighbors import recommend, similar_vectors
-from tests.support.frames import factors_frame, model_from, ratings_frame
+from tests.support.frames import factors_frame, model_from, ratings_frame, stop_at_call
 from tests.support.tables import as_tuples, assert_same_rows
 
-FINE = {"cone_size": 6, "targets_per_task": 4}
+FINE = Layout(targets_per_task=15, fan_out=8, leaf_size=2)
 
 
 def test_recommendations_are_exact_across_many_cones(spark, tables):
-    result = recommend(observed_ratings(spark, tables.path), stored_model(spark, tables.path), 10, **FINE)
+    result = recommend(observed_ratings(spark, tables.path), stored_model(spark, tables.path), 10, layout=FINE)
     assert_same_rows(result, tables.arrow(serving_sql.TOP_RECOMMENDATIONS))
 
 
 def test_similar_vectors_are_exact_across_many_cones(spark, tables):
-    result = similar_vectors(stored_model(spark, tables.path).h, 10, 10, **FINE)
+    result = similar_vectors(stored_model(spark, tables.path).h, 10, 10, layout=FINE)
     assert_same_rows(result, tables.arrow(serving_sql.SIMILAR_COLUMNS))
 
 
@@ -29,25 +35,47 @@ def test_rows_with_few_or_no_candidates_get_all_there_are(spark, recall):
     columns = dict(enumerate(np.random.default_rng(0).integers(-9, 9, (40, 2)).astype(float)))
     model = model_from(spark, {0: [1.0, 2.0], 1: [1.0, 0.0], 2: [0.0, 0.0], 3: [0.0, 0.0]}, columns)
     rated = [(row, col, 1.0) for row, upto in ((0, 38), (1, 40), (2, 20), (3, 1)) for col in range(upto)]
-    result = recommend(ratings_frame(spark, rated), model, 3, recall, **FINE).select("row_id", "col_id")
+    result = recommend(ratings_frame(spark, rated), model, 3, recall, layout=FINE).select("row_id", "col_id")
     assert_same_rows(result, [(0, 38), (0, 39), (2, 20), (2, 21), (2, 22), (3, 1), (3, 2), (3, 3)])
 
 
-def test_cone_bounds_hold_and_rule_out_most_cones(spark):
+def test_cone_bounds_hold_and_rule_out_most_cones():
+    def members(tree):
+        return tree if isinstance(tree, np.ndarray) else np.concatenate(list(map(members, tree[1])))
+
     draw = np.random.default_rng(1)
     targets, queries = draw.normal(size=(3000, 3)), draw.normal(size=(200, 3))
     targets[:5] = 0
-    members, directory = build_cones(factors_frame(spark, dict(enumerate(targets))), 3, cone_size=50)
-    cones = members.toArrow().sort_by("id")["cone"].to_numpy()
-    bounds, scores = directory.best_possible(queries), queries @ targets.T
-    assert (scores <= bounds[:, cones]).all()
+    directory, cones = grow_tree(targets, np.arange(3000), np.arange(3000), leaf_size=50)
+    bounds, scores = directory.best_possible(*directions(queries)), queries @ targets.T
+    assert all((scores[:, members(cone)].T <= bound).all() for cone, bound in zip(cones, bounds.T))
     assert (bounds >= np.sort(scores)[:, [-10]]).mean() < 0.25
 
 
+def test_the_tree_gains_levels_until_only_copies_crowd_a_node(spark):
+    vectors = np.random.default_rng(3).normal(size=(3000, 3))
+    vectors[:150] = vectors[0]
+    index = build_index(factors_frame(spark, dict(enumerate(vectors))), 3, Layout(targets_per_task=100, fan_out=4))
+    assert len(index.levels) >= 3 and index.shards.where("shards > 1").count() == 1
+    assert index.members.groupBy("node", "shard").count().where("count > 120").isEmpty()
+
+
+def test_the_work_per_query_grows_slowly_and_is_less_when_approximate(spark):
+    def pairs_scored(n_targets, recall):
+        targets = factors_frame(spark, dict(enumerate(units[:n_targets])))
+        index = InnerProductSearch(targets, 5, Ranking(5), small_table(spark, [], "id long, target long"), Layout(10_000))
+        assert index.search(factors_frame(spark, dict(enumerate(units[-500:]))), recall).count() == 2500
+        return index.pairs_scored.value
+
+    units = directions(np.random.default_rng(4).normal(size=(64_500, 5)))[0]
+    few, many, approximate = pairs_scored(2_000, None), pairs_scored(64_000, None), pairs_scored(64_000, 0.95)
+    assert many < 2 * few and approximate < 0.7 * many
+
+
 def test_approximate_search_reaches_the_recall_it_is_asked_for(spark):
     vectors = factors_frame(spark, dict(enumerate(np.random.default_rng(2).normal(size=(3000, 8)))))
     exact, found = (
-        set(as_tuples(similar_vectors(vectors, 8, 5, recall, cone_size=60).select("id", "neighbor_id")))
+        set(as_tuples(similar_vectors(vectors, 8, 5, recall, Layout(400, 16, 16)).select("id", "neighbor_id")))
         for recall in (None, 0.9)
     )
     assert len(found) == len(exact) and 0.88 <= len(found & exact) / len(exact) < 1
@@ -62,4 +90,23 @@ def test_co_rating_is_exact_across_many_bands(spark, tables):
 def test_raters_of_everything_count_in_full_without_listing_their_pairs(spark):
     everything = spark.range(400_000).selectExpr("id % 2 AS row_id", "id div 2 AS col_id")
     observed = everything.unionByName(ratings_frame(spark, [(2, 5, 1.0), (2, 150_000, 1.0)]).select("row_id", "col_id"))
-    assert_same_rows(shared_raters(observed, 3), [(5, 150_000, 3, 1.0), (150_000, 5, 3, 1.0)])
+    assert_same_rows(shared_raters(observed, 3, 10), [(5, 150_000, 3, 1.0), (150_000, 5, 3, 1.0)])
+
+
+def test_five_raters_of_everything_are_spread_and_leave_ten_pairs_per_column_and_tile(spark, monkeypatch):
+    monkeypatch.setattr(co_rating, "CODES_PER_SHARE", 100)
+    pairings = stop_at_call(monkeypatch, co_rating, "pair_lists", 0)
+    rated = np.random.default_rng(0).random((30, 600)) < 0.1
+    rated[:5] = True
+    observed = ratings_frame(spark, [(row, col, 1.0) for row, col in np.argwhere(rated).tolist()])
+    common = rated.T.astype(int) @ rated
+    jaccard = common / (np.add.outer(*[common.diagonal()] * 2) - common) - np.eye(600)
+    nearest = np.argsort(-jaccard, axis=1, kind="stable")[:, :10].tolist()
+    expected = [(c, place, n, int(common[c, n])) for c in range(600) for place, n in enumerate(nearest[c], 1)]
+    found = co_rated_columns(observed, factors_frame(spark, {}), 2, 10, 3)
+    assert_same_rows(found.select("col_id", "place", "neighbor_id", "n_common"), expected)
+
+    lists, shares = pairings[0]
+    assert shared_raters(observed, 3, 10).count() == 600 * 10 * lists.select("band").distinct().count()
+    tasks = pair_lists(lists, shares).select("row_id", F.spark_partition_id()).distinct().groupBy("row_id").count()
+    assert tasks.where("row_id < 5 AND count > 2").count() == 3
