@@ -11,15 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorframe import workflows
 from factorframe.jobs import evaluation, factors, files, matrix, serving, streams, training
+from factorframe.jobs.inputs import EVENT_ORDER, STORED_RANK, observed_ratings, stored_model
 from factorframe.model import AXIS, SIDES
 from factorframe.plans.workspace import materialize, output_folder
-from factorframe.sources.model_export import current_files
-from factorframe.sources.model_files import read_factors
+from factorframe.sources.model_files import ModelFiles, read_factors
 from factorframe.sources.rating_files import RatingStore, parse_lines, read_lines
 from factorframe.sources.snapshots import read_series
 from factorframe.training.settings import Diverged, InvalidSettings, Settings
 
-ROWS_SHOWN = 100
+# A job's result may be as large as its input, so only a preview is shown unless it is written with --result.
+PREVIEW_ROWS = 100
 EXPECTED_FAILURES = (InvalidSettings, Diverged, OSError, workflows.NoObservations, workflows.TrainingFailed)
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
@@ -37,9 +38,7 @@ def _training_run(args: argparse.Namespace) -> tuple[Settings, str, str, str, st
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Factorize rating files and export W and H."""
     reports = {"track_loss": args.track_loss, "snapshot_prefix": args.snapshots}
-    fit = workflows.train_to_files(spark, *_training_run(args), **reports)
-    print("W: {}\nH: {}".format(*current_files(spark, args.w, args.h)))
-    return fit.history
+    return workflows.train_to_files(spark, *_training_run(args), **reports).history
 
 
 def _validate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -74,6 +73,20 @@ def _resume(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     )
 
 
+def _balanced(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train a data folder's stored model on id ranges of equal load, and export W and H."""
+    settings = Settings(STORED_RANK, args.blocks, args.epochs, args.beta, args.penalty)
+    observed, stored = observed_ratings(spark, args.data_dir), stored_model(spark, args.data_dir)
+    return workflows.train_balanced(observed, settings, stored, EVENT_ORDER, args.w, args.h)[0].history
+
+
+def _align(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn saved W and H files into the factor space of a data folder's stored model."""
+    saved = ModelFiles.read_pair(spark, args.w, args.h)
+    aligned = workflows.align_files(saved, stored_model(spark, args.data_dir), args.model_dir)
+    return aligned.selectExpr("count(*) AS n_vectors", "count(distance) AS n_anchors", "avg(distance) AS mean_distance")
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load new rating files into a typed table and a quarantine."""
     parsed = materialize(parse_lines(read_lines(spark, args.v)))
@@ -86,15 +99,15 @@ def _import(spark: SparkSession, args: argparse.Namespace) -> None:
     read_factors(spark, args.file, args.side).withColumnRenamed("id", AXIS[args.side]).write.parquet(args.table)
 
 
-def _job(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+def _job(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made job on a data folder."""
     job = JOBS[args.name]
     writes = "out_dir" in inspect.signature(job).parameters
     result = job(spark, args.data_dir, args.out_dir) if writes else job(spark, args.data_dir)
     if args.result is None:
-        return result
-    result.write.parquet(args.result)
-    return None
+        result.show(PREVIEW_ROWS, truncate=False)
+    else:
+        result.write.parquet(args.result)
 
 
 ARGUMENTS = {
@@ -114,12 +127,13 @@ ARGUMENTS = {
     "table": {"help": "where to write the table"},
     "name": {"choices": sorted(JOBS), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "the folder of the input tables"},
+    "model_dir": {"help": "where to write the two factor tables"},
     "--seed": {"type": int, "default": Settings.seed, "help": "seed of the start vectors"},
     "--track-loss": {"action": "store_true", "help": "report loss and RMSE after every epoch"},
     "--snapshots": {"metavar": "PREFIX", "help": "also export every epoch's model under this path prefix"},
     "--work-dir": {"help": "where quarantined lines, progress and reports go"},
     "--out-dir": {"help": "where the job writes its outputs"},
-    "--result": {"help": "write the result here as Parquet instead of showing it"},
+    "--result": {"help": "write the result here as Parquet instead of showing a preview"},
 }
 TRAINING = "rank blocks epochs beta penalty v w h --seed --work-dir"
 COMMANDS = {
@@ -128,6 +142,8 @@ COMMANDS = {
     "score": (_score, "v w h --work-dir"),
     "curve": (_curve, "prefix v --work-dir"),
     "resume": (_resume, "blocks epochs beta penalty v prefix out_prefix --work-dir"),
+    "balanced": (_balanced, "blocks epochs beta penalty data_dir w h"),
+    "align": (_align, "w h data_dir model_dir"),
     "ingest": (_ingest, "v store"),
     "import": (_import, "side file table"),
     "job": (_job, "name data_dir --out-dir --result"),
@@ -156,4 +172,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     except EXPECTED_FAILURES as problem:
         raise SystemExit(f"factorframe {args.command}: {problem}") from problem
     if result is not None:
-        result.show(ROWS_SHOWN, truncate=False)
+        result.show(result.count(), truncate=False)

@@ -65,6 +65,7 @@ def approx_residual_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_loss_estimate(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Estimate the mean squared error, with its standard error, from a random share of the observations."""
-    observed, model = _inputs(spark, data_dir)
-    estimate = estimates.estimate_loss(estimates.draw_sample(observed, fraction, seed), model)
-    return estimate.selectExpr(f"{observed.count()}L AS n_obs", "*")
+    # Its place in the files lets each copy of an event be drawn on its own.
+    observed = observed_ratings(spark, data_dir, "_metadata.file_name", "_metadata.row_index")
+    sample, n_obs = estimates.draw_sample(observed, ["rating_id", "file_name", "row_index"], fraction, seed)
+    return estimates.estimate_loss(sample, stored_model(spark, data_dir)).selectExpr(f"{n_obs}L AS n_obs", "*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorframe.jobs.inputs import STORED_PENALTY, STORED_RANK, observed_ratings, stored_model
+from factorframe.jobs.inputs import STORED_PENALTY, STORED_RANK, observed_ratings, stored_model, stored_side
 from factorframe.model import SIDES, Model, factor_values
 from factorframe.operators import factors, spectrum
 from factorframe.operators.matrix import measure_shape
@@ -71,6 +71,6 @@ def model_spectrum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_row_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 8) -> DataFrame:
     """Group the raters into taste segments, and write each segment's mean vector and size."""
-    members, segments = segment_vectors(stored_model(spark, data_dir).w, STORED_RANK, count)
+    members, segments = segment_vectors(stored_side(spark, data_dir, "w"), STORED_RANK, count)
     segments.coalesce(1).write.parquet(f"{output_folder(spark, out_dir)}/segments")
     return members.withColumnRenamed("id", "row_id")

@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorframe import workflows
-from factorframe.jobs.inputs import observed_ratings, stored_model
-from factorframe.model import factor_values
+from factorframe.jobs.inputs import STORED_PENALTY, STORED_RANK, observed_ratings, stored_model, stored_side
+from factorframe.model import SIDES, Model, factor_values
 from factorframe.operators import scoring
-from factorframe.operators.matrix import measure_shape
+from factorframe.operators.matrix import Shape, by_side, is_held_out, measure_shape
+from factorframe.operators.rebasing import compress
 from factorframe.plans.workspace import materialize, output_folder, write_table
 from factorframe.sources import model_files, rating_files
-from factorframe.sources.model_export import write_factors
+from factorframe.sources.model_export import export_model, write_factors
 from factorframe.sources.model_files import ModelFiles
-from factorframe.sources.snapshots import Snapshots
+from factorframe.sources.snapshots import Snapshots, paired_vectors
 from factorframe.sources.tables import table_path
+from factorframe.training.blending import blend
 
 FINAL_W, FINAL_H = "w.csv", "h.csv"
 
@@ -28,10 +30,10 @@ def _final_model(spark: SparkSession, data_dir: str) -> ModelFiles:
     return ModelFiles.archived(spark, data_dir).named(FINAL_W, FINAL_H)
 
 
-def _export_side(spark: SparkSession, data_dir: str, side: str, path: str) -> dict[str, str]:
-    model = stored_model(spark, data_dir)
+def _export_side(spark: SparkSession, data_dir: str, side: str, path: str) -> list[str]:
     size = measure_shape(observed_ratings(spark, data_dir)).size(side)
-    return {path: write_factors(model.side(side), path, side, size, model.rank)}
+    write_factors(stored_side(spark, data_dir, side), path, side, size, STORED_RANK)
+    return [path]
 
 
 def ingest_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,10 +49,11 @@ def audit_rating_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_row_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Import the final W file as a table of one vector per row. Returns its values, null where unreadable."""
+    """Import the final W file as a table of one full vector per row. Returns its fields, null where unreadable."""
     vectors = model_files.row_vectors(_final_model(spark, data_dir).lines)
-    table = vectors.select(F.col("id").alias("row_id"), F.col("values").alias("features"))
-    return factor_values(write_table(table, table_path(output_folder(spark, out_dir), "row_factors")))
+    factors = model_files.as_factors(vectors, "values").withColumnRenamed("id", "row_id")
+    factors.drop("values").write.parquet(table_path(output_folder(spark, out_dir), "row_factors"))
+    return factor_values(factors.select("row_id", F.col("values").alias("features")))
 
 
 def read_col_factors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -103,3 +106,32 @@ def snapshot_error_curve(spark: SparkSession, data_dir: str, out_dir: str | None
     """Score every saved epoch of every series against the rating files."""
     v_path = table_path(data_dir, "rating_lines")
     return workflows.score_series(spark, v_path, ModelFiles.archived(spark, data_dir), output_folder(spark, out_dir))
+
+
+def align_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Turn the final W and H files into the stored model's factor space, so that their vectors can be compared."""
+    files, stored = _final_model(spark, data_dir), stored_model(spark, data_dir)
+    return workflows.align_files(files, stored, output_folder(spark, out_dir))
+
+
+def blend_saved_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Weigh all saved models into one predictor, write the weights, and compare it with each on held-out cells."""
+    vectors = paired_vectors(ModelFiles.archived(spark, data_dir), FINAL_W, FINAL_H)
+    weights = blend(observed_ratings(spark, data_dir), is_held_out(), vectors, STORED_PENALTY)
+    weights = weights.withColumnRenamed("name", "w_file").coalesce(1)
+    return write_table(weights, f"{output_folder(spark, out_dir)}/weights")
+
+
+def compress_model_rank(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, allowed_ratio: float = 1.01
+) -> DataFrame:
+    """Export the stored model at the lowest rank that predicts about as well. Returns the RMSE of every rank."""
+    out_dir, observed = output_folder(spark, out_dir), observed_ratings(spark, data_dir)
+    stored = Model(*(stored_side(spark, data_dir, side).where("id >= 0") for side in SIDES), STORED_RANK)
+    smaller, report = compress(observed, stored, allowed_ratio)
+    # The files cover every id that is rated or has a vector.
+    ids = by_side(observed).union(stored.vectors().drop("features"))
+    sizes = dict(ids.groupBy("side").agg(F.max("id") + 1).collect())
+    shape = Shape(0, *(sizes.get(side, 0) for side in SIDES))
+    export_model(smaller, shape, f"{out_dir}/{FINAL_W}", f"{out_dir}/{FINAL_H}")
+    return report

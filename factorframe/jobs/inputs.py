@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from factorframe.model import Model
+from factorframe.model import Model, load_side
 from factorframe.operators.matrix import observations
 from factorframe.sources.tables import read_table
 
@@ -27,3 +27,8 @@ def observed_events(spark: SparkSession, data_dir: str, *also: str) -> DataFrame
 def stored_model(spark: SparkSession, data_dir: str) -> Model:
     """The model in the ``row_factors`` and ``col_factors`` tables."""
     return Model.load(spark, data_dir, STORED_RANK)
+
+
+def stored_side(spark: SparkSession, data_dir: str, side: str) -> DataFrame:
+    """One side of ``stored_model``. The other side's table need not exist."""
+    return load_side(spark, data_dir, side, STORED_RANK)

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from factorframe.jobs.inputs import STORED_RANK, observed_ratings, stored_model
+from factorframe.functions.dates import utc_month
+from factorframe.jobs.inputs import STORED_PENALTY, STORED_RANK, observed_ratings, stored_model, stored_side
 from factorframe.operators.serving import score_as_of
-from factorframe.plans.workspace import output_folder, write_table
+from factorframe.plans.workspace import output_folder, save_and_measure, small_table, write_table
 from factorframe.search import co_rating
-from factorframe.search.neighbors import recommend, similar_vectors
+from factorframe.search.explanations import explain
+from factorframe.search.neighbors import recommend, recommendation_hits, similar_vectors
 from factorframe.sources.tables import read_table
+from factorframe.sources.versions import Versions
+
+logger = logging.getLogger(__name__)
 
 # The approximate jobs promise nine in ten of the true matches, and aim higher to leave room for sampling error.
 RECALL = 0.96
@@ -29,22 +37,44 @@ def approx_recommendations(spark: SparkSession, data_dir: str, count: int = 10)
 
 def similar_columns(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Find every column's nearest columns by the cosine of their vectors."""
-    return similar_vectors(stored_model(spark, data_dir).h, STORED_RANK, count).withColumnRenamed("id", "col_id")
+    return similar_vectors(stored_side(spark, data_dir, "h"), STORED_RANK, count).withColumnRenamed("id", "col_id")
 
 
 def approx_similar_rows(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """Find raters of similar taste for every row, searching only the directions near its own."""
-    neighbors = similar_vectors(stored_model(spark, data_dir).w, STORED_RANK, count, RECALL)
+    neighbors = similar_vectors(stored_side(spark, data_dir, "w"), STORED_RANK, count, RECALL)
     return neighbors.selectExpr("id AS row_id", "neighbor_id", "cosine")
 
 
 def co_rated_columns(spark: SparkSession, data_dir: str, count: int = 10, min_common: int = 3) -> DataFrame:
     """List the columns that share the most raters, with their vectors' cosine as a check on the model."""
-    observed, model = observed_ratings(spark, data_dir), stored_model(spark, data_dir)
-    return co_rating.co_rated_columns(observed, model.h, model.rank, count, min_common)
+    observed, col_factors = observed_ratings(spark, data_dir), stored_side(spark, data_dir, "h")
+    return co_rating.co_rated_columns(observed, col_factors, STORED_RANK, count, min_common)
 
 
 def score_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each requested cell with the vectors that were in force when it was requested."""
     requests, updates = (read_table(spark, data_dir, name) for name in ("cell_requests", "factor_updates"))
     return score_as_of(requests, stored_model(spark, data_dir), updates)
+
+
+def explain_requested_cells(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
+    """Give each request its reasons: the rated columns that add most to a prediction refitted from the row's ratings."""
+    requests, observed = read_table(spark, data_dir, "cell_requests"), observed_ratings(spark, data_dir)
+    return explain(requests, observed, stored_side(spark, data_dir, "h"), STORED_RANK, STORED_PENALTY, count)
+
+
+def holdout_recommendation_recall(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10
+) -> DataFrame:
+    """Hold each row's recommendations against what it rated in the last month. Logs and writes the mean scores."""
+    observed = observed_ratings(spark, data_dir, "received_at").withColumn("month", utc_month("received_at"))
+    in_last_month = F.col("month") == F.lit(observed.agg(F.max("month")).first()[0])
+    hits = recommendation_hits(observed, in_last_month, stored_model(spark, data_dir), count)
+    shares = {f"precision_at_{count}": F.col("n_hits") / count, f"recall_at_{count}": F.expr("n_hits / n_targets")}
+    scores, means = save_and_measure(hits.withColumns(shares), **{name: F.avg(name) for name in shares})
+    logger.info("mean scores of the recommendations: %s", means)
+    with Versions(spark, f"{output_folder(spark, out_dir)}/means").writing() as draft:
+        schema = ", ".join(f"{name} double" for name in means)
+        small_table(spark, [means.values()], schema).write.csv(draft.path, header=True)
+    return scores

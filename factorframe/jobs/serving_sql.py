@@ -1,6 +1,6 @@
 """The results of the serving jobs, stated in DuckDB SQL. These list every pair and so suit small tables only."""
 
-from factorframe.jobs.inputs_sql import MODEL, OBSERVED, UPDATES
+from factorframe.jobs.inputs_sql import MODEL, OBSERVED, UPDATES, utc_day
 
 DIRECTED_COLUMNS = "directed AS (SELECT * FROM cols_stored WHERE list_max(h) > 0 OR list_min(h) < 0)"
 
@@ -48,3 +48,16 @@ WITH {MODEL}, {UPDATES},
 SELECT request_id, w.update_id AS w_update_id, h.update_id AS h_update_id,
        coalesce(list_dot_product(w.features, h.features), 0) AS prediction
 FROM in_force w JOIN in_force h USING (request_id) WHERE w.side = 'w' AND h.side = 'h'"""
+
+HOLDOUT_RECOMMENDATION_RECALL = f"""
+WITH {OBSERVED}, {MODEL},
+    dated AS (SELECT row_id, col_id, date_trunc('month', {utc_day("received_at")}) AS month_start FROM observed),
+    history AS (SELECT row_id, col_id FROM dated QUALIFY month_start < max(month_start) OVER ()),
+    targets AS (SELECT row_id, col_id FROM dated EXCEPT SELECT * FROM history),
+    recommended AS (
+        SELECT row_id, col_id FROM (SELECT * FROM rows_stored, cols_stored) ANTI JOIN history USING (row_id, col_id)
+        WHERE row_id IN (SELECT row_id FROM targets)
+        QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY list_dot_product(w, h) DESC, col_id) <= 10)
+SELECT row_id, count(t.col_id) AS n_targets, count(r.col_id)::INT AS n_recommended,
+       count(t.col_id + r.col_id)::INT AS n_hits, n_hits / 10 AS precision_at_10, n_hits / n_targets AS recall_at_10
+FROM targets t FULL JOIN recommended r USING (row_id, col_id) GROUP BY row_id HAVING n_targets > 0"""

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from factorframe import workflows
 from factorframe.jobs.files import FINAL_H, FINAL_W
-from factorframe.jobs.inputs import EVENT_ORDER, STORED_PENALTY, observed_events, observed_ratings, stored_model
+from factorframe.jobs.inputs import (
+    EVENT_ORDER,
+    STORED_PENALTY,
+    STORED_RANK,
+    observed_events,
+    observed_ratings,
+    stored_model,
+    stored_side,
+)
 from factorframe.model import Model, factor_values
 from factorframe.operators.factors import merge_factors
 from factorframe.operators.matrix import is_held_out
@@ -23,6 +31,7 @@ from factorframe.training.sgd import factorize, sgd_pass
 
 STANDARD = Settings(rank=10, num_blocks=2, epochs=30, beta=0.6, penalty=0.1)
 UNPENALIZED = Settings(rank=20, num_blocks=3, epochs=15, beta=0.5, penalty=0.0)
+BALANCED = Settings(rank=10, num_blocks=32, epochs=2, beta=0.6, penalty=0.1)
 
 
 def _paths(spark: SparkSession, data_dir: str, out_dir: str | None) -> dict[str, str]:
@@ -141,13 +150,23 @@ def train_shuffled_blocks(spark: SparkSession, data_dir: str, out_dir: str | Non
     return _saved_values(schedules.train_shuffled(observed, Settings(num_blocks=4, epochs=3), stored).model, out_dir)
 
 
+def train_balanced_blocks(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = BALANCED
+) -> DataFrame:
+    """Train on id ranges of about equal load, so that no crowded range sets a stratum's length, and export W and H."""
+    observed, stored, paths = observed_ratings(spark, data_dir), stored_model(spark, data_dir), _paths(spark, data_dir, out_dir)
+    fit, blocks = workflows.train_balanced(observed, settings, stored, EVENT_ORDER, paths["w_path"], paths["h_path"])
+    return factor_values(fit.model.vectors().join(blocks, ["side", "id"])).select("side", "id", "factor", "block", "value")
+
+
 def parameter_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run every listed configuration and write their errors. A rerun into the same folder skips the finished ones."""
     out_dir = output_folder(spark, out_dir)
     configs = read_table(spark, data_dir, "train_configs")
     results = selection.parameter_sweep(observed_ratings(spark, data_dir), configs, f"{out_dir}/progress", EVENT_ORDER)
     with Versions(spark, f"{out_dir}/results").writing() as draft:
-        return write_table(results.coalesce(1), draft.path)
+        results.where("status = 'failed'").select("config_id", "error").write.parquet(f"{draft.path}/failures")
+        return write_table(results.drop("error"), f"{draft.path}/table")
 
 
 def cross_validate_penalty(
@@ -183,8 +202,8 @@ def factorize_implicit_feedback(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, confidence: float = 10.0, sweeps: int = 3
 ) -> DataFrame:
     """Factorize who rated what, with unlisted cells as weak negatives, for data whose signal is the act of rating."""
-    observed, stored = observed_events(spark, data_dir), stored_model(spark, data_dir)
-    model = least_squares.factorize_implicit(observed, stored.h, stored.rank, confidence, STORED_PENALTY, sweeps)
+    observed, start = observed_events(spark, data_dir), stored_side(spark, data_dir, "h")
+    model = least_squares.factorize_implicit(observed, start, STORED_RANK, confidence, STORED_PENALTY, sweeps)
     return _saved_values(model, out_dir)
 
 

@@ -18,6 +18,11 @@ OTHER_SIDE = {"w": "h", "h": "w"}
 TABLE = {"w": "row_factors", "h": "col_factors"}
 
 
+def load_side(spark: SparkSession, folder: str, side: str, rank: int) -> DataFrame:
+    """``(id, features)`` of one side of a stored model, without the vectors that are not ``rank`` finite values."""
+    return read_table(spark, folder, TABLE[side]).where(is_usable("features", rank)).toDF("id", "features")
+
+
 @dataclass(frozen=True)
 class Model:
     """Row vectors ``w`` and column vectors ``h``, each ``(id bigint, features array<double>)``.
@@ -32,11 +37,7 @@ class Model:
     @classmethod
     def load(cls, spark: SparkSession, folder: str, rank: int) -> Model:
         """Read a stored model. Vectors that are not exactly ``rank`` finite values count as missing."""
-        w, h = (
-            read_table(spark, folder, TABLE[side]).where(is_usable("features", rank)).toDF("id", "features")
-            for side in SIDES
-        )
-        return cls(w, h, rank)
+        return cls(*(load_side(spark, folder, side, rank) for side in SIDES), rank)
 
     @classmethod
     def from_vectors(cls, vectors: DataFrame, rank: int) -> Model:

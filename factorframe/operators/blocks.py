@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorframe.model import AXIS, SIDES
-from factorframe.operators.matrix import Shape, by_side, degrees, measure_shape
+from factorframe.operators.matrix import Shape, by_side, degrees, measure_shape, split_sides
+from factorframe.plans.joins import lookup_both_axes
 from factorframe.plans.running import number_rows_with_copies, running_sum
 from factorframe.plans.workspace import small_table
 
@@ -126,16 +127,28 @@ def block_load_profile(observed: DataFrame, candidates: Sequence[int]) -> DataFr
     )
 
 
-def balanced_block_ranges(observed: DataFrame, num_blocks: int) -> DataFrame:
-    """Cut each axis into id ranges with about equally many observations.
+def balanced_blocks(observed: DataFrame, num_blocks: int) -> DataFrame:
+    """``(side, id, degree, block)``, where the blocks are id ranges with about equally many observations.
 
     An id is never split, so the block numbers that follow a very heavy id may be missing.
     """
     _require_blocks(num_blocks)
     n_obs = observed.count()
     cumulative = running_sum(degrees(observed), ["side"], ["id"], "degree", "through")
-    block = F.expr(f"int({num_blocks} * (through - degree) div {max(n_obs, 1)})").alias("block")
-    return cumulative.groupBy("side", block).agg(
+    block = f"int({num_blocks} * (through - degree) div {max(n_obs, 1)}) AS block"
+    return cumulative.selectExpr("side", "id", "degree", block)
+
+
+def stratify_by_table(observed: DataFrame, blocks: DataFrame, num_blocks: int) -> DataFrame:
+    """Like ``stratify``, with each id's block taken from a table of ``(side, id, block)``."""
+    placed = lookup_both_axes(observed, *split_sides(blocks, "block", ("of_row", "of_col")))
+    return _labelled(placed, "of_row", "of_col", num_blocks).drop("of_row", "of_col")
+
+
+def balanced_block_ranges(observed: DataFrame, num_blocks: int) -> DataFrame:
+    """The id range and the load of each of the ``balanced_blocks``."""
+    by_block = balanced_blocks(observed, num_blocks).groupBy("side", "block")
+    return by_block.agg(
         F.min("id").alias("first_id"),
         F.max("id").alias("last_id"),
         F.count("*").alias("n_ids"),

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from factorframe.functions.dates import from_utc_day, utc_month
@@ -13,8 +13,7 @@ from factorframe.functions.draws import uniform
 from factorframe.model import Model
 from factorframe.operators.matrix import by_side
 from factorframe.operators.scoring import predict
-from factorframe.plans.running import expand_copies
-from factorframe.plans.workspace import write_table
+from factorframe.plans.workspace import materialize, write_table
 from factorframe.sources.versions import Versions
 
 # 2^14 registers give a standard error of 0.8% in about 16 KB.
@@ -90,13 +89,14 @@ def heavy_ids(observed: DataFrame, share: float) -> DataFrame:
     return candidates.where(F.col("est_degree") >= 0.75 * share * F.col("n_obs"))
 
 
-def draw_sample(observed: DataFrame, fraction: float, seed: int) -> DataFrame:
-    """Keep each observation with this chance, copies independently, whatever the order and layout of the input."""
-    identity = ["rating_id", "row_id", "col_id", "rating"]
-    counted = observed.groupBy(*identity).agg(F.count("*").alias("copies"))
-    worth_expanding = (F.col("copies") > 1) | (uniform(seed, "rating_id", F.lit(0).cast("bigint")) < fraction)
-    numbered = expand_copies(counted.where(worth_expanding), "copies", "copy")
-    return numbered.where(uniform(seed, "rating_id", "copy") < fraction).select(*identity)
+def draw_sample(rows: DataFrame, keys: Sequence[str], fraction: float, seed: int) -> tuple[DataFrame, int]:
+    """Keep each row with this chance, by a hash of ``keys`` that tell all rows apart, and count the rows.
+
+    Both take one scan and no shuffle, and the draw is the same however the input is split among tasks.
+    """
+    seen = Observation()
+    counted = rows.observe(seen, F.count("*").alias("rows"))
+    return materialize(counted.where(uniform(seed, *keys) < fraction)), seen.get["rows"]
 
 
 def estimate_loss(sample: DataFrame, model: Model) -> DataFrame:

@@ -1,11 +1,16 @@
 """Jobs that SQL cannot state, checked against brute force or against their error bounds."""
 
+import re
+import shutil
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from factorframe.jobs import evaluation, factors, inputs_sql, matrix, serving
+from factorframe.jobs import evaluation, factors, files, inputs_sql, matrix, serving, training
+from factorframe.jobs.inputs import observed_ratings, stored_side
+from factorframe.search.explanations import explain
+from factorframe.sources.tables import read_table
 from tests.support import serial
 from tests.support.tables import as_tuples, assert_same_rows
 
@@ -153,6 +158,93 @@ def test_approx_similar_rows(spark, tables):
     assert not lists and outcomes[True] >= 0.9 * outcomes.total()
 
 
+def saved_models(tables):
+    """Every file's vectors by ``(side, id)``, padded to a common length."""
+    found = defaultdict(lambda: defaultdict(lambda: np.zeros(20)))
+    for name, side, vector_id, factor, value in tables.rows(f"WITH {inputs_sql.FILE_VALUES} FROM file_values"):
+        found[side, name][side, vector_id][factor] = value or 0.0
+    return found
+
+
+def test_align_saved_model(spark, tables):
+    saved = saved_models(tables)
+    own = {key: x[:10] for key, x in (saved["w", "w.csv"] | saved["h", "h.csv"]).items() if x[:10].any()}
+    anchors = [key for key in own if key in tables.stored and tables.stored[key].any()]
+    x, y = (np.array([vectors[key] for key in anchors]) for vectors in (own, tables.stored))
+    least = np.square(x).sum() + np.square(y).sum() - 2 * np.linalg.svd(x.T @ y, compute_uv=False).sum()
+    result = {(side, i): rest for side, i, *rest in as_tuples(files.align_saved_model(spark, tables.path))}
+    assert result.keys() == own.keys() and [key for key in own if result[key][1] is not None] == anchors
+    turned, distances = (np.array([result[key][field] for key in anchors]) for field in (0, 1))
+    assert np.allclose(distances, np.linalg.norm(turned - y, axis=1)) and np.square(distances).sum() == pytest.approx(least)
+    before, after = np.array(list(own.values())), np.array([result[key][0] for key in own])
+    assert np.allclose(after @ after[:50].T, before @ before[:50].T)
+
+
+def test_blend_saved_models(spark, tables):
+    saved, observed = saved_models(tables), tables.observed()
+    partners = {name: re.sub(r"W(_\d+\.csv)$", r"H\1", name) for side, name in saved if side == "w"} | {"w.csv": "h.csv"}
+    pairs = {w: saved["w", w] | saved["h", h] for w, h in partners.items() if w != h and ("h", h) in saved}
+    predicted = np.array([[serial.predict(model, row, col) for model in pairs.values()] for row, col, _ in observed])
+    ratings, held = np.array(observed)[:, 2], np.array([(row + col) % 5 == 0 for row, col, _ in observed])
+    train = predicted[~held]
+    weights = np.linalg.solve(train.T @ train + 0.1 * np.eye(len(pairs)), train.T @ ratings[~held])
+    *alone, blended = np.sqrt(np.square(np.c_[predicted, predicted @ weights].T - ratings)[:, held].mean(axis=1))
+    expected = [(*row, blended) for row in zip(pairs, weights, alone)]
+    assert_same_rows(files.blend_saved_models(spark, tables.path), expected, 1e-7)
+
+
+def test_compress_model_rank(spark, tables, tmp_path):
+    rows, cols, ratings = map(np.array, zip(*tables.observed()))
+    dense = []
+    for side, rated in (("w", rows), ("h", cols)):
+        ids, vectors = tables.stored_side(side)
+        dense.append(np.zeros((max(ids.max(), rated.max()) + 1, 10)))
+        dense[-1][ids[ids >= 0]] = vectors[ids >= 0]
+    left, values, right = np.linalg.svd(dense[0] @ dense[1].T, full_matrices=False)
+    nearest = {k: left[:, :k] * values[:k] @ right[:k] for k in range(1, 11)}
+    errors = {k: float(np.sqrt(np.square(ratings - matrix[rows, cols]).mean())) for k, matrix in nearest.items()}
+    chosen = min(k for k in errors if errors[k] <= 1.01 * errors[10])
+    assert_same_rows(files.compress_model_rank(spark, tables.path, str(tmp_path)), [(k, errors[k], k == chosen) for k in errors])
+    w, h = (np.vstack([np.loadtxt(p, delimiter=",", ndmin=2) for p in sorted(tmp_path.glob(f"{s}.csv/part*"))]) for s in "wh")
+    assert len(h) == chosen and np.allclose(w @ h, nearest[chosen], rtol=1e-3, atol=1e-2)
+
+
+@pytest.mark.parametrize("bundle_size", [3, 1000])
+def test_explanations(spark, tables, bundle_size):
+    rated, expected = defaultdict(list), []
+    for row, col, rating in tables.observed():
+        if ("h", col) in tables.stored:
+            rated[row].append((col, rating, tables.stored["h", col]))
+    for request, row, col in tables.rows("SELECT DISTINCT request_id, row_id, col_id FROM cell_requests WHERE col_id >= 0"):
+        if row in rated and ("h", col) in tables.stored:
+            system, terms = 0.1 * np.eye(10) + sum(np.outer(h, h) for _, _, h in rated[row]), Counter()
+            solved = np.linalg.solve(system, tables.stored["h", col])
+            for other, rating, h in rated[row]:
+                terms[other] += float(rating * solved @ h)
+            best = sorted(terms, key=lambda other: (-round(terms[other], 6), other))[:3]
+            expected += [(request, place, other, terms[other], terms.total()) for place, other in enumerate(best, 1)]
+    inputs = read_table(spark, tables.path, "cell_requests"), observed_ratings(spark, tables.path)
+    assert_same_rows(explain(*inputs, stored_side(spark, tables.path, "h"), 10, 0.1, 3, bundle_size), expected, 1e-7)
+
+
+@pytest.mark.parametrize(
+    ("job", "unneeded"),
+    [
+        (serving.similar_columns, "row_factors"),
+        (serving.approx_similar_rows, "col_factors"),
+        (serving.co_rated_columns, "row_factors"),
+        (serving.explain_requested_cells, "row_factors"),
+        (training.factorize_implicit_feedback, "row_factors"),
+        (factors.cluster_row_factors, "col_factors"),
+        (files.write_row_factors, "col_factors"),
+        (files.write_col_factors, "row_factors"),
+    ],
+)
+def test_a_job_on_one_side_of_the_model_needs_no_table_of_the_other(spark, awkward, tmp_path, job, unneeded):
+    data_dir = shutil.copytree(awkward.path, tmp_path / "data", ignore=shutil.ignore_patterns(f"{unneeded}*"))
+    assert not job(spark, str(data_dir)).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
@@ -167,6 +259,10 @@ def test_approx_similar_rows(spark, tables):
         (evaluation.sampled_loss_estimate, [(0, 0, None, None)]),
         (serving.approx_recommendations, []),
         (serving.approx_similar_rows, []),
+        (serving.explain_requested_cells, []),
+        (files.align_saved_model, []),
+        (files.blend_saved_models, []),
+        (files.compress_model_rank, [(rank, None, rank == 10) for rank in range(1, 11)]),
     ],
 )
 def test_result_without_any_rows(spark, empty, job, expected):

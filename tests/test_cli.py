@@ -2,8 +2,10 @@
 
 import pytest
 
+from factorframe import workflows
 from factorframe.cli import main
-from factorframe.sources.model_export import current_files
+from factorframe.model import Model
+from factorframe.sources.model_export import are_complete
 from factorframe.sources.model_files import ModelFiles
 from factorframe.sources.snapshots import snapshot_names
 from factorframe.training.grid import TrainingGrid
@@ -104,7 +106,7 @@ def test_a_series_with_stale_snapshots_is_not_continued_in_place(run, tmp_path):
 def test_a_failed_run_says_why_and_leaves_no_model(spark, run, tmp_path, line, message):
     with pytest.raises(SystemExit, match=message):
         run(line)
-    assert current_files(spark, str(tmp_path / "w.csv"), str(tmp_path / "h.csv")) is None
+    assert not are_complete(spark, str(tmp_path / "w.csv"), str(tmp_path / "h.csv"))
 
 
 def test_ingest_and_import(spark, run, tmp_path):
@@ -113,5 +115,16 @@ def test_ingest_and_import(spark, run, tmp_path):
     assert spark.read.parquet(str(tmp_path / "table")).where("col_id = 3").first().features == [2.0, 1.0]
 
 
+def test_epoch_listings_are_printed_in_full(spark, run, monkeypatch):
+    monkeypatch.setattr(workflows, "score_series", lambda *_: spark.range(250).toDF("epoch"))
+    assert len(run("curve @ @v.csv")) == 250
+
+
+def test_balanced_training_and_aligning_its_files(spark, run, awkward, tmp_path):
+    assert [row["epoch"] for row in run(f"balanced 3 2 0.6 0.1 {awkward.path} @w.csv @h.csv")] == ["0", "1"]
+    (summary,) = run(f"align @w.csv @h.csv {awkward.path} @aligned")
+    assert Model.load(spark, str(tmp_path / "aligned"), 10).vectors().count() == int(summary["n_vectors"]) > 0
+
+
 def test_job_by_name(run, awkward):
     assert run(f"job matrix_stats {awkward.path}")[0]["n_obs"] == str(len(awkward.observed()))

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from factorframe.jobs import matrix_sql
+from factorframe.jobs.evaluation import sampled_loss_estimate
 from factorframe.jobs.inputs import observed_ratings
 from factorframe.model import factor_values
 from factorframe.operators import estimates
@@ -19,7 +20,7 @@ from factorframe.training.least_squares import alternating_least_squares
 from factorframe.training.online import step_rows
 from factorframe.training.settings import Settings
 from tests.support import serial
-from tests.support.frames import factors_frame, model_from, ratings_frame
+from tests.support.frames import factors_frame, model_from, plan_nodes, ratings_frame, stop_at_call
 from tests.support.made_up import SMALL_H, SMALL_W
 from tests.support.tables import as_tuples, assert_same_rows
 
@@ -75,8 +76,19 @@ def test_rare_outliers_get_segments_of_their_own(spark):
 
 
 def test_the_sample_does_not_depend_on_the_layout(spark, awkward):
-    observed = observed_ratings(spark, awkward.path)
-    assert_same_rows(estimates.draw_sample(observed.repartition(7), 0.3, 1), estimates.draw_sample(observed, 0.3, 1))
+    observed = observed_ratings(spark, awkward.path, "_metadata.row_index")
+    (first, n_obs), (second, _) = (
+        estimates.draw_sample(rows, ["row_index"], 0.3, 1) for rows in (observed, observed.repartition(7))
+    )
+    assert_same_rows(first, second)
+    assert n_obs == len(awkward.observed())
+
+
+def test_the_sample_is_drawn_and_counted_in_one_scan_without_a_shuffle(spark, awkward, monkeypatch):
+    saved = stop_at_call(monkeypatch, estimates, "materialize", 0)
+    estimate = sampled_loss_estimate(spark, awkward.path)
+    assert not [node for node in plan_nodes(saved[0][0]) if "Exchange" in node]
+    assert not [name for name in estimate.inputFiles() if "ratings" in name]
 
 
 def test_stored_sketches_spare_the_reading_of_old_months(spark, awkward, tmp_path):

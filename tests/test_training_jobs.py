@@ -146,6 +146,21 @@ def test_train_shuffled_blocks_is_as_good_as_an_independent_shuffle(spark, sampl
     assert serial.rmse(trained, observed) == pytest.approx(serial.rmse(model, observed), rel=allowed)
 
 
+def test_train_balanced_blocks(spark, tables, tmp_path):
+    observed, block, blocks, before = tables.observed(), {}, defaultdict(list), Counter()
+    for (side, vector_id), degree in sorted(serial.degrees(observed).items()):
+        block[side, vector_id] = 32 * before[side] // len(observed)
+        before[side] += degree
+    for row, col, rating in observed:
+        blocks[(block["w", row] - block["h", col]) % 32, block["w", row]].append((row, col, rating))
+    model = serial.restricted(tables.stored, observed)
+    for epoch in range(2):
+        model = serial.epoch(model, observed, Settings(num_blocks=32), epoch, blocks)
+    expected = [(side, i, factor, block[side, i], value) for side, i, factor, value in serial.values(model)]
+    assert_same_rows(training.train_balanced_blocks(spark, tables.path, str(tmp_path)), expected)
+    assert [spark.read.text(f"{tmp_path}/{side}.csv").count() for side in "wh"] == [shape_of(observed)[0], 10]
+
+
 @np.errstate(all="ignore")
 def test_parameter_sweep(spark, tables):
     observed, expected = tables.observed(), []
@@ -298,6 +313,7 @@ def test_stream_continuous_training(spark, tables):
         training.factorize_warm_start,
         training.train_nonnegative,
         training.train_shuffled_blocks,
+        training.train_balanced_blocks,
         training.parameter_sweep,
         training.cross_validate_penalty,
         training.alternating_least_squares,
