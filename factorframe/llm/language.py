@@ -13,11 +13,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorframe.llm.batches import map_texts, to_structs
 from factorframe.llm.expressions import whole_text
+from factorframe.llm.samples import lowest_draws
 
 UNDETERMINED = "und"
 PASSAGE_CHARS = 200
@@ -43,28 +44,24 @@ class LanguageSettings:
     passages_in_all: int = 200_000
 
 
-def _lowest_hashes(rows: DataFrame, key: str, per_language: int, in_all: int) -> DataFrame:
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(key), key))
-    return rows.withColumn("place", place).where(F.col("place") <= per_language).orderBy("place", "lang").limit(in_all)
-
-
 def fit_dictionaries(documents: DataFrame, settings: LanguageSettings = LanguageSettings()) -> dict[str, bytes]:
     """A dictionary for each ``lang``, made of distinct passages drawn by hash from a bounded sample of documents.
 
     Rows without an id, a language or a letter teach nothing. The languages with the most passages come first.
     """
+
+    def draw(rows: DataFrame, key: str, per_language: int) -> DataFrame:
+        drawn = lowest_draws(rows.select("lang", key).distinct(), "lang", key, per_language)
+        return drawn.orderBy("place", "lang").limit(settings.passages_in_all)
+
     labelled = documents.where("doc_id IS NOT NULL AND lang IS NOT NULL")
     labelled = labelled.select("doc_id", F.col("lang").cast("string"), "text")
-    chosen = _lowest_hashes(labelled.drop("text"), "doc_id", settings.documents_per_language, settings.passages_in_all)
+    chosen = F.broadcast(draw(labelled, "doc_id", settings.documents_per_language))
     cut = F.regexp_extract_all(whole_text("text"), F.lit(f"(?s).{{1,{PASSAGE_CHARS}}}"), 0)
-    passages = (
-        labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "semi")
-        .select("lang", F.explode(cut).alias("passage"))
-        .where(F.col("passage").rlike(r"\p{L}"))
-        .distinct()
-    )
+    passages = labelled.join(chosen, ["doc_id", "lang"], "semi").withColumn("passage", F.explode(cut))
+    worded = passages.where(F.col("passage").rlike(r"\p{L}"))
     found: dict[str, list[str]] = {}
-    for row in _lowest_hashes(passages, "passage", settings.passages_per_language, settings.passages_in_all).collect():
+    for row in draw(worded, "passage", settings.passages_per_language).collect():
         found.setdefault(row["lang"], []).append(row["passage"])
     ranked = sorted(found, key=lambda lang: (-len(found[lang]), lang))
     return {lang: pc.utf8_lower(" ".join(found[lang])).as_py().encode() for lang in ranked}

@@ -1,22 +1,37 @@
-"""Bounded samples of labelled documents, for fitting classifiers."""
+"""Bounded samples for fitting classifiers. They are drawn by hash, and so do not depend on the partitioning."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from factorframe.functions.draws import uniform
 from factorframe.llm.expressions import whole_text
+from factorframe.plans.joins import lookup
+from factorframe.plans.workspace import materialize
+
+
+def lowest_draws(rows: DataFrame, group: str, key: str, size: int) -> DataFrame:
+    """Of each group's rows, whose keys must differ, the ``size`` with the lowest draw, each with its ``place``.
+
+    A group is first thinned out to about twice that many, so the window never sees a large one whole.
+    """
+    rows, draw = materialize(rows), uniform(0, key)
+    counted = lookup(rows, materialize(rows.groupBy(group).count()), group)
+    thinned = counted.where(draw * F.col("count") < 2 * size + 100).drop("count")
+    placed = thinned.withColumn("place", F.row_number().over(Window.partitionBy(group).orderBy(draw, key)))
+    return placed.where(F.col("place") <= size)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
-    """``(text, label)`` for the at most ``size`` labelled ids with the lowest hash, whatever the partitioning.
+    """``(text, label)`` for at most ``size`` labelled ids.
 
     Labels that are not 0 or 1, or that name no document, are ignored. A text counts once however many copies it
     has, and where their labels disagree it is 1. Of several texts under one id, the first in sort order is taken.
     """
     known = labels.select("doc_id", F.col(label).try_cast("int").alias("label"))
     known = known.where("doc_id IS NOT NULL AND label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(size)
+    chosen = lowest_draws(known.withColumn("all", F.lit(0)), "all", "doc_id", size).select("doc_id", "label")
     texts = documents.select("doc_id", whole_text("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     one_per_id = texts.groupBy("doc_id", "label").agg(F.min("text").alias("text"))
     return one_per_id.groupBy("text").agg(F.max("label").alias("label"))
