@@ -14,7 +14,7 @@ from factorframe.llm.minhash import drop_near_duplicates
 from factorframe.llm.pii import sanitize
 from factorframe.llm.quality_votes import quality_score
 from factorframe.llm.toxicity import toxicity
-from factorframe.plans.workspace import Checkpoints, spread_for_parsing
+from factorframe.plans.workspace import scratch_folder, scratch_scope, spread_for_parsing, write_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +57,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the shared folder and read back for the next."""
-    docs, results = jobs.read(spark, sf_dir, "documents"), Checkpoints()
-    for _, stage in STAGES:
-        docs = results.save(stage(spark, docs, sf_dir))
+    docs, results, consumed = jobs.read(spark, sf_dir, "documents"), scratch_folder(spark), None
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = write_table(stage(spark, docs, sf_dir), f"{results.path}/{name}")
+        if consumed:
+            results.remove_part(consumed)
+        consumed = name
     return docs
