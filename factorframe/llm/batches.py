@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import pickle
 from collections.abc import Callable, Sequence
-from typing import Iterator, NamedTuple
+from typing import Iterator, NamedTuple, TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -19,34 +19,51 @@ from factorframe.llm.expressions import whole_text
 
 WHITE_SPACE = b" \t\n\v\f\r"
 CHUNK_BYTES = 4 << 20
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ChunkFunction = Callable[[pa.Array], pa.Array]
+Prepared = TypeVar("Prepared")
 
 
-def chunks(texts: pa.Array, chunk_bytes: int) -> Iterator[pa.Array]:
-    """Cut an array into runs of whole texts that hold about ``chunk_bytes`` each."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
-    cuts = np.flatnonzero(np.diff(ends // chunk_bytes)) + 1
-    for start, stop in itertools.pairwise([0, *cuts.tolist(), len(texts)]):
+def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[pa.Array]:
+    """Cut an array into even runs of whole texts that hold about ``chunk_bytes`` each."""
+    starts = bounds_of(pc.binary_length(texts).to_numpy())
+    marks = np.linspace(0, starts[-1], max(round(starts[-1] / chunk_bytes), 1), endpoint=False)
+    for start, stop in itertools.pairwise(sorted({*np.searchsorted(starts, marks).tolist(), len(texts)})):
         yield texts[start:stop]
+        pa.default_memory_pool().release_unused()
+
+
+def once_per_worker(prepare: Callable[[], Prepared]) -> Callable[[], Prepared]:
+    """Broadcast ``prepare``, which must be of bounded size, and give tasks a way to get its result.
+
+    It is called once in each Python worker, so what it returns can keep its tables and caches from task to task.
+
+    Spark's default batch of 10,000 texts takes hundreds of megabytes outside the heap on its way to Python. Unless
+    the session has a limit of its own, it is given one of a chunk.
+    """
+    spark = SparkSession.active()
+    spark.conf.set(BATCH_LIMIT, spark.conf.get(BATCH_LIMIT, str(CHUNK_BYTES)))
+    shared = spark.sparkContext.broadcast({"prepare": cloudpickle.dumps(prepare)})
+
+    def prepared() -> Prepared:
+        held = shared.value
+        if "result" not in held:
+            held["result"] = pickle.loads(held["prepare"])()
+        return held["result"]
+
+    return prepared
 
 
 def map_texts(
     text: Column | str, prepare: Callable[[], ChunkFunction], return_type: str, chunk_bytes: int = CHUNK_BYTES
 ) -> Column:
-    """One value per text, computed on chunks of texts without nulls.
-
-    ``prepare`` is broadcast and must be of bounded size. It is called once in each Python worker, so the function
-    that it returns can keep its tables and caches from one task to the next.
-    """
-    shared = SparkSession.active().sparkContext.broadcast({"prepare": cloudpickle.dumps(prepare)})
+    """One value per text, computed on chunks of texts without nulls by a function that is made ``once_per_worker``."""
+    function = once_per_worker(prepare)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        held = shared.value
-        if "function" not in held:
-            held["function"] = pickle.loads(held["prepare"])()
         for batch in batches:
-            yield from map(held["function"], chunks(batch, chunk_bytes))
+            yield from map(function(), chunks(batch, chunk_bytes))
 
     # The mark only keeps the optimizer from copying this costly call into filters.
     return F.arrow_udf(run, return_type).asNondeterministic()(whole_text(text))
