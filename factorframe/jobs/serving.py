@@ -59,7 +59,7 @@ def score_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_requested_cells(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
-    """Give each request its reasons: the rated columns that add most to a prediction refitted from the row's ratings."""
+    """Give each request its reasons: the rated columns that add most to a prediction refitted for its row."""
     requests, observed = read_table(spark, data_dir, "cell_requests"), observed_ratings(spark, data_dir)
     return explain(requests, observed, stored_side(spark, data_dir, "h"), STORED_RANK, STORED_PENALTY, count)
 

@@ -23,7 +23,8 @@ from factorframe.training.settings import Settings
 
 
 def _ratings_as_received(spark: SparkSession, data_dir: str, out_dir: str, batches: int) -> DataFrame:
-    return replay_in_order(read_table(spark, data_dir, "ratings"), "rating_id", ARRIVAL_ORDER, f"{out_dir}/feed", batches)
+    ratings = read_table(spark, data_dir, "ratings")
+    return replay_in_order(ratings, "rating_id", ARRIVAL_ORDER, f"{out_dir}/feed", batches)
 
 
 def stream_files_to_cells(

@@ -154,9 +154,11 @@ def train_balanced_blocks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, settings: Settings = BALANCED
 ) -> DataFrame:
     """Train on id ranges of about equal load, so that no crowded range sets a stratum's length, and export W and H."""
-    observed, stored, paths = observed_ratings(spark, data_dir), stored_model(spark, data_dir), _paths(spark, data_dir, out_dir)
+    observed, stored = observed_ratings(spark, data_dir), stored_model(spark, data_dir)
+    paths = _paths(spark, data_dir, out_dir)
     fit, blocks = workflows.train_balanced(observed, settings, stored, EVENT_ORDER, paths["w_path"], paths["h_path"])
-    return factor_values(fit.model.vectors().join(blocks, ["side", "id"])).select("side", "id", "factor", "block", "value")
+    values = factor_values(fit.model.vectors().join(blocks, ["side", "id"]))
+    return values.select("side", "id", "factor", "block", "value")
 
 
 def parameter_sweep(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -20,8 +20,8 @@ NEGLIGIBLE = 1e-12
 def align(model: Model, onto: Model) -> DataFrame:
     """``(side, id, features, distance)``: the model's nonzero vectors, turned to lie as near as they can to ``onto``'s.
 
-    Both sides get the same rotation or reflection, so no prediction changes. It follows from the ids that have a nonzero
-    vector in both models (Schönemann, Psychometrika 1966), and only those have a ``distance``.
+    Both sides get the same rotation or reflection, so no prediction changes. It follows from the ids that have a
+    nonzero vector in both models (Schönemann, Psychometrika 1966), and only those have a ``distance``.
     """
     rank = model.rank
     own, other = (each.vectors().where(largest_magnitude("features") > 0) for each in (model, onto))
@@ -61,5 +61,6 @@ def compress(observed: DataFrame, model: Model, allowed_ratio: float) -> tuple[M
     good = (rank for rank, rmse in errors.items() if rmse is not None and rmse <= allowed_ratio * errors[model.rank])
     chosen = min(good, default=model.rank)
     w, h = (principal.side(side).withColumn("features", F.slice("features", 1, chosen)) for side in SIDES)
-    report = [(rank, rmse, rank == chosen) for rank, rmse in errors.items()]
-    return Model(w, h, chosen), small_table(observed.sparkSession, report, "num_factors int, rmse double, chosen boolean")
+    rows = [(rank, rmse, rank == chosen) for rank, rmse in errors.items()]
+    report = small_table(observed.sparkSession, rows, "num_factors int, rmse double, chosen boolean")
+    return Model(w, h, chosen), report

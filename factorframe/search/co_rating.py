@@ -71,9 +71,9 @@ def _count_tile(batches: Iterator[pa.RecordBatch], same_band: bool, min_common:
 
     def best(from_left: bool) -> pa.Table:
         own, other = (codes, others) if from_left else (others, codes)
-        pairs = {"from_left": np.full(len(own), from_left), "code": own, "other_code": other}
+        pairs = {"from_left": np.full(len(own), from_left), "code": own, "other_code": other, "n_common": counts}
         # Within a band, codes are in the order of the ids, so they settle ties in the same way.
-        return pa.table({**pairs, "n_common": counts, "jaccard": jaccard}).take(Ranking(count).winners(own, other, jaccard))
+        return pa.table({**pairs, "jaccard": jaccard}).take(Ranking(count).winners(own, other, jaccard))
 
     return best(True) if same_band else pa.concat_tables([best(True), best(False)])
 

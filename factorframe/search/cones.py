@@ -38,7 +38,10 @@ def _spherical_means(units: np.ndarray, count: int) -> np.ndarray:
 
 
 def lay_out(sample: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """About ``count`` axes, and for each the length at which its tier begins. A tier is half as full as the one below."""
+    """About ``count`` axes, and for each the length at which its tier begins.
+
+    Each tier holds half as many vectors as the one below it.
+    """
     units, lengths = directions(sample[sample.any(axis=1)])
     if not len(units):
         return np.eye(1, sample.shape[1]), np.zeros(1)

@@ -121,5 +121,5 @@ def build_index(targets: DataFrame, rank: int, layout: Layout) -> Index:
         members, level = _split(members, sizes, rank, layout)
         levels, sizes, before = [*levels, level], level.selectExpr("child AS node", "size"), now
     shards = sizes.select("node", F.ceil(F.col("size") / layout.targets_per_task).alias("shards")).where("shards > 0")
-    members = lookup(members, shards, "node").selectExpr("id", "features", "node", "pmod(xxhash64(id), shards) AS shard")
-    return Index(levels, members, shards)
+    members = lookup(members, shards, "node").withColumn("shard", F.pmod(F.xxhash64("id"), "shards"))
+    return Index(levels, members.select("id", "features", "node", "shard"), shards)

@@ -58,7 +58,8 @@ def grow_tree(vectors: np.ndarray, ids: np.ndarray, places: np.ndarray, leaf_siz
         return places
     cones = [cone_of == cone for cone in used]
     facts = [(lengths[c].min(), lengths[c].max(), cosines[c].min(), cosines[c].mean()) for c in cones]
-    directory = Directory(axes[used], tiers[used], *np.transpose(facts), np.array([ids[places[c]].min() for c in cones]))
+    first_ids = np.array([ids[places[cone]].min() for cone in cones])
+    directory = Directory(axes[used], tiers[used], *np.transpose(facts), first_ids)
     return directory, [grow_tree(vectors, ids, places[cone], leaf_size) for cone in cones]
 
 

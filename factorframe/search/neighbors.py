@@ -38,7 +38,9 @@ def recommendation_hits(observed: DataFrame, held_out: Column, model: Model, cou
     rows = materialize(targets.groupBy("row_id").agg(F.count("*").alias("n_targets")))
     asking = Model(model.w.join(rows.selectExpr("row_id AS id"), "id", "semi"), model.h, model.rank)
     listed = recommend(cells.where("NOT is_target"), asking, count).join(targets, ["row_id", "col_id"], "left")
-    counts = listed.groupBy("row_id").agg(F.expr("int(count(*)) AS n_recommended"), F.expr("int(count(is_target)) AS n_hits"))
+    counts = listed.groupBy("row_id").agg(
+        F.count("*").cast("int").alias("n_recommended"), F.count("is_target").cast("int").alias("n_hits")
+    )
     return rows.join(counts, "row_id", "left").fillna(0)
 
 

@@ -66,13 +66,15 @@ def _write_columns(dense: DataFrame, folder: str, size: int, rank: int, values_p
                     stream.write(piece["text"].encode() + (b"\n" if piece["last_id"] == size - 1 else b","))
             yield pa.record_batch({"factor": [factor], "name": [name]})
 
-    fields = dense.select("id", F.posexplode("features").alias("factor", "value"))
+    values = dense.select("id", F.posexplode("features").alias("factor", "value"))
+    fields = values.withColumn("field", F.expr(four_decimals("value")))
     pieces = fields.groupBy("factor", F.expr(f"id div {values_per_piece} AS piece")).agg(
         F.max("id").alias("last_id"),
-        F.expr(f"array_join(sort_array(collect_list(struct(id, {four_decimals('value')} AS field))).field, ',') AS text"),
+        F.expr("array_join(sort_array(collect_list(struct(id, field))).field, ',') AS text"),
     )
     in_order = pieces.repartitionById(rank, "factor").sortWithinPartitions("piece")
-    return [f"{folder}/{name}" for _, name in sorted(in_order.mapInArrow(write_lines, "factor long, name string").collect())]
+    written = in_order.mapInArrow(write_lines, "factor bigint, name string").collect()
+    return [f"{folder}/{name}" for _, name in sorted(written)]
 
 
 def require_exportable(spark: SparkSession, *paths: str) -> None:

@@ -78,8 +78,9 @@ class MonthlyTrainer(StreamJob):
         self._settings = settings
 
     def process(self, batch: DataFrame, label: str) -> None:
-        fresh = self._first_deliveries.of(observations(batch), label).withColumn("month_start", utc_month("received_at"))
-        self.commit(label, {self._arrivals: fresh, self._months: fresh.groupBy("month_start").count()})
+        fresh = self._first_deliveries.of(observations(batch), label)
+        dated = fresh.withColumn("month_start", utc_month("received_at"))
+        self.commit(label, {self._arrivals: dated, self._months: dated.groupBy("month_start").count()})
         self._publish(self._labels()[:-1])
 
     def publish_open_month(self) -> None:

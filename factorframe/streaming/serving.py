@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import groupby
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -156,8 +154,10 @@ class FeedbackMatcher(StreamJob):
         first, last = (f"(micros + {shift}L) div {MICROS_PER_DAY}" for shift in (-self._horizon, self._horizon))
         wanted = logged.selectExpr(*CELL, f"explode(sequence({first}, {last})) AS day").distinct()
         wanted, calendar = save_and_measure(wanted, days=F.collect_set("day"))
-        runs = [[day for _, day in run] for _, run in groupby(enumerate(sorted(calendar["days"])), lambda d: d[1] - d[0])]
-        on_those_days = " OR ".join(["false", *(f"day BETWEEN {run[0]} AND {run[-1]}" for run in runs)])
+        days = set(calendar["days"])
+        # Unlike a long list of values, ranges let Parquet skip the days between them.
+        runs = zip(*(sorted(day for day in days if day + step not in days) for step in (-1, 1)))
+        on_those_days = " OR ".join(["false", *(f"day BETWEEN {start} AND {end}" for start, end in runs)])
         return lookup(self._events.read().where(on_those_days), wanted, [*CELL, "day"], "semi")
 
     def _with_feedback(self, events: DataFrame) -> DataFrame:

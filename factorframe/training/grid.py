@@ -193,8 +193,8 @@ class TrainingGrid:
         with self._pinning:
             if turn_no in self._pinned:
                 return self._pinned[turn_no]
-            stored = self._spark.read.schema("task int, packed binary").parquet(f"{self._packing.folder}/turn={turn_no}")
-            tiles = stored.repartitionById(partitions, "task")
+            reader = self._spark.read.schema("task int, packed binary")
+            tiles = reader.parquet(f"{self._packing.folder}/turn={turn_no}").repartitionById(partitions, "task")
             if len(self._pinned) < TURNS_PER_LEG:
                 self._pinned[turn_no] = tiles.persist(), partitions
             return tiles, partitions

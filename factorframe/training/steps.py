@@ -4,42 +4,63 @@ Each step sees the result of the one before, which no Spark aggregate can expres
 a loop over single observations:
 
 * Steps that share neither a row nor a column commute, so they form a *wave* that is a handful of array operations.
-* The steps of the busiest vector, the *hub*, would still need a wave each. But along a *run* of steps with different
+* The steps of a very busy vector, a *hub*, would still need a wave each. But along a *run* of steps with different
   partners the hub changes linearly, so one small triangular system gives all its values along the run.
 """
 
 from __future__ import annotations
 
+from collections import deque
+
 import numpy as np
 
 LONGEST_RUN = 48
+MOST_HUBS = 8
+# About what solving one run costs.
+WAVES_PER_RUN = 3
 EARLIER = np.tri(LONGEST_RUN, k=-1, dtype=bool)
 
 
+def _choose_hubs(pairs: np.ndarray) -> np.ndarray:
+    """The busiest vectors, as many as pay off: each one saves waves, but adds a run to every wave."""
+    steps = np.bincount(pairs.ravel())
+    busiest = np.argsort(-steps, kind="stable")[: MOST_HUBS + 1]
+    waves = np.maximum(steps[busiest[1:]], steps.max() / LONGEST_RUN)
+    return busiest[: 1 + np.argmin(waves * (1 + WAVES_PER_RUN * np.arange(1, len(busiest))))]
+
+
 def plan_waves(pairs: np.ndarray) -> dict[str, np.ndarray]:
-    """Sort steps, given in visit order as pairs of vector numbers, into waves that each end with a run of the hub.
+    """Sort steps, given in visit order as pairs of vector numbers, into waves that each end with the hubs' runs.
 
-    Returns the sorted ``pairs`` with the hub in second place, their visit ``positions``, and per wave its entry of
-    ``wave_ends`` and ``run_lengths``.
+    Returns the sorted ``pairs`` with the hub in second place, their visit ``positions``, the ``wave_ends``, and the
+    ``run_ends`` and ``run_lengths`` of the runs with more than one step.
     """
-    hub = int(np.bincount(pairs.ravel()).argmax())
-    pairs = np.where(pairs[:, :1] == hub, pairs[:, ::-1], pairs)
-    next_free = [0] * (int(pairs.max()) + 1)
-    waves, run = [], 0
+    hubs, standing = _choose_hubs(pairs), np.zeros(pairs.max() + 1, int)
+    standing[hubs] = np.arange(len(hubs), 0, -1)
+    pairs = np.where(standing[pairs[:, :1]] > standing[pairs[:, 1:]], pairs[:, ::-1], pairs)
+    # Per vector: the first wave after its last step, and how many more steps may still join that step's run.
+    next_free, room, waves = [0] * len(standing), [0] * len(standing), []
+    full_room = np.where(standing > 0, LONGEST_RUN - 1, 0).tolist()
     for one, other in zip(pairs[:, 0].tolist(), pairs[:, 1].tolist()):
-        wave = max(next_free[one], next_free[other])
-        if other == hub:
-            run = run % LONGEST_RUN + 1 if wave == next_free[hub] else 1
-        next_free[one] = wave + 1
-        next_free[other] = wave if other == hub and run < LONGEST_RUN else wave + 1
+        if room[other] and next_free[one] < next_free[other]:
+            wave = next_free[other] - 1
+            room[other] -= 1
+        else:
+            wave = max(next_free[one], next_free[other])
+            room[other] = full_room[other]
+        room[one] = 0
+        next_free[one] = next_free[other] = wave + 1
         waves.append(wave)
-    waves, on_hub = np.array(waves), pairs[:, 1] == hub
-    positions = np.lexsort((on_hub, waves))
+    groups = np.array(waves) * (MOST_HUBS + 1) + standing[pairs[:, 1]]
+    positions = np.argsort(groups, kind="stable")
+    groups, lengths = np.unique(groups, return_counts=True)
+    is_run = (groups % (MOST_HUBS + 1) > 0) & (lengths > 1)
     plan = {
         "pairs": pairs[positions],
         "positions": positions,
         "wave_ends": np.cumsum(np.bincount(waves)),
-        "run_lengths": np.bincount(waves, on_hub),
+        "run_ends": np.cumsum(lengths)[is_run],
+        "run_lengths": lengths[is_run],
     }
     return {name: values.astype(np.int32) for name, values in plan.items()}
 
@@ -85,13 +106,15 @@ def descend(
     mixing[:, 0, 0], mixing[:, 1, 1] = 1.0 - rates * penalties[pairs.T]
     pull, pull_back, hub_keeps = mixing[:, 0, 1], mixing[:, 1, 0], mixing[:, 1, 1]
     ends = plan["wave_ends"].tolist()
-    for start, end, run_length in zip([0, *ends], ends, plan["run_lengths"].tolist()):
+    runs = deque(map(slice, (plan["run_ends"] - plan["run_lengths"]).tolist(), plan["run_ends"].tolist()))
+    for start, end in zip([0, *ends], ends):
         wave = slice(start, end)
         touched = pairs[wave]
         old = vectors.take(touched, axis=0)
-        if run_length > 1:
-            run = slice(end - run_length, end)
-            _follow_hub(old[-run_length:], ratings[run], rates[run], hub_keeps[run], nonnegative)
+        while runs and runs[0].stop <= end:
+            run = runs.popleft()
+            within_wave = slice(run.start - start, run.stop - start)
+            _follow_hub(old[within_wave], ratings[run], rates[run], hub_keeps[run], nonnegative)
         pull[wave] = pull_back[wave] = (ratings[wave] - np.vecdot(old[:, 0], old[:, 1])) * rates[wave]
         new = mixing[wave] @ old
         # Of the hub's values in a run, the last one is the one that stays.

@@ -46,8 +46,9 @@ class Stopovers:
 
     def _file(self, rows: DataFrame, after: int) -> None:
         leg = F.expr(f"(due - {self._turns.start}L) div {self._turns_per_leg}")
-        spans = [FOLDERS_PER_LEVEL**level for level in range(math.ceil(math.log(self._n_legs, FOLDERS_PER_LEVEL)) + 1)]
-        coarsest = F.coalesce(*(F.when(leg - leg % span > max(after, 0), leg - leg % span) for span in spans[::-1]), leg)
+        levels = range(math.ceil(math.log(self._n_legs, FOLDERS_PER_LEVEL)), 0, -1)
+        rounded_down = (leg - leg % FOLDERS_PER_LEVEL**level for level in levels)
+        coarsest = F.coalesce(*(F.when(first > max(after, 0), first) for first in rounded_down), leg)
         filed = rows.withColumn("leg", F.when(F.col("due") < self._turns.stop, coarsest).otherwise(self._n_legs))
         filed.write.mode("append").partitionBy("leg").parquet(self._folder.path)
 

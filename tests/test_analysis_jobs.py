@@ -175,14 +175,16 @@ def test_align_saved_model(spark, tables):
     result = {(side, i): rest for side, i, *rest in as_tuples(files.align_saved_model(spark, tables.path))}
     assert result.keys() == own.keys() and [key for key in own if result[key][1] is not None] == anchors
     turned, distances = (np.array([result[key][field] for key in anchors]) for field in (0, 1))
-    assert np.allclose(distances, np.linalg.norm(turned - y, axis=1)) and np.square(distances).sum() == pytest.approx(least)
+    assert np.allclose(distances, np.linalg.norm(turned - y, axis=1))
+    assert np.square(distances).sum() == pytest.approx(least)
     before, after = np.array(list(own.values())), np.array([result[key][0] for key in own])
     assert np.allclose(after @ after[:50].T, before @ before[:50].T)
 
 
 def test_blend_saved_models(spark, tables):
     saved, observed = saved_models(tables), tables.observed()
-    partners = {name: re.sub(r"W(_\d+\.csv)$", r"H\1", name) for side, name in saved if side == "w"} | {"w.csv": "h.csv"}
+    partners = {name: re.sub(r"W(_\d+\.csv)$", r"H\1", name) for side, name in saved if side == "w"}
+    partners["w.csv"] = "h.csv"
     pairs = {w: saved["w", w] | saved["h", h] for w, h in partners.items() if w != h and ("h", h) in saved}
     predicted = np.array([[serial.predict(model, row, col) for model in pairs.values()] for row, col, _ in observed])
     ratings, held = np.array(observed)[:, 2], np.array([(row + col) % 5 == 0 for row, col, _ in observed])
@@ -204,8 +206,10 @@ def test_compress_model_rank(spark, tables, tmp_path):
     nearest = {k: left[:, :k] * values[:k] @ right[:k] for k in range(1, 11)}
     errors = {k: float(np.sqrt(np.square(ratings - matrix[rows, cols]).mean())) for k, matrix in nearest.items()}
     chosen = min(k for k in errors if errors[k] <= 1.01 * errors[10])
-    assert_same_rows(files.compress_model_rank(spark, tables.path, str(tmp_path)), [(k, errors[k], k == chosen) for k in errors])
-    w, h = (np.vstack([np.loadtxt(p, delimiter=",", ndmin=2) for p in sorted(tmp_path.glob(f"{s}.csv/part*"))]) for s in "wh")
+    report = files.compress_model_rank(spark, tables.path, str(tmp_path))
+    assert_same_rows(report, [(k, errors[k], k == chosen) for k in errors])
+    texts = ("".join(part.read_text() for part in sorted(tmp_path.glob(f"{side}.csv/part*"))) for side in "wh")
+    w, h = (np.loadtxt(text.splitlines(), delimiter=",", ndmin=2) for text in texts)
     assert len(h) == chosen and np.allclose(w @ h, nearest[chosen], rtol=1e-3, atol=1e-2)
 
 
@@ -215,8 +219,8 @@ def test_explanations(spark, tables, bundle_size):
     for row, col, rating in tables.observed():
         if ("h", col) in tables.stored:
             rated[row].append((col, rating, tables.stored["h", col]))
-    for request, row, col in tables.rows("SELECT DISTINCT request_id, row_id, col_id FROM cell_requests WHERE col_id >= 0"):
-        if row in rated and ("h", col) in tables.stored:
+    for request, row, col in tables.rows("SELECT DISTINCT request_id, row_id, col_id FROM cell_requests"):
+        if row in rated and ("h", col) in tables.stored and col >= 0:
             system, terms = 0.1 * np.eye(10) + sum(np.outer(h, h) for _, _, h in rated[row]), Counter()
             solved = np.linalg.solve(system, tables.stored["h", col])
             for other, rating, h in rated[row]:

@@ -63,7 +63,8 @@ def test_the_tree_gains_levels_until_only_copies_crowd_a_node(spark):
 def test_the_work_per_query_grows_slowly_and_is_less_when_approximate(spark):
     def pairs_scored(n_targets, recall):
         targets = factors_frame(spark, dict(enumerate(units[:n_targets])))
-        index = InnerProductSearch(targets, 5, Ranking(5), small_table(spark, [], "id long, target long"), Layout(10_000))
+        excluded = small_table(spark, [], "id bigint, target bigint")
+        index = InnerProductSearch(targets, 5, Ranking(5), excluded, Layout(10_000))
         assert index.search(factors_frame(spark, dict(enumerate(units[-500:]))), recall).count() == 2500
         return index.pairs_scored.value
 

@@ -71,6 +71,7 @@ def test_one_epoch_of_the_worked_example(small, num_blocks, first_row, loss):
     nonnegative=st.booleans(),
 )
 @example(cells=[(row, 0) for row in range(3 * LONGEST_RUN)], transposed=False, nonnegative=False)
+@example(cells=[(0, n % 40) if n % 5 == 0 else (n, n % 2) for n in range(900)], transposed=False, nonnegative=False)
 def test_waves_and_runs_equal_one_step_at_a_time(cells, transposed, nonnegative):
     observed = [(*cell[:: -1 if transposed else 1], float(place % 5)) for place, cell in enumerate(cells)]
     settings = Settings(rank=3, num_blocks=1, beta=0.8, penalty=2.0, nonnegative=nonnegative)
@@ -88,6 +89,11 @@ def test_a_hub_needs_far_fewer_waves_than_it_has_steps():
     assert plan["run_lengths"].tolist() == [LONGEST_RUN] * 10
 
 
+def test_several_hubs_share_their_waves():
+    plan = plan_waves(np.array([(row, row % 3) for row in range(3, 30 * LONGEST_RUN + 3)]))
+    assert len(plan["wave_ends"]) == 10 and plan["run_lengths"].tolist() == [LONGEST_RUN] * 30
+
+
 @pytest.mark.parametrize("tile_size", [60, 400])
 def test_tiles_smaller_than_a_run_of_copies_change_nothing(spark, awkward, large_table_plans, monkeypatch, tile_size):
     monkeypatch.setattr("factorframe.training.grid.TURNS_PER_LEG", 4)

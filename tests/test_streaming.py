@@ -151,7 +151,7 @@ def test_ratings_for_a_published_month_are_learned_after_all(spark, awkward, mod
     ],
 )
 def test_a_rerun_on_grown_tables_equals_a_fresh_run(spark, awkward, tmp_path, monkeypatch, job, epochs):
-    early = {"ratings": "received_at < TIMESTAMPTZ '2024-02-15 00:00:00Z'", "rating_lines": "line_id % 3 = 0"}
+    early = {"ratings": "received_at < TIMESTAMPTZ '2024-02-15 00:00:00Z'", "rating_lines": "line_id % 2 = 0"}
     names = [*early, "row_factors", "col_factors"]
     part = Tables.write(tmp_path / "part", {n: awkward.rows(f"FROM {n} WHERE {early.get(n, True)}") for n in names})
     fresh, out_dir = as_tuples(job(spark, awkward.path)), str(tmp_path / "out")
@@ -164,10 +164,12 @@ def test_a_rerun_on_grown_tables_equals_a_fresh_run(spark, awkward, tmp_path, mo
 
 def test_a_batch_revisits_only_its_own_cells_on_its_own_days(spark, model, tmp_path, monkeypatch):
     def events(*rows):
-        return small_table(spark, rows, "row_id long, col_id long, micros long, request_id long, rating_id long, rating double")
+        schema = "row_id bigint, col_id bigint, micros bigint, request_id bigint, rating_id bigint, rating double"
+        return small_table(spark, rows, schema)
 
     day, job = 86_400_000_000, FeedbackMatcher(spark, str(tmp_path), model)
-    job.process(events(*((row, 0, at * day, 100 * row + at, None, None) for row in range(3) for at in (0, 30, 60))), "0")
+    requests = [(row, 0, at * day, 100 * row + at, None, None) for row in range(3) for at in (0, 30, 60)]
+    job.process(events(*requests), "0")
     revisited = stop_at_call(monkeypatch, FeedbackMatcher, "_with_feedback", 0)
     job.process(events((0, 0, 5, None, 1, 4.0), (1, 0, 61 * day, None, 2, 4.0)), "1")
     assert_same_rows(revisited[0][1].select("request_id").dropna(), [(0,), (160,)])

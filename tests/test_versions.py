@@ -82,7 +82,8 @@ def test_deliveries_replayed_after_a_stop_count_once(spark, awkward, tmp_path, m
 
 
 def test_one_pass_over_the_ratings_serves_all_months(spark, awkward, tmp_path, monkeypatch):
-    passes, batches = stop_at_call(monkeypatch, cell_store, "_write_by_month", 0), stop_at_call(monkeypatch, BatchTable, "add", 0)
+    passes = stop_at_call(monkeypatch, cell_store, "_write_by_month", 0)
+    batches = stop_at_call(monkeypatch, BatchTable, "add", 0)
     matrix.upsert_rating_cells(spark, awkward.path, str(tmp_path))
     assert len(passes) == 1 and len(batches) >= 6
     assert not [name for _, _, rows in batches for name in rows.inputFiles() if awkward.path in name]
@@ -96,7 +97,7 @@ def test_a_failing_configuration_stops_no_other_and_only_it_is_run_again(spark,
     assert len(runs) == 4 and runs[3][2] == runs[0][2]
 
 
-def test_a_configuration_that_cannot_be_packed_is_listed_and_all_pages_are_worked(spark, awkward, tmp_path, monkeypatch):
+def test_a_configuration_that_cannot_be_packed_holds_up_no_page(spark, awkward, tmp_path, monkeypatch):
     monkeypatch.setattr(selection, "CONFIGS_PER_PAGE", 2)
     configs = [(n, rank, 2, 1, 0.6, 0.1) for n, rank in enumerate([2**31 - 1, 2, None, 2, 0])]
     data = Tables.write(tmp_path / "data", {"ratings": awkward.rows("SELECT * FROM ratings"), "train_configs": configs})
