@@ -36,7 +36,7 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that reveal it, and recount ``n_chars``. Every row stays, as do null texts."""
+    """Replace personal data and the terms that reveal it, and recount ``n_chars``. All rows and null texts stay."""
     masked = sanitize(spread_for_parsing(docs))
     return masked.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else masked
 
