@@ -219,7 +219,7 @@ def _links_between_groups(
 def near_duplicates(
     documents: DataFrame, similarity: Similarity = Similarity(), block_size: int = SHINGLES_PER_BLOCK
 ) -> DataFrame:
-    """``(doc_id, n_shingles, component_id, kept)`` for every row: the smallest id that links reach, and if it is its own.
+    """``(doc_id, n_shingles, component_id, kept)`` for every row. A group is named by its smallest id, which stays.
 
     Words are runs between ASCII white space, with A to Z in lower case. A text with fewer words than a shingle has
     them all as its one shingle. A text that is null or has no word links with nothing. Nor does a row without an id,

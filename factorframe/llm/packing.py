@@ -177,7 +177,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble(placed: DataFrame) -> DataFrame:
-    """``(sequence_id, tokens, doc_ids, offsets)``: the sequences themselves, from placed pieces that have ``tokens``."""
+    """``(sequence_id, tokens, doc_ids, offsets)``: the sequences themselves, from placed pieces with ``tokens``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens")))
     return (
         placed.groupBy("sequence_id")

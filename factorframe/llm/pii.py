@@ -56,7 +56,7 @@ class Kind(NamedTuple):
     accepts: Callable[[Column], Column]
 
 
-# Possessive quantifiers and look-behinds change no match. They keep long runs from taking quadratic time or deep stacks.
+# Possessive quantifiers and look-behinds change no match. They spare long runs quadratic time and deep stacks.
 KINDS = (
     Kind(
         "email",
@@ -139,7 +139,8 @@ def _rewrite(text: Column, spans: Column, replace: Callable[[Column, Column], Co
         return F.concat_ws("", F.transform(ordered, piece), cut(F.element_at(covered, -1), F.length(text)))
 
     def in_order(ordered: Column) -> Column:
-        return let(scan(ordered["end"], F.greatest), lambda ends: _with_slices(text, lambda c: splice(c, ordered, ends)))
+        furthest_ends = scan(ordered["end"], F.greatest)
+        return let(furthest_ends, lambda covered: _with_slices(text, lambda cut: splice(cut, ordered, covered)))
 
     def longest_first(a: Column, b: Column) -> Column:
         return F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"])

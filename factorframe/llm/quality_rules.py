@@ -60,7 +60,8 @@ def _repeat_words(words: Column) -> Column:
 
         return F.filter(ordered, has_twin)["at"]
 
-    covered = F.flatten(F.transform(let(F.sort_array(windows), repeated_starts), lambda at: F.array(at, at + 1, at + 2)))
+    starts = let(F.sort_array(windows), repeated_starts)
+    covered = F.flatten(F.transform(starts, lambda at: F.array(at, at + 1, at + 2)))
     return F.when(n_windows > 1, F.size(F.array_distinct(covered))).otherwise(0)
 
 
@@ -100,7 +101,9 @@ def _breaks(rule: Rule, counts: Column) -> Column:
     return (value < F.lit(rule.at_least)) | (value > F.lit(rule.at_most))
 
 
-def quality_verdict(text: Column | str, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS) -> Column:
+def quality_verdict(
+    text: Column | str, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS
+) -> Column:
     """``text_counts`` with three more fields, as one expression that a filter can use.
 
     ``base_failed`` marks a text with fewer than 50 words, or more than half of them in repeated 3-word windows.

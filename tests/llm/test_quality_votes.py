@@ -56,5 +56,5 @@ def test_odd_rows_and_long_texts(spark, electorate):
 
 def test_empty_tables(spark, electorate):
     nobody = fit_electorate(documents_frame(spark, []), small_table(spark, [], LABELS))
-    assert [row.score for row in score_quality(documents_frame(spark, [(1, "a"), (2, "")]), nobody).collect()] == [0.5, 0]
+    assert dict(score_quality(documents_frame(spark, [(1, "a"), (2, "")]), nobody).collect()) == {1: 0.5, 2: 0}
     assert score_quality(documents_frame(spark, []), electorate).collect() == []

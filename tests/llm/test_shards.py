@@ -36,7 +36,8 @@ def test_every_row_comes_back_in_order(spark, written, library_ids):
 
 def test_any_zstandard_reader_gets_the_plain_ids(written, library_ids):
     files = sorted(written.glob("*.zst"))
-    reader = zstandard.ZstdDecompressor().stream_reader(b"".join(f.read_bytes() for f in files), read_across_frames=True)
+    joined = b"".join(file.read_bytes() for file in files)
+    reader = zstandard.ZstdDecompressor().stream_reader(joined, read_across_frames=True)
     assert len(files) > 3
     assert np.frombuffer(reader.read(), "<u2").tolist() == [n for _, text in ROWS for n in (*library_ids(text), 2)]
 
