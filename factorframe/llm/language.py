@@ -26,7 +26,7 @@ PASSAGE_CHARS = 200
 SEGMENT_BYTES = 2048
 # A few words alone would be stored uncompressed under every dictionary. This run makes their matches count.
 PADDING = bytes(48)
-COMPRESSION_LEVEL = 5
+COMPRESSION_LEVEL = 7
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ class _Compressors:
             COMPRESSION_LEVEL, source_size=SEGMENT_BYTES, dict_size=longest, min_match=4
         )
         for content in dictionaries.values():
-            dictionary = zstandard.ZstdCompressionDict(PADDING + content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+            dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             dictionary.precompute_compress(compression_params=options)
             self._compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=options))
 
