@@ -13,20 +13,23 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorframe.llm.batches import bucket_keys
-from factorframe.llm.tiles import compare_in_tiles
+from factorframe.llm.tiles import compare_tiles, deal_into_tiles
 from factorframe.plans.arrays import to_matrix, to_vectors
 from factorframe.plans.graphs import connect, smallest_reachable
 from factorframe.plans.joins import lookup
 from factorframe.plans.workspace import materialize
 
 VECTORS_PER_BLOCK = 1024
+OVERFULL_BLOCKS = 3
 # The width of a slot, in units of the largest distance that links.
 SLOT_WIDTH = 5.0
 FEWEST_HASHES = 4
+# A node, another that it reaches, and how many vectors these links add to its count.
+LINKS = "node bigint, other bigint, n_links bigint"
 USABLE = (
     "node IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x != 0)"
     " AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
@@ -77,11 +80,12 @@ def hash_vectors(vectors: pa.Array, tables: HashTables) -> np.ndarray:
 
 
 def _link_tile(least_cosine: float, tile: pa.Table, left: slice, right: slice) -> pa.Table:
-    """``(node, other, n_links)`` for the linked rows: a node that they reach, and how many vectors they gained."""
+    """``LINKS`` for the rows that link with rows outside their clique."""
     units = _unit_vectors(tile["vector"])
     close = units[left] @ units[right].T >= least_cosine
     ends = np.stack(np.nonzero(np.triu(close, 1) if left == right else close))
     ends[1] += right.start
+    ends = ends[:, pc.not_equal(*map(tile["clique"].take, ends)).fill_null(True).to_numpy()]
     # A pair counts in the first table in which it shares a bucket.
     for earlier in to_matrix(tile["earlier"], len(tile["earlier"][0])).T:
         ends = ends[:, earlier[ends[0]] != earlier[ends[1]]]
@@ -91,25 +95,44 @@ def _link_tile(least_cosine: float, tile: pa.Table, left: slice, right: slice) -
     return pa.table({"node": nodes, "other": others, "n_links": n_links}).filter(n_links > 0)
 
 
+def _cliques(distinct: DataFrame, entries: DataFrame, least_cosine: float, block_size: int) -> DataFrame:
+    """``(node, copies, clique)`` for the vectors within half the linking angle of a pivot of an overfull bucket.
+
+    By the triangle inequality all members of a clique are linked, so their pairs need no comparing.
+    """
+
+    def product(left: str, right: str) -> Column:
+        return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (a, b) -> a + b)")
+
+    buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.expr("min_by(node, xxhash64(node)) AS pivot"))
+    centres = distinct.selectExpr("node AS pivot", "label AS pivot_label", "vector AS centre")
+    pivots = materialize(buckets.where(F.col("size") > OVERFULL_BLOCKS * block_size).join(centres, "pivot"))
+    lengths = F.sqrt(product("vector", "vector")), F.sqrt(product("centre", "centre"))
+    in_range = lengths[0].between(1e-100, 1e100) & lengths[1].between(1e-100, 1e100)
+    near = product("vector", "centre") >= (math.cos(math.acos(least_cosine) / 2) + 1e-9) * lengths[0] * lengths[1]
+    offers = lookup(entries, pivots, "bucket", "inner").where(F.expr("label = pivot_label") & in_range & near)
+    return materialize(offers.groupBy("node", "copies").agg(F.expr("min_by(pivot, xxhash64(pivot)) AS clique")))
+
+
 def _links(distinct: DataFrame, tables: HashTables, least_cosine: float, block_size: int) -> DataFrame:
+    """``LINKS`` of distinct vectors ``(node, copies, label, vector)``."""
+
     @F.arrow_udf("array<bigint>")
     def buckets(vectors: pa.Array) -> pa.Array:
         return to_vectors(hash_vectors(vectors, tables))
 
+    def entries(rows: DataFrame) -> DataFrame:
+        in_table = "xxhash64(label, size(vector), key) AS bucket", "slice(keys, 1, table_no) AS earlier"
+        exploded = rows.selectExpr("*", "posexplode(keys) AS (table_no, key)")
+        return exploded.selectExpr(*rows.drop("keys").columns, *in_table)
+
     hashed = materialize(distinct.select("node", "copies", "label", "vector", buckets("vector").alias("keys")))
-    entries = hashed.selectExpr("*", "posexplode(keys) AS (table_no, key)").selectExpr(
-        "node", "copies", "label", "vector", "xxhash64(label, key) AS bucket", "slice(keys, 1, table_no) AS earlier"
-    )
-    crowded = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_size).alias("blocks")).where("blocks > 1")
-    blocks = F.coalesce("blocks", F.lit(1))
-    return compare_in_tiles(
-        lookup(entries, materialize(crowded), "bucket").withColumn("length", F.size("vector")),
-        ["bucket", "label", "length"],
-        F.pmod(F.xxhash64("node"), blocks),
-        blocks,
-        partial(_link_tile, least_cosine),
-        "node bigint, other bigint, n_links bigint",
-    )
+    cliques = _cliques(distinct, entries(hashed), least_cosine, block_size)
+    totals = materialize(cliques.groupBy("clique").agg(F.sum("copies").alias("total")))
+    within = lookup(cliques, totals, "clique").selectExpr("node", "clique AS other", "total - copies AS n_links")
+    marked = entries(hashed.join(cliques.drop("copies"), "node", "left"))
+    dealt = deal_into_tiles(marked, "bucket", "clique", F.lit(1), block_size).withColumn("length", F.size("vector"))
+    return within.union(compare_tiles(dealt, ["bucket", "label", "length"], partial(_link_tile, least_cosine), LINKS))
 
 
 def near_duplicate_vectors(
@@ -121,9 +144,11 @@ def near_duplicate_vectors(
     No pair below it is linked, and a pair right at it is missed with probability ``miss``, at any size of the table.
     ``n_links`` counts the vectors linked directly, and ``component_id`` is the smallest id that links reach.
 
-    Equal vectors travel as one, and a crowded bucket is compared in tiles of about ``block_size`` squared, which
-    return one row per vector. A row links with nothing and is kept if its id or label is null, or its vector is null,
-    empty, zero or has a null or non-finite value. Rows that share an id are one vector: their smallest usable one.
+    Equal vectors travel as one, and a crowd of near copies is counted as a clique. The rest of a bucket is compared in
+    tiles of about ``block_size`` squared, which return one row per vector. That size does not change the result.
+
+    A row links with nothing and is kept if its id or label is null, or its vector is null, empty, zero or has a null
+    or non-finite value. Rows that share an id are one vector: their smallest usable one.
     """
     if not 0 < least_cosine < 1 or not 0 < miss < 1:
         raise ValueError("least_cosine and miss must lie between 0 and 1")

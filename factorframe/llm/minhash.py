@@ -37,7 +37,7 @@ from factorframe.llm.batches import (
     to_lists,
     to_structs,
 )
-from factorframe.llm.tiles import compare_in_tiles
+from factorframe.llm.tiles import compare_tiles, deal_into_tiles
 from factorframe.plans.arrays import to_vectors
 from factorframe.plans.graphs import connect, smallest_reachable
 from factorframe.plans.joins import lookup
@@ -184,24 +184,6 @@ def _link_tile(similarity: Similarity, table: pa.Table, left: slice, right: slic
     return pa.table({"node": roots[roots != others], "other": others[roots != others]})
 
 
-def _links_within_clusters(sets: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
-    """Compare the rows of each ``cluster``, except those of its heaviest group with one another."""
-    weights = sets.groupBy("cluster", "root").agg(F.sum(F.size("shingles") + SHINGLES_PER_ROW).alias("weight"))
-    layouts = weights.groupBy("cluster").agg(
-        F.expr("max_by(root, struct(weight, root)) AS main"),
-        F.expr(f"ceil(max(weight) / {block_size}) AS main_blocks"),
-        F.expr(f"ceil((sum(weight) - max(weight)) / {block_size}) AS other_blocks"),
-    )
-    return compare_in_tiles(
-        lookup(sets, materialize(layouts.where("other_blocks > 0")), "cluster", "inner"),
-        ["cluster"],
-        F.expr("if(root = main, other_blocks + pmod(xxhash64(node), main_blocks), pmod(xxhash64(node), other_blocks))"),
-        F.expr("if(root = main, other_blocks, other_blocks + main_blocks)"),
-        partial(_link_tile, similarity),
-        "node bigint, other bigint",
-    )
-
-
 def _links_between_groups(
     members: DataFrame, sets: DataFrame, groups: DataFrame, similarity: Similarity, block_size: int
 ) -> DataFrame:
@@ -213,7 +195,8 @@ def _links_between_groups(
     # Buckets that share a member form a cluster, so that each set travels once and not once per band.
     clusters = connect(hopeful.selectExpr("node", "leader AS other")).toDF("node", "cluster")
     remaining = sets.join(_for_wide_rows(hopeful.select("node", "root").distinct().join(clusters, "node")), "node")
-    return _links_within_clusters(remaining, similarity, block_size)
+    dealt = deal_into_tiles(remaining, "cluster", "root", F.size("shingles") + SHINGLES_PER_ROW, block_size)
+    return compare_tiles(dealt, ["cluster"], partial(_link_tile, similarity), "node bigint, other bigint")
 
 
 def near_duplicates(

@@ -9,20 +9,42 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from factorframe.plans.joins import lookup
+from factorframe.plans.workspace import materialize
 
-def compare_in_tiles(
-    rows: DataFrame,
-    group: Sequence[str],
-    block: Column,
-    partners: Column,
-    compare: Callable[[pa.Table, slice, slice], pa.Table],
-    schema: str,
+
+def deal_into_tiles(rows: DataFrame, group: str, settled: str, weight: Column, block_size: int) -> DataFrame:
+    """Each row once for every tile ``(_low, _high)`` in which its ``_block`` meets another block, or itself.
+
+    A group heavier than ``block_size`` is dealt into blocks by a hash of ``node``. Rows with the same non-null value of
+    ``settled`` need not meet. The heaviest such part of a group gets blocks of its own, which meet only the others, so
+    it costs in proportion to its size and not to the square.
+    """
+    parts = rows.groupBy(group, F.col(settled).alias("part")).agg(F.sum(weight).alias("weight"))
+    groups = parts.groupBy(group).agg(
+        F.sum("weight").alias("total"), F.expr("max(if(part IS NULL, NULL, struct(weight, part))) AS heaviest")
+    )
+    crowded = groups.where(F.col("total") > block_size).selectExpr(
+        group,
+        "heaviest.part AS _main",
+        f"ceil(coalesce(heaviest.weight, 0) / {block_size}) AS _main_blocks",
+        f"ceil((total - coalesce(heaviest.weight, 0)) / {block_size}) AS _other_blocks",
+    )
+    is_main, draw = F.col(settled) == F.col("_main"), F.xxhash64("node")
+    main_blocks, other_blocks = F.coalesce("_main_blocks", F.lit(0)), F.coalesce("_other_blocks", F.lit(1))
+    block = F.when(is_main, other_blocks + F.pmod(draw, main_blocks)).otherwise(F.pmod(draw, other_blocks))
+    partner = F.explode(F.sequence(F.lit(0), other_blocks + F.when(is_main, 0).otherwise(main_blocks) - 1))
+    dealt = lookup(rows, materialize(crowded), group).where(other_blocks > 0)
+    dealt = dealt.select(*rows.columns, block.alias("_block"), partner.alias("_partner"))
+    return dealt.withColumns({"_low": F.least("_block", "_partner"), "_high": F.greatest("_block", "_partner")})
+
+
+def compare_tiles(
+    dealt: DataFrame, group: Sequence[str], compare: Callable[[pa.Table, slice, slice], pa.Table], schema: str
 ) -> DataFrame:
-    """Call ``compare(table, left, right)`` once for every pair of a group's blocks that must meet.
+    """Call ``compare(table, left, right)`` on every tile. Pairs of rows exist only inside that call.
 
-    A row lies in ``block`` and is sent to meet the blocks ``0 … partners - 1``. A task therefore holds two blocks at
-    a time, and pairs of rows exist only inside ``compare``. The slices say where the two blocks lie in the table;
-    they are equal where a block meets itself.
+    The slices say where the two blocks lie in the table. They are equal where a block meets itself.
     """
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
@@ -31,6 +53,4 @@ def compare_in_tiles(
         middle = int(np.searchsorted(table["_block"].to_numpy(), low, side="right"))
         return compare(table, slice(0, middle), slice(0 if low == high else middle, len(table)))
 
-    dealt = rows.withColumn("_block", block).withColumn("_partner", F.explode(F.sequence(F.lit(0), partners - 1)))
-    tiles = dealt.withColumns({"_low": F.least("_block", "_partner"), "_high": F.greatest("_block", "_partner")})
-    return tiles.groupBy(*group, "_low", "_high").applyInArrow(run, schema)
+    return dealt.groupBy(*group, "_low", "_high").applyInArrow(run, schema)

@@ -3,11 +3,12 @@ import math
 import numpy as np
 import pytest
 
-from factorframe.llm import jobs, jobs_sql
+from factorframe.llm import embeddings, jobs, jobs_sql
 from factorframe.llm.embeddings import hash_vectors, near_duplicate_vectors, plan_tables
 from factorframe.plans.arrays import to_vectors
 from factorframe.plans.workspace import small_table
 from tests.llm.support import as_bag, components, with_clashes
+from tests.support.frames import stop_at_call
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
@@ -16,7 +17,8 @@ def test_links_around_the_threshold_match_all_pairs(spark, large_table_plans):
     draw = np.random.default_rng(0)
     centres = draw.standard_normal((30, 24))
     vectors = centres[np.minimum(draw.integers(0, 45, 400), 29)] + draw.normal(0, 0.28, (400, 24))
-    vectors = np.vstack([vectors, vectors[[0] * 200], 3 * vectors[:5]])
+    crowd = centres[29] + draw.normal(0, 0.12, (300, 24))
+    vectors = np.vstack([vectors, crowd, vectors[[0] * 200], crowd[[0] * 9], 3 * vectors[:5]])
     labels = draw.integers(0, 2, len(vectors))
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = (units @ units.T >= 0.93) & (labels[:, None] == labels)
@@ -27,6 +29,16 @@ def test_links_around_the_threshold_match_all_pairs(spark, large_table_plans):
     assert as_bag(found) == as_bag((n, int(linked[n].sum()) - 1, root[n], root[n] == n) for n in root)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    draw = np.random.default_rng(2)
+    vectors = np.vstack([1 + draw.normal(0, 0.02, (6_000, 32)), draw.standard_normal((200, 32))])
+    tiles = stop_at_call(monkeypatch, embeddings, "compare_tiles", 0)
+    rows = small_table(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], SCHEMA)
+    found = near_duplicate_vectors(rows, 0.93, block_size=100)
+    assert as_bag(found.groupBy("n_links", "kept").count()) == [(0, True, 200), (5999, False, 5999), (5999, True, 1)]
+    assert tiles[0][0].count() < 1.5 * len(vectors) * plan_tables(0.93, 1e-5, len(vectors)).count
+
+
 @pytest.mark.parametrize("population", [100, 10**8])
 def test_tables_keep_their_recall_and_thin_out_large_tables(population):
     draw, tables = np.random.default_rng(1), plan_tables(0.93, 0.01, population)
