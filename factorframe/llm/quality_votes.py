@@ -116,7 +116,8 @@ def vote(electorate: Electorate, texts: pa.Array) -> pa.Array:
         cast = np.bincount(rows, weights, len(cosines))
         in_favour = np.bincount(rows, weights * electorate.labels[voters], len(cosines))
         np.divide(in_favour, cast, out=scores[start : start + step], where=cast > 0)
-    return pa.array(scores)
+    # A matrix product may round equal rows differently, and equal texts should score the same.
+    return pa.array(scores.round(9))
 
 
 def quality_score(text: Column | str, electorate: Electorate) -> Column:

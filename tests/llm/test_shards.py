@@ -7,6 +7,7 @@ import zstandard
 from pyspark.errors import AnalysisException, PythonException
 
 from factorframe.llm import jobs
+from factorframe.llm.__main__ import main
 from factorframe.llm.shards import read_catalog, read_shards, write_shards
 from factorframe.plans.workspace import small_table
 from tests.llm.support import ODD_ROWS, as_bag, by_id, documents_frame, prose
@@ -77,3 +78,10 @@ def test_an_empty_corpus_is_readable_and_never_overwritten(spark, tmp_path, toke
 def test_the_job_agrees_with_the_library(spark, corpus_dir, texts, library_ids):
     expected = [(*row[:3], zlib.crc32(row[3])) for row in in_order(texts.items(), library_ids, 2)]
     assert as_bag(jobs.token_shards(spark, corpus_dir)) == as_bag(expected)
+
+
+def test_the_command_line_leaves_the_files_and_the_report(spark, tmp_path):
+    documents_frame(spark, ODD_ROWS).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["token_shards", str(tmp_path), f"{tmp_path}/out"])
+    report = spark.read.parquet(f"{tmp_path}/out/result").drop("ids_crc32")
+    assert as_bag(report) == as_bag(read_shards(spark, f"{tmp_path}/out/tokens").drop("tokens")) != []
