@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from factorframe.llm.expressions import whole_text
 
 WHITE_SPACE = b" \t\n\v\f\r"
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ChunkFunction = Callable[[pa.Array], pa.Array]

@@ -193,5 +193,5 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
     """``(doc_id, ids, decoded)``: ``encode`` and then ``decode`` in one pass, which shows what a model gets to see."""
     prepare = partial(_round_tripper, _checked_definition(tokenizer_path))
-    both = map_texts("text", prepare, "ids array<int>, decoded string", chunk_bytes=2 << 20)
+    both = map_texts("text", prepare, "ids array<int>, decoded string")
     return documents.select("doc_id", both.alias("both")).select("doc_id", "both.*")

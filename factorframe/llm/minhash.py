@@ -224,7 +224,8 @@ def near_duplicates(
     shingles = map_texts("text", lambda: partial(_list_shingles, similarity.shingle_words), "array<bigint>")
     sets = materialize(texts.join(leaders, "node").distinct().select("node", "other", shingles.alias("shingles")))
     groups = connect(_links_to_leaders(sets, similarity))
-    further = _links_between_groups(members, sets.drop("other"), groups, similarity, block_size)
+    # Stored first, as two Python steps in one task would double the executors' Python workers for good.
+    further = materialize(_links_between_groups(members, sets.drop("other"), groups, similarity, block_size))
 
     roots = connect(copies.union(groups).union(further))
     return lookup(sketches.select("node", "n_shingles"), roots, "node").selectExpr(
