@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorframe.llm.batches import (
@@ -132,6 +132,12 @@ def _summarize(similarity: Similarity, texts: pa.Array) -> pa.StructArray:
     )
 
 
+def summary(text: Column | str, similarity: Similarity) -> Column:
+    """A struct with the size of a text's shingle set, a 128-bit ``fingerprint`` of it, and its bucket in each band."""
+    fields = "n_shingles bigint, fingerprint binary, buckets array<bigint>"
+    return map_texts(text, lambda: partial(_summarize, similarity), fields, SKETCH_CHUNK_BYTES)
+
+
 def _list_shingles(shingle_words: int, texts: pa.Array) -> pa.ListArray:
     sets = shingle_sets(texts, shingle_words)
     return to_lists(np.concatenate(sets).view(np.int64), bounds_of(list(map(len, sets))))
@@ -210,9 +216,7 @@ def near_duplicates(
     ``block_size`` bounds the shingles that a task holds and does not change the result.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("node"), "text")
-    summary = "n_shingles bigint, fingerprint binary, buckets array<bigint>"
-    summary = map_texts("text", lambda: partial(_summarize, similarity), summary, SKETCH_CHUNK_BYTES)
-    sketches = materialize(texts.select("node", summary.alias("summary")).select("node", "summary.*"))
+    sketches = materialize(texts.select("node", summary("text", similarity).alias("summary")).select("node", "summary.*"))
     usable = sketches.where("node IS NOT NULL AND n_shingles > 0")
 
     copies = _in_several(usable.select("fingerprint", "node"), "fingerprint", "node")

@@ -16,17 +16,19 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorframe.llm.batches import Words, bounds_of, map_texts, split_words, to_lists, to_structs
 from factorframe.llm.expressions import let
+from factorframe.llm.minhash import Similarity, summary
 from factorframe.llm.samples import labelled_sample
 from factorframe.plans.workspace import materialize, save_and_measure
 
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # A term is a stem of one of these lengths, or a whole word followed by a space.
 STEM_LENGTHS = range(3, 9)
+NEAR_COPIES = Similarity(shingle_words=3, band_rows=3, miss=0.005)
 FOLDS = 4
 COUNTS = [f"{kind}_{fold}" for fold in range(FOLDS) for kind in ("clean", "toxic")]
 # Ordinary words must cost something, or one segment would span any text.
@@ -145,6 +147,17 @@ def _segments(text: Column | str, lexicon: Lexicon) -> Column:
     return map_texts(text, partial(_Scanner, lexicon), SEGMENTS)
 
 
+def _without_near_copies(sample: DataFrame) -> DataFrame:
+    """The stored sample without the texts that share a sketch band with an earlier one of the same label.
+
+    Many near copies of one toxic text would make all its rare words look toxic.
+    """
+    buckets = sample.select("key", "label", F.explode(summary("text", NEAR_COPIES)["buckets"]).alias("bucket"))
+    placed = buckets.withColumn("first", F.min("key").over(Window.partitionBy("label", "bucket")))
+    later = materialize(placed.where("key > first").select("key").distinct())
+    return sample.join(F.broadcast(later), "key", "anti")
+
+
 def _candidate_terms(sample: DataFrame, settings: ToxicitySettings) -> tuple[pa.Table, np.ndarray]:
     """The ``COUNTS`` of the terms that lean toxic and of the frequent words under them, and those of all words."""
     sums = {name: F.sum(name).alias(name) for name in COUNTS}
@@ -209,7 +222,8 @@ def _fit_extremes(scores: np.ndarray, n_words: float, floor: float, cost: float)
     order of an ordinary word's cost.
     """
     level = float(np.median(scores)) if len(scores) else floor
-    excess = scores[scores >= level] - level
+    # The ceiling keeps a mislabelled document from flattening the law.
+    excess = np.minimum(scores[scores >= level] - level, level)
     decay = (len(excess) + 1) / (math.fsum(excess) + 1)
     rate_at_level = (len(excess) + 1) / (n_words + math.exp(floor) / cost)
     return math.log(rate_at_level) + decay * level, decay
@@ -233,11 +247,12 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from a bounded sample of labelled documents, as ``labelled_sample`` draws it.
 
-    A word counts once per document. Both calibrations use scores from lexicons that never saw the scored document.
-    Without examples of both kinds the lexicon is empty, and no text has a passage.
+    A word counts once per document, and near copies count as one. Both calibrations use scores from lexicons that
+    never saw the scored document. Without examples of both kinds the lexicon is empty, and no text has a passage.
     """
     sample = labelled_sample(documents, labels, label, settings.sample_size)
-    sample = materialize(sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS))))
+    sample = _without_near_copies(materialize(sample.withColumn("key", F.xxhash64("text"))))
+    sample = sample.withColumn("fold", F.pmod("key", F.lit(FOLDS)))
     candidates, totals = _candidate_terms(sample, settings)
     terms = candidates["term"].to_pylist()
     counts = np.column_stack([candidates[name].to_numpy() for name in COUNTS]).reshape(-1, FOLDS, 2)
@@ -248,7 +263,7 @@ def fit_toxicity(
 
     def scan_fold(fold: int) -> DataFrame:
         found = _segments("text", lexicon_without(fold)).alias("found")
-        scanned = sample.where(F.col("fold") == fold).select("label", F.xxhash64("text").alias("key"), found)
+        scanned = sample.where(F.col("fold") == fold).select("label", "key", found)
         return scanned.select("key", "label", "found.n_words", "found.segments.log_odds")
 
     scanned = reduce(DataFrame.union, map(scan_fold, range(FOLDS))).toArrow().sort_by("key")

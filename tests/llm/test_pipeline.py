@@ -13,13 +13,18 @@ def run_stages(spark, docs, corpus_dir):
     return results
 
 
-def test_each_stage_acts_on_its_own_planted_case(spark, corpus_dir, corpus, library_ids):
-    clean = corpus(
+@pytest.fixture(scope="module")
+def clean_texts(corpus):
+    found = corpus(
         """SELECT DISTINCT text FROM documents JOIN labels USING (doc_id)
         WHERE quality = 1 AND toxic = 0 AND lang = 'en' AND n_chars > 2000 AND NOT regexp_matches(text, '[0-9@]')
-        ORDER BY md5(text) LIMIT 4"""
+        ORDER BY md5(text)"""
     )
-    a, b, c, d = (text for (text,) in clean)
+    return [text for (text,) in found]
+
+
+def test_each_stage_acts_on_its_own_planted_case(spark, corpus_dir, clean_texts, library_ids):
+    a, b, c, d = clean_texts[:4]
     # The insults, the junk and the address are made up for the test.
     rows = [(1, a), (2, f"{b} idiot moron"), (3, c.replace(" ", "### ")), (4, f"{a} too"), (5, f"{d} jo@example.org")]
     docs = documents_frame(spark, [*rows, (1, a), (6, None)])
@@ -34,14 +39,21 @@ def test_each_stage_acts_on_its_own_planted_case(spark, corpus_dir, corpus, libr
 
 
 @pytest.mark.parametrize("name, n_rows", list(zip(dict(corpus_pipeline.STAGES), [7, 3, 6, 7, 7])))
-def test_every_stage_takes_odd_rows_and_empty_tables(spark, corpus_dir, texts, name, n_rows):
-    good = " ".join(max(texts.values(), key=lambda text: len(set(text.split()))).split()[:200])
+def test_every_stage_takes_odd_rows_and_empty_tables(spark, corpus_dir, clean_texts, name, n_rows):
+    good = clean_texts[0]
     rows = [*ODD_ROWS[:3], (None, good), (903, good), (903, good), (None, None)]
     stage = dict(corpus_pipeline.STAGES)[name]
     assert len(stage(spark, documents_frame(spark, rows), corpus_dir).collect()) == n_rows
     assert stage(spark, documents_frame(spark, []), corpus_dir).collect() == []
 
 
+def test_a_very_long_text_passes_through_whole(spark, corpus_dir, clean_texts, library_ids):
+    text = "\n".join(clean_texts)
+    *_, masked, packed = run_stages(spark, documents_frame(spark, [(1, text)]), corpus_dir).values()
+    assert masked.first().text == text and len(text) > 200_000
+    assert sum(row.length for row in packed.collect()) == len(library_ids(text)) + 1
+
+
 def test_run_packs_the_clean_documents_only(spark, corpus_dir, corpus):
     packed = {row.doc_id for row in corpus_pipeline.run(spark, corpus_dir).collect()}
     first_copies = {row.doc_id for row in jobs.minhash_dedup(spark, corpus_dir).where("kept").collect()}
