@@ -183,7 +183,7 @@ def revealing_terms(documents: DataFrame, disclosure: Disclosure = Disclosure())
 
     A term is generalised to its first letters if even that stem's most frequent word would stay below the threshold
     when it came with every mention of the entity. Otherwise it is removed. An entity that is in every document holds no
-    information. No entity is ever written out: working tables hold hashes and terms only.
+    information. The term counts are stored in the shared folder, which must be guarded like the corpus itself.
     """
     texts = _keyed(documents)
     mentions = texts.select("key", F.inline(let(F.col("text"), lambda t: _mentions(t, disclosure.context_chars))))
