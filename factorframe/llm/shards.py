@@ -17,18 +17,19 @@ import struct
 import uuid
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from factorframe import filesystem
-from factorframe.llm.batches import CHUNK_BYTES, bounds_of, map_texts, to_structs
+from factorframe.filesystem import create_in_task, literal, open_in_task, uri
+from factorframe.llm.batches import CHUNK_BYTES, bounds_of, chunks, once_per_worker
+from factorframe.llm.expressions import whole_text
 from factorframe.llm.tokenizing import DocumentEncoder, read_definition
 from factorframe.plans.running import running_sum
 from factorframe.plans.workspace import shuffle_width
@@ -40,9 +41,7 @@ SKIPPABLE, FOOTER, DIRECTORY, ENTRY_BYTES = "<II", "<IBI", "<III", 12
 SHARD_BYTES = 256 << 20
 SHARD_DOCUMENTS = 1 << 20
 MANIFEST = "file string, shard bigint, first_doc_id bigint, last_doc_id bigint, n_docs bigint, n_tokens bigint"
-CATALOG = (
-    "doc_id bigint, start bigint, n_tokens bigint, file string, position bigint, n_bytes bigint, checksum bigint"
-)
+CATALOG = "doc_id bigint, start bigint, n_tokens bigint, file string, position bigint, n_bytes bigint, checksum bigint"
 
 
 class CorruptShard(ValueError):
@@ -53,45 +52,44 @@ def _checksum(content: bytes) -> int:
     return xxhash.xxh64_intdigest(content) & 0xFFFFFFFF
 
 
-class _Framer:
-    """Turns each text into a compressed frame."""
+class Frame(NamedTuple):
+    """A document's compressed ids, with the size and the checksum of the plain ones."""
 
-    def __init__(self, definition: str, end_id: int, level: int):
-        self._encode = DocumentEncoder(definition, end_id)
-        self._width = 2 if self._encode.largest_id < 1 << 16 else 4
-        self._compressor = zstandard.ZstdCompressor(level)
+    doc_id: int | None
+    stored: bytes
+    plain_bytes: int
+    checksum: int
 
-    def __call__(self, texts: pa.Array) -> pa.StructArray:
-        ids, bounds = self._encode(texts)
-        plain = memoryview(ids.astype(f"<u{self._width}").tobytes())
-        contents = [plain[start:stop] for start, stop in itertools.pairwise((bounds * self._width).tolist())]
-        return to_structs(
-            frame=pa.array(list(map(self._compressor.compress, contents)), pa.binary()),
-            n_tokens=np.diff(bounds),
-            width=np.full(len(texts), self._width),
-            checksum=np.array(list(map(_checksum, contents)), np.int64),
-        )
+
+def _frames(batches: Iterator[pa.RecordBatch], encode: DocumentEncoder, width: int, level: int) -> Iterator[Frame]:
+    compressor = zstandard.ZstdCompressor(level)
+    for batch in batches:
+        doc_ids = iter(batch["doc_id"].to_pylist())
+        for ids, bounds in map(encode, chunks(batch["text"])):
+            for start, stop in itertools.pairwise(bounds):
+                plain = ids[start:stop].astype(f"<u{width}").tobytes()
+                yield Frame(next(doc_ids), compressor.compress(plain), len(plain), _checksum(plain))
 
 
 def _skippable(magic: int, content: bytes) -> bytes:
     return struct.pack(SKIPPABLE, magic, len(content)) + content
 
 
-def _fill_shard(stream: pa.NativeFile, frames: Iterator[dict], shard_bytes: int) -> dict:
+def _fill_shard(stream: pa.NativeFile, frames: Iterator[Frame], width: int, shard_bytes: int) -> dict:
     """Write frames until the shard is full, close it with its tables, and describe it for the manifest."""
-    doc_ids, entries, n_bytes, n_tokens = [], [], 0, 0
-    for row in frames:
-        n_bytes += stream.write(row["frame"])
-        n_tokens += row["n_tokens"]
-        doc_ids.append(row["doc_id"])
-        entries += len(row["frame"]), row["n_tokens"] * row["width"], row["checksum"]
+    doc_ids, entries, n_bytes = [], [], 0
+    for frame in frames:
+        n_bytes += stream.write(frame.stored)
+        doc_ids.append(frame.doc_id)
+        entries += len(frame.stored), frame.plain_bytes, frame.checksum
         if n_bytes >= shard_bytes or len(doc_ids) == SHARD_DOCUMENTS:
             break
     named = np.array([doc_id or 0 for doc_id in doc_ids], "<i8").tobytes()
-    header = struct.pack(DIRECTORY, row["width"], doc_ids.count(None), _checksum(named))
+    header = struct.pack(DIRECTORY, width, doc_ids.count(None), _checksum(named))
     entries += stream.write(_skippable(DIRECTORY_MAGIC, header + named)), 0, _checksum(b"")
     footer = struct.pack(FOOTER, len(doc_ids) + 1, HAS_CHECKSUMS, FOOTER_MAGIC)
     stream.write(_skippable(SEEK_TABLE_MAGIC, np.array(entries, "<u4").tobytes() + footer))
+    n_tokens = sum(entries[1::3]) // width
     return {"first_doc_id": doc_ids[0], "last_doc_id": doc_ids[-1], "n_docs": len(doc_ids), "n_tokens": n_tokens}
 
 
@@ -104,26 +102,22 @@ def write_shards(
     an id come first, and rows with the same id go by a hash of their text. No rows give a corpus without shards.
     The path must be on a file system that PyArrow can reach from the executors, and must not hold a corpus yet.
     """
-    folder = filesystem.uri(documents.sparkSession, path)
+    folder = uri(documents.sparkSession, path)
+    encoder = once_per_worker(partial(DocumentEncoder, read_definition(tokenizer_path), end_id))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(folder)
-        system.create_dir(root)
-        task = TaskContext.get().partitionId()
-        frames = (row for batch in batches for row in batch.to_pylist())
+        task, width = TaskContext.get().partitionId(), 2 if encoder().largest_id < 1 << 16 else 4
+        frames = _frames(batches, encoder(), width, level)
         for number, first in enumerate(frames):
             name = f"tokens-{task:06d}-{number:04d}-{uuid.uuid4().hex[:12]}.zst"
-            with system.open_output_stream(f"{root}/{name}", compression=None, buffer_size=1 << 20) as stream:
-                summary = _fill_shard(stream, itertools.chain([first], frames), shard_bytes)
+            with create_in_task(folder, name) as stream:
+                summary = _fill_shard(stream, itertools.chain([first], frames), width, shard_bytes)
             numbers = {"shard": task << 32 | number, **summary}
             yield pa.record_batch({"file": [name], **{key: pa.array([n], pa.int64()) for key, n in numbers.items()}})
 
-    prepare = partial(_Framer, read_definition(tokenizer_path), end_id, level)
-    framed = map_texts("text", prepare, "frame binary, n_tokens bigint, width bigint, checksum bigint")
     # Sorting comes first, as finding the range bounds would otherwise tokenize everything a second time.
     ordered = documents.select(F.col("doc_id").cast("bigint"), "text").orderBy("doc_id", F.xxhash64("text"))
-    frames = ordered.select("doc_id", framed.alias("framed")).select("doc_id", "framed.*")
-    frames.mapInArrow(write, MANIFEST).write.parquet(f"{path}/manifest")
+    ordered.withColumn("text", whole_text("text")).mapInArrow(write, MANIFEST).write.parquet(f"{path}/manifest")
 
 
 def _read_tables(file: pa.NativeFile, name: str) -> tuple[pa.Array, int, np.ndarray]:
@@ -148,12 +142,11 @@ def _read_tables(file: pa.NativeFile, name: str) -> tuple[pa.Array, int, np.ndar
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     """``CATALOG``: where each document lies, from the shards' tables alone. ``start`` counts the ids before it."""
-    folder = filesystem.uri(spark, path)
+    folder = uri(spark, path)
 
     def list_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(folder)
         for shard in (row for batch in batches for row in batch.to_pylist()):
-            with system.open_input_file(f"{root}/{shard['file']}") as file:
+            with open_in_task(folder, shard["file"]) as file:
                 doc_ids, width, entries = _read_tables(file, shard["file"])
             n_bytes, n_tokens = entries[:, 0], entries[:, 1] // width
             listed = {
@@ -167,7 +160,7 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
             }
             yield from pa.table(listed).to_batches(1 << 16)
 
-    manifest = spark.read.schema(MANIFEST).parquet(f"{filesystem.literal(path)}/manifest")
+    manifest = spark.read.schema(MANIFEST).parquet(f"{literal(path)}/manifest")
     shards = running_sum(manifest, [], ["shard"], "n_tokens", "through")
     return shards.repartition(shuffle_width(spark), "shard").mapInArrow(list_frames, CATALOG)
 
@@ -189,15 +182,14 @@ def read_shards(spark: SparkSession, path: str, wanted: DataFrame | None = None)
     ``tokens`` holds the ids as little-endian unsigned 32-bit integers. Only the frames of the returned documents are
     read, and each is checked against its checksum. Wanted ids that are null, unknown or repeated add nothing.
     """
-    folder = filesystem.uri(spark, path)
+    folder = uri(spark, path)
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(folder)
         decompressor = zstandard.ZstdDecompressor()
         for batch in batches:
             done = 0
             for (name, _), entries in itertools.groupby(batch.to_pylist(), lambda row: (row["file"], row["stretch"])):
-                with system.open_input_file(f"{root}/{name}") as file:
+                with open_in_task(folder, name) as file:
                     tokens = pa.array([_read_frame(file, entry, decompressor) for entry in entries], pa.binary())
                 described = batch.slice(done, len(tokens)).select(["doc_id", "start", "n_tokens"])
                 yield described.append_column("tokens", tokens)
