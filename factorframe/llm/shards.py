@@ -48,7 +48,7 @@ class CorruptShard(ValueError):
     """A shard is cut short, or a part of it does not match its checksum."""
 
 
-def _checksum(content: bytes) -> int:
+def _digest(content: bytes) -> int:
     return xxhash.xxh64_intdigest(content) & 0xFFFFFFFF
 
 
@@ -68,7 +68,7 @@ def _frames(batches: Iterator[pa.RecordBatch], encode: DocumentEncoder, width: i
         for ids, bounds in map(encode, chunks(batch["text"])):
             for start, stop in itertools.pairwise(bounds):
                 plain = ids[start:stop].astype(f"<u{width}").tobytes()
-                yield Frame(next(doc_ids), compressor.compress(plain), len(plain), _checksum(plain))
+                yield Frame(next(doc_ids), compressor.compress(plain), len(plain), _digest(plain))
 
 
 def _skippable(magic: int, content: bytes) -> bytes:
@@ -85,8 +85,8 @@ def _fill_shard(stream: pa.NativeFile, frames: Iterator[Frame], width: int, shar
         if n_bytes >= shard_bytes or len(doc_ids) == SHARD_DOCUMENTS:
             break
     named = np.array([doc_id or 0 for doc_id in doc_ids], "<i8").tobytes()
-    header = struct.pack(DIRECTORY, width, doc_ids.count(None), _checksum(named))
-    entries += stream.write(_skippable(DIRECTORY_MAGIC, header + named)), 0, _checksum(b"")
+    header = struct.pack(DIRECTORY, width, doc_ids.count(None), _digest(named))
+    entries += stream.write(_skippable(DIRECTORY_MAGIC, header + named)), 0, _digest(b"")
     footer = struct.pack(FOOTER, len(doc_ids) + 1, HAS_CHECKSUMS, FOOTER_MAGIC)
     stream.write(_skippable(SEEK_TABLE_MAGIC, np.array(entries, "<u4").tobytes() + footer))
     n_tokens = sum(entries[1::3]) // width
@@ -134,7 +134,7 @@ def _read_tables(file: pa.NativeFile, name: str) -> tuple[pa.Array, int, np.ndar
     directory = file.read_at(entries[-1, 0], entries[:-1, 0].sum())
     width, n_unnamed, checksum = struct.unpack_from(DIRECTORY, directory, skipped)
     named = directory[skipped + struct.calcsize(DIRECTORY) :]
-    if _checksum(named) != checksum:
+    if _digest(named) != checksum:
         raise CorruptShard(f"the document ids of {name} do not match their checksum")
     doc_ids = np.frombuffer(named, "<i8")
     return pa.array(doc_ids, mask=np.arange(len(doc_ids)) < n_unnamed), width, entries[:-1]
@@ -171,7 +171,7 @@ def _read_frame(file: pa.NativeFile, entry: dict, decompressor: zstandard.ZstdDe
         content = decompressor.decompress(file.read_at(entry["n_bytes"], entry["position"]))
     except zstandard.ZstdError as error:
         raise CorruptShard(problem) from error
-    if _checksum(content) != entry["checksum"]:
+    if _digest(content) != entry["checksum"]:
         raise CorruptShard(problem)
     return np.frombuffer(content, f"<u{len(content) // entry['n_tokens']}").astype("<u4").tobytes()
 
