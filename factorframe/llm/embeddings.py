@@ -2,6 +2,9 @@
 
 On unit vectors, a least cosine is a largest distance. A hash cuts a Gaussian projection into slots of equal width, a
 table joins several such hashes into a bucket, and vectors that share a bucket in any table are compared exactly.
+
+Sending every vector to all its buckets would shuffle the data once per table. So each is first represented there by
+32 bytes, the signs of further projections, and follows only to the buckets in which these show a possible partner.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorframe.llm.batches import bucket_keys
+from factorframe.llm.batches import bucket_keys, to_structs
 from factorframe.llm.tiles import compare_tiles, deal_into_tiles
 from factorframe.plans.arrays import to_matrix, to_vectors
 from factorframe.plans.graphs import connect, smallest_reachable
@@ -28,6 +31,11 @@ OVERFULL_BLOCKS = 3
 # The width of a slot, in units of the largest distance that links.
 SLOT_WIDTH = 5.0
 FEWEST_HASHES = 4
+SIGN_BITS = 256
+# The share of the allowed misses that the comparison of signs may cause. The rest is the tables'.
+SIGNS_SHARE = 0.01
+# Signs travel with their buckets in this many tables, in which nearly all close copies have met.
+TABLES_RECALLED = 2
 # A node, another that it reaches, and how many vectors these links add to its count.
 LINKS = "node bigint, other bigint, n_links bigint"
 USABLE = (
@@ -38,11 +46,15 @@ USABLE = (
 
 @dataclass(frozen=True)
 class HashTables:
-    """``count`` tables of ``hashes`` projections each, cut into slots of ``width``."""
+    """``count`` tables of ``hashes`` projections each, cut into slots of ``width``.
+
+    Vectors whose signs differ in more than ``most_flips`` places are taken to be apart.
+    """
 
     count: int
     hashes: int
     width: float
+    most_flips: int
     seed: int = 0
 
 
@@ -52,12 +64,23 @@ def collision_probability(distance: float, width: float) -> float:
     return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) * (1 - math.exp(-(ratio**2) / 2)) / ratio
 
 
+def most_flips(least_cosine: float, miss: float) -> int:
+    """The number of differing signs that two vectors at this cosine exceed with a probability of at most ``miss``."""
+    flip, tail = math.acos(least_cosine) / math.pi, 0.0
+    for flips in range(SIGN_BITS, 0, -1):
+        tail += math.comb(SIGN_BITS, flips) * flip**flips * (1 - flip) ** (SIGN_BITS - flips)
+        if tail > miss:
+            return flips
+    return 0
+
+
 def plan_tables(least_cosine: float, miss: float, population: int) -> HashTables:
     """Enough hashes to thin unrelated vectors out to a block per bucket, and enough tables to keep the recall."""
     radius = math.sqrt(2 - 2 * least_cosine)
     near, far = (collision_probability(distance, SLOT_WIDTH * radius) for distance in (radius, math.sqrt(2)))
     hashes = max(FEWEST_HASHES, math.ceil(math.log(VECTORS_PER_BLOCK / max(population, 1), far)))
-    return HashTables(math.ceil(math.log(miss) / math.log1p(-(near**hashes))), hashes, SLOT_WIDTH * radius)
+    count = math.ceil(math.log((1 - SIGNS_SHARE) * miss) / math.log1p(-(near**hashes)))
+    return HashTables(count, hashes, SLOT_WIDTH * radius, most_flips(least_cosine, SIGNS_SHARE * miss))
 
 
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -67,35 +90,80 @@ def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def hash_vectors(vectors: pa.Array, tables: HashTables) -> np.ndarray:
-    """Each vector's bucket in every table."""
+def _project(vectors: pa.Array, count: int, *seed: int) -> np.ndarray:
+    """The unit vectors along ``count`` Gaussian directions, which are the same for all vectors of one length."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    slots = np.empty((len(vectors), tables.count * tables.hashes), np.int64)
+    projected = np.empty((len(vectors), count))
     for length in np.unique(lengths):
-        draw = np.random.default_rng([tables.seed, length])
-        directions, shifts = draw.standard_normal((length, slots.shape[1])), draw.random(slots.shape[1])
-        projected = _unit_vectors(vectors.filter(lengths == length)) @ directions
-        slots[lengths == length] = np.floor(projected / tables.width + shifts)
-    return bucket_keys(slots, tables.hashes)
+        directions = np.random.default_rng([*seed, length]).standard_normal((length, count))
+        projected[lengths == length] = _unit_vectors(vectors.filter(lengths == length)) @ directions
+    return projected
 
 
-def _link_tile(least_cosine: float, tile: pa.Table, left: slice, right: slice) -> pa.Table:
-    """``LINKS`` for the rows that link with rows outside their clique."""
-    units = _unit_vectors(tile["vector"])
-    close = units[left] @ units[right].T >= least_cosine
+def hash_vectors(vectors: pa.Array, tables: HashTables) -> np.ndarray:
+    """Each vector's bucket in every table."""
+    projected = _project(vectors, tables.count * tables.hashes, tables.seed, 0)
+    shifts = np.random.default_rng(tables.seed).random(projected.shape[1])
+    return bucket_keys(np.floor(projected / tables.width + shifts).astype(np.int64), tables.hashes)
+
+
+def sign_bits(vectors: pa.Array, tables: HashTables) -> np.ndarray:
+    """The signs of ``SIGN_BITS`` projections of each vector, packed into 64-bit integers."""
+    return np.packbits(_project(vectors, SIGN_BITS, tables.seed, 1) > 0, axis=1).view(np.int64)
+
+
+def _with_hashes(vectors: DataFrame, tables: HashTables) -> DataFrame:
+    """Add ``buckets``, ``signs`` and the 128-bit fingerprint ``(digest, check)`` to ``(node, label, vector)``."""
+
+    @F.arrow_udf("keys array<bigint>, signs array<bigint>")
+    def hashes(values: pa.Array) -> pa.Array:
+        return to_structs(keys=to_vectors(hash_vectors(values, tables)), signs=to_vectors(sign_bits(values, tables)))
+
+    return vectors.withColumn("hashes", hashes("vector")).selectExpr(
+        *vectors.columns,
+        "transform(hashes.keys, key -> xxhash64(label, size(vector), key)) AS buckets",
+        "hashes.signs",
+        "xxhash64(label, vector) AS digest",
+        "xxhash64(1, label, vector) AS check",
+    )
+
+
+def _entries(rows: DataFrame) -> DataFrame:
+    """Each row once per table, with its ``bucket`` there and its buckets in the ``earlier`` tables."""
+    exploded = rows.selectExpr("*", "posexplode(buckets) AS (table_no, bucket)")
+    return exploded.withColumn("earlier", F.expr("slice(buckets, 1, table_no)")).drop("buckets", "table_no")
+
+
+def _new_pairs(close: np.ndarray, tile: pa.Table, left: slice, right: slice) -> np.ndarray:
+    """Both ends of the ``close`` pairs that neither lie in one clique nor have met in an earlier table."""
     ends = np.stack(np.nonzero(np.triu(close, 1) if left == right else close))
     ends[1] += right.start
     ends = ends[:, pc.not_equal(*map(tile["clique"].take, ends)).fill_null(True).to_numpy()]
-    # A pair counts in the first table in which it shares a bucket.
     for earlier in to_matrix(tile["earlier"], len(tile["earlier"][0])).T:
         ends = ends[:, earlier[ends[0]] != earlier[ends[1]]]
+    return ends
+
+
+def _screen_tile(tables: HashTables, tile: pa.Table, left: slice, right: slice) -> pa.Table:
+    """``(node, bucket)`` for the rows whose signs show a possible partner."""
+    words = to_matrix(tile["signs"], SIGN_BITS // 64).view(np.uint64).T.copy()
+    flips = sum(np.bitwise_count(word[left, None] ^ word[right]).astype(np.uint16) for word in words)
+    return tile.select(["node", "bucket"]).take(np.unique(_new_pairs(flips <= tables.most_flips, tile, left, right)))
+
+
+def _link_tile(least_cosine: float, tile: pa.Table, left: slice, right: slice) -> pa.Table:
+    """``LINKS`` for the rows that link with rows outside their clique. A pair counts in its first common table."""
+    units = _unit_vectors(tile["vector"])
+    ends = _new_pairs(units[left] @ units[right].T >= least_cosine, tile, left, right)
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     n_links = np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(tile)).astype(np.int64)
     others = nodes[smallest_reachable(len(tile), ends)]
     return pa.table({"node": nodes, "other": others, "n_links": n_links}).filter(n_links > 0)
 
 
-def _cliques(distinct: DataFrame, entries: DataFrame, least_cosine: float, block_size: int) -> DataFrame:
+def _cliques(
+    distinct: DataFrame, vectors: DataFrame, tables: HashTables, least_cosine: float, block_size: int
+) -> DataFrame:
     """``(node, copies, clique)`` for the vectors within half the linking angle of a pivot of an overfull bucket.
 
     By the triangle inequality all members of a clique are linked, so their pairs need no comparing.
@@ -104,34 +172,45 @@ def _cliques(distinct: DataFrame, entries: DataFrame, least_cosine: float, block
     def product(left: str, right: str) -> Column:
         return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (a, b) -> a + b)")
 
+    entries = _entries(distinct)
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.expr("min_by(node, xxhash64(node)) AS pivot"))
-    centres = distinct.selectExpr("node AS pivot", "label AS pivot_label", "vector AS centre")
-    pivots = materialize(buckets.where(F.col("size") > OVERFULL_BLOCKS * block_size).join(centres, "pivot"))
+    overfull = buckets.where(F.col("size") > OVERFULL_BLOCKS * block_size)
+    pivots = materialize(overfull.join(distinct.selectExpr("node AS pivot", "signs AS pivot_signs"), "pivot"))
+    flips = F.expr("aggregate(zip_with(signs, pivot_signs, (a, b) -> bit_count(a ^ b)), 0, (a, b) -> a + b)")
+    offers = lookup(entries, pivots, "bucket", "inner").where(flips <= tables.most_flips)
+    offers = materialize(offers.select("node", "copies", "pivot").distinct())
+
+    centres = materialize(vectors.toDF("pivot", "pivot_label", "centre").join(pivots, "pivot", "semi"))
     lengths = F.sqrt(product("vector", "vector")), F.sqrt(product("centre", "centre"))
     in_range = lengths[0].between(1e-100, 1e100) & lengths[1].between(1e-100, 1e100)
     near = product("vector", "centre") >= (math.cos(math.acos(least_cosine) / 2) + 1e-9) * lengths[0] * lengths[1]
-    offers = lookup(entries, pivots, "bucket", "inner").where(F.expr("label = pivot_label") & in_range & near)
-    return materialize(offers.groupBy("node", "copies").agg(F.expr("min_by(pivot, xxhash64(pivot)) AS clique")))
+    taken = lookup(offers.join(vectors, "node"), centres, "pivot", "inner", skewed_like=offers)
+    taken = taken.where(F.expr("label = pivot_label") & in_range & near)
+    return materialize(taken.groupBy("node", "copies").agg(F.expr("min_by(pivot, xxhash64(pivot)) AS clique")))
 
 
-def _links(distinct: DataFrame, tables: HashTables, least_cosine: float, block_size: int) -> DataFrame:
-    """``LINKS`` of distinct vectors ``(node, copies, label, vector)``."""
+def _promising_buckets(marked: DataFrame, tables: HashTables, block_size: int) -> DataFrame:
+    """``(node, promising)``: the buckets, at most one per table, in which a vector may find a new partner."""
+    recalled = F.slice("earlier", 1, TABLES_RECALLED).alias("earlier")
+    entries = _entries(marked).select("node", "clique", "signs", "bucket", recalled)
+    dealt = deal_into_tiles(entries, "bucket", "clique", F.lit(1), block_size)
+    passed = compare_tiles(dealt, ["bucket"], partial(_screen_tile, tables), "node bigint, bucket bigint")
+    return materialize(passed.groupBy("node").agg(F.collect_set("bucket").alias("promising")))
 
-    @F.arrow_udf("array<bigint>")
-    def buckets(vectors: pa.Array) -> pa.Array:
-        return to_vectors(hash_vectors(vectors, tables))
 
-    def entries(rows: DataFrame) -> DataFrame:
-        in_table = "xxhash64(label, size(vector), key) AS bucket", "slice(keys, 1, table_no) AS earlier"
-        exploded = rows.selectExpr("*", "posexplode(keys) AS (table_no, key)")
-        return exploded.selectExpr(*rows.drop("keys").columns, *in_table)
-
-    hashed = materialize(distinct.select("node", "copies", "label", "vector", buckets("vector").alias("keys")))
-    cliques = _cliques(distinct, entries(hashed), least_cosine, block_size)
+def _links(
+    distinct: DataFrame, vectors: DataFrame, tables: HashTables, least_cosine: float, block_size: int
+) -> DataFrame:
+    """``LINKS`` of distinct vectors ``(node, copies, buckets, signs)`` with the values ``(node, label, vector)``."""
+    cliques = _cliques(distinct, vectors, tables, least_cosine, block_size)
     totals = materialize(cliques.groupBy("clique").agg(F.sum("copies").alias("total")))
     within = lookup(cliques, totals, "clique").selectExpr("node", "clique AS other", "total - copies AS n_links")
-    marked = entries(hashed.join(cliques.drop("copies"), "node", "left"))
-    dealt = deal_into_tiles(marked, "bucket", "clique", F.lit(1), block_size).withColumn("length", F.size("vector"))
+
+    marked = distinct.join(cliques.drop("copies"), "node", "left")
+    hopeful = marked.drop("signs").join(_promising_buckets(marked, tables, block_size), "node")
+    entries = _entries(materialize(hopeful.join(vectors, "node"))).where("array_contains(promising, bucket)")
+    dealt = deal_into_tiles(entries.drop("promising"), "bucket", "clique", F.lit(1), block_size)
+    dealt = dealt.withColumn("length", F.size("vector"))
     return within.union(compare_tiles(dealt, ["bucket", "label", "length"], partial(_link_tile, least_cosine), LINKS))
 
 
@@ -153,19 +232,23 @@ def near_duplicate_vectors(
     if not 0 < least_cosine < 1 or not 0 < miss < 1:
         raise ValueError("least_cosine and miss must lie between 0 and 1")
     rows = embeddings.selectExpr("CAST(vec_id AS bigint) AS node", "label", "embedding AS vector")
-    usable = rows.where(USABLE).groupBy("node").agg(F.min(F.struct("label", "vector")).alias("own"))
-    usable = materialize(usable.selectExpr("node", "own.*", "xxhash64(own) AS digest", "xxhash64(1, own) AS check"))
-    distinct = usable.groupBy("digest", "check", "label", "vector")
-    distinct = materialize(distinct.agg(F.min("node").alias("node"), F.count("*").alias("copies")))
-
-    population = distinct.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    links = materialize(_links(distinct, plan_tables(least_cosine, miss, population), least_cosine, block_size))
+    usable = rows.where(USABLE)
+    by_label = usable.groupBy("label").agg(F.count_distinct(F.xxhash64("vector")).alias("population"))
+    tables = plan_tables(least_cosine, miss, by_label.agg(F.max("population")).first()[0] or 0)
+    one_per_id = usable.groupBy("node").agg(F.min(F.struct("label", "vector")).alias("own")).select("node", "own.*")
+    hashed = materialize(_with_hashes(one_per_id, tables))
+    first = F.min(F.struct("node", "buckets", "signs")).alias("first")
+    distinct = hashed.groupBy("digest", "check").agg(first, F.count("*").alias("copies"))
+    distinct = materialize(distinct.select("digest", "check", "copies", "first.*"))
+
+    vectors = hashed.select("node", "label", "vector")
+    links = materialize(_links(distinct.drop("digest", "check"), vectors, tables, least_cosine, block_size))
     by_value = (
         distinct.join(links.groupBy("node").agg(F.sum("n_links").alias("gained")), "node", "left")
         .join(connect(links.select("node", "other")), "node", "left")
         .selectExpr("digest", "check", "copies - 1 + coalesce(gained, 0) AS n_links", "coalesce(root, node) AS root")
     )
-    by_node = lookup(usable.select("node", "digest", "check"), materialize(by_value), "digest", also_on=["check"])
+    by_node = lookup(hashed.select("node", "digest", "check"), materialize(by_value), "digest", also_on=["check"])
     return lookup(rows.select("node"), by_node, "node").selectExpr(
         "node AS vec_id",
         "coalesce(n_links, 0) AS n_links",

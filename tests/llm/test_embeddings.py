@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from factorframe.llm import embeddings, jobs, jobs_sql
-from factorframe.llm.embeddings import hash_vectors, near_duplicate_vectors, plan_tables
+from factorframe.llm.embeddings import hash_vectors, near_duplicate_vectors, plan_tables, sign_bits
 from factorframe.plans.arrays import to_vectors
 from factorframe.plans.workspace import small_table
 from tests.llm.support import as_bag, components, with_clashes
@@ -36,7 +36,28 @@ def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, mo
     rows = small_table(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], SCHEMA)
     found = near_duplicate_vectors(rows, 0.93, block_size=100)
     assert as_bag(found.groupBy("n_links", "kept").count()) == [(0, True, 200), (5999, False, 5999), (5999, True, 1)]
-    assert tiles[0][0].count() < 1.5 * len(vectors) * plan_tables(0.93, 1e-5, len(vectors)).count
+    assert sum(call[0].count() for call in tiles) < 1.5 * len(vectors) * plan_tables(0.93, 1e-5, len(vectors)).count
+
+
+def test_only_vectors_with_a_possible_partner_travel_to_their_buckets(spark, monkeypatch):
+    draw = np.random.default_rng(3)
+    vectors = draw.standard_normal((2_000, 64))
+    vectors = np.vstack([vectors, vectors[:50] + draw.normal(0, 0.05, (50, 64))])
+    tiles = stop_at_call(monkeypatch, embeddings, "compare_tiles", 0)
+    rows = small_table(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], SCHEMA)
+    dropped = near_duplicate_vectors(rows, 0.93).where("NOT kept")
+    assert as_bag(dropped) == as_bag((2_000 + n, 1, n, False) for n in range(50))
+    screened, compared = (call[0] for call in tiles)
+    assert "vector" not in screened.columns and 100 <= compared.count() < 300
+
+
+def test_signs_lose_no_more_pairs_than_their_share():
+    draw, tables = np.random.default_rng(4), plan_tables(0.93, 0.1, 100)
+    own, aside = np.linalg.qr(draw.standard_normal((20_000, 64, 2)))[0].transpose(2, 0, 1)
+    near = 0.93 * own + math.sqrt(1 - 0.93**2) * aside
+    own, near, aside = (sign_bits(to_vectors(side), tables).view(np.uint64) for side in (own, near, aside))
+    assert (np.bitwise_count(own ^ near).sum(axis=1) > tables.most_flips).mean() < 2 * 0.1 * embeddings.SIGNS_SHARE
+    assert (np.bitwise_count(own ^ aside).sum(axis=1) > tables.most_flips).all()
 
 
 @pytest.mark.parametrize("population", [100, 10**8])
