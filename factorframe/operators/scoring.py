@@ -15,7 +15,8 @@ from factorframe.functions.vectors import dot, resized, squared_length
 from factorframe.model import AXIS, SIDES, Model
 from factorframe.operators.matrix import by_side, coalesce_cells
 from factorframe.plans.concurrency import run_together
-from factorframe.plans.joins import lookup, lookup_both_axes
+from factorframe.plans.joins import lookup_both_axes
+from factorframe.plans.sparse import join_in_place
 from factorframe.plans.workspace import save_and_measure
 
 
@@ -117,7 +118,7 @@ def error_curve(observed: DataFrame, snapshots: DataFrame) -> DataFrame:
         )
         for side in SIDES
     )
-    covered = lookup(lookup(cells, w, "row_id", "inner"), h, "col_id", "inner", skewed_like=cells, also_on=snapshot)
+    covered = join_in_place(cells, w, h, also_on=snapshot)
     sums = (
         covered.withColumn("error", F.col("rating_sum") - dot("w", "h", rank))
         .groupBy(*snapshot)

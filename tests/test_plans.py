@@ -13,7 +13,7 @@ from factorframe.plans import running
 from factorframe.plans.arrays import triangular_factor
 from factorframe.plans.concurrency import run_together
 from factorframe.plans.joins import lookup
-from factorframe.plans.sparse import SparseMatrix
+from factorframe.plans.sparse import SparseMatrix, join_in_place
 from factorframe.plans.workspace import Checkpoints, materialize, scratch_scope, shared_folder, small_table
 from tests.support.frames import factors_frame, plan_nodes
 from tests.support.tables import assert_same_rows
@@ -75,6 +75,16 @@ def test_a_loop_over_a_sparse_matrix_never_shuffles_its_cells(spark, large_table
         assert_same_rows(sums, cells.groupBy("col_id").agg(2 * F.sum("entry")))
 
 
+def test_cells_joined_with_many_snapshots_are_not_shuffled_again(spark, large_table_plans):
+    cells = spark.range(3_000).selectExpr("id div 2 AS row_id", "if(id % 2 = 0, 700, id % 300) AS col_id", "id")
+    by_row = spark.range(4_000).selectExpr("id div 3 AS row_id", "id % 3 AS epoch", "id AS of_row")
+    by_col = spark.range(1_500).selectExpr("id div 2 AS col_id", "id % 2 AS epoch", "id AS of_col")
+    joined = join_in_place(cells, by_row, by_col, ["epoch"])
+    steps = [node.split()[0] for node in plan_nodes(joined) if node.startswith(("SortMergeJoin", "Exchange"))]
+    assert steps[:3] == ["SortMergeJoin", "SortMergeJoin", "Exchange"] and fullest_task_share(joined) < 0.2
+    assert_same_rows(joined, cells.join(by_row, "row_id").join(by_col, ["col_id", "epoch"]))
+
+
 def test_the_triangular_factor_keeps_tiny_singular_values(spark):
     draw = np.random.default_rng(0)
     left, right = np.linalg.qr(draw.normal(size=(200, 3)))[0], np.linalg.qr(draw.normal(size=(3, 3)))[0]
