@@ -190,6 +190,22 @@ def _link_tile(similarity: Similarity, table: pa.Table, left: slice, right: slic
     return pa.table({"node": roots[roots != others], "other": others[roots != others]})
 
 
+def _meetings(hopeful: DataFrame, block_size: int) -> DataFrame:
+    """``(node, root, meeting)``, such that all nodes with a common ``leader`` have a meeting in common.
+
+    Buckets that share a member form a cluster. Where they overlap much the whole cluster meets, so that a set travels
+    once and not once per band. A long chain of buckets would then cost its square, so there each leader's nodes meet.
+    """
+    clusters = connect(hopeful.selectExpr("node", "leader AS other")).toDF("node", "cluster")
+    members = hopeful.join(clusters, "node")
+    sizes = members.groupingSets([["cluster"], ["cluster", "leader"]], "cluster", "leader")
+    sizes = sizes.agg(F.count_distinct("node").cast("double").alias("size"))
+    trips = F.col("size") * F.ceil(F.col("size") * SHINGLES_PER_ROW / block_size)
+    saved = sizes.groupBy("cluster").agg(F.sum(F.when(F.isnull("leader"), trips).otherwise(-trips)).alias("saved"))
+    chosen = lookup(members, materialize(saved.where("saved > 0")), "cluster", skewed_like=clusters)
+    return chosen.selectExpr("node", "root", "if(saved IS NULL, cluster, leader) AS meeting").distinct()
+
+
 def _links_between_groups(
     members: DataFrame, sets: DataFrame, groups: DataFrame, similarity: Similarity, block_size: int
 ) -> DataFrame:
@@ -198,11 +214,9 @@ def _links_between_groups(
     unsettled = materialize(_in_several(materialize(placed), "bucket", "root").drop("bucket").distinct())
     open_sets = sets.join(_for_wide_rows(unsettled.select("node", "root").distinct()), "node")
     hopeful = materialize(unsettled.join(_able_to_link(open_sets, similarity), "node", "semi"))
-    # Buckets that share a member form a cluster, so that each set travels once and not once per band.
-    clusters = connect(hopeful.selectExpr("node", "leader AS other")).toDF("node", "cluster")
-    remaining = sets.join(_for_wide_rows(hopeful.select("node", "root").distinct().join(clusters, "node")), "node")
-    dealt = deal_into_tiles(remaining, "cluster", "root", F.size("shingles") + SHINGLES_PER_ROW, block_size)
-    return compare_tiles(dealt, ["cluster"], partial(_link_tile, similarity), "node bigint, other bigint")
+    remaining = sets.join(_for_wide_rows(_meetings(hopeful, block_size)), "node")
+    dealt = deal_into_tiles(remaining, "meeting", "root", F.size("shingles") + SHINGLES_PER_ROW, block_size)
+    return compare_tiles(dealt, ["meeting"], partial(_link_tile, similarity), "node bigint, other bigint")
 
 
 def near_duplicates(
@@ -216,7 +230,8 @@ def near_duplicates(
     ``block_size`` bounds the shingles that a task holds and does not change the result.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("node"), "text")
-    sketches = materialize(texts.select("node", summary("text", similarity).alias("summary")).select("node", "summary.*"))
+    sketches = texts.select("node", summary("text", similarity).alias("summary"))
+    sketches = materialize(sketches.select("node", "summary.*"))
     usable = sketches.where("node IS NOT NULL AND n_shingles > 0")
 
     copies = _in_several(usable.select("fingerprint", "node"), "fingerprint", "node")
