@@ -4,7 +4,7 @@ Patterns find the protected entities: email addresses, IP addresses, card number
 not enough if a word next to them, such as a rare surname, points to the same entity. Following Sánchez and Batet
 (JASIST 2016), a term t *discloses* the share ``PMI(e, t) / IC(e)`` of the information in an entity e, where
 ``IC(e) = -ln p(e)`` and ``PMI(e, t) = ln(p(e | t) / p(e))``. The probabilities are counts of documents over the whole
-corpus, and e and t co-occur when t stands near a mention of e.
+corpus, and e and t co-occur when one document holds both, however far apart.
 """
 
 from __future__ import annotations
@@ -78,12 +78,10 @@ class Disclosure:
     Attributes:
         threshold: the share of the entity's information from which a term is sanitised.
         least_documents: in how many documents the two must co-occur. One meeting is no evidence of a tie.
-        context_chars: how far on either side of a mention terms are looked for.
     """
 
     threshold: float = 0.95
     least_documents: int = 2
-    context_chars: int = 80
 
 
 def _matches(text: Column, kind: str, pattern: str, substitute: Callable[[Column], Column]) -> Column:
@@ -152,25 +150,20 @@ def _blanked(text: Column, spans: Column) -> Column:
     return _rewrite(text, spans, lambda _, length: F.repeat(F.lit(" "), length))
 
 
-def _terms(text: Column) -> Column:
-    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), lambda term: F.lower(term)))
+def _terms(text: Column, spans: Column) -> Column:
+    """The distinct terms of the whole text outside the spans."""
+    found = F.regexp_extract_all(_blanked(text, spans), F.lit(TERM), 0)
+    return F.array_distinct(F.transform(found, lambda term: F.lower(term)))
 
 
-def _mentions(text: Column, reach: int) -> Column:
-    """For each mention of an entity: the entity's hash, and the terms that lie wholly within reach of it."""
-    margin = F.lit(" " * (reach + 1))
+def _entity(span: Column) -> Column:
+    spelled = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
+    return F.xxhash64(span["kind"], spelled)
 
-    def describe(cut: Callable[[Column, Column], Column], span: Column) -> Column:
-        before, after = (cut(start, start + reach + 1) for start in (span["start"], span["end"] + reach + 1))
-        context = F.regexp_replace(F.concat_ws(" ", before, after), rf"^{TERM}|{TERM}\z", "")
-        spelled = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(F.lower(span["value"]))
-        return F.struct(F.xxhash64(span["kind"], spelled).alias("entity"), _terms(context).alias("terms"))
 
-    def around(spans: Column) -> Column:
-        padded = F.concat(margin, _blanked(text, spans), margin)
-        return F.when(F.size(spans) > 0, _with_slices(padded, lambda c: F.transform(spans, lambda s: describe(c, s))))
-
-    return let(entity_spans(text), around)
+def _parsed(body: Callable[[Column, Column], Column]) -> Column:
+    """``body(text, its entity spans)`` for the column ``text``."""
+    return let(F.col("text"), lambda text: let(entity_spans(text), lambda spans: body(text, spans)))
 
 
 def _keyed(documents: DataFrame, *also: Column) -> DataFrame:
@@ -178,41 +171,73 @@ def _keyed(documents: DataFrame, *also: Column) -> DataFrame:
     return documents.select(F.xxhash64("doc_id", "text").alias("key"), whole_text("text").alias("text"), *also)
 
 
+def _holders(texts: DataFrame) -> DataFrame:
+    """``(key, entities, terms)`` for every row that has an entity."""
+
+    def describe(text: Column, spans: Column) -> Column:
+        entities = F.array_distinct(F.transform(spans, _entity)).alias("entities")
+        return F.when(F.size(spans) > 0, F.array(F.struct(entities, _terms(text, spans).alias("terms"))))
+
+    return texts.select("key", F.inline(_parsed(describe)))
+
+
+def _recurring_mentions(holders: DataFrame, least_documents: int, n_rows: int) -> DataFrame:
+    """``(entity, key, n_entity)`` for the entities that are in enough documents, but not in all.
+
+    Entities with the same set of documents are given away by the same terms, so one stands for them all. Otherwise
+    the copies of an address list would pair each of its addresses with each of its names.
+    """
+    held = holders.select("key", F.explode("entities").alias("entity"))
+    mentions = materialize(held.groupBy("key", "entity").agg(F.count("*").alias("repeats")))
+    entities = mentions.groupBy("entity").agg(
+        F.sum("repeats").alias("n_entity"), F.count("*").alias("n_keys"), F.bit_xor("key").alias("key_set")
+    )
+    entities = entities.where((F.col("n_keys") >= least_documents) & (F.col("n_entity") < n_rows))
+    leaders = entities.groupBy("key_set", "n_entity").agg(F.min("entity").alias("entity")).drop("key_set")
+    return lookup(mentions.drop("repeats"), materialize(leaders), "entity", "inner")
+
+
 def revealing_terms(documents: DataFrame, disclosure: Disclosure = Disclosure()) -> DataFrame:
-    """``(key, term, substitute)``: for each document, the terms that give away one of its entities.
+    """``(key, term, substitute)``: for each document, the terms anywhere in it that give away one of its entities.
 
     A term is generalised to its first letters if even that stem's most frequent word would stay below the threshold
     when it came with every mention of the entity. Otherwise it is removed. An entity that is in every document holds no
-    information. The term counts are stored in the shared folder, which must be guarded like the corpus itself.
+    information. A repeated row counts each time in the probabilities, but once towards ``least_documents``. The terms
+    and their counts are stored in the shared folder, which must be guarded like the corpus itself.
     """
     texts = _keyed(documents)
-    mentions = texts.select("key", F.inline(let(F.col("text"), lambda t: _mentions(t, disclosure.context_chars))))
-    mentions = materialize(mentions)
-    meetings = mentions.select("key", "entity", F.explode("terms").alias("term")).distinct()
-    ties = meetings.groupBy("entity", "term").agg(F.count("*").alias("n_both"))
-    ties = materialize(ties.where(F.col("n_both") >= disclosure.least_documents))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("key").alias("n_entity"))
-    entities = entities.where(F.col("n_entity") >= disclosure.least_documents)
-
     # The empty term is in every document, and so counts the documents in the same pass.
-    terms = texts.select(F.explode(F.array_append(_terms(F.col("text")), "")).alias("term"))
+    terms = texts.select(F.explode(F.array_append(_parsed(_terms), "")).alias("term"))
     terms, corpus = save_and_measure(terms.groupBy("term").agg(F.count("*").alias("n_term")), size=F.max("n_term"))
-    stem = F.substring("term", 1, STEM_CHARS)
-    stems = terms.groupBy(stem.alias("stem")).agg(F.max("n_term").alias("n_stem"))
-
-    counted = lookup(ties, entities, "entity", "inner")
-    counted = lookup(counted, terms, "term", skewed_like=ties).withColumn("stem", stem)
-    counted = lookup(counted, stems, "stem", skewed_like=ties.withColumn("stem", stem))
-    information = F.log(F.lit(corpus["size"] or 1) / F.col("n_entity"))
+    n_rows, least = corpus["size"] or 1, disclosure.least_documents
+    information = F.log(F.lit(n_rows) / F.col("n_entity"))
 
     def discloses(n_both: str, n_alone: str) -> Column:
         mutual = information + F.log(F.col(n_both) / F.greatest(n_both, n_alone))
-        return (information > 0) & (mutual >= disclosure.threshold * information)
+        return mutual >= disclosure.threshold * information
+
+    holders = materialize(_holders(texts))
+    mentions = materialize(_recurring_mentions(holders, least, n_rows))
+
+    # No tie is lost by leaving out a term that would stay below the threshold even if it came with every mention. That
+    # test is easiest to pass with a document's most frequent entity, so it thins the terms before any pair is formed.
+    could_disclose = discloses("n_entity", "n_term")
+    most_frequent = materialize(mentions.groupBy("key").agg(F.max("n_entity").alias("n_entity")))
+    held = lookup(holders.drop("entities"), most_frequent, "key", "inner")
+    held = held.select("key", "n_entity", F.explode("terms").alias("term"))
+    suspects = lookup(held, terms.where(F.col("n_term") >= least), "term", "inner").where(could_disclose)
+    meetings = lookup(materialize(suspects.drop("n_entity")), mentions, "key", "inner").where(could_disclose)
+    ties = meetings.groupBy("entity", "term", "n_entity", "n_term").agg(
+        F.count("*").alias("n_both"), F.count_distinct("key").alias("n_keys")
+    )
+    ties = materialize(ties.where((F.col("n_keys") >= least) & discloses("n_both", "n_term")))
 
+    stem = F.substring("term", 1, STEM_CHARS)
+    stems = terms.groupBy(stem.alias("stem")).agg(F.max("n_term").alias("n_stem"))
     safe_stem = (F.col("stem") != F.col("term")) & ~discloses("n_entity", "n_stem")
-    substitute = F.when(safe_stem, F.concat("stem", F.lit("…"))).otherwise("[TERM]")
-    risky = counted.where(discloses("n_both", "n_term")).select("entity", "term", substitute.alias("substitute"))
-    found = lookup(mentions.withColumn("term", F.explode("terms")), materialize(risky), ["entity", "term"], "inner")
+    substitute = F.when(safe_stem, F.concat("stem", F.lit("…"))).otherwise("[TERM]").alias("substitute")
+    risky = lookup(ties.withColumn("stem", stem), stems, "stem").select("entity", "term", substitute)
+    found = lookup(meetings, materialize(risky), ["entity", "term"], "inner")
     return found.groupBy("key", "term").agg(F.max_by("substitute", F.length("substitute")).alias("substitute"))
 
 

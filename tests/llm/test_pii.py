@@ -1,11 +1,15 @@
 """All addresses, numbers and names in this file are made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
+from collections import Counter
+
+import pytest
 
 from factorframe.llm import jobs
-from factorframe.llm.pii import find_personal_data, sanitize
+from factorframe.llm.pii import Disclosure, find_personal_data, revealing_terms, sanitize
 from tests.llm.support import ODD_ROWS, as_bag, by_id, documents_frame, prose
 from tests.support.frames import plan_nodes
 
@@ -62,12 +66,58 @@ def test_terms_that_point_to_an_entity_are_generalised_or_removed(spark, large_t
     rows += [(100 + n, f"{common} Hallorann Zyx jo@example.org{' ' * 99}😀 ZYX Faraway") for n in range(3)]
     rows += [(110, f"{common} Onlyonce 10.0.0.1")]
     found = by_id(find_personal_data(documents_frame(spark, rows)))
-    assert found[100].sanitized == f"{common} hal… [TERM] [EMAIL]{' ' * 99}😀 [TERM] Faraway"
-    assert [dict(rows)[100][span.start : span.end] for span in found[100].spans[1:]] == ["Hallorann", "Zyx", "ZYX"]
+    assert found[100].sanitized == f"{common} hal… [TERM] [EMAIL]{' ' * 99}😀 [TERM] [TERM]"
+    terms = [dict(rows)[100][span.start : span.end] for span in found[100].spans[1:]]
+    assert terms == ["Hallorann", "Zyx", "ZYX", "Faraway"]
     assert found[110].sanitized == f"{common} Onlyonce [IP]"
     assert all(found[n].sanitized == text and not found[n].spans for n, text in rows[:60])
 
 
+@pytest.mark.parametrize("n_near", [9, 5, 0])
+def test_a_term_is_sanitised_however_far_it_stands_from_the_entity(spark, n_near):
+    filler = prose(0, 500)
+    rows = [(n, filler) for n in range(60)]
+    rows += [(100 + n, f"Zyx jo@example.org {filler}") for n in range(n_near)]
+    rows += [(100 + n, f"Zyx {filler} jo@example.org") for n in range(n_near, 10)]
+    expected = [(n, text.replace("Zyx", "[TERM]").replace("jo@example.org", "[EMAIL]")) for n, text in rows]
+    assert as_bag(sanitize(documents_frame(spark, rows)).select("doc_id", "text")) == as_bag(expected)
+
+
+def test_repeated_rows_and_words_inside_entities_do_not_weaken_a_tie(spark):
+    rows = [(n, prose(n, 20)) for n in range(60)] + [(100, "zyx@example.org")]
+    rows += [(101, "Zyx zyx@example.org"), (102, "Zyx zyx@example.org"), (103, "Onlyonce 10.0.0.1")] * 2
+    found = by_id(find_personal_data(documents_frame(spark, rows)))
+    assert [found[n].sanitized for n in (100, 101, 103)] == ["[EMAIL]", "[TERM] [EMAIL]", "Onlyonce [IP]"]
+
+
+@pytest.mark.parametrize("disclosure", [Disclosure(), Disclosure(threshold=0.6, least_documents=3)])
+def test_terms_agree_with_a_count_of_all_pairs(spark, large_table_plans, disclosure):
+    draw, held = random.Random(0), []
+    for _ in range(300):
+        people = {int(80 * draw.random() ** 3) for _ in range(draw.randrange(3))}
+        words = {f"w{int(400 * draw.random() ** 3)}" for _ in range(30)}
+        names = {f"name{person}" for person in people if draw.random() < 0.7}
+        held.append(({f"{box}{person}@example.org" for person in people for box in "ab"}, words | names))
+    n_alone = Counter(item for emails, terms in held for item in emails | terms)
+    n_both = Counter((email, term) for emails, terms in held for email in emails for term in terms)
+
+    def reveals(email, term):
+        information, n = math.log(len(held) / n_alone[email]), n_both[email, term]
+        mutual = information + math.log(n / n_alone[term])
+        return n >= disclosure.least_documents and mutual >= disclosure.threshold * information
+
+    rows = [(n, " ".join(sorted(emails) + sorted(terms))) for n, (emails, terms) in enumerate(held)]
+    expected = {(n, t) for n, (emails, terms) in enumerate(held) for e in emails for t in terms if reveals(e, t)}
+    found = find_personal_data(documents_frame(spark, rows), disclosure).collect()
+    assert expected and {(row.doc_id, s.value) for row in found for s in row.spans if s.kind == "term"} == expected
+
+
+def test_copies_of_a_long_address_list_do_not_pair_every_entity_with_every_term(spark):
+    listing = "".join(f"name{n} u{n}@example.org\n" for n in range(20_000))
+    rows = [(1, listing), (2, f"{listing} again"), (3, prose(0))]
+    assert revealing_terms(documents_frame(spark, rows)).count() == 2 * 20_000
+
+
 def test_an_entity_that_is_everywhere_makes_no_term_risky(spark):
     found = sanitize(documents_frame(spark, [(n, "Ask Zyx at help@example.org") for n in range(30)]))
     assert {row.text for row in found.collect()} == {"Ask Zyx at [EMAIL]"}
