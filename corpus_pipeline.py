@@ -42,8 +42,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence. A null or empty text is a piece of just the end id."""
-    return jobs.packing_plan(spread_for_parsing(docs))
+    """Every piece of every row with its tokens and its place. A null or empty text is a piece of just the end id.
+
+    ``packing.assemble`` turns the result into one row per sequence, and needs nothing else.
+    """
+    return jobs.packed_pieces(spread_for_parsing(docs))
 
 
 STAGES = [

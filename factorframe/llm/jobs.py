@@ -57,10 +57,19 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality_votes.Electorat
     return quality_votes.fit_electorate(read(spark, data_dir, "documents"), labels)
 
 
+def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    pieces = packing.cut_pieces(documents, tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_END_ID, SEQUENCE_TOKENS)
+    return pieces.withColumn("ids_crc32", F.crc32("tokens"))
+
+
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of the documents with the checksum of its ids and its place in a sequence."""
-    pieces = packing.cut_pieces(documents, tokenizer_file(TOKENIZER, tokenizer_dir), SEQUENCE_END_ID, SEQUENCE_TOKENS)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"), SEQUENCE_TOKENS)
+    return packing.pack(_pieces(documents, tokenizer_dir).drop("tokens"), SEQUENCE_TOKENS)
+
+
+def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ``packing_plan`` with each piece's ``tokens``, from which ``packing.assemble`` builds the sequences."""
+    return packing.pack_with_tokens(_pieces(documents, tokenizer_dir), SEQUENCE_TOKENS)
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:

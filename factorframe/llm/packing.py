@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from factorframe.llm.batches import bounds_of, map_texts, owners_of, to_lists, to_structs
 from factorframe.llm.tokenizing import DocumentEncoder, read_definition
+from factorframe.plans.joins import lookup
 from factorframe.plans.workspace import materialize, shuffle_width, small_table
 
 PIECES = "array<struct<start: bigint, length: bigint, tokens: binary>>"
@@ -129,12 +130,13 @@ def _match(swept: DataFrame, capacity: int, shortest: int) -> DataFrame:
     )
 
 
-def pack(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int, handle: str | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, replacing any columns of those names.
 
     Sequences are numbered from 0 and filled from offset 0 without holes. Every row is placed once, repeats included,
     and the result depends on the rows alone, not on their order or partitioning. A length that is null or not between
     1 and ``capacity`` is an error. All columns travel through every superstep, so wide ones are best joined on later.
+    ``handle`` names a column for that join, which has no say in where a row goes.
     What reaches the application is one count per size and range.
     """
     spark, piece = pieces.sparkSession, F.struct("*")
@@ -144,7 +146,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         length.otherwise(F.raise_error(f"every length must be from 1 to {capacity}")).alias("size"),
         nothing.alias("sequence_id"),
         nothing.alias("offset"),
-        F.xxhash64(piece).alias("key"),
+        F.xxhash64(piece.dropFields(handle) if handle else piece).alias("key"),
         F.monotonically_increasing_id().alias("copy"),
         piece.alias("piece"),
     )
@@ -176,6 +178,16 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
         state, n_sequences = _match(swept, capacity, min(waiting)), n_sequences + n_new
 
 
+def pack_with_tokens(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Place the pieces as ``pack`` does without their ``tokens``, which wait in storage and are joined on at the end.
+
+    The join is on a row number, because document ids may be null or repeated.
+    """
+    stored = materialize(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
+    places = pack(stored.drop("tokens"), capacity, handle="_row").select("_row", "sequence_id", "offset")
+    return lookup(stored, places, "_row", "inner").drop("_row")
+
+
 def assemble(placed: DataFrame) -> DataFrame:
     """``(sequence_id, tokens, doc_ids, offsets)``: the sequences themselves, from placed pieces with ``tokens``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens")))

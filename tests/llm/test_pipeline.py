@@ -1,9 +1,12 @@
+import zlib
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
-from factorframe.llm import jobs
+from factorframe.llm import jobs, packing
 from factorframe.plans.workspace import materialize
-from tests.llm.support import ODD_ROWS, by_id, documents_frame
+from tests.llm.support import ODD_ROWS, as_bag, by_id, documents_frame, prose
 
 
 def run_stages(spark, docs, corpus_dir):
@@ -54,6 +57,27 @@ def test_a_very_long_text_passes_through_whole(spark, corpus_dir, clean_texts, l
     assert sum(row.length for row in packed.collect()) == len(library_ids(text)) + 1
 
 
+def test_every_placed_piece_has_its_own_tokens(spark, corpus_dir, library_ids, large_table_plans):
+    rows = [*ODD_ROWS, (None, "no id"), (None, "nor this"), (903, "other"), (1, prose(1, 3000))]
+    docs, size, expected = documents_frame(spark, rows), jobs.SEQUENCE_TOKENS, []
+    for doc_id, text in rows:
+        ids = [*library_ids(text), jobs.SEQUENCE_END_ID]
+        expected += [(doc_id, start, ids[start : start + size]) for start in range(0, len(ids), size)]
+    packed = corpus_pipeline.pack_sequences(spark, docs, corpus_dir)
+    found = [(row.doc_id, row.start, np.frombuffer(row.tokens, "<u4").tolist()) for row in packed.collect()]
+    assert as_bag(found) == as_bag(expected)
+    assert as_bag(packed.drop("tokens")) == as_bag(jobs.packing_plan(docs.repartition(3)))
+
+
+def test_the_sequences_can_be_built_from_the_result_alone(spark, corpus_dir):
+    packed = corpus_pipeline.run(spark, corpus_dir)
+    pieces, sequences = packed.collect(), by_id(packing.assemble(packed))
+    assert sum(len(row.tokens) for row in sequences.values()) == 4 * sum(piece.length for piece in pieces) > 0
+    for piece in pieces:
+        tokens = sequences[piece.sequence_id].tokens[4 * piece.offset : 4 * (piece.offset + piece.length)]
+        assert zlib.crc32(tokens) == piece.ids_crc32
+
+
 def test_run_packs_the_clean_documents_only(spark, corpus_dir, corpus):
     packed = {row.doc_id for row in corpus_pipeline.run(spark, corpus_dir).collect()}
     first_copies = {row.doc_id for row in jobs.minhash_dedup(spark, corpus_dir).where("kept").collect()}
