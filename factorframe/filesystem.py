@@ -28,6 +28,12 @@ def create_in_task(folder_uri: str, name: str) -> pa.NativeFile:
     return system.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20)
 
 
+def rename_in_task(folder_uri: str, name: str, final_name: str) -> None:
+    """Give a file of ``create_in_task`` its final name. All attempts at that name must have the same content."""
+    system, folder = fs.FileSystem.from_uri(folder_uri)
+    system.move(f"{folder}/{name}", f"{folder}/{final_name}")
+
+
 def open_in_task(folder_uri: str, name: str) -> pa.NativeFile:
     """A file that can be read at any position."""
     system, folder = fs.FileSystem.from_uri(folder_uri)
@@ -45,6 +51,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    return len(system.globStatus(location) or [])
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = _locate(spark, path)

@@ -3,8 +3,9 @@
 The W file has one line per row id and the H file one line per factor. Ids without a vector hold zeros. A file is a
 folder of parts with whole lines, which any text reader can take in name order.
 
-The text is first written beside its path, under ``<path>.versions``. Only when all of it is there do its parts change
-places with those of the export before, which are kept in that folder. Files from other tools are left where they are.
+Each folder is finished beside its path, under ``<path>.versions``. Then the old folders move there, where they are
+kept, and only after that do the new ones move into place. Wherever a run stops, any reader therefore finds the old
+model, the new model or a missing path. This takes a file system that renames a folder in one step, such as HDFS.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorframe import filesystem
-from factorframe.filesystem import create_in_task
+from factorframe.filesystem import create_in_task, rename_in_task
 from factorframe.functions.text import four_decimals
 from factorframe.model import SIDES, Model
 from factorframe.operators.factors import densify_factors
@@ -27,11 +28,8 @@ from factorframe.plans.concurrency import map_together
 from factorframe.sources.versions import PREFIX, Versions
 
 VALUES_PER_PIECE = 1_000_000
-# While this empty file lies among the parts, they are being exchanged.
-UNFINISHED = "_PUBLISHING"
-
-# The folder of a written version, and its parts in order.
-Written = tuple[str, list[str]]
+# Spark numbers its parts with five digits, so no more than these sort by name.
+MOST_PARTS = 100_000
 
 
 def as_exported(vector: str) -> Column:
@@ -39,32 +37,28 @@ def as_exported(vector: str) -> Column:
     return F.expr(f"transform({vector}, value -> try_cast({four_decimals('value')} AS double) + 0D)")
 
 
-def _name(path: str) -> str:
-    return path.rsplit("/", 1)[1]
-
-
-def _write_rows(dense: DataFrame, folder: str, size: int, rank: int, values_per_piece: int) -> list[str]:
-    lines_per_part = max(values_per_piece // rank, 1)
+def _write_rows(dense: DataFrame, folder: str, size: int, rank: int, values_per_piece: int) -> None:
+    lines_per_part = max(values_per_piece // rank, size // MOST_PARTS + 1)
     line = f"array_join(transform(features, value -> {four_decimals('value')}), ',')"
     lines = dense.selectExpr(f"int(id div {lines_per_part}) AS part", "id", f"{line} AS line")
     parts = lines.repartitionById(max(size - 1, 0) // lines_per_part + 1, "part")
     parts.sortWithinPartitions("id").select("line").write.option("maxRecordsPerFile", 0).text(folder)
-    written = filesystem.glob(dense.sparkSession, f"{filesystem.literal(folder)}/part-*")
-    return sorted(written, key=lambda path: int(_name(path).split("-")[1]))
 
 
-def _write_columns(dense: DataFrame, folder: str, size: int, rank: int, values_per_piece: int) -> list[str]:
+def _write_columns(dense: DataFrame, folder: str, size: int, rank: int, values_per_piece: int) -> None:
     """Each line is one part. Its pieces are formatted in parallel and streamed into the file, so no task holds it."""
     address = filesystem.uri(dense.sparkSession, folder)
 
     def write_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (piece for batch in batches for piece in batch.to_pylist())
         for factor, line in itertools.groupby(pieces, lambda piece: piece["factor"]):
-            name = f"line-{factor}-{uuid.uuid4().hex}"
-            with create_in_task(address, name) as stream:
+            # Readers skip hidden files, and so never see the line of an attempt that was cut short.
+            hidden = f".attempt-{uuid.uuid4().hex}"
+            with create_in_task(address, hidden) as stream:
                 for piece in line:
                     stream.write(piece["text"].encode() + (b"\n" if piece["last_id"] == size - 1 else b","))
-            yield pa.record_batch({"factor": [factor], "name": [name]})
+            rename_in_task(address, hidden, f"part-{factor:010d}.txt")
+            yield pa.record_batch({"factor": [factor]})
 
     values = dense.select("id", F.posexplode("features").alias("factor", "value"))
     fields = values.withColumn("field", F.expr(four_decimals("value")))
@@ -73,62 +67,58 @@ def _write_columns(dense: DataFrame, folder: str, size: int, rank: int, values_p
         F.expr("array_join(sort_array(collect_list(struct(id, field))).field, ',') AS text"),
     )
     in_order = pieces.repartitionById(rank, "factor").sortWithinPartitions("piece")
-    written = in_order.mapInArrow(write_lines, "factor bigint, name string").collect()
-    return [f"{folder}/{name}" for _, name in sorted(written)]
+    in_order.mapInArrow(write_lines, "factor bigint").collect()
+    filesystem.write_note(dense.sparkSession, f"{folder}/_SUCCESS", "")
 
 
 def require_exportable(spark: SparkSession, *paths: str) -> None:
-    """Fail if a plain file is in the way of an export. It was not written here, so it is not replaced either."""
+    """Fail if a path is named twice, or holds anything but an earlier export. Such data is not moved out of the way."""
+    if len({filesystem.uri(spark, path).rstrip("/") for path in paths}) < len(paths):
+        raise FileExistsError(f"W and H cannot both be exported to {paths[0]}")
     for path in paths:
         if filesystem.is_file(spark, path):
             raise FileExistsError(f"{path} is a plain file, but an export is a folder; choose another path")
+        visible, parts = (filesystem.count(spark, f"{filesystem.literal(path)}/{name}*") for name in ("[^._]", "part-"))
+        if visible > parts:
+            raise FileExistsError(f"{path} holds more than the parts of an export; choose another path")
 
 
-def _versions(spark: SparkSession, path: str) -> Versions:
-    return Versions(spark, f"{path.rstrip('/')}.versions")
+def _write_draft(factors: DataFrame, path: str, side: str, size: int, rank: int, values_per_piece: int) -> str:
+    folder = f"{path.rstrip('/')}.versions/draft-{uuid.uuid4().hex}"
+    write = {"w": _write_rows, "h": _write_columns}[side]
+    write(densify_factors(factors, size, rank), folder, size, rank, values_per_piece)
+    return folder
 
 
-def _write_version(factors: DataFrame, path: str, side: str, size: int, rank: int, values_per_piece: int) -> Written:
-    require_exportable(factors.sparkSession, path)
-    write = {"w": _write_rows, "h": _write_columns}[side]
-    with _versions(factors.sparkSession, path).writing() as draft:
-        parts = write(densify_factors(factors, size, rank), draft.path, size, rank, values_per_piece)
-    return draft.path, parts
-
-
-def _publish(spark: SparkSession, written: Mapping[str, Written]) -> None:
-    """Exchange the parts at every path. A part's name says to which version's folder it goes back."""
-    for path in written:
-        if not filesystem.exists(spark, f"{path}/{UNFINISHED}"):
-            filesystem.write_note(spark, f"{path}/{UNFINISHED}", "")
-    for path, (folder, parts) in written.items():
-        for earlier in filesystem.glob(spark, f"{filesystem.literal(path)}/part-*.{PREFIX}*.txt"):
-            version = _name(earlier).split(".")[1]
-            filesystem.rename(spark, earlier, f"{_versions(spark, path).root}/{version}/{_name(earlier)}")
-        for number, part in enumerate(parts):
-            filesystem.rename(spark, part, f"{path}/part-{number:010d}.{_name(folder)}.txt")
-    for path, (folder, _) in written.items():
-        filesystem.rename(spark, f"{path}/{UNFINISHED}", f"{folder}/_PUBLISHED")
+def _publish(spark: SparkSession, drafts: Mapping[str, str]) -> None:
+    """Put a finished folder at every path. No new folder appears while an old one is still in place."""
+    for path in drafts:
+        if filesystem.exists(spark, path):
+            kept = Versions(spark, f"{path.rstrip('/')}.versions")
+            filesystem.rename(spark, path, f"{kept.root}/{PREFIX}{kept.next_label()}")
+    for path, folder in drafts.items():
+        filesystem.rename(spark, folder, path)
 
 
 def write_factors(
     factors: DataFrame, path: str, side: str, size: int, rank: int, values_per_piece: int = VALUES_PER_PIECE
 ) -> None:
     """Export the vectors of the ids below ``size`` as a W or an H file. The piece size does not change the text."""
-    _publish(factors.sparkSession, {path: _write_version(factors, path, side, size, rank, values_per_piece)})
+    require_exportable(factors.sparkSession, path)
+    _publish(factors.sparkSession, {path: _write_draft(factors, path, side, size, rank, values_per_piece)})
 
 
 def export_model(model: Model, shape: Shape, w_path: str, h_path: str) -> None:
-    """Export both files. Neither path changes until the text of both is complete."""
+    """Export both files. Neither path changes until both are complete, and a new one never lies beside an old one."""
     spark, paths = model.w.sparkSession, {"w": w_path, "h": h_path}
+    require_exportable(spark, w_path, h_path)
 
-    def write(side: str) -> Written:
-        return _write_version(model.side(side), paths[side], side, shape.size(side), model.rank, VALUES_PER_PIECE)
+    def write(side: str) -> str:
+        return _write_draft(model.side(side), paths[side], side, shape.size(side), model.rank, VALUES_PER_PIECE)
 
     _publish(spark, dict(zip(paths.values(), map_together(spark, write, SIDES))))
 
 
 def are_complete(spark: SparkSession, *paths: str) -> bool:
-    """Whether all these model files are there, and none is being written by this library or by Spark."""
-    busy = (f"{path}/{name}" for path in paths for name in (UNFINISHED, "_temporary"))
-    return all(filesystem.exists(spark, path) for path in paths) and not any(filesystem.exists(spark, b) for b in busy)
+    """Whether all these model files are there, and none is still being written by a Spark job."""
+    return all(filesystem.exists(spark, path) and not filesystem.exists(spark, f"{path}/_temporary") for path in paths)
