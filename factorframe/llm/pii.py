@@ -150,10 +150,9 @@ def _blanked(text: Column, spans: Column) -> Column:
     return _rewrite(text, spans, lambda _, length: F.repeat(F.lit(" "), length))
 
 
-def _terms(text: Column, spans: Column) -> Column:
-    """The distinct terms of the whole text outside the spans."""
-    found = F.regexp_extract_all(_blanked(text, spans), F.lit(TERM), 0)
-    return F.array_distinct(F.transform(found, lambda term: F.lower(term)))
+def _terms(text: Column) -> Column:
+    """The distinct terms of the whole text."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), 0), lambda term: F.lower(term)))
 
 
 def _entity(span: Column) -> Column:
@@ -161,24 +160,34 @@ def _entity(span: Column) -> Column:
     return F.xxhash64(span["kind"], spelled)
 
 
-def _parsed(body: Callable[[Column, Column], Column]) -> Column:
-    """``body(text, its entity spans)`` for the column ``text``."""
-    return let(F.col("text"), lambda text: let(entity_spans(text), lambda spans: body(text, spans)))
-
-
 def _keyed(documents: DataFrame, *also: Column) -> DataFrame:
     """The key tells apart rows whose id is null or repeated, and spreads the copies of a text."""
     return documents.select(F.xxhash64("doc_id", "text").alias("key"), whole_text("text").alias("text"), *also)
 
 
 def _holders(texts: DataFrame) -> DataFrame:
-    """``(key, entities, terms)`` for every row that has an entity."""
+    """The stored rows that have an entity, with their ``spans``, the ``terms`` outside those, and a text ``digest``."""
+    found = let(let(F.col("text"), entity_spans), lambda spans: F.when(F.size(spans) > 0, F.array(spans)))
+    described = {"terms": _terms(_blanked(F.col("text"), F.col("spans"))), "digest": F.unhex(F.sha1("text"))}
+    return materialize(texts.withColumn("spans", F.explode(found)).withColumns(described))
+
+
+def _term_counts(texts: DataFrame, holders: DataFrame) -> DataFrame:
+    """``(term, n_term)``: the documents that have each term outside their entities. All of them have the empty term.
+
+    The corpus is counted as it stands and then corrected for the holders, which spares it a search for entities.
+    """
 
-    def describe(text: Column, spans: Column) -> Column:
-        entities = F.array_distinct(F.transform(spans, _entity)).alias("entities")
-        return F.when(F.size(spans) > 0, F.array(F.struct(entities, _terms(text, spans).alias("terms"))))
+    def changes(rows: DataFrame, terms: Column, by: int) -> DataFrame:
+        return rows.select(F.explode(terms).alias("term"), F.lit(by).alias("change"))
 
-    return texts.select("key", F.inline(_parsed(describe)))
+    as_it_stands = _terms(F.col("text"))
+    counted = (
+        changes(texts, F.array_append(as_it_stands, ""), 1)
+        .union(changes(holders, F.array_except(as_it_stands, "terms"), -1))
+        .union(changes(holders, F.array_except("terms", as_it_stands), 1))
+    )
+    return counted.groupBy("term").agg(F.sum("change").alias("n_term")).where("n_term > 0")
 
 
 def _recurring_mentions(holders: DataFrame, least_documents: int, n_rows: int) -> DataFrame:
@@ -187,7 +196,7 @@ def _recurring_mentions(holders: DataFrame, least_documents: int, n_rows: int) -
     Entities with the same set of documents are given away by the same terms, so one stands for them all. Otherwise
     the copies of an address list would pair each of its addresses with each of its names.
     """
-    held = holders.select("key", F.explode("entities").alias("entity"))
+    held = holders.select("key", F.explode(F.array_distinct(F.transform("spans", _entity))).alias("entity"))
     mentions = materialize(held.groupBy("key", "entity").agg(F.count("*").alias("repeats")))
     entities = mentions.groupBy("entity").agg(
         F.sum("repeats").alias("n_entity"), F.count("*").alias("n_keys"), F.bit_xor("key").alias("key_set")
@@ -202,13 +211,15 @@ def revealing_terms(documents: DataFrame, disclosure: Disclosure = Disclosure())
 
     A term is generalised to its first letters if even that stem's most frequent word would stay below the threshold
     when it came with every mention of the entity. Otherwise it is removed. An entity that is in every document holds no
-    information. A repeated row counts each time in the probabilities, but once towards ``least_documents``. The terms
-    and their counts are stored in the shared folder, which must be guarded like the corpus itself.
+    information. A repeated row counts each time in the probabilities, but once towards ``least_documents``. The texts
+    with an entity and all term counts are stored in the shared folder, which must be guarded like the corpus itself.
     """
     texts = _keyed(documents)
-    # The empty term is in every document, and so counts the documents in the same pass.
-    terms = texts.select(F.explode(F.array_append(_parsed(_terms), "")).alias("term"))
-    terms, corpus = save_and_measure(terms.groupBy("term").agg(F.count("*").alias("n_term")), size=F.max("n_term"))
+    return _revealing_terms(texts, _holders(texts), disclosure)
+
+
+def _revealing_terms(texts: DataFrame, holders: DataFrame, disclosure: Disclosure) -> DataFrame:
+    terms, corpus = save_and_measure(_term_counts(texts, holders), size=F.max("n_term"))
     n_rows, least = corpus["size"] or 1, disclosure.least_documents
     information = F.log(F.lit(n_rows) / F.col("n_entity"))
 
@@ -216,14 +227,13 @@ def revealing_terms(documents: DataFrame, disclosure: Disclosure = Disclosure())
         mutual = information + F.log(F.col(n_both) / F.greatest(n_both, n_alone))
         return mutual >= disclosure.threshold * information
 
-    holders = materialize(_holders(texts))
     mentions = materialize(_recurring_mentions(holders, least, n_rows))
 
     # No tie is lost by leaving out a term that would stay below the threshold even if it came with every mention. That
     # test is easiest to pass with a document's most frequent entity, so it thins the terms before any pair is formed.
     could_disclose = discloses("n_entity", "n_term")
     most_frequent = materialize(mentions.groupBy("key").agg(F.max("n_entity").alias("n_entity")))
-    held = lookup(holders.drop("entities"), most_frequent, "key", "inner")
+    held = lookup(holders.select("key", "terms"), most_frequent, "key", "inner")
     held = held.select("key", "n_entity", F.explode("terms").alias("term"))
     suspects = lookup(held, terms.where(F.col("n_term") >= least), "term", "inner").where(could_disclose)
     meetings = lookup(materialize(suspects.drop("n_entity")), mentions, "key", "inner").where(could_disclose)
@@ -241,21 +251,25 @@ def revealing_terms(documents: DataFrame, disclosure: Disclosure = Disclosure())
     return found.groupBy("key", "term").agg(F.max_by("substitute", F.length("substitute")).alias("substitute"))
 
 
-def _with_spans(documents: DataFrame, disclosure: Disclosure, carried: Column) -> DataFrame:
-    """``(carried, text, spans)`` for every row."""
-    entries = F.collect_list(F.struct("term", "substitute")).alias("entries")
-    by_document = materialize(revealing_terms(documents, disclosure).groupBy("key").agg(entries))
-
-    def add_terms(entities: Column) -> Column:
-        def find(blanked: Column, substitutes: Column) -> Column:
-            return _matches(blanked, "term", TERM, lambda value: substitutes[F.lower(value)])
+def _term_spans(holders: DataFrame, revealing: DataFrame) -> DataFrame:
+    """``(digest, term_spans)`` for each distinct text with a revealing term, by a join of its words with those terms."""
+    exposed = lookup(holders.drop("carried"), materialize(revealing.select("key").distinct()), "key", "semi")
+    one_copy = materialize(exposed.select("digest", "key", "text", "spans").dropDuplicates(["digest"]))
+    words = let(_blanked(F.col("text"), F.col("spans")), lambda blanked: _matches(blanked, "term", TERM, F.lower))
+    occurrences = one_copy.select("key", F.inline(words)).withColumnRenamed("substitute", "term")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "value", "substitute")))
+    by_key = occurrences.join(revealing.hint("merge"), ["key", "term"]).groupBy("key").agg(in_order.alias("term_spans"))
+    return materialize(by_key.join(one_copy.select("key", "digest"), "key").drop("key"))
 
-        terms = let(F.map_from_entries("entries"), lambda m: let(_blanked(text, entities), lambda b: find(b, m)))
-        return F.when(F.col("entries").isNull(), entities).otherwise(F.concat(entities, terms))
 
-    text = F.col("text")
-    joined = lookup(_keyed(documents, carried.alias("carried")), by_document, "key")
-    return joined.select("carried", "text", let(entity_spans(text), add_terms).alias("spans"))
+def _with_spans(documents: DataFrame, disclosure: Disclosure, carried: Column) -> DataFrame:
+    """``(carried, text, spans)`` for every row. A text without an entity is answered at the scan, and never moves."""
+    texts, none = _keyed(documents, carried.alias("carried")), F.array().cast(SPANS)
+    holders = _holders(texts)
+    term_spans = _term_spans(holders, materialize(_revealing_terms(texts, holders, disclosure)))
+    marked = lookup(holders, term_spans, "digest").withColumn("spans", F.concat("spans", F.coalesce("term_spans", none)))
+    plain = texts.where(F.size(let(F.col("text"), entity_spans)) == 0).withColumn("spans", none)
+    return marked.select("carried", "text", "spans").union(plain.select("carried", "text", "spans"))
 
 
 def _sanitized() -> Column:
@@ -267,7 +281,9 @@ def find_personal_data(documents: DataFrame, disclosure: Disclosure = Disclosure
 
     ``spans`` has the ``entity_spans`` and then, with the kind ``term``, every occurrence of the document's
     ``revealing_terms``. Positions are code points, with the end excluded. ``sanitized`` is the text with every span
-    replaced. A document without an entity has no spans and keeps its text, and a null text counts as empty.
+    replaced, and where spans overlap, the one that starts first and then the longest goes first. A document without an
+    entity has no spans and keeps its text, and a null text counts as empty. A text of any length is searched whole, in
+    time about proportional to it. Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     found = _with_spans(documents, disclosure, F.col("doc_id"))
     return found.select(F.col("carried").alias("doc_id"), "spans", _sanitized().alias("sanitized"))

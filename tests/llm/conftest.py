@@ -1,5 +1,7 @@
 """The delivered corpus and the tokenizer."""
 
+import os
+
 import duckdb
 import pytest
 from tokenizers import Tokenizer
@@ -29,8 +31,14 @@ def texts(corpus):
 
 
 @pytest.fixture(scope="session")
-def tokenizer_path():
-    return tokenizer_file(jobs.TOKENIZER)
+def tokenizer_dir():
+    """The folder of tokenizer files. Tests that need it are skipped without it."""
+    return os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
+
+
+@pytest.fixture(scope="session")
+def tokenizer_path(tokenizer_dir):
+    return tokenizer_file(jobs.TOKENIZER, tokenizer_dir)
 
 
 @pytest.fixture(scope="session")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +48,20 @@ def as_bag(rows) -> list[tuple]:
     return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=repr)
 
 
+@contextmanager
+def shuffle_writes(spark: SparkSession) -> Iterator[dict]:
+    """Gives a dict that afterwards holds the ``bytes`` which the block wrote to shuffles."""
+
+    def so_far() -> int:
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    written, before = {}, so_far()
+    yield written
+    written["bytes"] = so_far() - before
+
+
 def components(nodes, linked) -> dict:
     """Each node's smallest reachable node, from a test of all pairs."""
     root = {node: node for node in nodes}

@@ -10,7 +10,8 @@ import pytest
 
 from factorframe.llm import jobs
 from factorframe.llm.pii import Disclosure, find_personal_data, revealing_terms, sanitize
-from tests.llm.support import ODD_ROWS, as_bag, by_id, documents_frame, prose
+from factorframe.plans.workspace import write_table
+from tests.llm.support import ODD_ROWS, as_bag, by_id, documents_frame, prose, shuffle_writes
 from tests.support.frames import plan_nodes
 
 
@@ -112,10 +113,24 @@ def test_terms_agree_with_a_count_of_all_pairs(spark, large_table_plans, disclos
     assert expected and {(row.doc_id, s.value) for row in found for s in row.spans if s.kind == "term"} == expected
 
 
-def test_copies_of_a_long_address_list_do_not_pair_every_entity_with_every_term(spark):
+def test_copies_of_a_long_address_list_are_masked_without_pairing_all_entities_and_terms(spark):
     listing = "".join(f"name{n} u{n}@example.org\n" for n in range(20_000))
-    rows = [(1, listing), (2, f"{listing} again"), (3, prose(0))]
-    assert revealing_terms(documents_frame(spark, rows)).count() == 2 * 20_000
+    documents = documents_frame(spark, [(1, listing), (2, f"{listing} again"), (3, prose(0))])
+    assert revealing_terms(documents).count() == 2 * 20_000
+    assert by_id(sanitize(documents))[2].text == "[TERM] [EMAIL]\n" * 20_000 + " again"
+
+
+def test_no_text_without_an_entity_is_shuffled(spark, large_table_plans, tmp_path):
+    def shuffled_bytes(n_words):
+        draw, words = random.Random(0), prose(0, 200).split()
+        rows = [(n, " ".join(draw.choices(words, k=n_words))) for n in range(100)]
+        rows += [(100 + n, f"Zyx jo@example.org {n}") for n in range(3)]
+        documents = write_table(documents_frame(spark, rows), str(tmp_path / str(n_words)))
+        with shuffle_writes(spark) as written:
+            assert sanitize(documents).where("text LIKE '[TERM] [EMAIL]%'").count() == 3
+        return written["bytes"]
+
+    assert 0 < shuffled_bytes(20_000) < 1.1 * shuffled_bytes(2_000)
 
 
 def test_an_entity_that_is_everywhere_makes_no_term_risky(spark):
