@@ -23,6 +23,7 @@ from factorframe.llm.batches import Words, bounds_of, map_texts, split_words, to
 from factorframe.llm.expressions import let
 from factorframe.llm.minhash import Similarity, summary
 from factorframe.llm.samples import labelled_sample
+from factorframe.plans.joins import lookup
 from factorframe.plans.workspace import materialize, save_and_measure
 
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -41,8 +42,7 @@ class ToxicitySettings:
     """How the model is fitted.
 
     Attributes:
-        sample_size: the most labelled documents to learn from.
-        lexicon_size: the most toxic terms to keep. As many frequent words under toxic stems get a score of their own.
+        sample_size: the most labelled documents to learn from. Nothing else bounds the lexicon.
         prior_weight: the Dirichlet prior's pseudo-count.
         least_log_odds: how much likelier in toxic text a term must be.
         least_deviance: the likelihood-ratio statistic at which a term's counts are no longer put down to chance.
@@ -50,7 +50,6 @@ class ToxicitySettings:
     """
 
     sample_size: int = 50_000
-    lexicon_size: int = 50_000
     prior_weight: float = 2.0
     least_log_odds: float = 2.5
     least_deviance: float = 20.0
@@ -158,8 +157,29 @@ def _without_near_copies(sample: DataFrame) -> DataFrame:
     return sample.join(F.broadcast(later), "key", "anti")
 
 
+def _other_folds(fold: int | None) -> list[int]:
+    return [other for other in range(FOLDS) if other != fold]
+
+
+def _is_significant(folds: list[int], totals: np.ndarray, settings: ToxicitySettings) -> Column:
+    """Whether a term's ``COUNTS`` in these folds show it to be toxic enough, and by more than chance."""
+    share, weight = float(_toxic_share(totals[folds].sum(axis=0))), settings.prior_weight
+    clean, toxic = (F.expr(" + ".join(f"{kind}_{fold}" for fold in folds)) for kind in ("clean", "toxic"))
+
+    def misfit(count: Column, expected_share: float) -> Column:
+        return F.when(count > 0, count * F.log(count / (expected_share * (clean + toxic)))).otherwise(0)
+
+    deviance = 2 * (misfit(clean, 1 - share) + misfit(toxic, share))
+    log_odds = F.log((toxic / share + weight) / (clean / (1 - share) + weight))
+    return (deviance >= settings.least_deviance) & (log_odds >= settings.least_log_odds)
+
+
 def _candidate_terms(sample: DataFrame, settings: ToxicitySettings) -> tuple[pa.Table, np.ndarray]:
-    """The ``COUNTS`` of the terms that lean toxic and of the frequent words under them, and those of all words."""
+    """The terms that any lexicon needs, and the ``COUNTS`` of all words together.
+
+    These are all terms that are significant, in the whole sample or without one fold, and all words under them. Each
+    comes with its ``COUNTS`` and with those verdicts as ``without_<fold>``.
+    """
     sums = {name: F.sum(name).alias(name) for name in COUNTS}
     words = F.explode(F.array_distinct(map_texts("text", lambda: _list_words, "array<string>")))
     by_word = (
@@ -173,21 +193,22 @@ def _candidate_terms(sample: DataFrame, settings: ToxicitySettings) -> tuple[pa.
 
     stems = F.array("word", *(F.substring("word", 1, length) for length in STEM_LENGTHS))
     by_term = by_word.withColumn("term", F.explode(F.array_distinct(stems)))
-    toxic, seen = F.expr(" + ".join(COUNTS[1::2])), F.expr(" + ".join(COUNTS))
-    surprise = (toxic - share * seen) / F.sqrt(share * (1 - share) * seen)
-    leaning = by_term.groupBy("term").agg(*sums.values())
-    leaning = leaning.where((toxic > 2) & (toxic * (1 - share) > 2 * (seen - toxic) * share))
-    leaning = materialize(leaning.orderBy(surprise.desc(), "term").limit(settings.lexicon_size))
-    under = by_term.join(F.broadcast(leaning.select("term")), "term", "semi").select("word", *COUNTS).distinct()
-    under = under.orderBy(seen.desc(), "word").limit(settings.lexicon_size)
-    return leaning.union(under).toArrow(), totals
+    verdicts = {
+        f"without_{fold}": _is_significant(_other_folds(fold), totals, settings) for fold in (None, *range(FOLDS))
+    }
+    tested = by_term.groupBy("term").agg(*sums.values()).withColumns(verdicts)
+    significant = materialize(tested.where(" OR ".join(verdicts)))
+    under = lookup(by_term, significant.select("term"), "term", "semi").select("word", *COUNTS).withColumns(verdicts)
+    return significant.union(under).distinct().toArrow(), totals
 
 
 def _toxic_share(totals: np.ndarray) -> float:
     return (totals[1] + 1) / (totals.sum() + 2)
 
 
-def _estimate(terms: list[str], counts: np.ndarray, totals: np.ndarray, settings: ToxicitySettings) -> Lexicon:
+def _estimate(
+    terms: list[str], significant: np.ndarray, counts: np.ndarray, totals: np.ndarray, settings: ToxicitySettings
+) -> Lexicon:
     """A lexicon from ``(clean, toxic)`` counts. The prior is the whole sample, or for a word its toxic stem."""
     share, weight = _toxic_share(totals), settings.prior_weight
     seen, toxic = counts.sum(axis=1), counts[:, 1]
@@ -195,10 +216,7 @@ def _estimate(terms: list[str], counts: np.ndarray, totals: np.ndarray, settings
     def log_odds(toxic_share):
         return np.log(toxic_share / (1 - toxic_share) * (1 - share) / share)
 
-    expected = np.maximum(seen, 1)[:, None] * [1 - share, share]
-    deviance = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
     posterior = (toxic + weight * share) / (seen + weight)
-    significant = (deviance >= settings.least_deviance) & (log_odds(posterior) >= settings.least_log_odds)
     stems = {terms[at]: posterior[at] for at in np.flatnonzero(significant)}
 
     shares, covered = dict(stems), np.zeros(2)
@@ -258,8 +276,8 @@ def fit_toxicity(
     counts = np.column_stack([candidates[name].to_numpy() for name in COUNTS]).reshape(-1, FOLDS, 2)
 
     def lexicon_without(fold: int | None) -> Lexicon:
-        used = [other for other in range(FOLDS) if other != fold]
-        return _estimate(terms, counts[:, used].sum(axis=1), totals[used].sum(axis=0), settings)
+        used, significant = _other_folds(fold), candidates[f"without_{fold}"].to_numpy()
+        return _estimate(terms, significant, counts[:, used].sum(axis=1), totals[used].sum(axis=0), settings)
 
     def scan_fold(fold: int) -> DataFrame:
         found = _segments("text", lexicon_without(fold)).alias("found")
@@ -285,7 +303,8 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     ``passages`` lists every significant segment as ``(start, end, log_odds, surprise)``, in code points with the end
     excluded. ``surprise`` is minus the logarithm of how many such segments clean text of this length would have,
     ``evidence`` its sum over the passages, and ``score`` the probability of a toxic label given that evidence. Null
-    and empty texts have no passages, and the score of any text without one.
+    and empty texts have no passages, and the score of any text without one. A text of any length is scanned whole.
+    Of nested segments with equal scores the shortest counts, so equal neighbours stay separate passages.
     """
 
     def significant(found: Column) -> Column:
@@ -304,5 +323,8 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``(doc_id, score, evidence, passages)`` for every row, repeats and null ids included. See ``toxicity``."""
+    """``(doc_id, score, evidence, passages)`` for every row, repeats and null ids included. See ``toxicity``.
+
+    Other columns are ignored whatever their names, and an empty table gives no rows.
+    """
     return documents.select("doc_id", toxicity("text", model).alias("found")).select("doc_id", "found.*")

@@ -1,4 +1,8 @@
 import itertools
+import math
+import re
+import statistics
+from collections import Counter
 
 import pytest
 from hypothesis import given
@@ -6,7 +10,7 @@ from hypothesis import strategies as st
 
 from factorframe.llm import jobs
 from factorframe.llm.samples import labelled_sample
-from factorframe.llm.toxicity import fit_toxicity, maximal_segments, score_toxicity
+from factorframe.llm.toxicity import FOLDS, ToxicitySettings, fit_toxicity, maximal_segments, score_toxicity
 from factorframe.plans.workspace import small_table
 from tests.llm.support import ODD_ROWS, as_bag, by_id, documents_frame, prose, with_clashes
 
@@ -39,6 +43,102 @@ def test_the_scan_finds_all_maximal_segments(scores):
     assert [(hits[a], hits[b], total) for a, b, total in found] == by_recursion(scores, 0, len(scores))
 
 
+def words_of(text):
+    return re.findall(r"[^\W_]+", text.lower())
+
+
+def terms_of(word):
+    """From the shortest stem to the whole word."""
+    return [*(word[:length] for length in range(3, min(len(word), 8) + 1)), f"{word} "]
+
+
+def plain_lexicon(examples, settings):
+    """``(log-odds by term, background)`` from every term of ``(text, label)`` pairs, with nothing pruned."""
+    words = [Counter(word for text, own in examples if own == label for word in set(words_of(text))) for label in (0, 1)]
+    clean, toxic = (Counter(term for word in counts.elements() for term in terms_of(word)) for counts in words)
+    totals, weight = [counts.total() for counts in words], settings.prior_weight
+    share = (totals[1] + 1) / (sum(totals) + 2)
+
+    def log_odds(toxic_share):
+        return math.log(toxic_share / (1 - toxic_share)) - math.log(share / (1 - share))
+
+    stems = {}
+    for term, seen in (clean + toxic).items():
+        fits = ((clean[term], 1 - share), (toxic[term], share))
+        deviance = 2 * sum(count * math.log(count / (seen * part)) for count, part in fits if count)
+        posterior = (toxic[term] + weight * share) / (seen + weight)
+        if deviance >= settings.least_deviance and log_odds(posterior) >= settings.least_log_odds:
+            stems[term] = posterior
+    shares = dict(stems)
+    for word, seen in (words[0] + words[1]).items():
+        if priors := [stems[stem] for stem in terms_of(word)[:-1] if stem in stems]:
+            shares[f"{word} "] = (words[1][word] + weight * priors[-1] + share) / (seen + weight + 1)
+    covered = [sum(count for word, count in counts.items() if f"{word} " in shares) for counts in words]
+    left_clean, left_toxic = (1 - part / (total + 1) for part, total in zip(covered, totals))
+    background = min(math.log(left_toxic / left_clean), -0.01)
+    scores = {term: log_odds(own) for term, own in shares.items()}
+    return {term: score if score >= settings.least_log_odds else background for term, score in scores.items()}, background
+
+
+def plain_segments(text, lexicon):
+    log_odds, background = lexicon
+    listed = ([log_odds[term] for term in terms_of(word) if term in log_odds] for word in words_of(text))
+    scores = [found[-1] if found else background for found in listed]
+    return [total for _, _, total in by_recursion(scores, 0, len(scores))]
+
+
+def fit(spark, examples, settings):
+    documents = documents_frame(spark, [(n, text) for n, (text, _) in enumerate(examples)])
+    labels = small_table(spark, [(n, label) for n, (_, label) in enumerate(examples)], LABELS)
+    return documents, fit_toxicity(documents, labels, settings=settings)
+
+
+def test_a_very_large_lexicon_equals_a_fit_from_all_terms(spark, large_table_plans):
+    toxic = [(" ".join(f"grub{n}x{k}" for k in range(1500)), 1) for n in range(40)]
+    clean = [(f"{prose(n, 3000)} grub{n % 5}x7", 0) for n in range(700)]
+    _, model = fit(spark, toxic + clean, ToxicitySettings())
+    log_odds, background = plain_lexicon(toxic + clean, ToxicitySettings())
+    assert len(log_odds) > 60_000 and log_odds["grub1x7 "] == background < 0 < log_odds["grub1x8 "]
+    assert model.lexicon.log_odds == pytest.approx(log_odds) and model.lexicon.background == pytest.approx(background)
+
+
+def test_scores_equal_a_plain_version_from_text_to_score(spark):
+    def text(n):
+        insults = INSULTS[n % 3 :] if n % 8 == 0 else [INSULTS[n % 4]] * (n % 37 == 1)
+        return f"{prose(n, 12)} {' '.join(insults)} {prose(-n, 10)} {'snarg' * (n % 24 == 0)}"
+
+    examples, settings = [(text(n), int(n % 8 == 0)) for n in range(1, 300)], ToxicitySettings()
+    documents, model = fit(spark, examples, settings)
+    fold = dict(documents.selectExpr("text", f"pmod(xxhash64(text), {FOLDS})").collect())
+    blind = [plain_lexicon([pair for pair in examples if fold[pair[0]] != out], settings) for out in range(FOLDS)]
+    whole = plain_lexicon(examples, settings)
+
+    clean = [text for text, label in examples if not label]
+    by_chance = [score for text in clean for score in plain_segments(text, blind[fold[text]])]
+    level = statistics.median(by_chance)
+    excess = [min(score - level, level) for score in by_chance if score >= level]
+    decay = (len(excess) + 1) / (sum(excess) + 1)
+    rate = (len(excess) + 1) / (len(words_of(" ".join(clean))) + math.exp(settings.least_log_odds) / -whole[1])
+
+    def strength(text, lexicon):
+        scores, n_words = plain_segments(text, lexicon), len(words_of(text))
+        expected = [rate * n_words * math.exp(-decay * (score - level)) for score in scores]
+        return math.log1p(sum(-math.log(count) for count in expected if count <= settings.significance))
+
+    def probability(strength):
+        return 1 / (1 + math.exp(-intercept - slope * strength))
+
+    points, intercept, slope = [(strength(text, blind[fold[text]]), label) for text, label in examples], 0, 0
+    for _ in range(4000):
+        errors = [(x, label - probability(x)) for x, label in points]
+        intercept += 0.01 * (sum(error for _, error in errors) - 0.5 * (intercept + 3))
+        slope += 0.01 * (sum(x * error for x, error in errors) - 0.5 * (slope - 2))
+    found = by_id(score_toxicity(documents, model))
+    expected = [probability(strength(text, whole)) for text, _ in examples]
+    assert [found[n].score for n in range(len(examples))] == pytest.approx(expected, abs=1e-4)
+    assert len({round(score, 4) for score in expected}) > 5
+
+
 def test_held_out_accuracy(spark, corpus_dir, corpus):
     truth = dict(corpus("SELECT doc_id, toxic FROM labels"))
     rows = [row for row in jobs.toxic_passages(spark, corpus_dir).collect() if row.held_out and row.doc_id in truth]
