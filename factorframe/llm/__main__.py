@@ -19,6 +19,9 @@ JOBS = {
         jobs.bpe_round_trip,
         jobs.token_shards,
         jobs.best_fit_packing,
+        jobs.merkle_manifest,
+        jobs.token_counts,
+        jobs.periodic_runs,
     )
 }
 
@@ -32,7 +35,7 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
     builder = SparkSession.builder.appName(f"factorframe {args.job}").config("spark.ui.enabled", "false")
     job, spark = JOBS[args.job], SparkSession.getActiveSession() or builder.getOrCreate()
-    options = {"out_dir": args.out_dir} if job is jobs.token_shards else {}
+    options = {"out_dir": args.out_dir} if job in (jobs.token_shards, jobs.merkle_manifest) else {}
     job(spark, args.data_dir, **options).write.parquet(f"{args.out_dir}/result")
 
 

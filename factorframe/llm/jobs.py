@@ -1,7 +1,8 @@
 """Ready-made corpus jobs. Each applies one operator to a whole table of a data folder and reports on every row.
 
-The folder holds ``documents`` (doc_id, text, lang), ``labels`` (doc_id, quality, toxic) and ``embeddings``
-(vec_id, embedding, label). Classifiers learn from a fixed part of the labels, so that the rest can measure them.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic) and
+``embeddings`` (vec_id, embedding, label). Classifiers learn from a fixed part of the labels, so that the rest can
+measure them.
 """
 
 from __future__ import annotations
@@ -11,13 +12,18 @@ from pyspark.sql import functions as F
 
 from factorframe.llm import bpe, language, packing, pii, quality_votes, shards, toxicity
 from factorframe.llm.embeddings import near_duplicate_vectors
+from factorframe.llm.manifest import write_manifest
 from factorframe.llm.minhash import Similarity, near_duplicates
+from factorframe.llm.periodic_runs import collapse_runs
 from factorframe.llm.quality_rules import check_quality
+from factorframe.llm.token_counts import count_tokens
 from factorframe.llm.tokenizing import tokenizer_file
 from factorframe.plans.workspace import scratch_folder, spread_for_parsing
 from factorframe.sources.tables import table_path
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
 TOXIC_FROM = 0.5
 GOOD_FROM = 0.3
 NEAR_COPIES = Similarity(shingle_words=3, percent=85)
@@ -72,6 +78,31 @@ def packed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> Dat
     return packing.pack_with_tokens(_pieces(documents, tokenizer_dir), SEQUENCE_TOKENS)
 
 
+def audit_report(recorded: DataFrame, presented: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Write the manifest of the ``recorded`` documents, and report how each of the ``presented`` ones verifies.
+
+    Without ``out_dir`` the manifest is working data, which goes away with the application.
+    """
+    manifest = write_manifest(recorded, f"{out_dir or scratch_folder(recorded.sparkSession).path}/manifest")
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    return manifest.verify(presented).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def runs_report(documents: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its longest, and digests of all runs and of the collapsed text."""
+    lines = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"
+    return collapse_runs(documents).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "longest.*",
+        "1000 * longest.length div longest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+    )
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each document's language by compression, with dictionaries from two thirds of the documents."""
     dictionaries = language.fit_dictionaries(read(spark, data_dir, "documents").where(~_in_fold(3, 1)))
@@ -152,3 +183,19 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the vectors of one label that point almost the same way, and keep the first of each group."""
     return near_duplicate_vectors(read(spark, data_dir, "embeddings"), LEAST_COSINE)
+
+
+def merkle_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the Merkle manifest of the corpus, and verify every document against it as read back."""
+    documents = read(spark, data_dir, "documents")
+    return audit_report(documents, documents, out_dir)
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Count each document's bytes and SentencePiece tokens, and mark those that exceed a context of 4,096."""
+    return count_tokens(_texts(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir), CONTEXT_TOKENS)
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stretches of twelve words or more in which a document repeats itself back to back."""
+    return runs_report(_texts(spark, data_dir))
