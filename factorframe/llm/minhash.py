@@ -7,9 +7,11 @@ shingle sets. Only the connected groups matter, so the pairs of a bucket are nev
 2. Each document is compared with one leader of its buckets, which joins a group of near copies in linear time.
 3. A bucket that now lies within one group is settled. In the others, a document whose shingles mostly occur in no
    other group cannot link any further. That clears the buckets crowded by a shared passage, again in linear time.
-4. What remains is compared in bounded tiles.
+4. Buckets that are still crowded, as those of texts from one template are, are formed again from longer bands.
+5. The members of a bucket meet in bounded tiles as bitmaps of about three bits per shingle, which bound a pair's
+   similarity from above. Full sets travel only for the pairs that pass.
 
-No step discards a pair that shares a bucket and could join two groups.
+No step discards a pair that shares a bucket and could join two groups, but for those that step 4 hashes anew.
 """
 
 from __future__ import annotations
@@ -37,20 +39,27 @@ from factorframe.llm.batches import (
     to_lists,
     to_structs,
 )
+from factorframe.llm.crowds import MISS_RATIO, HashFamily, thin_out
 from factorframe.llm.tiles import compare_tiles, deal_into_tiles
 from factorframe.plans.arrays import to_vectors
 from factorframe.plans.graphs import connect, smallest_reachable
 from factorframe.plans.joins import lookup
-from factorframe.plans.workspace import materialize, save_and_measure
+from factorframe.plans.workspace import materialize, save_and_measure, shuffle_width
 
 # A sketch coordinate holds the number of the pass that filled it, above this many random bits.
 VALUE_BITS = 48
+LARGEST_SKETCH = (1 << (63 - VALUE_BITS)) - 1
 UNFILLED = np.iinfo(np.uint64).max
 SKETCH_CHUNK_BYTES = 1 << 20
 SHINGLES_PER_BLOCK = 400_000
 # Counting each document as this many more shingles also bounds the documents in a block.
 SHINGLES_PER_ROW = 600
-BROADCAST_IDS = 1_000_000
+# A block of bitmaps stands for this many blocks of sets.
+BITMAP_BLOCKS = 4
+WORD_PAIRS_PER_PASS = 1 << 18
+SMALL_BUCKETS_PER_BLOCK = 64
+# The most ids in a join's hash table, whether it is broadcast or built in each task.
+HASHED_IDS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -69,14 +78,18 @@ class Similarity:
     def __post_init__(self):
         if min(self.shingle_words, self.band_rows) < 1 or not 0 < self.percent <= 100 or not 0 < self.miss < 1:
             raise ValueError(f"out of range: {self}")
-        if 2 * self.bands * self.band_rows >= 1 << (64 - VALUE_BITS):
+        if self.bands * self.band_rows > LARGEST_SKETCH:
             raise ValueError("so low a threshold needs fewer band_rows")
 
     @property
     def bands(self) -> int:
         """How many bands a sketch has."""
-        agree = (self.percent / 100) ** self.band_rows
-        return 1 if agree == 1 else math.ceil(math.log(self.miss) / math.log1p(-agree))
+        return self.bands_of(self.band_rows, 0)
+
+    def bands_of(self, rows: int, attempt: int) -> int:
+        """How many bands of so many rows keep the recall of an attempt."""
+        agree = (self.percent / 100) ** rows
+        return 1 if agree == 1 else math.ceil(math.log(self.miss * MISS_RATIO**attempt) / math.log1p(-agree))
 
     def holds(self, common, size, other_size):
         """Whether sets of these sizes with ``common`` shingles are linked. Takes numbers, arrays or columns."""
@@ -144,9 +157,11 @@ def _list_shingles(shingle_words: int, texts: pa.Array) -> pa.ListArray:
 
 
 def _for_wide_rows(ids: DataFrame) -> DataFrame:
-    """Prepare a table of ids for a join that never sorts the other side, nor shuffles it if the ids are few."""
+    """Prepare a table of ids for a join that shuffles, or even sorts, the other side only if the ids are that many."""
     ids, measured = save_and_measure(ids, n_ids=F.count("*"))
-    return ids.hint("broadcast" if measured["n_ids"] <= BROADCAST_IDS else "shuffle_hash")
+    if measured["n_ids"] <= HASHED_IDS:
+        return ids.hint("broadcast")
+    return ids.hint("shuffle_hash" if measured["n_ids"] <= HASHED_IDS * shuffle_width(ids.sparkSession) else "merge")
 
 
 def _in_several(rows: DataFrame, key: str, holder: str) -> DataFrame:
@@ -206,15 +221,91 @@ def _meetings(hopeful: DataFrame, block_size: int) -> DataFrame:
     return chosen.selectExpr("node", "root", "if(saved IS NULL, cluster, leader) AS meeting").distinct()
 
 
+def _longer_bands(similarity: Similarity, sets: pa.Array, rows: int, attempt: int) -> np.ndarray:
+    reseeded = [scramble(own.values.to_numpy().view(np.uint64) + np.uint64(attempt)) for own in sets]
+    return bucket_keys(sketch(reseeded, rows * similarity.bands_of(rows, attempt)), rows)
+
+
+def _jaccard(own: str, other: str) -> Column:
+    return F.size(F.array_intersect(own, other)) / F.size(F.array_union(own, other))
+
+
+def bitmaps(sets: pa.Array) -> pa.Array:
+    """For each set, the parity of its shingles in each of 2 to 4 bins per shingle, in a power of two of 64-bit words.
+
+    Two sets differ in at least as many shingles as their bitmaps do in bits (Sandes, Teodoro and Melo, Inf. Syst. 2020).
+    """
+    sizes, shingles = pc.list_value_length(sets).to_numpy(), sets.flatten().to_numpy()
+    widths = 1 << np.ceil(np.log2(np.maximum(sizes / 32, 1))).astype(np.int64)
+    bounds, owners = bounds_of(widths), owners_of(bounds_of(sizes))
+    words = np.zeros(bounds[-1], np.int64)
+    np.bitwise_xor.at(words, bounds[owners] + (shingles >> 6) % widths[owners], 1 << (shingles & 63))
+    return to_lists(words, bounds)
+
+
+def _screen_tile(similarity: Similarity, table: pa.Table, left: slice, right: slice) -> pa.Table:
+    """``(node, root, leader)`` for the rows with a possible partner in another group, which then has the same leader."""
+    nodes, roots, sizes = (table[name].to_numpy().astype(np.int64) for name in ("node", "root", "size"))
+    widths, linked = pc.list_value_length(table["bitmap"]).to_numpy(), np.arange(len(table))
+    may_differ = sizes * (100 - similarity.percent) // (100 + similarity.percent)
+
+    def by_width(block: slice) -> list[np.ndarray]:
+        return [block.start + np.flatnonzero(widths[block] == width) for width in np.unique(widths[block])]
+
+    def folded(rows: np.ndarray, width: int) -> np.ndarray:
+        words = table["bitmap"].chunk(0).take(rows).flatten().to_numpy().view(np.uint64)
+        return np.bitwise_xor.reduce(words.reshape(len(rows), -1, width), axis=1).T.copy()
+
+    for ours, theirs in itertools.product(by_width(left), by_width(right)):
+        width = min(widths[ours[0]], widths[theirs[0]])
+        own, other = folded(ours, width), folded(theirs, width)
+        step = max(WORD_PAIRS_PER_PASS // other.size, 1)
+        for some in (slice(first, first + step) for first in range(0, len(ours), step)):
+            flips = np.bitwise_count(own[:, some, None] ^ other[:, None]).sum(axis=0, dtype=np.int32)
+            # The one makes up for rounding both shares down.
+            at, to = np.nonzero(flips <= may_differ[ours[some], None] + (may_differ[theirs] + 1))
+            ends = np.stack([ours[some][at], theirs[to]])
+            ends = linked[ends[:, (roots[ends[0]] != roots[ends[1]]) & (linked[ends[0]] != linked[ends[1]])]]
+            linked = smallest_reachable(len(table), ends)[linked] if ends.size else linked
+    leaders = nodes.copy()
+    np.minimum.at(leaders, linked, nodes)
+    return pa.table({"node": nodes, "root": roots, "leader": leaders[linked]}).filter(np.bincount(linked)[linked] > 1)
+
+
+def _screened(members: DataFrame, sets: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+    """``(node, root, leader)``, such that the members of a bucket have a leader in common if they could be linked."""
+    weight = (F.col("size") + SHINGLES_PER_ROW).alias("weight")
+    nodes = sets.groupBy("node").agg(F.min("root").alias("settled"), F.sum(weight).alias("weight"))
+    buckets = members.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+    items = materialize(nodes.join(buckets, "node").withColumn("length", F.lit(similarity.band_rows)))
+    family = HashFamily("shingles", similarity.bands_of, partial(_longer_bands, similarity), _jaccard, LARGEST_SKETCH)
+    entries = thin_out(items, sets, family, block_size).withColumn("bucket", F.explode("buckets")).drop("buckets")
+
+    # Buckets recur in many bands. Those with the same members meet as one, and small ones with the same first member.
+    is_small = f"sum(weight) <= {block_size // SMALL_BUCKETS_PER_BLOCK}"
+    meeting = F.expr(f"if({is_small}, min(node), bit_xor(xxhash64(node))) AS meeting")
+    buckets = entries.groupBy("bucket").agg(meeting, (F.min("part") != F.max("part")).alias("is_open"))
+    meetings = lookup(entries, materialize(buckets.where("is_open")), "bucket", "inner")
+    rows = meetings.select("node", "part", "meeting").distinct().join(sets.drop("shingles"), "node")
+    dealt = deal_into_tiles(materialize(rows), "meeting", "part", weight, block_size).drop("part")
+    screen = partial(_screen_tile, similarity)
+    return materialize(compare_tiles(dealt, ["meeting"], screen, "node bigint, root bigint, leader bigint").distinct())
+
+
 def _links_between_groups(
     members: DataFrame, sets: DataFrame, groups: DataFrame, similarity: Similarity, block_size: int
 ) -> DataFrame:
     """The links that are still missing between ``groups`` whose members share a bucket."""
     placed = members.join(groups, "node", "left").selectExpr("bucket", "node", "coalesce(root, node) AS root")
-    unsettled = materialize(_in_several(materialize(placed), "bucket", "root").drop("bucket").distinct())
+    unsettled = materialize(_in_several(materialize(placed), "bucket", "root").drop("leader"))
     open_sets = sets.join(_for_wide_rows(unsettled.select("node", "root").distinct()), "node")
-    hopeful = materialize(unsettled.join(_able_to_link(open_sets, similarity), "node", "semi"))
-    remaining = sets.join(_for_wide_rows(_meetings(hopeful, block_size)), "node")
+    hopeful = open_sets.join(_for_wide_rows(_able_to_link(open_sets, similarity)), "node", "semi")
+    described = {"size": F.size("shingles"), "bitmap": F.arrow_udf(bitmaps, "array<bigint>")("shingles")}
+    hopeful, found = save_and_measure(hopeful.withColumns(described), n_sets=F.count("*"))
+    if not found["n_sets"]:
+        return groups.limit(0)
+    screened = _screened(unsettled, hopeful, similarity, BITMAP_BLOCKS * block_size)
+    remaining = hopeful.select("node", "shingles").join(_for_wide_rows(_meetings(screened, block_size)), "node")
     dealt = deal_into_tiles(remaining, "meeting", "root", F.size("shingles") + SHINGLES_PER_ROW, block_size)
     return compare_tiles(dealt, ["meeting"], partial(_link_tile, similarity), "node bigint, other bigint")
 
@@ -227,7 +318,8 @@ def near_duplicates(
     Words are runs between ASCII white space, with A to Z in lower case. A text with fewer words than a shingle has
     them all as its one shingle. A text that is null or has no word links with nothing. Nor does a row without an id,
     whose component is null and which is kept. Rows that share an id are one document with the links of all of them.
-    ``block_size`` bounds the shingles that a task holds and does not change the result.
+    A pair exactly at the threshold is linked, and a text of any length counts in full. Other columns are ignored
+    whatever their names, and an empty table gives no rows. ``block_size`` bounds the shingles that a task holds.
     """
     texts = documents.select(F.col("doc_id").cast("bigint").alias("node"), "text")
     sketches = texts.select("node", summary("text", similarity).alias("summary"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import itertools
+from collections.abc import Callable, Iterator, Sequence
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from factorframe.plans.joins import lookup
-from factorframe.plans.workspace import materialize
+from factorframe.plans.workspace import materialize, shuffle_width
+
+TILES_PER_BATCH = 64
 
 
 def deal_into_tiles(rows: DataFrame, group: str, settled: str, weight: Column, block_size: int) -> DataFrame:
@@ -39,18 +43,42 @@ def deal_into_tiles(rows: DataFrame, group: str, settled: str, weight: Column, b
     return dealt.withColumns({"_low": F.least("_block", "_partner"), "_high": F.greatest("_block", "_partner")})
 
 
+def _tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The runs of two or more rows with the same ``_tile``."""
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+        tiles = batch["_tile"].to_numpy()
+        for start, stop in itertools.pairwise([0, *(np.flatnonzero(np.diff(tiles)) + 1).tolist(), len(tiles)]):
+            yield tiles[start], batch.slice(start, stop - start)
+
+    for _, run in itertools.groupby(itertools.chain.from_iterable(map(pieces, filter(len, batches))), itemgetter(0)):
+        parts = [part for _, part in run]
+        if sum(map(len, parts)) > 1:
+            yield pa.Table.from_batches(parts).combine_chunks()
+
+
 def compare_tiles(
     dealt: DataFrame, group: Sequence[str], compare: Callable[[pa.Table, slice, slice], pa.Table], schema: str
 ) -> DataFrame:
-    """Call ``compare(table, left, right)`` on every tile. Pairs of rows exist only inside that call.
+    """Call ``compare(table, left, right)`` on every tile that has a pair. Pairs of rows exist only inside that call.
 
-    The slices say where the two blocks lie in the table. They are equal where a block meets itself.
+    The slices say where the two blocks lie in the table. They are equal where a block meets itself. Most tiles are
+    tiny, so they reach Python sorted and in common batches, of which a task holds no more than one tile needs.
     """
 
-    def run(key: tuple, table: pa.Table) -> pa.Table:
-        low, high = key[-2].as_py(), key[-1].as_py()
-        table = table.sort_by("_block").combine_chunks()
-        middle = int(np.searchsorted(table["_block"].to_numpy(), low, side="right"))
-        return compare(table, slice(0, middle), slice(0 if low == high else middle, len(table)))
+    def results(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for table in _tiles(batches):
+            low, high = table["_low"][0].as_py(), table["_high"][0].as_py()
+            middle = int(np.searchsorted(table["_block"].to_numpy(), low, side="right"))
+            if low == high or 0 < middle < len(table):
+                yield compare(table, slice(0, middle), slice(0 if low == high else middle, len(table)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = filter(len, results(batches))
+        while some := list(itertools.islice(found, TILES_PER_BATCH)):
+            yield from pa.concat_tables(some).combine_chunks().to_batches()
 
-    return dealt.groupBy(*group, "_low", "_high").applyInArrow(run, schema)
+    # The width is stated because a tile's work grows faster than its bytes, by which Spark would merge the tasks.
+    tile = [*group, "_low", "_high"]
+    in_order = dealt.repartition(shuffle_width(dealt.sparkSession), *tile).sortWithinPartitions(*tile, "_block")
+    return in_order.withColumn("_tile", F.xxhash64(*tile)).mapInArrow(run, schema)
