@@ -15,21 +15,23 @@ more than its own range or a single depth.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from factorframe.filesystem import open_in_task, uri
 from factorframe.llm.batches import bounds_of, map_texts, owners_of, to_lists, to_structs
 from factorframe.llm.tokenizing import DocumentEncoder, read_definition
-from factorframe.plans.joins import lookup
-from factorframe.plans.workspace import materialize, shuffle_width, small_table
+from factorframe.plans.workspace import materialize, scratch_folder, shuffle_width, small_table, write_table
 
 PIECES = "array<struct<start: bigint, length: bigint, tokens: binary>>"
 SEQUENCES_PER_TASK = 1 << 16
+PIECES_PER_BATCH = 256
 
 
 class _Cutter:
@@ -134,9 +136,10 @@ def pack(pieces: DataFrame, capacity: int, handle: str | None = None) -> DataFra
     """Add ``sequence_id`` and ``offset`` to rows with a ``length``, replacing any columns of those names.
 
     Sequences are numbered from 0 and filled from offset 0 without holes. Every row is placed once, repeats included,
-    and the result depends on the rows alone, not on their order or partitioning. A length that is null or not between
-    1 and ``capacity`` is an error. All columns travel through every superstep, so wide ones are best joined on later.
-    ``handle`` names a column for that join, which has no say in where a row goes.
+    and rows of equal length take their turns by a hash of their content. So the result depends on the rows alone, not
+    on their order or partitioning, and an empty table gives no rows. A length that is null or not between 1 and
+    ``capacity`` is an error. All columns travel through every superstep, so wide ones are best added later.
+    ``handle`` names a column for that purpose, which has no say in where a row goes.
     What reaches the application is one count per size and range.
     """
     spark, piece = pieces.sparkSession, F.struct("*")
@@ -178,14 +181,41 @@ def pack(pieces: DataFrame, capacity: int, handle: str | None = None) -> DataFra
         state, n_sequences = _match(swept, capacity, min(waiting)), n_sequences + n_new
 
 
+def _stored_tokens(folder: str, name: str) -> Iterator[bytes]:
+    with open_in_task(folder, name) as file:
+        stored = pq.ParquetFile(file, buffer_size=1 << 20, pre_buffer=False)
+        for batch in stored.iter_batches(PIECES_PER_BATCH, columns=["tokens"], use_threads=False):
+            yield from batch["tokens"].to_pylist()
+
+
 def pack_with_tokens(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Place the pieces as ``pack`` does without their ``tokens``, which wait in storage and are joined on at the end.
+    """Place the pieces as ``pack`` does, while their ``tokens`` wait in storage. They are never shuffled.
 
-    The join is on a row number, because document ids may be null or repeated.
+    Each file's places are sent to one task, in the order of its rows, and meet the tokens as the file is read. The
+    shared folder must therefore be on a file system that PyArrow reaches. Other columns are kept whatever their names.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
-    places = pack(stored.drop("tokens"), capacity, handle="_row").select("_row", "sequence_id", "offset")
-    return lookup(stored, places, "_row", "inner").drop("_row")
+    spark = pieces.sparkSession
+    path, origin = f"{scratch_folder(spark).path}/pieces", "_" * (1 + max(map(len, pieces.columns)))
+    stored, folder = write_table(pieces, path), uri(spark, path)
+
+    def add_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_in_hand, tokens = None, iter(())
+        for batch in batches:
+            for some in (batch.slice(first, PIECES_PER_BATCH) for first in range(0, len(batch), PIECES_PER_BATCH)):
+                found = []
+                for name in some["file_name"].to_pylist():
+                    if name != file_in_hand:
+                        file_in_hand, tokens = name, _stored_tokens(folder, name)
+                    found.append(next(tokens))
+                yield some.append_column("tokens", pa.array(found, pa.binary()))
+
+    file = stored.metadataColumn("_metadata")
+    located = stored.withColumn(origin, F.struct(*(file[name].alias(name) for name in ("file_name", "row_index"))))
+    places = pack(located.drop("tokens"), capacity, handle=origin)
+    places = places.select(f"{origin}.*", F.struct("*").dropFields(origin).alias("piece"))
+    by_file = places.repartition(shuffle_width(spark), "file_name").sortWithinPartitions("file_name", "row_index")
+    with_tokens = places.withColumn("tokens", F.lit(None).cast("binary")).schema
+    return by_file.mapInArrow(add_tokens, with_tokens).select("piece.*", "tokens")
 
 
 def assemble(placed: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ import pytest
 from pyspark.errors import PySparkException
 
 from factorframe.llm import jobs
-from factorframe.llm.packing import assemble, cut_pieces, pack
+from factorframe.llm.packing import assemble, cut_pieces, pack, pack_with_tokens
 from factorframe.plans.workspace import small_table
-from tests.llm.support import ODD_ROWS, as_bag, documents_frame, prose, with_clashes
+from tests.llm.support import ODD_ROWS, as_bag, documents_frame, prose, shuffle_writes, with_clashes
 
 
 def serial_best_fit(lengths, capacity):
@@ -82,3 +82,13 @@ def test_the_job_packs_every_token(spark, corpus_dir, texts, library_ids):
     expected = [(*piece[:4], zlib.crc32(piece[4])) for piece in plain_pieces(texts.items(), library_ids, 2048)]
     assert as_bag(row[:5] for row in placed) == as_bag(expected)
     assert len(checked_sequences(placed, 2048)) <= 1.01 * serial_best_fit([row.length for row in placed], 2048)
+
+
+def test_tokens_stay_with_their_pieces_and_are_never_shuffled(spark):
+    draw = random.Random(0)
+    rows = [(n % 7, -n, 1 + n % 3, draw.randbytes(20_000)) for n in range(700)]
+    pieces = with_clashes(small_table(spark, rows, "_row bigint, _metadata bigint, length bigint, tokens binary"))
+    with shuffle_writes(spark) as written:
+        placed = pack_with_tokens(pieces.coalesce(2), 3).collect()
+    assert as_bag((*row[:3], bytes(row.tokens)) for row in placed) == as_bag(rows)
+    assert {row["odd.name"] for row in placed} == {"clash"} and written["bytes"] < len(rows) * 20_000 / 10

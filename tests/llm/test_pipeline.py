@@ -8,6 +8,8 @@ from factorframe.llm import jobs, packing
 from factorframe.plans.workspace import materialize
 from tests.llm.support import ODD_ROWS, as_bag, by_id, documents_frame, prose
 
+pytestmark = pytest.mark.usefixtures("tokenizer_dir")
+
 
 def run_stages(spark, docs, corpus_dir):
     results = {}
