@@ -191,7 +191,12 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def round_trip(documents: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``(doc_id, ids, decoded)``: ``encode`` and then ``decode`` in one pass, which shows what a model gets to see."""
+    """``(doc_id, ids, decoded)``: ``encode`` and then ``decode`` in one pass, which shows what a model gets to see.
+
+    Every row is answered, repeats and null ids included, and a null or empty text has no ids. A text of any length is
+    encoded whole, and of equal merges the leftmost goes first.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
+    """
     prepare = partial(_round_tripper, _checked_definition(tokenizer_path))
     both = map_texts("text", prepare, "ids array<int>, decoded string")
     return documents.select("doc_id", both.alias("both")).select("doc_id", "both.*")

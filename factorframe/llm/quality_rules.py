@@ -124,6 +124,10 @@ def quality_verdict(
 def check_quality(
     documents: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS
 ) -> DataFrame:
-    """``doc_id`` and the fields of ``quality_verdict`` for every row, repeats and null ids included."""
+    """``doc_id`` and the fields of ``quality_verdict`` for every row, repeats and null ids included.
+
+    A text of any length is counted whole, and a value that lies exactly on a bound passes.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
+    """
     verdict = quality_verdict("text", rules, stop_words)
     return documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")

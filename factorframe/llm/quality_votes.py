@@ -131,5 +131,8 @@ def quality_score(text: Column | str, electorate: Electorate) -> Column:
 
 
 def score_quality(documents: DataFrame, electorate: Electorate) -> DataFrame:
-    """``(doc_id, score)`` for every row, repeats and null ids included. See ``quality_score``."""
+    """``(doc_id, score)`` for every row, repeats and null ids included. See ``quality_score``.
+
+    A text of any length counts whole. Other columns are ignored whatever their names, and an empty table gives no rows.
+    """
     return documents.select("doc_id", quality_score("text", electorate).alias("score"))

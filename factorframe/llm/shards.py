@@ -100,6 +100,7 @@ def write_shards(
 
     Every row becomes a document that closes with ``end_id``, which is all that a null or empty text has. Rows without
     an id come first, and rows with the same id go by a hash of their text. No rows give a corpus without shards.
+    A text of any length is one frame, and other columns are ignored whatever their names.
     The path must be on a file system that PyArrow can reach from the executors, and must not hold a corpus yet.
     """
     folder = uri(documents.sparkSession, path)

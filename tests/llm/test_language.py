@@ -1,4 +1,5 @@
 import pytest
+import zstandard
 
 from factorframe.llm import jobs
 from factorframe.llm.language import PASSAGE_CHARS, LanguageSettings, fit_dictionaries, identify_languages
@@ -30,6 +31,29 @@ def test_the_whole_text_decides_and_narrow_margins_are_rejected(spark, dictionar
     assert (found[2].lang_pred, found[2].lang_accepted, found[2].rejected) == (next(iter(dictionaries)), "und", True)
 
 
+def test_guesses_equal_a_plain_version_from_text_to_score(spark, dictionaries):
+    longest = max(map(len, dictionaries.values()))
+    options = zstandard.ZstdCompressionParameters.from_level(7, source_size=2048, dict_size=longest, min_match=4)
+
+    def compressed_size(text, content):
+        dictionary, data = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT), text.lower().encode()
+        dictionary.precompute_compress(compression_params=options)
+        segments = (b" " + data[at : at + 2048] + b" " + bytes(48) for at in range(0, len(data), 2048))
+        return sum(len(zstandard.ZstdCompressor(7, dictionary, options).compress(segment)) for segment in segments)
+
+    rows = [(n, f"{prose(100 + n, 20 * n).title()} {prose(n, 15 * (40 - n), 'bb')}") for n in range(41)]
+    found = by_id(identify_languages(documents_frame(spark, rows), dictionaries))
+    for n, text in rows:
+        sizes = {lang: compressed_size(text, content) for lang, content in dictionaries.items()}
+        best, runner_up = sorted(sizes.values())
+        margin = max(runner_up - best - 1, 0) / runner_up
+        assert found[n][1:5] == pytest.approx((min(sizes, key=sizes.get), margin / (margin + 0.02), margin, margin < 0.02))
+    assert {row.lang_accepted for row in found.values()} == {"aa", "bb", "und"}
+    for _, text, lang in LABELLED:
+        passages = (text[at : at + PASSAGE_CHARS] for at in range(0, len(text) - 1, PASSAGE_CHARS))
+        assert all(passage.encode() in dictionaries[lang] for passage in passages)
+
+
 def test_odd_rows(spark, dictionaries):
     assert set(dictionaries) == {"aa", "bb"}
     rows = identify_languages(documents_frame(spark, [*ODD_ROWS, (905, "12 + 3")]), dictionaries).collect()

@@ -1,6 +1,10 @@
+import string
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from factorframe.llm import jobs, quality_votes
 from factorframe.llm.quality_votes import Electorate, fit_electorate, score_quality, term_vectors, vote
@@ -41,6 +45,34 @@ def test_blocked_votes_equal_a_ranking_of_all_labelled_vectors(electorate, monke
     assert min(expected) == 0 and max(expected) == 1
 
 
+def plain_terms(text: str) -> dict:
+    def kind(char):
+        return next((members for members in quality_votes.BYTE_CLASSES if char in members), "")
+
+    words, counts, pairs = text.split(), Counter(), set()
+    for before, word in zip([None, *words], words):
+        bare = word.strip(string.punctuation).lower()
+        repeat = "doubled" if word == before else "echo" if (before, word) in pairs else "fresh"
+        shape, hashed = (kind(word[0]), kind(word[-1])), xxhash.xxh3_64_intdigest(bare.encode()) % 448
+        counts.update([("shape", shape), ("length", min(len(bare), 11)), ("repeat", repeat), ("word", hashed)])
+        pairs.add((before, word))
+    return {term: (count / len(words)) ** 0.5 / (2 if term[0] == "word" else 1) for term, count in counts.items()}
+
+
+def test_scores_equal_a_plain_version_from_text_to_score(spark, electorate):
+    texts = [f"{prose(n, 60 - n)} {junk(n, n)} {'So so, (12) so, (12) (12)!' * (n % 2)}" for n in range(1, 50)]
+    bags = [plain_terms(text) for text in [prose(n) if n % 3 else junk(n) for n in range(90)] + texts]
+    terms = list(set().union(*bags))
+    matrix, labels = np.array([[bag.get(term, 0) for term in terms] for bag in bags]), np.arange(90) % 3 > 0
+    latent = matrix @ np.linalg.svd(matrix[:90], full_matrices=False)[2][:32].T
+    latent /= np.linalg.norm(latent, axis=1, keepdims=True)
+    cosines = latent[90:] @ latent[:90].T
+    expected = [np.average(labels[near], weights=own[near]) for own, near in zip(cosines, np.argsort(-cosines)[:, :9])]
+    found = by_id(score_quality(documents_frame(spark, enumerate(texts)), electorate))
+    assert [found[n].score for n in range(len(texts))] == pytest.approx(expected, abs=1e-8)
+    assert any(0 < score < 1 for score in expected)
+
+
 def test_tied_neighbours_all_vote(electorate):
     tied = Electorate(electorate.basis, electorate.vectors[[0] * 4], np.array([1.0, 0, 0, 0]), voters=1)
     assert vote(tied, pa.array([prose(1)])).to_pylist() == pytest.approx([0.25])
