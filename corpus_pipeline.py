@@ -18,25 +18,38 @@ from factorframe.plans.workspace import scratch_folder, scratch_scope, spread_fo
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score as toxic. Each row is judged by its text alone; null and empty texts stay."""
+    """Drop the documents that score as toxic, from a score of exactly 0.5 on.
+
+    Each row is judged by its whole text alone, however long, so repeated rows share their fate. Null and empty texts
+    stay. All columns pass unchanged whatever their names, and an empty table stays empty.
+    """
     return spread_for_parsing(docs).where(toxicity("text", jobs.toxicity_model(spark, sf_dir)).score < jobs.TOXIC_FROM)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are voted down. Each row is judged by its text alone; null and empty texts go."""
+    """Drop the documents that are voted down. A score of exactly 0.3 stays.
+
+    Each row is judged by its whole text alone, however long, so repeated rows share their fate. Null and empty texts
+    go. All columns pass unchanged whatever their names, and an empty table stays empty.
+    """
     return spread_for_parsing(docs).where(quality_score("text", jobs.quality_model(spark, sf_dir)) >= jobs.GOOD_FROM)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group that is 80% alike in 5-word shingles, and that only once.
 
-    Rows without an id and texts without a word are in no group, and stay.
+    Rows without an id and texts without a word are in no group, and stay. Texts of any length are compared whole, and
+    exactly 80% counts as alike. All columns pass unchanged whatever their names, and an empty table stays empty.
     """
     return drop_near_duplicates(spread_for_parsing(docs))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data and the terms that reveal it, and recount ``n_chars``. All rows and null texts stay."""
+    """Replace personal data and the terms that reveal it, and recount ``n_chars``.
+
+    All rows stay, repeated ones too, and null and empty texts stay as they are. A text of any length is searched whole,
+    and overlapping finds are replaced once. Other columns pass whatever their names, and an empty table stays empty.
+    """
     masked = sanitize(spread_for_parsing(docs))
     return masked.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else masked
 
@@ -44,6 +57,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every piece of every row with its tokens and its place. A null or empty text is a piece of just the end id.
 
+    Only a text longer than a sequence is cut. Repeated rows are placed each time, and pieces of equal length take turns
+    by a hash. Other columns are ignored whatever their names, and an empty table gives no rows.
     ``packing.assemble`` turns the result into one row per sequence, and needs nothing else.
     """
     return jobs.packed_pieces(spread_for_parsing(docs))
