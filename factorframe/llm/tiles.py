@@ -21,13 +21,12 @@ def deal_into_tiles(rows: DataFrame, group: str, settled: str, weight: Column, b
     """Each row once for every tile ``(_low, _high)`` in which its ``_block`` meets another block, or itself.
 
     A group heavier than ``block_size`` is dealt into blocks by a hash of ``node``. Rows with the same non-null value of
-    ``settled`` need not meet. The heaviest such part of a group gets blocks of its own, which meet only the others, so
-    it costs in proportion to its size and not to the square.
+    ``settled`` need not meet. If the heaviest such part of a group fills a block, it gets blocks of its own, which meet
+    only the others, so it costs in proportion to its size and not to the square.
     """
     parts = rows.groupBy(group, F.col(settled).alias("part")).agg(F.sum(weight).alias("weight"))
-    groups = parts.groupBy(group).agg(
-        F.sum("weight").alias("total"), F.expr("max(if(part IS NULL, NULL, struct(weight, part))) AS heaviest")
-    )
+    heaviest = F.expr(f"max(if(part IS NULL OR weight < {block_size}, NULL, struct(weight, part))) AS heaviest")
+    groups = parts.groupBy(group).agg(F.sum("weight").alias("total"), heaviest)
     crowded = groups.where(F.col("total") > block_size).selectExpr(
         group,
         "heaviest.part AS _main",
