@@ -3,13 +3,18 @@
 On unit vectors, a least cosine is a largest distance. A hash cuts a Gaussian projection into slots of equal width, a
 table joins several such hashes into a bucket, and vectors that share a bucket in any table are compared exactly.
 
-Sending every vector to all its buckets would shuffle the data once per table. So each is first represented there by
-32 bytes, the signs of further projections, and follows only to the buckets in which these show a possible partner.
+The number of hashes suits each label's size, and where a label's vectors are so alike that they still crowd their
+buckets, those are hashed again with more (see ``crowds``).
+
+Sending every vector to all its buckets would shuffle the data once per table. So each is first represented there by a
+*code* of one byte per dimension, 256 at most, and follows only to the buckets in which that shows a possible partner.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,7 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from factorframe.llm.batches import bucket_keys, to_structs
+from factorframe.llm.batches import bucket_keys
+from factorframe.llm.crowds import MISS_RATIO, OVERFULL_BLOCKS, HashFamily, thin_out, with_buckets
 from factorframe.llm.tiles import compare_tiles, deal_into_tiles
 from factorframe.plans.arrays import to_matrix, to_vectors
 from factorframe.plans.graphs import connect, smallest_reachable
@@ -27,14 +33,20 @@ from factorframe.plans.joins import lookup
 from factorframe.plans.workspace import materialize
 
 VECTORS_PER_BLOCK = 1024
-OVERFULL_BLOCKS = 3
+# A code takes at most a quarter of a vector's bytes, so a block of codes stands for four blocks of vectors.
+CODE_BLOCKS = 4
+PAIRS_PER_PASS = 1 << 19
 # The width of a slot, in units of the largest distance that links.
 SLOT_WIDTH = 5.0
 FEWEST_HASHES = 4
-SIGN_BITS = 256
-# The share of the allowed misses that the comparison of signs may cause. The rest is the tables'.
-SIGNS_SHARE = 0.01
-# Signs travel with their buckets in this many tables, in which nearly all close copies have met.
+MOST_HASHES = 250_000
+TABLES_PER_PASS = 32
+CODE_BYTES = 256
+# The steps of a code that one standard deviation of a coordinate spans.
+CODE_STEPS = 32
+# The share of the allowed misses that the codes of longer vectors may cause. The rest is the tables'.
+CODES_SHARE = 0.01
+# Codes travel with their buckets in this many tables, in which nearly all close copies have met.
 TABLES_RECALLED = 2
 # A node, another that it reaches, and how many vectors these links add to its count.
 LINKS = "node bigint, other bigint, n_links bigint"
@@ -44,43 +56,67 @@ USABLE = (
 )
 
 
+def collision_probability(distance: float, width: float) -> float:
+    """How likely one hash gives the same slot to two points this far apart."""
+    ratio = width / distance
+    return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) * (1 - math.exp(-(ratio**2) / 2)) / ratio
+
+
 @dataclass(frozen=True)
-class HashTables:
-    """``count`` tables of ``hashes`` projections each, cut into slots of ``width``.
+class Hashing:
+    """Hash tables and codes that together miss a pair at ``least_cosine`` with a probability of at most ``miss``."""
 
-    Vectors whose signs differ in more than ``most_flips`` places are taken to be apart.
-    """
+    least_cosine: float
+    miss: float
 
-    count: int
-    hashes: int
-    width: float
-    most_flips: int
-    seed: int = 0
+    def __post_init__(self):
+        if not 0 < self.least_cosine < 1 or not 0 < self.miss < 1:
+            raise ValueError("least_cosine and miss must lie between 0 and 1")
 
+    @property
+    def radius(self) -> float:
+        """The largest distance of unit vectors that links."""
+        return math.sqrt(2 - 2 * self.least_cosine)
 
-def collision_probability(distance: float, width: float) -> float:
-    """How likely one hash gives the same slot to two points this far apart."""
-    ratio = width / distance
-    return math.erf(ratio / math.sqrt(2)) - math.sqrt(2 / math.pi) * (1 - math.exp(-(ratio**2) / 2)) / ratio
+    def collision(self, distance: float) -> float:
+        """How likely one hash is the same for two unit vectors this far apart."""
+        return collision_probability(distance, SLOT_WIDTH * self.radius)
+
+    def tables(self, hashes: int, attempt: int = 0) -> int:
+        """How many tables of so many hashes keep the recall."""
+        miss = self.miss * (1 - CODES_SHARE) * (1 - MISS_RATIO) * MISS_RATIO**attempt
+        return math.ceil(math.log(miss) / math.log1p(-(self.collision(self.radius) ** hashes)))
+
+    def first_hashes(self, population: Column) -> Column:
+        """Enough hashes to thin so many unrelated vectors out to a block per bucket."""
+        needed = F.ceil(F.log(VECTORS_PER_BLOCK / population) / math.log(self.collision(math.sqrt(2))))
+        most = next(hashes for hashes in itertools.count(1) if hashes * self.tables(hashes) > MOST_HASHES)
+        return F.least(F.greatest(needed, F.lit(FEWEST_HASHES)), F.lit(most)).cast("int")
 
+    def keys(self, vectors: pa.Array, hashes: int, attempt: int = 0) -> np.ndarray:
+        """Each vector's bucket in every table."""
+        count = self.tables(hashes, attempt)
 
-def most_flips(least_cosine: float, miss: float) -> int:
-    """The number of differing signs that two vectors at this cosine exceed with a probability of at most ``miss``."""
-    flip, tail = math.acos(least_cosine) / math.pi, 0.0
-    for flips in range(SIGN_BITS, 0, -1):
-        tail += math.comb(SIGN_BITS, flips) * flip**flips * (1 - flip) ** (SIGN_BITS - flips)
-        if tail > miss:
-            return flips
-    return 0
+        def in_tables(units: np.ndarray, first: int) -> np.ndarray:
+            draw, width = np.random.default_rng([attempt, first]), hashes * min(count - first, TABLES_PER_PASS)
+            projected = units @ draw.standard_normal((units.shape[1], width)) / (SLOT_WIDTH * self.radius)
+            return bucket_keys(np.floor(projected + draw.random(width)).astype(np.int64), hashes) ^ first
 
+        def in_all_tables(units: np.ndarray) -> np.ndarray:
+            return np.hstack([in_tables(units, first) for first in range(0, count, TABLES_PER_PASS)])
 
-def plan_tables(least_cosine: float, miss: float, population: int) -> HashTables:
-    """Enough hashes to thin unrelated vectors out to a block per bucket, and enough tables to keep the recall."""
-    radius = math.sqrt(2 - 2 * least_cosine)
-    near, far = (collision_probability(distance, SLOT_WIDTH * radius) for distance in (radius, math.sqrt(2)))
-    hashes = max(FEWEST_HASHES, math.ceil(math.log(VECTORS_PER_BLOCK / max(population, 1), far)))
-    count = math.ceil(math.log((1 - SIGNS_SHARE) * miss) / math.log1p(-(near**hashes)))
-    return HashTables(count, hashes, SLOT_WIDTH * radius, most_flips(least_cosine, SIGNS_SHARE * miss))
+        return to_matrix(_map_unit_vectors(vectors, in_all_tables), count)
+
+    def code_gap(self, code_bytes: int) -> float:
+        """The largest root mean square difference of the codes of two linked vectors.
+
+        A rotation keeps distances, and rounding adds at most one step. A projection into fewer dimensions also
+        stretches a distance, by more than this allows only within its share of the misses (Dasgupta and Gupta, 2003).
+        """
+        stretch, allowed = 1.0, 2 * math.log(CODES_SHARE * self.miss) / CODE_BYTES
+        while code_bytes == CODE_BYTES and 1 - stretch + math.log(stretch) > allowed:
+            stretch += 0.01
+        return CODE_STEPS * self.radius * math.sqrt(stretch) + 1 + 1e-6
 
 
 def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -90,128 +126,143 @@ def _unit_vectors(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _project(vectors: pa.Array, count: int, *seed: int) -> np.ndarray:
-    """The unit vectors along ``count`` Gaussian directions, which are the same for all vectors of one length."""
+def _map_unit_vectors(vectors: pa.Array, function: Callable[[np.ndarray], np.ndarray]) -> pa.ListArray:
+    """Apply a function of a matrix to the unit vectors of each length in turn."""
     lengths = pc.list_value_length(vectors).to_numpy()
-    projected = np.empty((len(vectors), count))
-    for length in np.unique(lengths):
-        directions = np.random.default_rng([*seed, length]).standard_normal((length, count))
-        projected[lengths == length] = _unit_vectors(vectors.filter(lengths == length)) @ directions
-    return projected
+    mapped = [to_vectors(function(_unit_vectors(vectors.filter(lengths == length)))) for length in np.unique(lengths)]
+    return pa.concat_arrays(mapped).take(np.argsort(np.argsort(lengths, kind="stable")))
 
 
-def hash_vectors(vectors: pa.Array, tables: HashTables) -> np.ndarray:
-    """Each vector's bucket in every table."""
-    projected = _project(vectors, tables.count * tables.hashes, tables.seed, 0)
-    shifts = np.random.default_rng(tables.seed).random(projected.shape[1])
-    return bucket_keys(np.floor(projected / tables.width + shifts).astype(np.int64), tables.hashes)
+def codes(vectors: pa.Array) -> pa.Array:
+    """Each unit vector along at most ``CODE_BYTES`` random orthogonal directions, rounded to a byte each."""
 
+    def encode(units: np.ndarray) -> np.ndarray:
+        length = units.shape[1]
+        directions = np.linalg.qr(np.random.default_rng(length).standard_normal((length, min(length, CODE_BYTES))))[0]
+        return np.rint(units @ directions * (CODE_STEPS * math.sqrt(length))).clip(-127, 127).astype(np.int8)
 
-def sign_bits(vectors: pa.Array, tables: HashTables) -> np.ndarray:
-    """The signs of ``SIGN_BITS`` projections of each vector, packed into 64-bit integers."""
-    return np.packbits(_project(vectors, SIGN_BITS, tables.seed, 1) > 0, axis=1).view(np.int64)
+    return _map_unit_vectors(vectors, encode)
 
 
-def _with_hashes(vectors: DataFrame, tables: HashTables) -> DataFrame:
-    """Add ``buckets``, ``signs`` and the 128-bit fingerprint ``(digest, check)`` to ``(node, label, vector)``."""
+def _product(left: str, right: str) -> Column:
+    return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (a, b) -> a + b)")
 
-    @F.arrow_udf("keys array<bigint>, signs array<bigint>")
-    def hashes(values: pa.Array) -> pa.Array:
-        return to_structs(keys=to_vectors(hash_vectors(values, tables)), signs=to_vectors(sign_bits(values, tables)))
 
-    return vectors.withColumn("hashes", hashes("vector")).selectExpr(
-        *vectors.columns,
-        "transform(hashes.keys, key -> xxhash64(label, size(vector), key)) AS buckets",
-        "hashes.signs",
-        "xxhash64(label, vector) AS digest",
-        "xxhash64(1, label, vector) AS check",
-    )
+def _agreement(hashing: Hashing, own: str, other: str) -> Column:
+    """The ``collision`` probability of two vectors, from a table by hundredths of the distance."""
+    cosine = F.nanvl(F.try_divide(_product(own, other), F.sqrt(_product(own, own) * _product(other, other))), F.lit(0))
+    hundredths = F.floor(100 * F.sqrt(2 - 2 * F.greatest(F.least(cosine, F.lit(1)), F.lit(-1))))
+    return F.lit([hashing.collision((step + 0.5) / 100) for step in range(201)])[hundredths]
 
 
-def _entries(rows: DataFrame) -> DataFrame:
-    """Each row once per table, with its ``bucket`` there and its buckets in the ``earlier`` tables."""
+def _entries(rows: DataFrame, recalled: int = MOST_HASHES) -> DataFrame:
+    """Each row once per table, with its ``bucket`` there and its buckets in the first of the ``earlier`` tables."""
     exploded = rows.selectExpr("*", "posexplode(buckets) AS (table_no, bucket)")
-    return exploded.withColumn("earlier", F.expr("slice(buckets, 1, table_no)")).drop("buckets", "table_no")
-
-
-def _new_pairs(close: np.ndarray, tile: pa.Table, left: slice, right: slice) -> np.ndarray:
-    """Both ends of the ``close`` pairs that neither lie in one clique nor have met in an earlier table."""
-    ends = np.stack(np.nonzero(np.triu(close, 1) if left == right else close))
-    ends[1] += right.start
-    ends = ends[:, pc.not_equal(*map(tile["clique"].take, ends)).fill_null(True).to_numpy()]
-    for earlier in to_matrix(tile["earlier"], len(tile["earlier"][0])).T:
-        ends = ends[:, earlier[ends[0]] != earlier[ends[1]]]
-    return ends
-
-
-def _screen_tile(tables: HashTables, tile: pa.Table, left: slice, right: slice) -> pa.Table:
-    """``(node, bucket)`` for the rows whose signs show a possible partner."""
-    words = to_matrix(tile["signs"], SIGN_BITS // 64).view(np.uint64).T.copy()
-    flips = sum(np.bitwise_count(word[left, None] ^ word[right]).astype(np.uint16) for word in words)
-    return tile.select(["node", "bucket"]).take(np.unique(_new_pairs(flips <= tables.most_flips, tile, left, right)))
+    earlier = F.expr(f"slice(buckets, 1, least(table_no, {recalled}))")
+    return exploded.withColumn("earlier", earlier).drop("buckets", "table_no")
+
+
+def _new_pairs(
+    are_close: Callable[[slice, slice], np.ndarray], tile: pa.Table, left: slice, right: slice
+) -> Iterator[np.ndarray]:
+    """Both ends of the close pairs, some at a time, that share no clique, no crowd and no bucket of an earlier table."""
+    earlier = to_matrix(tile["earlier"], len(tile["earlier"][0])).T
+    step = max(PAIRS_PER_PASS // len(tile), 1)
+    for first in range(0, left.stop, step):
+        ours, theirs = slice(first, min(first + step, left.stop)), slice(max(right.start, first), right.stop)
+        close = are_close(ours, theirs)
+        ends = np.stack(np.unravel_index(np.flatnonzero(close), close.shape)) + [[ours.start], [theirs.start]]
+        ends = ends[:, ends[0] < ends[1]]
+        if ends.size:
+            for name in ("settled", "crowd"):
+                ends = ends[:, pc.not_equal(*map(tile[name].take, ends)).fill_null(True).to_numpy()]
+            for buckets in earlier:
+                ends = ends[:, buckets[ends[0]] != buckets[ends[1]]]
+            yield ends
+
+
+def _screen_tile(hashing: Hashing, tile: pa.Table, left: slice, right: slice) -> pa.Table:
+    """``(node, bucket)`` for the rows whose codes show a possible partner. The sums are small enough to be exact."""
+    width = len(tile["code"][0])
+    points = to_matrix(tile["code"], width).astype(np.float32)
+    offsets = ((points**2).sum(axis=1) - math.ceil(width * hashing.code_gap(width) ** 2 / 2)) / 2
+
+    def are_close(ours: slice, theirs: slice) -> np.ndarray:
+        return points[ours] @ points[theirs].T >= offsets[ours, None] + offsets[theirs]
+
+    promising = np.zeros(len(tile), bool)
+    for ends in _new_pairs(are_close, tile, left, right):
+        promising[ends] = True
+    return tile.select(["node", "bucket"]).filter(promising)
 
 
 def _link_tile(least_cosine: float, tile: pa.Table, left: slice, right: slice) -> pa.Table:
     """``LINKS`` for the rows that link with rows outside their clique. A pair counts in its first common table."""
-    units = _unit_vectors(tile["vector"])
-    ends = _new_pairs(units[left] @ units[right].T >= least_cosine, tile, left, right)
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    n_links = np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(tile)).astype(np.int64)
-    others = nodes[smallest_reachable(len(tile), ends)]
-    return pa.table({"node": nodes, "other": others, "n_links": n_links}).filter(n_links > 0)
+    units, nodes, copies = _unit_vectors(tile["vector"]), tile["node"].to_numpy(), tile["copies"].to_numpy()
+    n_links, reached = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for ends in _new_pairs(lambda ours, theirs: units[ours] @ units[theirs].T >= least_cosine, tile, left, right):
+        n_links += np.bincount(ends.ravel(), copies[ends[::-1].ravel()], len(tile)).astype(np.int64)
+        reached = smallest_reachable(len(tile), reached[ends])[reached]
+    return pa.table({"node": nodes, "other": nodes[reached], "n_links": n_links}).filter(n_links > 0)
 
 
-def _cliques(
-    distinct: DataFrame, vectors: DataFrame, tables: HashTables, least_cosine: float, block_size: int
-) -> DataFrame:
+def _cliques(distinct: DataFrame, vectors: DataFrame, hashing: Hashing, block_size: int) -> DataFrame:
     """``(node, copies, clique)`` for the vectors within half the linking angle of a pivot of an overfull bucket.
 
     By the triangle inequality all members of a clique are linked, so their pairs need no comparing.
     """
-
-    def product(left: str, right: str) -> Column:
-        return F.expr(f"aggregate(zip_with({left}, {right}, (a, b) -> double(a) * b), 0D, (a, b) -> a + b)")
-
     entries = _entries(distinct)
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("size"), F.expr("min_by(node, xxhash64(node)) AS pivot"))
     overfull = buckets.where(F.col("size") > OVERFULL_BLOCKS * block_size)
-    pivots = materialize(overfull.join(distinct.selectExpr("node AS pivot", "signs AS pivot_signs"), "pivot"))
-    flips = F.expr("aggregate(zip_with(signs, pivot_signs, (a, b) -> bit_count(a ^ b)), 0, (a, b) -> a + b)")
-    offers = lookup(entries, pivots, "bucket", "inner").where(flips <= tables.most_flips)
+    pivots = materialize(overfull.join(distinct.selectExpr("node AS pivot", "code AS pivot_code"), "pivot"))
+    squares = "aggregate(zip_with(code, pivot_code, (a, b) -> pow(int(a) - b, 2)), 0D, (a, b) -> a + b)"
+    offers = lookup(entries, pivots, "bucket", "inner")
+    offers = offers.where(f"sqrt({squares} / size(code)) <= {hashing.code_gap(CODE_BYTES) / 2 + 1}")
     offers = materialize(offers.select("node", "copies", "pivot").distinct())
 
     centres = materialize(vectors.toDF("pivot", "pivot_label", "centre").join(pivots, "pivot", "semi"))
-    lengths = F.sqrt(product("vector", "vector")), F.sqrt(product("centre", "centre"))
+    lengths = F.sqrt(_product("vector", "vector")), F.sqrt(_product("centre", "centre"))
     in_range = lengths[0].between(1e-100, 1e100) & lengths[1].between(1e-100, 1e100)
-    near = product("vector", "centre") >= (math.cos(math.acos(least_cosine) / 2) + 1e-9) * lengths[0] * lengths[1]
+    half_angle = math.acos(hashing.least_cosine) / 2
+    near = _product("vector", "centre") >= (math.cos(half_angle) + 1e-9) * lengths[0] * lengths[1]
     taken = lookup(offers.join(vectors, "node"), centres, "pivot", "inner", skewed_like=offers)
     taken = taken.where(F.expr("label = pivot_label") & in_range & near)
     return materialize(taken.groupBy("node", "copies").agg(F.expr("min_by(pivot, xxhash64(pivot)) AS clique")))
 
 
-def _promising_buckets(marked: DataFrame, tables: HashTables, block_size: int) -> DataFrame:
+def _promising_buckets(marked: DataFrame, hashing: Hashing, block_size: int) -> DataFrame:
     """``(node, promising)``: the buckets, at most one per table, in which a vector may find a new partner."""
-    recalled = F.slice("earlier", 1, TABLES_RECALLED).alias("earlier")
-    entries = _entries(marked).select("node", "clique", "signs", "bucket", recalled)
-    dealt = deal_into_tiles(entries, "bucket", "clique", F.lit(1), block_size)
-    passed = compare_tiles(dealt, ["bucket"], partial(_screen_tile, tables), "node bigint, bucket bigint")
+    entries = _entries(marked.select("node", "settled", "crowd", "part", "code", "buckets"), TABLES_RECALLED)
+    dealt = deal_into_tiles(entries, "bucket", "part", F.lit(1), block_size).drop("part")
+    dealt, screen = dealt.withColumn("width", F.size("code")), partial(_screen_tile, hashing)
+    passed = compare_tiles(dealt, ["bucket", "width"], screen, "node bigint, bucket bigint")
     return materialize(passed.groupBy("node").agg(F.collect_set("bucket").alias("promising")))
 
 
-def _links(
-    distinct: DataFrame, vectors: DataFrame, tables: HashTables, least_cosine: float, block_size: int
-) -> DataFrame:
-    """``LINKS`` of distinct vectors ``(node, copies, buckets, signs)`` with the values ``(node, label, vector)``."""
-    cliques = _cliques(distinct, vectors, tables, least_cosine, block_size)
+def _links(distinct: DataFrame, vectors: DataFrame, hashing: Hashing, family: HashFamily, block_size: int) -> DataFrame:
+    """``LINKS`` of distinct vectors ``(node, copies, length, buckets, code)`` with ``(node, label, vector)``."""
+    cliques = _cliques(distinct, vectors, hashing, block_size)
     totals = materialize(cliques.groupBy("clique").agg(F.sum("copies").alias("total")))
     within = lookup(cliques, totals, "clique").selectExpr("node", "clique AS other", "total - copies AS n_links")
 
-    marked = distinct.join(cliques.drop("copies"), "node", "left")
-    hopeful = marked.drop("signs").join(_promising_buckets(marked, tables, block_size), "node")
+    items = distinct.join(cliques.selectExpr("node", "clique AS settled"), "node", "left").withColumn("weight", F.lit(1))
+    marked = thin_out(items, vectors, family, CODE_BLOCKS * block_size).drop("weight", "length")
+    hopeful = marked.drop("code").join(_promising_buckets(marked, hashing, CODE_BLOCKS * block_size), "node")
     entries = _entries(materialize(hopeful.join(vectors, "node"))).where("array_contains(promising, bucket)")
-    dealt = deal_into_tiles(entries.drop("promising"), "bucket", "clique", F.lit(1), block_size)
-    dealt = dealt.withColumn("length", F.size("vector"))
-    return within.union(compare_tiles(dealt, ["bucket", "label", "length"], partial(_link_tile, least_cosine), LINKS))
+    dealt = deal_into_tiles(entries.drop("promising"), "bucket", "part", F.lit(1), block_size).drop("part")
+    dealt, link = dealt.withColumn("width", F.size("vector")), partial(_link_tile, hashing.least_cosine)
+    return within.union(compare_tiles(dealt, ["bucket", "label", "width"], link, LINKS))
+
+
+def _one_per_id(usable: DataFrame) -> DataFrame:
+    """The stored ``(node, label, vector)`` of each id, with its ``code`` and a 128-bit fingerprint ``(digest, check)``."""
+    vectors = usable.groupBy("node").agg(F.min(F.struct("label", "vector")).alias("own")).select("node", "own.*")
+    described = {
+        "code": F.arrow_udf(codes, "array<tinyint>")("vector"),
+        "digest": F.xxhash64("label", "vector"),
+        "check": F.xxhash64(F.lit(1), "label", "vector"),
+    }
+    return materialize(vectors.withColumns(described))
 
 
 def near_duplicate_vectors(
@@ -224,31 +275,31 @@ def near_duplicate_vectors(
     ``n_links`` counts the vectors linked directly, and ``component_id`` is the smallest id that links reach.
 
     Equal vectors travel as one, and a crowd of near copies is counted as a clique. The rest of a bucket is compared in
-    tiles of about ``block_size`` squared, which return one row per vector. That size does not change the result.
+    tiles of about ``block_size`` squared, which return one row per vector.
 
     A row links with nothing and is kept if its id or label is null, or its vector is null, empty, zero or has a null
-    or non-finite value. Rows that share an id are one vector: their smallest usable one.
+    or non-finite value. Rows that share an id are one vector: their smallest usable one. A vector may have any length.
+    Other columns are ignored whatever their names, and an empty table gives no rows.
     """
-    if not 0 < least_cosine < 1 or not 0 < miss < 1:
-        raise ValueError("least_cosine and miss must lie between 0 and 1")
+    hashing = Hashing(least_cosine, miss)
+    family = HashFamily("vector", hashing.tables, hashing.keys, partial(_agreement, hashing), MOST_HASHES)
     rows = embeddings.selectExpr("CAST(vec_id AS bigint) AS node", "label", "embedding AS vector")
-    usable = rows.where(USABLE)
-    by_label = usable.groupBy("label").agg(F.count_distinct(F.xxhash64("vector")).alias("population"))
-    tables = plan_tables(least_cosine, miss, by_label.agg(F.max("population")).first()[0] or 0)
-    one_per_id = usable.groupBy("node").agg(F.min(F.struct("label", "vector")).alias("own")).select("node", "own.*")
-    hashed = materialize(_with_hashes(one_per_id, tables))
-    first = F.min(F.struct("node", "buckets", "signs")).alias("first")
+    one_per_id = _one_per_id(rows.where(USABLE))
+    length = hashing.first_hashes(F.count_distinct("digest")).alias("length")
+    planned = lookup(one_per_id, materialize(one_per_id.groupBy("label").agg(length)), "label")
+    hashed = with_buckets(planned.withColumn("width", F.size("vector")), family, 0, "label", "width")
+    first = F.min(F.struct("node", "length", "buckets", "code")).alias("first")
     distinct = hashed.groupBy("digest", "check").agg(first, F.count("*").alias("copies"))
     distinct = materialize(distinct.select("digest", "check", "copies", "first.*"))
 
-    vectors = hashed.select("node", "label", "vector")
-    links = materialize(_links(distinct.drop("digest", "check"), vectors, tables, least_cosine, block_size))
+    vectors = one_per_id.select("node", "label", "vector")
+    links = materialize(_links(distinct.drop("digest", "check"), vectors, hashing, family, block_size))
     by_value = (
         distinct.join(links.groupBy("node").agg(F.sum("n_links").alias("gained")), "node", "left")
         .join(connect(links.select("node", "other")), "node", "left")
         .selectExpr("digest", "check", "copies - 1 + coalesce(gained, 0) AS n_links", "coalesce(root, node) AS root")
     )
-    by_node = lookup(hashed.select("node", "digest", "check"), materialize(by_value), "digest", also_on=["check"])
+    by_node = lookup(one_per_id.select("node", "digest", "check"), materialize(by_value), "digest", also_on=["check"])
     return lookup(rows.select("node"), by_node, "node").selectExpr(
         "node AS vec_id",
         "coalesce(n_links, 0) AS n_links",

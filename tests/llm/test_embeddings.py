@@ -2,10 +2,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from factorframe.llm import embeddings, jobs, jobs_sql
-from factorframe.llm.embeddings import hash_vectors, near_duplicate_vectors, plan_tables, sign_bits
-from factorframe.plans.arrays import to_vectors
+from factorframe.llm import crowds, embeddings, jobs, jobs_sql
+from factorframe.llm.embeddings import Hashing, codes, near_duplicate_vectors
+from factorframe.plans.arrays import to_matrix, to_vectors
 from factorframe.plans.workspace import small_table
 from tests.llm.support import as_bag, components, with_clashes
 from tests.support.frames import stop_at_call
@@ -36,7 +37,7 @@ def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, mo
     rows = small_table(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], SCHEMA)
     found = near_duplicate_vectors(rows, 0.93, block_size=100)
     assert as_bag(found.groupBy("n_links", "kept").count()) == [(0, True, 200), (5999, False, 5999), (5999, True, 1)]
-    assert sum(call[0].count() for call in tiles) < 1.5 * len(vectors) * plan_tables(0.93, 1e-5, len(vectors)).count
+    assert sum(call[0].count() for call in tiles) < 1.5 * len(vectors) * Hashing(0.93, 1e-5).tables(4)
 
 
 def test_only_vectors_with_a_possible_partner_travel_to_their_buckets(spark, monkeypatch):
@@ -51,23 +52,57 @@ def test_only_vectors_with_a_possible_partner_travel_to_their_buckets(spark, mon
     assert "vector" not in screened.columns and 100 <= compared.count() < 300
 
 
-def test_signs_lose_no_more_pairs_than_their_share():
-    draw, tables = np.random.default_rng(4), plan_tables(0.93, 0.1, 100)
-    own, aside = np.linalg.qr(draw.standard_normal((20_000, 64, 2)))[0].transpose(2, 0, 1)
-    near = 0.93 * own + math.sqrt(1 - 0.93**2) * aside
-    own, near, aside = (sign_bits(to_vectors(side), tables).view(np.uint64) for side in (own, near, aside))
-    assert (np.bitwise_count(own ^ near).sum(axis=1) > tables.most_flips).mean() < 2 * 0.1 * embeddings.SIGNS_SHARE
-    assert (np.bitwise_count(own ^ aside).sum(axis=1) > tables.most_flips).all()
+def check_merely_similar_vectors(spark, count: int, **options) -> None:
+    """Their cosines lie near 0.7, but for 40 pairs on both sides of the threshold."""
+    draw = np.random.default_rng(5)
+    vectors = 1 + draw.normal(0, 0.65, (count, 64))
+    vectors[:40] = vectors[40:80] + draw.normal(0, 0.45, (40, 64))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    n_links = np.concatenate([(some @ units.T >= 0.93).sum(axis=1) - 1 for some in np.array_split(units, 32)])
+    rows = small_table(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], SCHEMA)
+    found = near_duplicate_vectors(rows, 0.93, **options).select("vec_id", "n_links")
+    assert as_bag(found) == as_bag(enumerate(n_links.tolist())) and n_links.any()
+
+
+def test_vectors_that_are_merely_similar_cost_far_less_than_their_square(spark, monkeypatch):
+    tiles = stop_at_call(monkeypatch, embeddings, "compare_tiles", 0)
+    for count in (4_000, 16_000):
+        check_merely_similar_vectors(spark, count)
+    few_codes, _, many_codes, full_vectors = counts = [call[0].count() for call in tiles]
+    assert many_codes < 8 * few_codes and full_vectors < count / 10, counts
+
+
+def test_crowded_buckets_are_hashed_again_and_count_each_link_once(spark, monkeypatch):
+    rehashed = stop_at_call(monkeypatch, crowds, "with_buckets", 0)
+    check_merely_similar_vectors(spark, 1_200, block_size=8)
+    assert rehashed[0][0].where(f"length > {embeddings.FEWEST_HASHES}").count() == 1_200
+
+
+def at_cosine(cosine: float, count: int, length: int) -> tuple[np.ndarray, np.ndarray]:
+    own, aside = np.linalg.qr(np.random.default_rng(length).standard_normal((count, length, 2)))[0].transpose(2, 0, 1)
+    return own, cosine * own + math.sqrt(1 - cosine**2) * aside
+
+
+@pytest.mark.parametrize(("length", "told_apart"), [(2, 0.85), (64, 0.9), (256, 0.85), (1024, 0.7)])
+def test_codes_pass_pairs_at_the_threshold_and_stop_those_well_below(length, told_apart):
+    def gaps(cosine):
+        own, other = (to_matrix(codes(to_vectors(side)), width).astype(float) for side in at_cosine(cosine, 3000, length))
+        return np.sqrt(((own - other) ** 2).mean(axis=1))
+
+    width = min(length, embeddings.CODE_BYTES)
+    assert gaps(0.93).max() <= Hashing(0.93, 1e-5).code_gap(width) < gaps(told_apart).min()
 
 
 @pytest.mark.parametrize("population", [100, 10**8])
-def test_tables_keep_their_recall_and_thin_out_large_tables(population):
-    draw, tables = np.random.default_rng(1), plan_tables(0.93, 0.01, population)
-    own, aside = np.linalg.qr(draw.standard_normal((1000, 64, 2)))[0].transpose(2, 0, 1)
-    near = 0.93 * own + math.sqrt(1 - 0.93**2) * aside
-    own_keys, near_keys, far_keys = (hash_vectors(to_vectors(side), tables) for side in (own, near, aside))
-    assert (own_keys == near_keys).any(axis=1).mean() >= 0.97
-    assert (own_keys == far_keys).mean() * population < 5_000
+def test_tables_keep_their_recall_and_thin_out_large_tables(spark, population):
+    def collisions(cosine):
+        own, other = (hashing.keys(to_vectors(side), hashes) for side in at_cosine(cosine, 1000, 64))
+        return own == other
+
+    hashing = Hashing(0.93, 0.01)
+    (hashes,) = spark.range(1).select(hashing.first_hashes(F.lit(population))).first()
+    assert collisions(0.93).any(axis=1).mean() >= 0.97
+    assert collisions(0).mean() * population < 5_000
 
 
 def test_odd_rows(spark):
