@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from factorframe import filesystem
 from factorframe.functions.dates import utc_month
 from factorframe.operators.matrix import newest_ratings, observations, rejection_reason
-from factorframe.plans.concurrency import map_together
+from factorframe.plans.concurrency import run_together
+from factorframe.sources.batch_folders import BatchFolders
 from factorframe.sources.inbox import deliver_new_rows
 from factorframe.sources.tables import SCHEMAS
-from factorframe.sources.versions import BatchTable
 
 CELL_SCHEMA = "row_id bigint, col_id bigint, rating double, rating_id bigint, rated_at timestamp, n_versions bigint"
 
@@ -24,8 +24,8 @@ class CellStore:
     """The table of ``cells`` and a ``quarantine`` for rating rows that are no observations."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.cells = BatchTable(spark, f"{root}/cells", CELL_SCHEMA, newest_ratings)
-        self.quarantine = BatchTable(spark, f"{root}/quarantine", f"{SCHEMAS['ratings']}, reason string")
+        self.cells = BatchFolders(spark, f"{root}/cells", CELL_SCHEMA, newest_ratings)
+        self.quarantine = BatchFolders(spark, f"{root}/quarantine", f"{SCHEMAS['ratings']}, reason string")
         self._spark, self._inbox = spark, f"{root}/inbox"
 
     def merge(self, ratings: DataFrame) -> None:
@@ -35,15 +35,13 @@ class CellStore:
         continued later. Batches that a stopped call left over are merged too.
         """
         deliveries = deliver_new_rows(ratings, "rating_id", self._inbox, _write_by_month)
-        map_together(self._spark, self._merge_batch, filesystem.glob(self._spark, f"{deliveries}/month=*"))
-        self.cells.compact_if_due()
-
-    def _merge_batch(self, path: str) -> None:
-        *_, delivery, _, month = path.split("/")
-        label = f"{delivery}.{month.removeprefix('month=')}"
-        if label in self.cells:
-            return
+        # Deliveries never change and new ones sort last, so a month's folder keeps its number in every run.
+        for number, path in enumerate(filesystem.glob(self._spark, f"{deliveries}/month=*")):
+            if number not in self.cells or number not in self.quarantine:
+                self._merge_batch(number, path)
+
+    def _merge_batch(self, number: int, path: str) -> None:
         batch = self._spark.read.schema(SCHEMAS["ratings"]).parquet(filesystem.literal(path))
-        events = observations(batch).dropDuplicates(["rating_id"]).withColumn("n_versions", F.lit(1))
-        self.quarantine.add(label, batch.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull()))
-        self.cells.add(label, newest_ratings(events))
+        cells = newest_ratings(observations(batch).dropDuplicates(["rating_id"]).withColumn("n_versions", F.lit(1)))
+        rejected = batch.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
+        run_together(self._spark, lambda: self.cells.add(number, cells), lambda: self.quarantine.add(number, rejected))

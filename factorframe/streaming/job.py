@@ -1,13 +1,13 @@
 """What all streaming jobs share.
 
-Spark may run a micro-batch again after a stop. Every job therefore writes through ``BatchTable``, which takes
+Spark may run a micro-batch again after a stop. Every job therefore writes to ``BatchFolders``, which take
 each batch once, and computes a batch's rows only from the batch itself and from the batches before it.
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,25 +15,33 @@ from pyspark.sql.streaming import StreamingQuery
 
 from factorframe.plans.concurrency import map_together
 from factorframe.plans.workspace import materialize, save_and_measure, scratch_scope
-from factorframe.sources.versions import BatchTable, Merge, sequence_label
+from factorframe.sources.batch_folders import FOLD_EVERY, BatchFolders, Transform
 
 
 class StreamJob(ABC):
-    """A streaming job whose tables and checkpoint lie in one folder. A new job on the same folder resumes it."""
+    """A streaming job whose tables and checkpoint lie in one folder. A new job on the same folder resumes it.
+
+    Attributes:
+        fold_every: the batches between two totals of a table. More make writing cheaper and reading dearer.
+    """
+
+    fold_every = FOLD_EVERY
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._tables: list[BatchTable] = []
 
-    def table(self, name: str, schema: str, merge: Merge | None = None, cluster_by: Sequence[str] = ()) -> BatchTable:
+    def table(self, name: str, schema: str, fold: Transform | None = None) -> BatchFolders:
         """Declare one of the job's tables."""
-        self._tables.append(BatchTable(self.spark, f"{self.folder}/{name}", schema, merge, cluster_by))
-        return self._tables[-1]
+        return BatchFolders(self.spark, f"{self.folder}/{name}", schema, fold, self.fold_every)
+
+    def log(self, name: str, schema: str, *order: str) -> BatchFolders:
+        """Declare a table that keeps every row. Its totals are sorted, so a reader of one range skips the rest."""
+        return self.table(name, schema, lambda rows: rows.orderBy(*order))
 
     @abstractmethod
-    def process(self, batch: DataFrame, label: str) -> None:
-        """Apply one micro-batch. Applying it again under the same label must change nothing."""
+    def process(self, batch: DataFrame, number: int) -> None:
+        """Apply one micro-batch. Applying it again under the same number must change nothing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -44,9 +52,7 @@ class StreamJob(ABC):
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
-                self.process(batch, sequence_label(batch_id))
-            for table in self._tables:
-                table.compact_if_due()
+                self.process(batch, batch_id)
 
         writer = events.writeStream.foreachBatch(on_batch).option("checkpointLocation", f"{self.folder}/checkpoint")
         return (writer.trigger(**trigger) if trigger else writer).start()
@@ -56,9 +62,9 @@ class StreamJob(ABC):
         self.start(events, availableNow=True).awaitTermination()
         return self.result()
 
-    def commit(self, label: str, additions: Mapping[BatchTable, DataFrame]) -> None:
+    def commit(self, number: int, additions: Mapping[BatchFolders, DataFrame]) -> None:
         """Add one batch to several tables."""
-        map_together(self.spark, lambda table: table.add(label, additions[table]), additions)
+        map_together(self.spark, lambda table: table.add(number, additions[table]), additions)
 
 
 class FirstDeliveries:
@@ -72,17 +78,15 @@ class FirstDeliveries:
     def __init__(self, job: StreamJob, event_id: str, timestamp: str):
         self._event_id = event_id
         self._micros = F.unix_micros(timestamp)
-        self._ledger = job.table("delivered", "event_id bigint, micros bigint, batch string", cluster_by=["micros"])
+        self._ledger = job.log("delivered", "event_id bigint, micros bigint", "micros")
 
-    def of(self, batch: DataFrame, label: str) -> DataFrame:
+    def of(self, batch: DataFrame, number: int) -> DataFrame:
         """One row for each event of the batch that no earlier batch had."""
         fresh, span = save_and_measure(
             batch.dropDuplicates([self._event_id]), first=F.min(self._micros), last=F.max(self._micros)
         )
-        if not self._ledger.is_new():
-            could_be_copies = (F.col("batch") < label) & F.col("micros").between(span["first"], span["last"])
-            earlier = self._ledger.read().where(could_be_copies).select(F.col("event_id").alias(self._event_id))
-            fresh = materialize(fresh.join(earlier, self._event_id, "anti"))
-        entries = fresh.select(self._event_id, self._micros, F.lit(label)).toDF("event_id", "micros", "batch")
-        self._ledger.add(label, entries)
+        if number > 0:
+            earlier = self._ledger.unfolded(before=number).where(F.col("micros").between(span["first"], span["last"]))
+            fresh = materialize(fresh.join(earlier.toDF(self._event_id, "micros"), self._event_id, "anti"))
+        self._ledger.add(number, fresh.select(self._event_id, self._micros).toDF("event_id", "micros"))
         return fresh

@@ -16,6 +16,7 @@ from factorframe.operators.matrix import observations
 from factorframe.operators.scoring import measure_fit
 from factorframe.plans.concurrency import run_together
 from factorframe.plans.workspace import materialize, scratch_scope, small_table
+from factorframe.sources.batch_folders import START
 from factorframe.sources.versions import Versions
 from factorframe.streaming.job import FirstDeliveries, StreamJob
 from factorframe.training.grid import model_of
@@ -41,12 +42,12 @@ class OnlineRowTrainer(StreamJob):
         self._first_deliveries = FirstDeliveries(self, "rating_id", "received_at")
         self._col_factors = start.h
         self._settings = settings
-        self.rows.add("start", start.keyed("w").withColumn("n_steps", F.lit(0)))
+        self.rows.add(START, start.keyed("w").withColumn("n_steps", F.lit(0)))
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        fresh = self._first_deliveries.of(observations(batch), label)
+    def process(self, batch: DataFrame, number: int) -> None:
+        fresh = self._first_deliveries.of(observations(batch), number)
         states = self.rows.read(lambda rows: rows.join(fresh.select("row_id").distinct(), "row_id", "semi"))
-        self.rows.add(label, step_rows(fresh, states, self._col_factors, self._settings, ARRIVAL_ORDER))
+        self.rows.add(number, step_rows(fresh, states, self._col_factors, self._settings, ARRIVAL_ORDER))
 
     def result(self) -> DataFrame:
         return self.rows.read(lambda rows: rows.where("n_steps > 0"))
@@ -70,17 +71,17 @@ class MonthlyTrainer(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, start: Model, settings: Settings):
         super().__init__(spark, folder)
         schema = "rating_id bigint, row_id bigint, col_id bigint, rating double, month_start date"
-        self._arrivals = self.table("arrivals", schema, cluster_by=["month_start"])
+        self._arrivals = self.log("arrivals", schema, "month_start", "rating_id")
         self._months = self.table("months", "month_start date, count bigint", _add_months)
         self._first_deliveries = FirstDeliveries(self, "rating_id", "received_at")
         self._models = Versions(spark, f"{folder}/models")
         self._start = start
         self._settings = settings
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        fresh = self._first_deliveries.of(observations(batch), label)
+    def process(self, batch: DataFrame, number: int) -> None:
+        fresh = self._first_deliveries.of(observations(batch), number)
         dated = fresh.withColumn("month_start", utc_month("received_at"))
-        self.commit(label, {self._arrivals: dated, self._months: dated.groupBy("month_start").count()})
+        self.commit(number, {self._arrivals: dated, self._months: dated.groupBy("month_start").count()})
         self._publish(self._labels()[:-1])
 
     def publish_open_month(self) -> None:
@@ -114,7 +115,7 @@ class MonthlyTrainer(StreamJob):
     def _train(self, month: dt.date, label: str, epoch: int, before: Model) -> str:
         settings = self._settings
         with scratch_scope(), self._models.writing(label) as draft:
-            observed = materialize(self._arrivals.read().where(F.col("month_start") == month))
+            observed = materialize(self._arrivals.unfolded().where(F.col("month_start") == month))
 
             def learn() -> Model:
                 with training_grid(observed, settings, ["rating_id"]) as grid:

@@ -35,9 +35,9 @@ class CellsFromFiles(StreamJob):
         self.cells = self.table("cells", "row_id bigint, col_id bigint, rating_sum double, n_obs bigint", add_cells)
         self.quarantine = self.table("quarantine", QUARANTINE_SCHEMA)
 
-    def process(self, batch: DataFrame, label: str) -> None:
+    def process(self, batch: DataFrame, number: int) -> None:
         parsed = materialize(parse_lines(lines_of_scan(batch)))
-        self.commit(label, {self.cells: coalesce_cells(well_formed(parsed)), self.quarantine: malformed(parsed)})
+        self.commit(number, {self.cells: coalesce_cells(well_formed(parsed)), self.quarantine: malformed(parsed)})
 
     def result(self) -> DataFrame:
         return self.cells.read()
@@ -58,10 +58,10 @@ class RatingIngest(StreamJob):
         self._first_deliveries = FirstDeliveries(self, "rating_id", "received_at")
         self._late_after_hours = late_after_hours
 
-    def process(self, batch: DataFrame, label: str) -> None:
+    def process(self, batch: DataFrame, number: int) -> None:
         late = is_late(self._late_after_hours)
         timing = F.when(F.isnull("rated_at"), "undated").when(late, "late").otherwise("on_time")
-        routed = self._first_deliveries.of(batch, label).withColumns(
+        routed = self._first_deliveries.of(batch, number).withColumns(
             {
                 "rating": F.when(is_finite("rating"), F.col("rating")),
                 "route": F.coalesce(rejection_reason(), timing),
@@ -69,7 +69,7 @@ class RatingIngest(StreamJob):
             }
         )
         usable = rejection_reason().isNull()
-        self.commit(label, {self.ratings: routed.where(usable), self.quarantine: routed.where(~usable)})
+        self.commit(number, {self.ratings: routed.where(usable), self.quarantine: routed.where(~usable)})
 
     def result(self) -> DataFrame:
         return self.ratings.read().unionByName(self.quarantine.read())
@@ -99,11 +99,11 @@ class DegreeTracker(StreamJob):
         self.shape = self.table("shape", "n_obs bigint, max_row_id bigint, max_col_id bigint", _add_shapes)
         self._first_deliveries = FirstDeliveries(self, "rating_id", "received_at")
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        fresh = self._first_deliveries.of(observations(batch), label)
+    def process(self, batch: DataFrame, number: int) -> None:
+        fresh = self._first_deliveries.of(observations(batch), number)
         ends = by_side(fresh, *map(F.expr, ("1L AS degree", "rating AS rating_sum", "received_at AS last_received_at")))
         extent = fresh.selectExpr("1L AS n_obs", "row_id AS max_row_id", "col_id AS max_col_id")
-        self.commit(label, {self.degrees: _add_degrees(ends), self.shape: _add_shapes(extent)})
+        self.commit(number, {self.degrees: _add_degrees(ends), self.shape: _add_shapes(extent)})
 
     def result(self) -> DataFrame:
         return self.degrees.read().selectExpr(

@@ -13,7 +13,8 @@ from factorframe.operators.scoring import predict, prediction, with_vectors
 from factorframe.operators.serving import score_requests
 from factorframe.plans.joins import lookup
 from factorframe.plans.running import running_max
-from factorframe.plans.workspace import save_and_measure
+from factorframe.plans.workspace import materialize, save_and_measure
+from factorframe.sources.batch_folders import START
 from factorframe.sources.tables import SCHEMAS
 from factorframe.streaming.job import FirstDeliveries, StreamJob
 from factorframe.streaming.ratings import is_late
@@ -26,7 +27,7 @@ EVENT_SCHEMA = (
     "row_id bigint, col_id bigint, micros bigint, request_id bigint, rating_id bigint, rating double, day bigint"
 )
 FEEDBACK_SCHEMA = (
-    "request_id bigint, batch string, prediction double,"
+    "request_id bigint, batch bigint, prediction double,"
     " feedback struct<micros: bigint, rating_id: bigint, rating: double>"
 )
 
@@ -44,12 +45,12 @@ class ServedModel(StreamJob):
         self.quarantine = self.table("quarantine", f"{SCHEMAS['factor_updates']}, reason string")
         self._first_deliveries = FirstDeliveries(self, "update_id", "emitted_at")
         self._rank = start.rank
-        self.factors.add("start", base_versions(start).withColumn("n_updates", F.lit(0)))
+        self.factors.add(START, base_versions(start).withColumn("n_updates", F.lit(0)))
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        fresh = self._first_deliveries.of(batch, label)
+    def process(self, batch: DataFrame, number: int) -> None:
+        fresh = self._first_deliveries.of(batch, number)
         newest = _add_versions(update_versions(fresh, self._rank).withColumn("n_updates", F.lit(1)))
-        self.commit(label, {self.factors: newest, self.quarantine: rejected_updates(fresh, self._rank)})
+        self.commit(number, {self.factors: newest, self.quarantine: rejected_updates(fresh, self._rank)})
 
     def result(self) -> DataFrame:
         return self.factors.read().drop("emitted_at")
@@ -65,8 +66,8 @@ class RequestScorer(StreamJob):
         self._first_deliveries = FirstDeliveries(self, "request_id", "requested_at")
         self._model = model
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        self.predictions.add(label, score_requests(self._first_deliveries.of(batch, label), self._model))
+    def process(self, batch: DataFrame, number: int) -> None:
+        self.predictions.add(number, score_requests(self._first_deliveries.of(batch, number), self._model))
 
     def result(self) -> DataFrame:
         return self.predictions.read()
@@ -92,15 +93,15 @@ class ErrorMonitor(StreamJob):
         self._model = model
         self._window_days = window_days
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        fresh = self._first_deliveries.of(observations(batch).where(~is_late()), label)
+    def process(self, batch: DataFrame, number: int) -> None:
+        fresh = self._first_deliveries.of(observations(batch).where(~is_late()), number)
         days = (
             predict(fresh, self._model)
             .groupBy(utc_day("rated_at").alias("day"))
             .agg(*map(F.expr, ("count(*) AS n_obs", "count_if(cold) AS n_cold", "sum(residual * residual) AS loss")))
         )
         window_start = F.explode(F.sequence(F.date_sub("day", self._window_days - 1), "day"))
-        self.windows.add(label, _add_windows(days.withColumn("window_start", window_start)))
+        self.windows.add(number, _add_windows(days.withColumn("window_start", window_start)))
 
     def result(self) -> DataFrame:
         return self.windows.read().drop("loss")
@@ -133,17 +134,18 @@ class FeedbackMatcher(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, model: Model, horizon_hours: int = 24):
         super().__init__(spark, folder)
-        self._events = self.table("events", EVENT_SCHEMA, cluster_by=["day", *CELL])
+        self._events = self.log("events", EVENT_SCHEMA, "day", *CELL, "micros")
         self.feedback = self.table("feedback", FEEDBACK_SCHEMA, _earliest_feedback)
         self._model = model
         self._horizon = horizon_hours * MICROS_PER_HOUR
 
-    def process(self, batch: DataFrame, label: str) -> None:
-        logged = self._events.add(label, batch.distinct().selectExpr("*", f"micros div {MICROS_PER_DAY} AS day"))
+    def process(self, batch: DataFrame, number: int) -> None:
+        logged = materialize(batch.distinct().selectExpr("*", f"micros div {MICROS_PER_DAY} AS day"))
+        self._events.add(number, logged)
         requests = self._with_feedback(self._affected_events(logged))
         scored = with_vectors(requests, self._model, skewed_like=logged)
-        answer = {"prediction": prediction(self._model.rank), "batch": F.lit(label)}
-        self.feedback.add(label, scored.withColumns(answer))
+        answer = {"prediction": prediction(self._model.rank), "batch": F.lit(number)}
+        self.feedback.add(number, scored.withColumns(answer))
 
     def result(self) -> DataFrame:
         matched = self.feedback.read().select("request_id", "prediction", "feedback.rating_id", "feedback.rating")
@@ -158,7 +160,7 @@ class FeedbackMatcher(StreamJob):
         # Unlike a long list of values, ranges let Parquet skip the days between them.
         runs = zip(*(sorted(day for day in days if day + step not in days) for step in (-1, 1)))
         on_those_days = " OR ".join(["false", *(f"day BETWEEN {start} AND {end}" for start, end in runs)])
-        return lookup(self._events.read().where(on_those_days), wanted, [*CELL, "day"], "semi")
+        return lookup(self._events.unfolded().where(on_those_days), wanted, [*CELL, "day"], "semi")
 
     def _with_feedback(self, events: DataFrame) -> DataFrame:
         """The requests among the events, each with the first rating that follows it in time, if that is near enough."""

@@ -9,10 +9,10 @@ from pyspark.errors import StreamingQueryException
 from factorframe.jobs import inputs_sql, matrix, streams, streams_sql
 from factorframe.jobs.inputs import stored_model
 from factorframe.plans.workspace import small_table
+from factorframe.sources.batch_folders import BatchFolders
 from factorframe.sources.tables import stream_table
-from factorframe.sources.versions import BatchTable
 from factorframe.streaming.job import StreamJob
-from factorframe.streaming.learning import MonthlyTrainer
+from factorframe.streaming.learning import MonthlyTrainer, OnlineRowTrainer
 from factorframe.streaming.ratings import CellsFromFiles, DegreeTracker, RatingIngest
 from factorframe.streaming.serving import (
     ErrorMonitor,
@@ -27,6 +27,26 @@ from tests.support.frames import Stopped, stop_at_call
 from tests.support.tables import Tables, as_tuples, assert_same_rows, write_rows
 
 
+@pytest.fixture(autouse=True)
+def frequent_totals(monkeypatch):
+    """Even a stream of three batches writes totals and reads them back."""
+    monkeypatch.setattr(StreamJob, "fold_every", 2)
+
+
+def stop_after_batch(monkeypatch, kind: type[StreamJob]) -> list[int]:
+    """Stop a job once its second batch is applied but not acknowledged. Returns the growing list of applied batches."""
+    numbers, process = [], kind.process
+
+    def process_then_stop(job, batch, number):
+        process(job, batch, number)
+        numbers.append(number)
+        if numbers == [0, 1]:
+            raise Stopped
+
+    monkeypatch.setattr(kind, "process", process_then_stop)
+    return numbers
+
+
 @pytest.fixture
 def scrambled(spark, awkward, tmp_path):
     """Streams a table in three batches of random rows, so that copies and neighbors in time arrive far apart."""
@@ -48,20 +68,12 @@ def with_a_stop(spark, tmp_path, monkeypatch):
     """Runs a job until its second batch is applied but not acknowledged, and then a new one to the end."""
 
     def run(kind: type[StreamJob], events, *arguments) -> StreamJob:
-        labels, process = [], kind.process
-
-        def process_then_stop(job, batch, label):
-            process(job, batch, label)
-            labels.append(int(label))
-            if labels == [0, 1]:
-                raise Stopped
-
-        monkeypatch.setattr(kind, "process", process_then_stop)
+        numbers = stop_after_batch(monkeypatch, kind)
         with pytest.raises(StreamingQueryException, match="Stopped"):
             kind(spark, str(tmp_path / "job"), *arguments).catch_up(events)
         job = kind(spark, str(tmp_path / "job"), *arguments)
         job.catch_up(events)
-        assert labels == [0, 1, 1, 2]
+        assert numbers == [0, 1, 1, 2]
         return job
 
     return run
@@ -106,7 +118,7 @@ def test_feedback_matcher(awkward, model, scrambled, with_a_stop):
 
 
 def test_a_stop_between_two_tables_of_a_batch_loses_and_repeats_nothing(spark, awkward, tmp_path, monkeypatch):
-    stop_at_call(monkeypatch, BatchTable, "add", 3)
+    stop_at_call(monkeypatch, BatchFolders, "add", 3)
     with pytest.raises(StreamingQueryException, match="Stopped"):
         streams.stream_files_to_cells(spark, awkward.path, str(tmp_path))
     cells = streams.stream_files_to_cells(spark, awkward.path, str(tmp_path))
@@ -118,7 +130,7 @@ def test_a_stop_between_two_tables_of_a_batch_loses_and_repeats_nothing(spark, a
 
 def test_online_steps_apply_no_rating_twice(spark, awkward, tmp_path, monkeypatch):
     in_one_batch = as_tuples(streams.stream_online_row_steps(spark, awkward.path, batches=1))
-    stop_at_call(monkeypatch, BatchTable, "compact_if_due", 3)
+    stop_after_batch(monkeypatch, OnlineRowTrainer)
     with pytest.raises(StreamingQueryException, match="Stopped"):
         streams.stream_online_row_steps(spark, awkward.path, str(tmp_path), batches=4)
     assert_same_rows(streams.stream_online_row_steps(spark, awkward.path, str(tmp_path), batches=4), in_one_batch)
@@ -169,8 +181,8 @@ def test_a_batch_revisits_only_its_own_cells_on_its_own_days(spark, model, tmp_p
 
     day, job = 86_400_000_000, FeedbackMatcher(spark, str(tmp_path), model)
     requests = [(row, 0, at * day, 100 * row + at, None, None) for row in range(3) for at in (0, 30, 60)]
-    job.process(events(*requests), "0")
+    job.process(events(*requests), 0)
     revisited = stop_at_call(monkeypatch, FeedbackMatcher, "_with_feedback", 0)
-    job.process(events((0, 0, 5, None, 1, 4.0), (1, 0, 61 * day, None, 2, 4.0)), "1")
+    job.process(events((0, 0, 5, None, 1, 4.0), (1, 0, 61 * day, None, 2, 4.0)), 1)
     assert_same_rows(revisited[0][1].select("request_id").dropna(), [(0,), (160,)])
     assert_same_rows(job.result().select("request_id", "rating_id").dropna(), [(0, 1), (160, 2)])

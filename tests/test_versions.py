@@ -10,10 +10,11 @@ from factorframe.operators.factors import apply_updates
 from factorframe.operators.serving import gate_release
 from factorframe.plans.workspace import small_table
 from factorframe.sources import cell_store
+from factorframe.sources.batch_folders import START, BatchFolders
 from factorframe.sources.cell_store import CellStore
 from factorframe.sources.registry import ModelRegistry
 from factorframe.sources.tables import read_table
-from factorframe.sources.versions import BatchTable, Versions
+from factorframe.sources.versions import Versions
 from factorframe.training import selection
 from factorframe.training.grid import TrainingGrid
 from tests.support.frames import Stopped, model_from, ratings_frame, stop_at_call
@@ -31,16 +32,39 @@ def test_a_version_counts_only_once_it_is_committed(spark, tmp_path):
     assert versions.next_label() not in versions.attempted()
 
 
-def test_a_batch_table_takes_each_batch_once_before_and_after_compaction(spark, tmp_path):
-    schema = "key int, total bigint"
-    total = F.sum("total").alias("total")
-    table = BatchTable(spark, str(tmp_path), schema, lambda rows: rows.groupBy("key").agg(total), cluster_by=["key"])
-    for batch in [*range(10), 9, 0]:
-        table.add(f"day-{batch}", small_table(spark, [(batch % 2, batch)], schema))
-        table.compact_if_due()
-    assert_same_rows(table.read(), [(0, 20), (1, 25)])
-    assert not [name for name in table.read().inputFiles() if "day-0" in name]
-    assert list(BatchTable(spark, str(tmp_path), schema)._batches().complete()) == ["day-8", "day-9"]
+SUMS = "key int, total bigint"
+
+
+def add_up(rows):
+    return rows.groupBy("key").agg(F.sum("total").alias("total"))
+
+
+def test_each_batch_counts_once_and_a_read_opens_few_folders(spark, tmp_path):
+    table = BatchFolders(spark, str(tmp_path), SUMS, add_up, fold_every=3)
+    for number in [START, *range(11), 10, 0, START]:
+        table.add(number, small_table(spark, [(number % 2, number)], SUMS))
+        assert len(table.folders()) <= 4
+    assert_same_rows(table.read(), [(0, 30), (1, 24)])
+    assert {name.split("/")[-2] for name in table.read().inputFiles()} == {"last_batch=8", "batch_id=9", "batch_id=10"}
+    assert_same_rows(table.unfolded(before=10), [(0, 20), (1, 15), (1, 9)])
+    assert_same_rows(BatchFolders(spark, str(tmp_path), SUMS, add_up, fold_every=1).read(), table.read())
+    assert_same_rows(add_up(spark.read.parquet(str(tmp_path / "batches"))), table.read())
+    files = {path.name for path in tmp_path.rglob("[!.]*") if path.is_file()}
+    assert all(name == "_SUCCESS" or name.endswith(".parquet") for name in files)
+
+
+@pytest.mark.parametrize("folder", ["batches/batch_id=2", "totals/last_batch=1"])
+def test_a_folder_that_was_not_finished_does_not_count_and_is_written_again(spark, tmp_path, folder):
+    table = BatchFolders(spark, str(tmp_path), SUMS, add_up, fold_every=2)
+    for number in range(2):
+        table.add(number, small_table(spark, [(0, 1)], SUMS))
+    writer = small_table(spark, [(0, 100)], SUMS).write
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(str(tmp_path / folder))
+    assert_same_rows(table.read(), [(0, 2)])
+    table.add(2, small_table(spark, [(0, 1)], SUMS))
+    assert_same_rows(table.read(), [(0, 3)])
+    with pytest.raises(ValueError, match="batch_id=3 is missing"):
+        table.add(4, table.read())
 
 
 def test_only_a_better_candidate_goes_live_and_earlier_versions_stay(spark, tmp_path):
@@ -72,7 +96,7 @@ def test_a_stored_block_can_be_read_alone_and_shares_no_id_within_its_stratum(sp
 
 
 def test_deliveries_replayed_after_a_stop_count_once(spark, awkward, tmp_path, monkeypatch):
-    stop_at_call(monkeypatch, BatchTable, "add", 5)
+    stop_at_call(monkeypatch, BatchFolders, "add", 5)
     with pytest.raises(Stopped):
         matrix.upsert_rating_cells(spark, awkward.path, str(tmp_path))
     cells = matrix.upsert_rating_cells(spark, awkward.path, str(tmp_path))
@@ -83,7 +107,7 @@ def test_deliveries_replayed_after_a_stop_count_once(spark, awkward, tmp_path, m
 
 def test_one_pass_over_the_ratings_serves_all_months(spark, awkward, tmp_path, monkeypatch):
     passes = stop_at_call(monkeypatch, cell_store, "_write_by_month", 0)
-    batches = stop_at_call(monkeypatch, BatchTable, "add", 0)
+    batches = stop_at_call(monkeypatch, BatchFolders, "add", 0)
     matrix.upsert_rating_cells(spark, awkward.path, str(tmp_path))
     assert len(passes) == 1 and len(batches) >= 6
     assert not [name for _, _, rows in batches for name in rows.inputFiles() if awkward.path in name]
