@@ -11,7 +11,7 @@ import tempfile
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 import pyarrow as pa
@@ -23,7 +23,7 @@ from factorframe.filesystem import OwnedFolder
 
 PARSED_BYTES_PER_TASK = 256 << 10
 
-_scope: ContextVar[list[OwnedFolder]] = ContextVar("scratch_scope")
+_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,24 +43,24 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen or f"{shared_folder(spark)}/outputs/{uuid.uuid4().hex}"
 
 
+def when_scope_ends(release: Callable[[], object]) -> None:
+    """Have the enclosing ``scratch_scope``, if there is one, release something."""
+    _scope.get(ExitStack()).callback(release)
+
+
 def scratch_folder(spark: SparkSession) -> OwnedFolder:
     """A new folder for working data. It goes away with the enclosing ``scratch_scope``, or else the application."""
     folder = OwnedFolder(spark, f"{shared_folder(spark)}/scratch/{uuid.uuid4().hex}")
-    _scope.get([]).append(folder)
+    when_scope_ends(folder.remove)
     return folder
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the working tables made inside the block when it ends. Long-running applications need this."""
-    folders: list[OwnedFolder] = []
-    token = _scope.set(folders)
-    try:
+    """Release the working tables and broadcasts made inside the block when it ends, as a long-lived application must."""
+    with ExitStack() as releases:
+        releases.callback(_scope.reset, _scope.set(releases))
         yield
-    finally:
-        _scope.reset(token)
-        for folder in folders:
-            folder.remove()
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
