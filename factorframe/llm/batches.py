@@ -16,6 +16,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from factorframe.llm.expressions import whole_text
+from factorframe.plans.workspace import when_scope_ends
 
 WHITE_SPACE = b" \t\n\v\f\r"
 CHUNK_BYTES = 2 << 20
@@ -40,11 +41,15 @@ def once_per_worker(prepare: Callable[[], Prepared]) -> Callable[[], Prepared]:
     It is called once in each Python worker, so what it returns can keep its tables and caches from task to task.
 
     Spark's default batch of 10,000 texts takes hundreds of megabytes outside the heap on its way to Python. Unless
-    the session has a limit of its own, it is given one of a chunk.
+    the session has a limit of its own, it is given one of a chunk. Spark reads that limit only when the rows are
+    computed, so it lasts, like the broadcast, until the enclosing ``scratch_scope`` ends.
     """
     spark = SparkSession.active()
-    spark.conf.set(BATCH_LIMIT, spark.conf.get(BATCH_LIMIT, str(CHUNK_BYTES)))
+    if spark.conf.get(BATCH_LIMIT, None) is None:
+        spark.conf.set(BATCH_LIMIT, str(CHUNK_BYTES))
+        when_scope_ends(lambda: spark.conf.unset(BATCH_LIMIT))
     shared = spark.sparkContext.broadcast({"prepare": cloudpickle.dumps(prepare)})
+    when_scope_ends(shared.unpersist)
 
     def prepared() -> Prepared:
         held = shared.value
