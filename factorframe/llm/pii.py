@@ -78,10 +78,13 @@ class Disclosure:
     Attributes:
         threshold: the share of the entity's information from which a term is sanitised.
         least_documents: in how many documents the two must co-occur. One meeting is no evidence of a tie.
+        count_copies: whether equal texts under different ids are that many meetings. This errs on the side of
+            masking, as every rare word of a copied text then seems tied to its entities.
     """
 
     threshold: float = 0.95
     least_documents: int = 2
+    count_copies: bool = True
 
 
 def _matches(text: Column, kind: str, pattern: str, substitute: Callable[[Column], Column]) -> Column:
@@ -160,9 +163,10 @@ def _entity(span: Column) -> Column:
     return F.xxhash64(span["kind"], spelled)
 
 
-def _keyed(documents: DataFrame, *also: Column) -> DataFrame:
-    """The key tells apart rows whose id is null or repeated, and spreads the copies of a text."""
-    return documents.select(F.xxhash64("doc_id", "text").alias("key"), whole_text("text").alias("text"), *also)
+def _keyed(documents: DataFrame, disclosure: Disclosure, *also: Column) -> DataFrame:
+    """Rows with the same key are one piece of evidence. It tells apart texts whose id is null or repeated."""
+    key = F.xxhash64("doc_id", "text") if disclosure.count_copies else F.xxhash64("text")
+    return documents.select(key.alias("key"), whole_text("text").alias("text"), *also)
 
 
 def _holders(texts: DataFrame) -> DataFrame:
@@ -214,7 +218,7 @@ def revealing_terms(documents: DataFrame, disclosure: Disclosure = Disclosure())
     information. A repeated row counts each time in the probabilities, but once towards ``least_documents``. The texts
     with an entity and all term counts are stored in the shared folder, which must be guarded like the corpus itself.
     """
-    texts = _keyed(documents)
+    texts = _keyed(documents, disclosure)
     return _revealing_terms(texts, _holders(texts), disclosure)
 
 
@@ -264,7 +268,7 @@ def _term_spans(holders: DataFrame, revealing: DataFrame) -> DataFrame:
 
 def _with_spans(documents: DataFrame, disclosure: Disclosure, carried: Column) -> DataFrame:
     """``(carried, text, spans)`` for every row. A text without an entity is answered at the scan, and never moves."""
-    texts, none = _keyed(documents, carried.alias("carried")), F.array().cast(SPANS)
+    texts, none = _keyed(documents, disclosure, carried.alias("carried")), F.array().cast(SPANS)
     holders = _holders(texts)
     term_spans = _term_spans(holders, materialize(_revealing_terms(texts, holders, disclosure)))
     marked = lookup(holders, term_spans, "digest").withColumn("spans", F.concat("spans", F.coalesce("term_spans", none)))

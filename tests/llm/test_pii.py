@@ -133,6 +133,13 @@ def test_no_text_without_an_entity_is_shuffled(spark, large_table_plans, tmp_pat
     assert 0 < shuffled_bytes(20_000) < 1.1 * shuffled_bytes(2_000)
 
 
+def test_copies_can_count_as_one_meeting(spark):
+    rows = [(n, prose(n, 20)) for n in range(60)] + [(100 + n, "Rare 10.0.0.1") for n in range(3)]
+    rows += [(110, "Zyx jo@example.org"), (111, "jo@example.org Zyx"), (112, "jo@example.org Zyx")]
+    found = by_id(sanitize(documents_frame(spark, rows), Disclosure(count_copies=False)))
+    assert [found[n].text for n in (100, 110, 112)] == ["Rare [IP]", "[TERM] [EMAIL]", "[EMAIL] [TERM]"]
+
+
 def test_an_entity_that_is_everywhere_makes_no_term_risky(spark):
     found = sanitize(documents_frame(spark, [(n, "Ask Zyx at help@example.org") for n in range(30)]))
     assert {row.text for row in found.collect()} == {"Ask Zyx at [EMAIL]"}
