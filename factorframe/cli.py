@@ -37,7 +37,7 @@ def _training_run(args: argparse.Namespace) -> tuple[Settings, str, str, str, st
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Factorize rating files and export W and H."""
-    reports = {"track_loss": args.track_loss, "snapshot_prefix": args.snapshots}
+    reports = {"track_loss": args.track_loss, "snapshot_prefix": args.snapshots, "save_every": args.save_every}
     return workflows.train_to_files(spark, *_training_run(args), **reports).history
 
 
@@ -87,6 +87,18 @@ def _align(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return aligned.selectExpr("count(*) AS n_vectors", "count(distance) AS n_anchors", "avg(distance) AS mean_distance")
 
 
+def _allocate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Share out a data folder's columns among its rows, within a limit for each."""
+    allocation = serving.allocate_limited_columns(spark, args.data_dir, args.folder, args.per_row, args.per_column)
+    return allocation.selectExpr("count(*) AS n_pairs", "count(DISTINCT row_id) AS n_rows", "sum(score) AS total")
+
+
+def _purge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy a data folder without its inactive raters, and refit the columns that they rated."""
+    changes = factors.purge_inactive_rows(spark, args.data_dir, args.folder, args.days)
+    return changes.groupBy("side").agg({"id": "count", "n_removed": "sum"})
+
+
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load new rating files into a typed table and a quarantine."""
     parsed = materialize(parse_lines(read_lines(spark, args.v)))
@@ -128,8 +140,13 @@ ARGUMENTS = {
     "name": {"choices": sorted(JOBS), "metavar": "name", "help": "one of: %(choices)s"},
     "data_dir": {"help": "the folder of the input tables"},
     "model_dir": {"help": "where to write the two factor tables"},
+    "per_row": {"type": int, "help": "the most columns that a row gets"},
+    "per_column": {"type": int, "help": "the most rows that get a column"},
+    "days": {"type": int, "help": "the retention period, counted back from the last rating received"},
+    "folder": {"help": "a new folder for the output"},
     "--seed": {"type": int, "default": Settings.seed, "help": "seed of the start vectors"},
     "--track-loss": {"action": "store_true", "help": "report loss and RMSE after every epoch"},
+    "--save-every": {"type": int, "metavar": "EPOCHS", "help": "save progress and log the losses this often"},
     "--snapshots": {"metavar": "PREFIX", "help": "also export every epoch's model under this path prefix"},
     "--work-dir": {"help": "where quarantined lines, progress and reports go"},
     "--out-dir": {"help": "where the job writes its outputs"},
@@ -137,13 +154,15 @@ ARGUMENTS = {
 }
 TRAINING = "rank blocks epochs beta penalty v w h --seed --work-dir"
 COMMANDS = {
-    "train": (_train, f"{TRAINING} --track-loss --snapshots"),
+    "train": (_train, f"{TRAINING} --track-loss --save-every --snapshots"),
     "validate": (_validate, TRAINING),
     "score": (_score, "v w h --work-dir"),
     "curve": (_curve, "prefix v --work-dir"),
     "resume": (_resume, "blocks epochs beta penalty v prefix out_prefix --work-dir"),
     "balanced": (_balanced, "blocks epochs beta penalty data_dir w h"),
     "align": (_align, "w h data_dir model_dir"),
+    "allocate": (_allocate, "per_row per_column data_dir folder"),
+    "purge": (_purge, "days data_dir folder"),
     "ingest": (_ingest, "v store"),
     "import": (_import, "side file table"),
     "job": (_job, "name data_dir --out-dir --result"),

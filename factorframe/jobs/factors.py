@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from factorframe import filesystem
 from factorframe.jobs.inputs import STORED_PENALTY, STORED_RANK, observed_ratings, stored_model, stored_side
 from factorframe.model import SIDES, Model, factor_values
-from factorframe.operators import factors, spectrum
+from factorframe.operators import factors, retention, spectrum
 from factorframe.operators.matrix import measure_shape
 from factorframe.operators.segments import segment_vectors
 from factorframe.operators.serving import gate_release
-from factorframe.plans.concurrency import run_together
+from factorframe.plans.concurrency import map_together, run_together
 from factorframe.plans.workspace import materialize, output_folder
 from factorframe.sources.registry import ModelRegistry
-from factorframe.sources.tables import read_table
+from factorframe.sources.tables import read_table, table_path
 from factorframe.training.least_squares import fold_in
 
+PURGED_TABLES = ("ratings", "cell_requests", "factor_updates", "row_factors", "col_factors")
+
 
 def init_factors(spark: SparkSession, data_dir: str, rank: int = STORED_RANK, seed: int = 42) -> DataFrame:
     """Draw the reproducible start vector of every observed row and column."""
@@ -74,3 +77,27 @@ def cluster_row_factors(spark: SparkSession, data_dir: str, out_dir: str | None
     members, segments = segment_vectors(stored_side(spark, data_dir, "w"), STORED_RANK, count)
     segments.coalesce(1).write.parquet(f"{output_folder(spark, out_dir)}/segments")
     return members.withColumnRenamed("id", "row_id")
+
+
+def purge_inactive_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None, days: int = 90) -> DataFrame:
+    """Write a data folder without the raters inactive for ``days``, and with the columns that they rated refitted.
+
+    The input stays as it is, so retiring it is what completes the erasure. Returns what was removed and refitted.
+    """
+    out_dir = output_folder(spark, out_dir)
+    if any(filesystem.exists(spark, table_path(out_dir, name)) for name in PURGED_TABLES):
+        raise FileExistsError(f"{out_dir} holds tables already; choose a new folder")
+    ratings, requests, updates, w, h = (spark.read.parquet(table_path(data_dir, name)) for name in PURGED_TABLES)
+    expired = retention.expired_rows(ratings, requests, days)
+    observed, row_factors = observed_ratings(spark, data_dir), stored_side(spark, data_dir, "w")
+    changes = materialize(retention.unlearn(observed, expired, row_factors, STORED_RANK, STORED_PENALTY))
+    refitted = changes.where("side = 'h'").selectExpr("id AS col_id", "features")
+    purged = {
+        "ratings": retention.without_rows(ratings, expired),
+        "cell_requests": retention.without_rows(requests, expired),
+        "factor_updates": retention.without_updates(updates, expired),
+        "row_factors": retention.without_rows(w, expired),
+        "col_factors": h.join(refitted, "col_id", "anti").unionByName(refitted, allowMissingColumns=True),
+    }
+    map_together(spark, lambda name: purged[name].write.parquet(table_path(out_dir, name)), PURGED_TABLES)
+    return changes

@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 
 from factorframe.functions.dates import utc_month
 from factorframe.jobs.inputs import STORED_PENALTY, STORED_RANK, observed_ratings, stored_model, stored_side
+from factorframe.model import SIDES, Model
+from factorframe.operators.matrix import is_held_out
+from factorframe.operators.scoring import predict, root_mean_square
 from factorframe.operators.serving import score_as_of
-from factorframe.plans.workspace import output_folder, save_and_measure, small_table, write_table
+from factorframe.plans.workspace import materialize, output_folder, save_and_measure, small_table, write_table
 from factorframe.search import co_rating
+from factorframe.search.allocation import allocate
+from factorframe.search.corrections import Neighborhood, corrections
 from factorframe.search.explanations import explain
 from factorframe.search.neighbors import recommend, recommendation_hits, similar_vectors
 from factorframe.sources.tables import read_table
@@ -23,6 +28,13 @@ logger = logging.getLogger(__name__)
 RECALL = 0.96
 
 
+def _report(spark: SparkSession, title: str, figures: dict[str, float | None], folder: str) -> None:
+    logger.info("%s: %s", title, figures)
+    with Versions(spark, folder).writing() as draft:
+        schema = ", ".join(f"{name} double" for name in figures)
+        small_table(spark, [figures.values()], schema).write.csv(draft.path, header=True)
+
+
 def top_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None, count: int = 10) -> DataFrame:
     """Write, for every row, the unrated columns with the highest prediction."""
     best = recommend(observed_ratings(spark, data_dir), stored_model(spark, data_dir), count)
@@ -73,8 +85,38 @@ def holdout_recommendation_recall(
     hits = recommendation_hits(observed, in_last_month, stored_model(spark, data_dir), count)
     shares = {f"precision_at_{count}": F.col("n_hits") / count, f"recall_at_{count}": F.expr("n_hits / n_targets")}
     scores, means = save_and_measure(hits.withColumns(shares), **{name: F.avg(name) for name in shares})
-    logger.info("mean scores of the recommendations: %s", means)
-    with Versions(spark, f"{output_folder(spark, out_dir)}/means").writing() as draft:
-        schema = ", ".join(f"{name} double" for name in means)
-        small_table(spark, [means.values()], schema).write.csv(draft.path, header=True)
+    _report(spark, "mean scores of the recommendations", means, f"{output_folder(spark, out_dir)}/means")
     return scores
+
+
+def correct_with_neighbors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, neighborhood: Neighborhood = Neighborhood()
+) -> DataFrame:
+    """Correct the predictions of held-out cells by the errors on related columns. Logs and writes the RMSE of both."""
+    cells = observed_ratings(spark, data_dir).groupBy("row_id", "col_id").agg(F.avg("rating").alias("rating"))
+    scored = materialize(predict(materialize(cells), stored_model(spark, data_dir)))
+    errors = scored.select("row_id", "col_id", F.when(~is_held_out(), F.col("residual")).alias("error"))
+    held_out = scored.where(is_held_out()).join(corrections(errors, neighborhood), ["row_id", "col_id"], "left")
+    corrected, rmse = save_and_measure(
+        held_out.selectExpr(
+            *cells.columns,
+            "prediction AS base_prediction",
+            "coalesce(n_neighbors, 0) AS n_neighbors",
+            "prediction + coalesce(correction, 0) AS prediction",
+        ),
+        rmse_before=root_mean_square("rating - base_prediction"),
+        rmse_after=root_mean_square("rating - prediction"),
+    )
+    _report(spark, "error on the held-out cells", rmse, f"{output_folder(spark, out_dir)}/rmse")
+    return corrected
+
+
+def allocate_limited_columns(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, per_row: int = 3, per_column: int | None = None
+) -> DataFrame:
+    """Share out columns in limited supply, and write who gets which. By default a column has twice its even share."""
+    model = Model(*(stored_side(spark, data_dir, side).where("id >= 0") for side in SIDES), STORED_RANK)
+    if per_column is None:
+        per_column = max(-(-2 * per_row * model.w.count() // max(model.h.count(), 1)), 1)
+    allocation = allocate(observed_ratings(spark, data_dir), model, per_row, per_column)
+    return write_table(allocation, f"{output_folder(spark, out_dir)}/allocation")

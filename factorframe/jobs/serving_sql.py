@@ -1,6 +1,6 @@
 """The results of the serving jobs, stated in DuckDB SQL. These list every pair and so suit small tables only."""
 
-from factorframe.jobs.inputs_sql import MODEL, OBSERVED, UPDATES, utc_day
+from factorframe.jobs.inputs_sql import MODEL, OBSERVED, PREDICTION, UPDATES, WITH_VECTORS, utc_day
 
 DIRECTED_COLUMNS = "directed AS (SELECT * FROM cols_stored WHERE list_max(h) > 0 OR list_min(h) < 0)"
 
@@ -61,3 +61,23 @@ WITH {OBSERVED}, {MODEL},
 SELECT row_id, count(t.col_id) AS n_targets, count(r.col_id)::INT AS n_recommended,
        count(t.col_id + r.col_id)::INT AS n_hits, n_hits / 10 AS precision_at_10, n_hits / n_targets AS recall_at_10
 FROM targets t FULL JOIN recommended r USING (row_id, col_id) GROUP BY row_id HAVING n_targets > 0"""
+
+CORRECT_WITH_NEIGHBORS = f"""
+WITH {OBSERVED}, {MODEL},
+    cells AS (
+        SELECT row_id, col_id, rating, {PREDICTION} AS base_prediction, (row_id % 5 + col_id % 5) % 5 = 0 AS held_out
+        FROM (SELECT row_id, col_id, avg(rating) AS rating FROM observed GROUP BY ALL) {WITH_VECTORS}),
+    known AS (SELECT row_id, col_id, rating - base_prediction AS e FROM cells WHERE NOT held_out),
+    related AS (
+        SELECT a.col_id, b.col_id AS neighbor_id,
+               (count(*) - 1) / (count(*) + 99) * sum(a.e * b.e) / nullif(sqrt(sum(a.e * a.e) * sum(b.e * b.e)), 0) AS s
+        FROM known a JOIN known b USING (row_id) GROUP BY a.col_id, b.col_id HAVING s > 0),
+    neighbors AS (
+        SELECT cells.row_id, cells.col_id, s, e
+        FROM cells JOIN known USING (row_id)
+        JOIN related ON related.col_id = cells.col_id AND neighbor_id = known.col_id
+        WHERE held_out
+        QUALIFY row_number() OVER (PARTITION BY cells.row_id, cells.col_id ORDER BY round(s, 9) DESC, neighbor_id) <= 20)
+SELECT row_id, col_id, rating, base_prediction, count(s)::INT AS n_neighbors,
+       base_prediction + coalesce(sum(s * e) / (0.1 + sum(s)), 0) AS prediction
+FROM cells LEFT JOIN neighbors USING (row_id, col_id) WHERE held_out GROUP BY row_id, col_id, rating, base_prediction"""

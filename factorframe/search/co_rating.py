@@ -91,13 +91,14 @@ def _band_columns(cells: DataFrame, set_aside: list[int], min_common: int, tiles
 
 
 def pair_lists(lists: DataFrame, shares: DataFrame) -> DataFrame:
-    """Every two lists of a rater. One with ``shares`` has its bands dealt among that many join keys."""
+    """Every two lists ``(row_id, band, *arrays)`` of a rater. ``shares`` deals its bands among that many join keys."""
+    arrays = lists.columns[2:]
     lists = lookup(lists, shares, "row_id").fillna({"shares": 1})
-    left = lists.selectExpr("row_id", "band % shares AS share", "band", "codes", "sizes")
-    renamed = (f"{name} AS other_{name}" for name in ("band", "codes", "sizes"))
+    left = lists.selectExpr("row_id", "band % shares AS share", "band", *arrays)
+    renamed = (f"{name} AS other_{name}" for name in ("band", *arrays))
     right = lists.selectExpr("row_id", "explode(sequence(0, least(shares - 1, band))) AS share", *renamed)
     # A column never pairs with itself. Without this test a column rated by everybody would flood its band's own tile.
-    has_pairs = "band < other_band OR band = other_band AND size(codes) > 1"
+    has_pairs = f"band < other_band OR band = other_band AND size({arrays[0]}) > 1"
     width = shuffle_width(lists.sparkSession)
     return left.repartition(width, "row_id", "share").join(right, ["row_id", "share"]).where(has_pairs)
 

@@ -22,7 +22,7 @@ from factorframe.plans.workspace import small_table
 from factorframe.sources.versions import Versions
 from factorframe.training.grid import TrainingGrid, model_of, reported_losses
 from factorframe.training.progress import DurableProgress, Progress, checksum, fingerprint, sum_of_hashes
-from factorframe.training.settings import Settings
+from factorframe.training.settings import InvalidSettings, Settings
 
 logger = logging.getLogger(__name__)
 
@@ -81,6 +81,8 @@ def factorize(
     Raises:
         Diverged: if a factor stops being finite.
     """
+    if save_every is not None and save_every < 1:
+        raise InvalidSettings(f"save_every must be at least 1, not {save_every}")
     progress, content = Progress(), Observation()
     shape = measure_shape(observed.observe(content, sum_of_hashes(*visit_order(order)).alias("checksum")))
     if progress_dir is not None:
