@@ -73,7 +73,7 @@ def with_buckets(rows: DataFrame, family: HashFamily, attempt: int, *scope: str)
 
 
 def _overfull_members(items: DataFrame, block_size: int) -> DataFrame | None:
-    """The entries of the buckets that are too heavy even without their largest settled part, with a random ``pivot``."""
+    """The entries of buckets that are too heavy even without their largest settled part, with a random ``pivot``."""
     entries = items.selectExpr("node", "settled", "weight", "length", "explode(buckets) AS bucket")
     drawn = F.expr("min_by(node, xxhash64(node, bucket)) AS node")
     parts = entries.groupBy("bucket", "settled").agg(F.sum("weight").alias("weight"), F.count("*").alias("size"), drawn)
@@ -110,8 +110,9 @@ def _find_crowds(
     stands_for = F.greatest(F.col("size") / PAIRS_PER_BUCKET, F.lit(1)) / F.try_element_at(tables, "length")
     further = F.sum(stands_for * F.expr("blocks * pow(agreement, option - length)")).alias("further")
     options = options.groupBy("crowd", "length", "option").agg(further).join(crowds.groupBy("crowd").count(), "crowd")
-    trips = F.try_element_at(tables, "option") * F.expr(f"(count + further) * if(option = length, 1 - {LEAST_SAVING}, 1)")
-    best = options.groupBy("crowd", "length").agg(F.min_by("option", trips).alias("best"))
+    trips = F.try_element_at(tables, "option") * F.expr("count + further")
+    discount = F.expr(f"if(option = length, 1 - {LEAST_SAVING}, 1)")
+    best = options.groupBy("crowd", "length").agg(F.min_by("option", trips * discount).alias("best"))
     longer, found = save_and_measure(best.where("best > length").selectExpr("crowd", "best AS length"), n=F.count("*"))
     return materialize(lookup(crowds, longer, "crowd", "inner")) if found["n"] else None
 

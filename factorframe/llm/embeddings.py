@@ -165,7 +165,7 @@ def _entries(rows: DataFrame, recalled: int = MOST_HASHES) -> DataFrame:
 def _new_pairs(
     are_close: Callable[[slice, slice], np.ndarray], tile: pa.Table, left: slice, right: slice
 ) -> Iterator[np.ndarray]:
-    """Both ends of the close pairs, some at a time, that share no clique, no crowd and no bucket of an earlier table."""
+    """Both ends of the close pairs that share no clique, no crowd and no earlier bucket, some pairs at a time."""
     earlier = to_matrix(tile["earlier"], len(tile["earlier"][0])).T
     step = max(PAIRS_PER_PASS // len(tile), 1)
     for first in range(0, left.stop, step):
@@ -245,9 +245,10 @@ def _links(distinct: DataFrame, vectors: DataFrame, hashing: Hashing, family: Ha
     totals = materialize(cliques.groupBy("clique").agg(F.sum("copies").alias("total")))
     within = lookup(cliques, totals, "clique").selectExpr("node", "clique AS other", "total - copies AS n_links")
 
-    items = distinct.join(cliques.selectExpr("node", "clique AS settled"), "node", "left").withColumn("weight", F.lit(1))
-    marked = thin_out(items, vectors, family, CODE_BLOCKS * block_size).drop("weight", "length")
-    hopeful = marked.drop("code").join(_promising_buckets(marked, hashing, CODE_BLOCKS * block_size), "node")
+    items = distinct.join(cliques.selectExpr("node", "clique AS settled"), "node", "left")
+    marked = thin_out(items.withColumn("weight", F.lit(1)), vectors, family, CODE_BLOCKS * block_size)
+    promising = _promising_buckets(marked, hashing, CODE_BLOCKS * block_size)
+    hopeful = marked.drop("code", "weight", "length").join(promising, "node")
     entries = _entries(materialize(hopeful.join(vectors, "node"))).where("array_contains(promising, bucket)")
     dealt = deal_into_tiles(entries.drop("promising"), "bucket", "part", F.lit(1), block_size).drop("part")
     dealt, link = dealt.withColumn("width", F.size("vector")), partial(_link_tile, hashing.least_cosine)
@@ -255,7 +256,7 @@ def _links(distinct: DataFrame, vectors: DataFrame, hashing: Hashing, family: Ha
 
 
 def _one_per_id(usable: DataFrame) -> DataFrame:
-    """The stored ``(node, label, vector)`` of each id, with its ``code`` and a 128-bit fingerprint ``(digest, check)``."""
+    """Each id's stored ``(node, label, vector)``, with its ``code`` and a 128-bit fingerprint ``(digest, check)``."""
     vectors = usable.groupBy("node").agg(F.min(F.struct("label", "vector")).alias("own")).select("node", "own.*")
     described = {
         "code": F.arrow_udf(codes, "array<tinyint>")("vector"),
@@ -278,7 +279,7 @@ def near_duplicate_vectors(
     tiles of about ``block_size`` squared, which return one row per vector.
 
     A row links with nothing and is kept if its id or label is null, or its vector is null, empty, zero or has a null
-    or non-finite value. Rows that share an id are one vector: their smallest usable one. A vector may have any length.
+    or non-finite value. Rows that share an id are one vector: their smallest usable one. Lengths may be mixed.
     Other columns are ignored whatever their names, and an empty table gives no rows.
     """
     hashing = Hashing(least_cosine, miss)

@@ -104,7 +104,7 @@ def identify_languages(documents: DataFrame, dictionaries: dict[str, bytes], lea
     """``(doc_id, lang_pred, score, margin, rejected, lang_accepted)`` for every row, repeats and null ids included.
 
     A text of any length is compressed whole, in lower case and in segments. ``lang_pred`` has the smallest size; a tie
-    goes to the earlier dictionary. ``margin`` is the share of the runner-up's size that it saves. Below ``least_margin``
+    goes to the earlier dictionary. ``margin`` is the share of the runner-up's size it saves. Below ``least_margin``
     the guess is ``rejected`` and ``lang_accepted`` is ``und``. ``score`` rises with the margin from 0 towards 1, and
     is 0.5 at ``least_margin``. A text that is null or has no letter is ``und`` with a score of 0, as is every text
     when there are no dictionaries. Other columns are ignored whatever their names, and an empty table gives no rows.

@@ -47,7 +47,7 @@ def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
 
 
 def fold_proof(leaf: Column | str, proof: Column | str) -> Column:
-    """The root to which a leaf digest leads. Each step of a proof has the digests ``before`` and ``after`` it, joined."""
+    """The root to which a leaf digest leads. A step of a proof has the joined digests ``before`` and ``after`` it."""
     return F.aggregate(proof, leaf, lambda node, step: F.sha2(F.concat(step["before"], node, step["after"]), 256))
 
 
@@ -58,7 +58,8 @@ def _each_copy(rows: DataFrame, copies: str) -> DataFrame:
 
 
 def _leaves(entries: DataFrame) -> DataFrame:
-    return _each_copy(entries, "copies").selectExpr("tree", "lo + copy AS lo", "lo + copy + 1 AS hi", "digest", "doc_id")
+    interval = "lo + copy AS lo", "lo + copy + 1 AS hi"
+    return _each_copy(entries, "copies").selectExpr("tree", *interval, "digest", "doc_id")
 
 
 def _write_levels(leaves: DataFrame, folder: str, fanout: int) -> list[DataFrame]:
@@ -121,7 +122,7 @@ class Manifest:
         return self._subroots.selectExpr(source, "hi AS n_leaves", "digest AS subroot")
 
     def proofs(self) -> DataFrame:
-        """``(doc_id, leaf, subroot, root, proof)`` for every leaf. A proof runs from the leaf's siblings up to the root."""
+        """``(doc_id, leaf, subroot, root, proof)`` for every leaf. A proof runs from the leaf up to the root."""
         return self._with_proofs(_leaves(self._entries).withColumnRenamed("digest", "leaf"))
 
     def verify(self, documents: DataFrame) -> DataFrame:

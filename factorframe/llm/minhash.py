@@ -233,7 +233,7 @@ def _jaccard(own: str, other: str) -> Column:
 def bitmaps(sets: pa.Array) -> pa.Array:
     """For each set, the parity of its shingles in each of 2 to 4 bins per shingle, in a power of two of 64-bit words.
 
-    Two sets differ in at least as many shingles as their bitmaps do in bits (Sandes, Teodoro and Melo, Inf. Syst. 2020).
+    Two sets differ in at least as many shingles as their bitmaps do in bits (Sandes et al., Inf. Systems 2020).
     """
     sizes, shingles = pc.list_value_length(sets).to_numpy(), sets.flatten().to_numpy()
     widths = 1 << np.ceil(np.log2(np.maximum(sizes / 32, 1))).astype(np.int64)
@@ -244,7 +244,7 @@ def bitmaps(sets: pa.Array) -> pa.Array:
 
 
 def _screen_tile(similarity: Similarity, table: pa.Table, left: slice, right: slice) -> pa.Table:
-    """``(node, root, leader)`` for the rows with a possible partner in another group, which then has the same leader."""
+    """``(node, root, leader)`` for the rows with a possible partner in another group. Both have the same leader."""
     nodes, roots, sizes = (table[name].to_numpy().astype(np.int64) for name in ("node", "root", "size"))
     widths, linked = pc.list_value_length(table["bitmap"]).to_numpy(), np.arange(len(table))
     may_differ = sizes * (100 - similarity.percent) // (100 + similarity.percent)

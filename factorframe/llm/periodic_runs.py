@@ -13,6 +13,7 @@ word to their left, so those from different lists differ there too.
 from __future__ import annotations
 
 from functools import partial
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -113,8 +114,8 @@ def find_runs(symbols: np.ndarray, least_words: int) -> np.ndarray:
     diverse[subtrees[(shared > 0) & (left_words != np.roll(left_words, 1))]] = True
     leaves = diverse[subtrees]
     periods = close_maximal_pairs(*(values[leaves].tolist() for values in (order, left_words, np.roll(shared, -1))))
-    runs = sorted((start, period, end - start) for (start, end), period in periods.items() if end - start >= least_words)
-    return np.array(runs, np.int64).reshape(-1, 3)[:, [0, 2, 1]]
+    runs = [(start, end - start, period) for (start, end), period in periods.items() if end - start >= least_words]
+    return np.array(sorted(runs, key=itemgetter(0, 2)), np.int64).reshape(-1, 3)
 
 
 def _describe(least_words: int, texts: pa.Array) -> pa.StructArray:
@@ -148,7 +149,7 @@ def periodic_runs(text: Column | str, least_words: int = LEAST_WORDS) -> Column:
 
 
 def collapse_runs(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``(doc_id, n_words, runs, collapsed, longest)`` for every row, repeats and null ids included. Nothing is shuffled.
+    """``(doc_id, n_words, runs, collapsed, longest)`` for every row, repeats and null ids included, without a shuffle.
 
     See ``periodic_runs``. ``longest`` is the run of the greatest length, in a tie the first by start and then period,
     and null without a run. Other columns are ignored whatever their names, and an empty table gives no rows.

@@ -256,7 +256,7 @@ def _revealing_terms(texts: DataFrame, holders: DataFrame, disclosure: Disclosur
 
 
 def _term_spans(holders: DataFrame, revealing: DataFrame) -> DataFrame:
-    """``(digest, term_spans)`` for each distinct text with a revealing term, by a join of its words with those terms."""
+    """``(digest, term_spans)`` for each distinct text with a revealing term, from a join of words with terms."""
     exposed = lookup(holders.drop("carried"), materialize(revealing.select("key").distinct()), "key", "semi")
     one_copy = materialize(exposed.select("digest", "key", "text", "spans").dropDuplicates(["digest"]))
     words = let(_blanked(F.col("text"), F.col("spans")), lambda blanked: _matches(blanked, "term", TERM, F.lower))
@@ -271,7 +271,8 @@ def _with_spans(documents: DataFrame, disclosure: Disclosure, carried: Column) -
     texts, none = _keyed(documents, disclosure, carried.alias("carried")), F.array().cast(SPANS)
     holders = _holders(texts)
     term_spans = _term_spans(holders, materialize(_revealing_terms(texts, holders, disclosure)))
-    marked = lookup(holders, term_spans, "digest").withColumn("spans", F.concat("spans", F.coalesce("term_spans", none)))
+    all_spans = F.concat("spans", F.coalesce("term_spans", none))
+    marked = lookup(holders, term_spans, "digest").withColumn("spans", all_spans)
     plain = texts.where(F.size(let(F.col("text"), entity_spans)) == 0).withColumn("spans", none)
     return marked.select("carried", "text", "spans").union(plain.select("carried", "text", "spans"))
 

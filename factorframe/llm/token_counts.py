@@ -83,7 +83,7 @@ class TokenCounter:
         return np.diff(running)
 
     def _scan(self, text: str, restarts: np.ndarray, marks: np.ndarray, state: int) -> tuple[np.ndarray, int]:
-        """Read a text, but for its first character, from a state. Returns the counts at the marks and the last state."""
+        """Read a text after its first character, from a state. Returns the counts at the marks and the last state."""
         width, table = self._chunking.chars, self._transducer.table
         symbols, columns, joined = self._chunks(text, restarts)
         entries = self._entries(symbols, columns, joined, state)

@@ -9,10 +9,11 @@ from tests.support.frames import stop_at_call
 
 def test_a_scope_leaves_neither_a_setting_nor_a_broadcast_behind(spark, monkeypatch):
     released = stop_at_call(monkeypatch, Broadcast, "unpersist", 0)
+    documents = documents_frame(spark, [(1, "é"), (2, None)])
     spark.conf.set(BATCH_LIMIT, "999")
     for own_limit in ("999", None):
         with scratch_scope():
-            lengths = documents_frame(spark, [(1, "é"), (2, None)]).select(map_texts("text", lambda: pc.utf8_length, "int"))
+            lengths = documents.select(map_texts("text", lambda: pc.utf8_length, "int"))
             assert as_bag(lengths) == [(0,), (1,)] and spark.conf.get(BATCH_LIMIT, None)
         assert spark.conf.get(BATCH_LIMIT, None) == own_limit
         spark.conf.unset(BATCH_LIMIT)

@@ -86,8 +86,8 @@ def at_cosine(cosine: float, count: int, length: int) -> tuple[np.ndarray, np.nd
 @pytest.mark.parametrize(("length", "told_apart"), [(2, 0.85), (64, 0.9), (256, 0.85), (1024, 0.7)])
 def test_codes_pass_pairs_at_the_threshold_and_stop_those_well_below(length, told_apart):
     def gaps(cosine):
-        own, other = (to_matrix(codes(to_vectors(side)), width).astype(float) for side in at_cosine(cosine, 3000, length))
-        return np.sqrt(((own - other) ** 2).mean(axis=1))
+        own, other = (to_matrix(codes(to_vectors(side)), width) for side in at_cosine(cosine, 3000, length))
+        return np.sqrt(((own.astype(float) - other) ** 2).mean(axis=1))
 
     width = min(length, embeddings.CODE_BYTES)
     assert gaps(0.93).max() <= Hashing(0.93, 1e-5).code_gap(width) < gaps(told_apart).min()

@@ -47,7 +47,8 @@ def test_guesses_equal_a_plain_version_from_text_to_score(spark, dictionaries):
         sizes = {lang: compressed_size(text, content) for lang, content in dictionaries.items()}
         best, runner_up = sorted(sizes.values())
         margin = max(runner_up - best - 1, 0) / runner_up
-        assert found[n][1:5] == pytest.approx((min(sizes, key=sizes.get), margin / (margin + 0.02), margin, margin < 0.02))
+        expected = min(sizes, key=sizes.get), margin / (margin + 0.02), margin, margin < 0.02
+        assert found[n][1:5] == pytest.approx(expected)
     assert {row.lang_accepted for row in found.values()} == {"aa", "bb", "und"}
     for _, text, lang in LABELLED:
         passages = (text[at : at + PASSAGE_CHARS] for at in range(0, len(text) - 1, PASSAGE_CHARS))

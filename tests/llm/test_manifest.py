@@ -11,9 +11,9 @@ from tests.llm.support import ODD_ROWS, as_bag, with_clashes
 
 SCHEMA = "doc_id bigint, source string, lang string, n_chars bigint, text string"
 # Sizes on both sides of a full level. The last two names sort differently in UTF-8 and in UTF-16.
-SIZES = {None: 2, "": 1, "Z": 3, "a": 4, "hot": 28, "￿": 9, "😀": 10}
+SIZES = {None: 2, "": 1, "Z": 3, "a": 4, "hot": 28, "\uffff": 9, "😀": 10}
 ROWS = [
-    *((1000 * at - 7 * n, source, "aa", n, f"é {n}") for at, source in enumerate(SIZES, 1) for n in range(SIZES[source])),
+    *((1000 * at - 7 * n, name, "aa", n, f"é {n}") for at, name in enumerate(SIZES, 1) for n in range(SIZES[name])),
     *((doc_id, "odd", None, None, text) for doc_id, text in ODD_ROWS),
     *[(903, "odd", None, None, "again")] * 7,
     (-5, "odd", "-", -1, "long " * 500_000),

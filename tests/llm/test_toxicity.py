@@ -54,7 +54,7 @@ def terms_of(word):
 
 def plain_lexicon(examples, settings):
     """``(log-odds by term, background)`` from every term of ``(text, label)`` pairs, with nothing pruned."""
-    words = [Counter(word for text, own in examples if own == label for word in set(words_of(text))) for label in (0, 1)]
+    words = [Counter(word for text, own in examples if own == kind for word in set(words_of(text))) for kind in (0, 1)]
     clean, toxic = (Counter(term for word in counts.elements() for term in terms_of(word)) for counts in words)
     totals, weight = [counts.total() for counts in words], settings.prior_weight
     share = (totals[1] + 1) / (sum(totals) + 2)
@@ -76,8 +76,8 @@ def plain_lexicon(examples, settings):
     covered = [sum(count for word, count in counts.items() if f"{word} " in shares) for counts in words]
     left_clean, left_toxic = (1 - part / (total + 1) for part, total in zip(covered, totals))
     background = min(math.log(left_toxic / left_clean), -0.01)
-    scores = {term: log_odds(own) for term, own in shares.items()}
-    return {term: score if score >= settings.least_log_odds else background for term, score in scores.items()}, background
+    strong = {term: log_odds(own) for term, own in shares.items() if log_odds(own) >= settings.least_log_odds}
+    return dict.fromkeys(shares, background) | strong, background
 
 
 def plain_segments(text, lexicon):
