@@ -77,7 +77,8 @@ WITH {OBSERVED}, {MODEL},
         FROM cells JOIN known USING (row_id)
         JOIN related ON related.col_id = cells.col_id AND neighbor_id = known.col_id
         WHERE held_out
-        QUALIFY row_number() OVER (PARTITION BY cells.row_id, cells.col_id ORDER BY round(s, 9) DESC, neighbor_id) <= 20)
+        QUALIFY row_number() OVER (
+            PARTITION BY cells.row_id, cells.col_id ORDER BY round(s, 9) DESC, neighbor_id) <= 20)
 SELECT row_id, col_id, rating, base_prediction, count(s)::INT AS n_neighbors,
        base_prediction + coalesce(sum(s * e) / (0.1 + sum(s)), 0) AS prediction
 FROM cells LEFT JOIN neighbors USING (row_id, col_id) WHERE held_out GROUP BY row_id, col_id, rating, base_prediction"""

@@ -57,7 +57,7 @@ def scratch_folder(spark: SparkSession) -> OwnedFolder:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Release the working tables and broadcasts made inside the block when it ends, as a long-lived application must."""
+    """Release the working tables and broadcasts made in the block when it ends. Long-lived applications need this."""
     with ExitStack() as releases:
         releases.callback(_scope.reset, _scope.set(releases))
         yield

@@ -85,7 +85,8 @@ def _trade(rows: DataFrame, columns: DataFrame, barred: DataFrame, rank: int, ma
     """Clear so many markets. A column splits its room evenly among at most ``spread`` of them."""
     home = f"pmod(xxhash64(id, room, {markets}), {markets})"
     buyers = rows.selectExpr("'w' AS side", "id", "features", "room", f"int({home}) AS market")
-    lots = columns.withColumn("lots", F.least("room", F.lit(spread))).selectExpr("*", "explode(sequence(1, lots)) AS lot")
+    lots = columns.selectExpr("*", f"least(room, {spread}) AS lots")
+    lots = lots.selectExpr("*", "explode(sequence(1, lots)) AS lot")
     share, market = "(room + lot - 1) div lots AS room", f"int(({home} + lot) % {markets}) AS market"
     members = materialize(buyers.union(lots.selectExpr("'h' AS side", "id", "features", share, market)))
     homes, stalls = (members.where(f"side = '{side}'").selectExpr(f"id AS {AXIS[side]}", "market") for side in SIDES)

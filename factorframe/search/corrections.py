@@ -4,7 +4,7 @@ Two columns are related if the model errs in the same direction on the rows that
 columns are dealt into bands and a rater sends one list per band, so pairs of cells exist only inside the task of a
 *tile*, which is a pair of bands. One pass over a tile sums up its similarities, and a second picks neighbors from them.
 
-A similarity takes two raters, so the heaviest rater is only added to the pairs that others have formed. And a cell looks
+A similarity takes two raters, so the heaviest rater is only added to the pairs that others have formed. A cell looks
 through the shorter of its row's cells and its column's related columns. So a rater of everything costs no square.
 """
 

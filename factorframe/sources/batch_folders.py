@@ -26,8 +26,8 @@ class BatchFolders:
     """A table that takes each batch once. Batches are numbered 0, 1, 2, … and come in that order, from one writer.
 
     A table that its job reads back has a ``fold``, which combines the rows of a key and accepts its own output. After
-    every ``fold_every`` batches the result is written to ``<root>/totals/last_batch=<n>``. A read opens the newest total
-    and the batches after it, and the owner may retire all older folders.
+    every ``fold_every`` batches the result is written to ``<root>/totals/last_batch=<n>``. A read opens the newest
+    total and the batches after it, and the owner may retire all older folders.
     """
 
     def __init__(

@@ -43,7 +43,8 @@ def test_many_markets_leave_no_pair_open_and_come_close_to_the_greedy_total(spar
     # A third of the rows are equal, some like nothing, some like one column only, and one pair outweighs many others.
     w[:300], w[300:320], w[320:400], h[0], w[400], h[1] = w[0], 0, -1, -1, 30, 30
     w, h = dict(enumerate(w)), dict(enumerate(h))
-    rated = {(row, 2) for row in w} | {(500, col) for col in h} | set(map(tuple, draw.integers(0, 300, (999, 2)).tolist()))
+    rated = set(map(tuple, draw.integers(0, 300, (999, 2)).tolist()))
+    rated |= {(row, 2) for row in w} | {(500, col) for col in h}
     observed = ratings_frame(spark, [(*cell, 1.0) for cell in rated] * 2)
     found = as_tuples(allocate(observed, model_from(spark, w, h), 3, 18, MarketSize(rows=150, columns=200)))
     pairs = candidates(w, h, rated)
