@@ -100,6 +100,7 @@ def test_a_series_with_stale_snapshots_is_not_continued_in_place(run, tmp_path):
         ("train 2 2 1 0.6 0.1 @W_0.csv @w.csv @h.csv", "no well-formed line"),
         ("validate 2 1 12 0 0.1 @v.csv @w.csv @h.csv", "nothing was scored.*not finite"),
         ("train 2 2 1 0.6 0.1 @v.csv @w.csv @H_0.csv", "plain file"),
+        ("train 2 2 1 0.6 0.1 @v.csv @w.csv @h.csv --save-every 0", "at least 1"),
         ("score @v.csv @w.csv @h.csv", "no complete model file"),
     ],
 )
@@ -126,5 +127,19 @@ def test_balanced_training_and_aligning_its_files(spark, run, awkward, tmp_path)
     assert Model.load(spark, str(tmp_path / "aligned"), 10).vectors().count() == int(summary["n_vectors"]) > 0
 
 
+def test_saving_every_epoch_logs_each_loss_while_training_goes_on(run, monkeypatch, caplog):
+    stop_at_call(monkeypatch, TrainingGrid, "train", 4)
+    with pytest.raises(Stopped):
+        run("train 2 2 4 0.5 0.1 @v.csv @w.csv @h.csv --track-loss --save-every 1")
+    assert "epoch 0: loss" in caplog.text and "epoch 1: loss" in caplog.text
+
+
+def test_allocate_and_purge_take_their_limits(spark, run, awkward, tmp_path):
+    (summary,) = run(f"allocate 1 2 {awkward.path} @shares")
+    per_column = spark.read.parquet(str(tmp_path / "shares" / "allocation")).groupBy("col_id").count()
+    assert summary["n_pairs"] == summary["n_rows"] and max(row["count"] for row in per_column.collect()) == 2
+    assert {row["side"] for row in run(f"purge 1 {awkward.path} @purged")} == {"w", "h"}
+
+
 def test_job_by_name(run, awkward):
     assert run(f"job matrix_stats {awkward.path}")[0]["n_obs"] == str(len(awkward.observed()))
