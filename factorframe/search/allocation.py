@@ -81,9 +81,11 @@ def _clear_market(rank: int, members: pa.Table, rated: pa.Table) -> pa.Table:
     return pa.table({"row_id": row_ids[at_row], "col_id": col_ids[at_col], "score": scores}).filter(scores > 0)
 
 
-def _trade(rows: DataFrame, columns: DataFrame, barred: DataFrame, rank: int, markets: int, spread: int) -> DataFrame:
+def _trade(
+    rows: DataFrame, columns: DataFrame, barred: DataFrame, rank: int, markets: int, spread: int, seed: int
+) -> DataFrame:
     """Clear so many markets. A column splits its room evenly among at most ``spread`` of them."""
-    home = f"pmod(xxhash64(id, room, {markets}), {markets})"
+    home = f"pmod(xxhash64(id, {seed}), {markets})"
     buyers = rows.selectExpr("'w' AS side", "id", "features", "room", f"int({home}) AS market")
     lots = columns.selectExpr("*", f"least(room, {spread}) AS lots")
     lots = lots.selectExpr("*", "explode(sequence(1, lots)) AS lot")
@@ -116,7 +118,8 @@ def allocate(
     """
     if min(per_row, per_column) < 1:
         raise ValueError(f"both limits must be at least 1, not {per_row} and {per_column}")
-    barred, taken = observed.select("row_id", "col_id"), [small_table(observed.sparkSession, [], PAIRS)]
+    barred = materialize(observed.select("row_id", "col_id").distinct())
+    taken = [small_table(observed.sparkSession, [], PAIRS)]
     limits = dict(zip(SIDES, (per_row, per_column)))
     vectors = {side: model.side(side).withColumn("room", F.lit(limits[side]).cast("bigint")) for side in SIDES}
     for turn in itertools.count():
@@ -131,7 +134,7 @@ def allocate(
         markets = math.ceil(max(n_rows / market.rows, n_columns / market.columns))
         if markets == 1 or turn % 2:
             spread = min(markets, markets * market.columns // n_columns)
-            taken.append(materialize(_trade(*vectors.values(), barred, model.rank, markets, spread)))
+            taken.append(materialize(_trade(*vectors.values(), barred, model.rank, markets, spread, turn)))
             if markets == 1:
                 break
         else:
