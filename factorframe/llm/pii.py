@@ -298,5 +298,8 @@ def sanitize(documents: DataFrame, disclosure: Disclosure = Disclosure()) -> Dat
     """The documents with all their columns, and ``text`` sanitised as by ``find_personal_data``. Null stays null."""
     others = F.struct("*").withField("text", F.when(F.col("text").isNotNull(), ""))
     rewritten = F.concat("carried.text", _sanitized())
-    rows = _with_spans(documents, disclosure, others).select(F.col("carried").withField("text", rewritten).alias("row"))
-    return rows.select("row.*")
+    # The holders are stored with their other columns, and Parquet takes no two of one name.
+    names = (name if name.lower() in ("doc_id", "text") else f"_{at}" for at, name in enumerate(documents.columns))
+    rows = _with_spans(documents.toDF(*names), disclosure, others)
+    rows = rows.select(F.col("carried").withField("text", rewritten).alias("row"))
+    return rows.select("row.*").toDF(*documents.columns)

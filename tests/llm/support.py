@@ -17,6 +17,7 @@ SYLLABLES = {"aa": "ka lo mi tu ren sa vi do ne pa".split(), "bb": "schö ung ke
 CLASHING = """
     score label lang_pred guess found key node other root bucket leader kept count spans carried entries verdict ids
     piece start length tokens offset sequence_id vector copies n_links component_id frame fold word term odd.name
+    tree digest lo hi copy entry leaf subroot proof runs collapsed longest n_words n_bytes n_tokens code part crowd
     """.split()
 ODD_ROWS = [(900, None), (901, ""), (902, " \t\n"), (None, "no id"), (903, "twice"), (903, "twice"), (904, "😀 \x00 ß")]
 

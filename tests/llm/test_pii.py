@@ -147,6 +147,7 @@ def test_an_entity_that_is_everywhere_makes_no_term_risky(spark):
 
 def test_sanitize_keeps_rows_and_columns_and_merges_overlaps(spark):
     documents = documents_frame(spark, [*ODD_ROWS, (1, "\ufeffa 10.0.0.1@example.org\ufeff, +1 10.20.30.40 5!")])
+    documents = documents.selectExpr("*", "1 AS twice", "'two' AS twice")
     found = sanitize(documents)
     assert found.dtypes == documents.dtypes and found.where("spans != 'clash' OR key != 'clash'").isEmpty()
     assert as_bag(found.select("doc_id", "text")) == as_bag([*ODD_ROWS, (1, "\ufeffa [EMAIL]\ufeff, [PHONE]!")])
