@@ -13,7 +13,8 @@ from factorframe import workflows
 from factorframe.jobs import evaluation, factors, files, matrix, serving, streams, training
 from factorframe.jobs.inputs import EVENT_ORDER, STORED_RANK, observed_ratings, stored_model
 from factorframe.model import AXIS, SIDES
-from factorframe.plans.workspace import materialize, output_folder
+from factorframe.plans.workspace import materialize, output_folder, small_table
+from factorframe.sources.model_export import list_exports, restore_export
 from factorframe.sources.model_files import ModelFiles, read_factors
 from factorframe.sources.rating_files import RatingStore, parse_lines, read_lines
 from factorframe.sources.snapshots import read_series
@@ -51,6 +52,24 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return workflows.evaluate_saved(spark, args.v, args.w, args.h, output_folder(spark, args.work_dir))
 
 
+def _listed_exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    rows = [(export.number, export.is_live) for export in list_exports(spark, args.w, args.h)]
+    return small_table(spark, rows, workflows.EXPORTS_SCHEMA)
+
+
+def _exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """List the models that were exported to a W and an H path, and score them if ratings are given."""
+    if args.ratings is None:
+        return _listed_exports(spark, args)
+    return workflows.score_exports(spark, args.ratings, args.w, args.h, output_folder(spark, args.work_dir))
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Finish an export that was stopped, or put an earlier one back in place."""
+    restore_export(spark, args.w, args.h, args.export)
+    return _listed_exports(spark, args)
+
+
 def _curve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score every saved epoch of a series."""
     series = read_series(spark, args.prefix)
@@ -148,6 +167,8 @@ ARGUMENTS = {
     "--track-loss": {"action": "store_true", "help": "report loss and RMSE after every epoch"},
     "--save-every": {"type": int, "metavar": "EPOCHS", "help": "save progress and log the losses this often"},
     "--snapshots": {"metavar": "PREFIX", "help": "also export every epoch's model under this path prefix"},
+    "--ratings": {"metavar": "V", "help": "rating files to score every export against"},
+    "--export": {"type": int, "metavar": "NUMBER", "help": "the export to put in place; by default the newest"},
     "--work-dir": {"help": "where quarantined lines, progress and reports go"},
     "--out-dir": {"help": "where the job writes its outputs"},
     "--result": {"help": "write the result here as Parquet instead of showing a preview"},
@@ -157,6 +178,8 @@ COMMANDS = {
     "train": (_train, f"{TRAINING} --track-loss --save-every --snapshots"),
     "validate": (_validate, TRAINING),
     "score": (_score, "v w h --work-dir"),
+    "exports": (_exports, "w h --ratings --work-dir"),
+    "restore": (_restore, "w h --export"),
     "curve": (_curve, "prefix v --work-dir"),
     "resume": (_resume, "blocks epochs beta penalty v prefix out_prefix --work-dir"),
     "balanced": (_balanced, "blocks epochs beta penalty data_dir w h"),

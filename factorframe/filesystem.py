@@ -87,6 +87,12 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
     rename(spark, draft, path)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, whose name must be free."""
+    system, location = _locate(spark, path)
+    system.create(location, False).close()
+
+
 def read_note(spark: SparkSession, path: str) -> str:
     """The text of a small file."""
     system, location = _locate(spark, path)

@@ -6,6 +6,10 @@ folder of parts with whole lines, which any text reader can take in name order.
 Each folder is finished beside its path, under ``<path>.versions``. Then the old folders move there, where they are
 kept, and only after that do the new ones move into place. Wherever a run stops, any reader therefore finds the old
 model, the new model or a missing path. This takes a file system that renames a folder in one step, such as HDFS.
+No two exports share the name of a part, so a reader that listed the old parts fails rather than reading new ones.
+
+The two folders of a model carry the same label, as the name of an empty file. It pairs them wherever they lie, so
+``restore_export`` can finish a stopped export or go back to an earlier one by renames alone.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from __future__ import annotations
 import itertools
 import uuid
 from collections.abc import Iterator, Mapping
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +35,16 @@ from factorframe.sources.versions import PREFIX, Versions
 VALUES_PER_PIECE = 1_000_000
 # Spark numbers its parts with five digits, so no more than these sort by name.
 MOST_PARTS = 100_000
+LABEL_FILE = "_EXPORT"
+
+
+class Export(NamedTuple):
+    """A model that was exported in full. Later ones have higher numbers, and a live one lies at both paths."""
+
+    number: int
+    is_live: bool
+    w_folder: str
+    h_folder: str
 
 
 def as_exported(vector: str) -> Column:
@@ -47,7 +62,7 @@ def _write_rows(dense: DataFrame, folder: str, size: int, rank: int, values_per_
 
 def _write_columns(dense: DataFrame, folder: str, size: int, rank: int, values_per_piece: int) -> None:
     """Each line is one part. Its pieces are formatted in parallel and streamed into the file, so no task holds it."""
-    address = filesystem.uri(dense.sparkSession, folder)
+    address, token = filesystem.uri(dense.sparkSession, folder), uuid.uuid4().hex
 
     def write_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = (piece for batch in batches for piece in batch.to_pylist())
@@ -57,7 +72,7 @@ def _write_columns(dense: DataFrame, folder: str, size: int, rank: int, values_p
             with create_in_task(address, hidden) as stream:
                 for piece in line:
                     stream.write(piece["text"].encode() + (b"\n" if piece["last_id"] == size - 1 else b","))
-            rename_in_task(address, hidden, f"part-{factor:010d}.txt")
+            rename_in_task(address, hidden, f"part-{factor:010d}-{token}.txt")
             yield pa.record_batch({"factor": [factor]})
 
     values = dense.select("id", F.posexplode("features").alias("factor", "value"))
@@ -100,6 +115,18 @@ def _publish(spark: SparkSession, drafts: Mapping[str, str]) -> None:
         filesystem.rename(spark, folder, path)
 
 
+def _labelled(spark: SparkSession, path: str, side: str) -> dict[tuple[int, str], str]:
+    """The folder of each label, a number and a token, among the live, the kept and the drafted folders of one side."""
+    pattern, name = filesystem.literal(path.rstrip("/")), f"{LABEL_FILE}-{side}-*"
+
+    def label(file: str) -> tuple[int, str]:
+        _, number, token = file.rsplit("-", 2)
+        return int(number), token
+
+    aside = {label(file): file.rsplit("/", 1)[0] for file in filesystem.glob(spark, f"{pattern}.versions/*/{name}")}
+    return aside | {label(file): path for file in filesystem.glob(spark, f"{pattern}/{name}")}
+
+
 def write_factors(
     factors: DataFrame, path: str, side: str, size: int, rank: int, values_per_piece: int = VALUES_PER_PIECE
 ) -> None:
@@ -116,7 +143,36 @@ def export_model(model: Model, shape: Shape, w_path: str, h_path: str) -> None:
     def write(side: str) -> str:
         return _write_draft(model.side(side), paths[side], side, shape.size(side), model.rank, VALUES_PER_PIECE)
 
-    _publish(spark, dict(zip(paths.values(), map_together(spark, write, SIDES))))
+    drafts = dict(zip(SIDES, map_together(spark, write, SIDES)))
+    earlier = (number for side in SIDES for number, _ in _labelled(spark, paths[side], side))
+    label = f"{max(earlier, default=-1) + 1}-{uuid.uuid4().hex}"
+    for side in SIDES:
+        filesystem.touch(spark, f"{drafts[side]}/{LABEL_FILE}-{side}-{label}")
+    _publish(spark, {paths[side]: drafts[side] for side in SIDES})
+
+
+def list_exports(spark: SparkSession, w_path: str, h_path: str) -> list[Export]:
+    """Every model exported to these two paths of which both folders are complete and still there, oldest first."""
+    w, h = _labelled(spark, w_path, "w"), _labelled(spark, h_path, "h")
+    pairs = ((label[0], (w[label], h[label])) for label in sorted(w.keys() & h.keys()))
+    return [Export(number, folders == (w_path, h_path), *folders) for number, folders in pairs]
+
+
+def restore_export(spark: SparkSession, w_path: str, h_path: str, number: int | None = None) -> Export:
+    """Make one of ``list_exports`` the live model: by default the newest, which finishes an export that was stopped.
+
+    What it replaces is kept, and a stop is as harmless as during an export. Like an export, it must be the only writer
+    of these paths while it runs.
+    """
+    exports = [export for export in list_exports(spark, w_path, h_path) if number in (None, export.number)]
+    if not exports:
+        wanted = "export" if number is None else f"export {number}"
+        raise FileNotFoundError(f"{w_path} and {h_path} have no complete {wanted}")
+    require_exportable(spark, w_path, h_path)
+    chosen = exports[-1]
+    moves = {w_path: chosen.w_folder, h_path: chosen.h_folder}
+    _publish(spark, {path: folder for path, folder in moves.items() if folder != path})
+    return Export(chosen.number, True, w_path, h_path)
 
 
 def are_complete(spark: SparkSession, *paths: str) -> bool:
