@@ -23,9 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorframe.llm.batches import ChunkFunction, bounds_of, map_texts, to_lists, to_structs
-from factorframe.llm.tokenizing import IDS, load_tokenizer, read_definition, text_encoder
+from factorframe.llm.tokenizing import IDS, UNSUPPORTED_OPTIONS, load_tokenizer, read_definition, text_encoder
 
-UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 UNSUPPORTED_FLAGS = ("single_word", "lstrip", "rstrip")
 REMEMBERED = 1 << 17
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Callable
 from functools import partial
 from pathlib import Path
@@ -17,6 +19,15 @@ from factorframe.llm.batches import WHITE_SPACE, ChunkFunction, bounds_of, split
 IDS = pa.list_(pa.int32())
 CACHE_BYTES = 64 << 20
 STRINGS_PER_CALL = 512
+WORDS_PER_STRING = 128
+UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+# Normalizers that turn a word without white space into one such word.
+KEEP_WORDS_WHOLE = (
+    {"type": "NFC"},
+    {"type": "NFD"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+)
 
 EncodeEach = Callable[[list[str]], pa.ListArray]
 
@@ -90,12 +101,61 @@ def _encode_each(tokenizer: Tokenizer, strings: list[str]) -> pa.ListArray:
     return to_lists(np.array(ids, np.int32), bounds_of(sizes))
 
 
+def spells_out_bytes(definition: str) -> bool:
+    """Whether a word's tokens hold no more than its normalised bytes, with one character standing for each."""
+    parsed = json.loads(definition)
+    model, normalizer, splitter = parsed["model"], parsed["normalizer"] or {}, parsed["pre_tokenizer"] or {}
+    *splits, last = splitter.get("pretokenizers") or [splitter]
+    return (
+        all(step in KEEP_WORDS_WHOLE for step in normalizer.get("normalizers", [normalizer]))
+        and all(step["type"] == "Split" for step in splits)
+        and last.get("type") == "ByteLevel"
+        and not last["add_prefix_space"]
+        and "merges" in model
+        and not any(map(model.get, UNSUPPORTED_OPTIONS))
+        and not any(token["normalized"] for token in parsed["added_tokens"])
+    )
+
+
+class JoinedWords:
+    """Encodes many words as one string, which takes the library about half the time, and shares out the ids by length.
+
+    The tokenizer must drop white space and spell out bytes. Words are encoded singly where lengths cannot tell them
+    apart: near added tokens, white space beyond ASCII, and bytes that the tokenizer drops.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._after_normalizing = tokenizer, Tokenizer(tokenizer.model)
+        self._after_normalizing.pre_tokenizer = tokenizer.pre_tokenizer
+        added = (re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values())
+        self._find_special = re.compile("|".join([r"[^\S ]", *added])).search
+        vocabulary, end_of_word = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix or ""
+        self._n_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._n_bytes[list(vocabulary.values())] = [len(token.removesuffix(end_of_word)) for token in vocabulary]
+
+    def __call__(self, words: list[str]) -> pa.ListArray:
+        groups = (words[start : start + WORDS_PER_STRING] for start in range(0, len(words), WORDS_PER_STRING))
+        return pa.concat_arrays([pa.array([], IDS), *map(self._encode_group, groups)])
+
+    def _encode_group(self, words: list[str]) -> pa.ListArray:
+        joined = " ".join(words)
+        if not self._find_special(joined):
+            text = self._tokenizer.normalizer.normalize_str(joined)
+            ids = np.array(self._after_normalizing.encode_batch_fast([text])[0].ids, np.int32)
+            token_bounds = bounds_of(self._n_bytes[ids])
+            word_bounds = bounds_of(list(map(len, text.encode().split(b" "))))
+            if len(word_bounds) == len(words) + 1 and token_bounds[-1] == word_bounds[-1]:
+                return to_lists(ids, np.searchsorted(token_bounds, word_bounds))
+        return _encode_each(self._tokenizer, words)
+
+
 class DocumentEncoder:
     """Encodes texts with the tokenizers library, without special tokens, and closes each with an end id."""
 
     def __init__(self, definition: str, end_id: int):
         tokenizer = load_tokenizer(definition)
-        self._encode = text_encoder(tokenizer, partial(_encode_each, tokenizer))
+        can_join = drops_white_space(tokenizer) and spells_out_bytes(definition)
+        self._encode = text_encoder(tokenizer, JoinedWords(tokenizer) if can_join else partial(_encode_each, tokenizer))
         self._end_id = end_id
         self.largest_id = max(end_id, *tokenizer.get_vocab().values())
 

@@ -18,8 +18,8 @@ TEXTS = st.lists(st.sampled_from(TRICKY) | st.text(max_size=4), max_size=12).map
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
-def definition_path(request):
-    return tokenizer_file(request.param)
+def definition_path(request, tokenizer_dir):
+    return tokenizer_file(request.param, tokenizer_dir)
 
 
 @settings(max_examples=300)
@@ -50,6 +50,25 @@ def test_any_text_gives_the_ids_of_the_library(definition_path):
     check()
 
 
+def test_joined_words_get_the_ids_that_each_has_alone(tokenizer_path, library_ids):
+    assert tokenizing.spells_out_bytes(read_definition(tokenizer_path))
+    encode = tokenizing.JoinedWords(Tokenizer.from_file(tokenizer_path))
+    # In the first case one word vanishes and another falls in two, which leaves their number as it was.
+    cases = [["\xa0", "ab", "c\u2003de"], ["İ", "\u0307x", "e\u0301", "<|ENDOFTEXT|>", "</w>"], ["a<|endoftext|>b"], []]
+    for words in [*cases, [f"A{chr(point)}b" for point in (*range(0x21, 0x3100), *range(0xE000, 0x20000, 13))]]:
+        assert encode(words).to_pylist() == list(map(library_ids, words))
+
+
+def test_tokenizers_that_add_or_drop_bytes_keep_their_ids(tokenizer_path):
+    adding, dropping = (json.loads(read_definition(tokenizer_path)) for _ in range(2))
+    adding["pre_tokenizer"]["pretokenizers"][1]["add_prefix_space"] = True
+    dropping["pre_tokenizer"]["pretokenizers"][0]["pattern"] = {"Regex": "[a-z]+"}
+    texts = ["one, 22 three", "three 22", "one,"]
+    for definition in map(json.dumps, (adding, dropping)):
+        expected = [token for text in texts for token in (*Tokenizer.from_str(definition).encode(text).ids, 2)]
+        assert DocumentEncoder(definition, 2)(pa.array(texts))[0].tolist() == expected
+
+
 def test_a_full_cache_changes_no_id(tokenizer_path, library_ids):
     cache = WordCache(partial(tokenizing._encode_each, Tokenizer.from_file(tokenizer_path)), cache_bytes=4_000)
     for seed in range(20):
