@@ -33,6 +33,7 @@ NODES = f"tree binary, {LABELLED}, children array<struct<{LABELLED}>>"
 # A tree ends in a *cap*: a node above its root, which is no part of any proof.
 IS_CAP = "lo = 0 AND size(children) = 1"
 TOP_LEAF = ("binary('') AS tree", "place AS lo", "place + 1 AS hi", "digest")
+SOURCE = "if(length(tree) > 0, substring(string(tree), 2), NULL) AS source"
 PROOF = "array<struct<before: string, after: string>>"
 
 
@@ -118,8 +119,26 @@ class Manifest:
 
     def subroots(self) -> DataFrame:
         """``(source, n_leaves, subroot)``. Two versions of a corpus differ in exactly the sources whose rows differ."""
-        source = "if(length(tree) > 0, substring(string(tree), 2), NULL) AS source"
-        return self._subroots.selectExpr(source, "hi AS n_leaves", "digest AS subroot")
+        return self._subroots.selectExpr(SOURCE, "hi AS n_leaves", "digest AS subroot")
+
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """``(source, doc_id, change)`` for every id that was ``added``, ``removed`` or ``changed`` in a source.
+
+        No text is read, and only the leaves of sources with unequal subroots are compared. An id that moves is removed
+        from one source and added to the other. One whose rows differ in content or in number has changed, and the
+        null ids of a source count as one. Either manifest may be empty, but both must cover the same fields.
+        """
+        if earlier._fields != self._fields:
+            raise ValueError(f"the manifests cover different fields: {earlier._fields} and {self._fields}")
+        subroots = self._subroots.union(earlier._subroots).groupBy("tree", "digest").count()
+        unequal = materialize(subroots.where("count = 1").select("tree").distinct())
+        now = self._entries.selectExpr("*", "copies AS n_now", "0L AS n_before")
+        both = now.union(earlier._entries.selectExpr("*", "0L AS n_now", "copies AS n_before"))
+        totals = [F.sum(name).alias(name) for name in ("n_now", "n_before")]
+        leaves = lookup(both, unequal, "tree", "semi").groupBy("tree", "doc_id", "digest").agg(*totals)
+        ids = leaves.groupBy("tree", "doc_id").agg(*totals, F.expr("bool_or(n_now != n_before) AS differs"))
+        change = "CASE WHEN n_before = 0 THEN 'added' WHEN n_now = 0 THEN 'removed' ELSE 'changed' END AS change"
+        return ids.where("differs").selectExpr(SOURCE, "doc_id", change)
 
     def proofs(self) -> DataFrame:
         """``(doc_id, leaf, subroot, root, proof)`` for every leaf. A proof runs from the leaf up to the root."""

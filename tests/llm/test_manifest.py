@@ -58,6 +58,25 @@ def test_changed_unknown_and_missing_rows_are_told_from_the_others(spark, manife
     assert as_bag(manifest.missing(frame(spark, presented)).select("doc_id")) == as_bag(zip(changes))
 
 
+def test_two_manifests_tell_which_ids_differ(spark, manifest, tmp_path, request):
+    edits = {1000: (1000, "moved", "aa", 0, "é 0"), 900: (900, "odd", None, None, ""), 2000: None}
+    rows = [row for own in ROWS if (row := edits.get(own[0], own))]
+    rows += [(77, "hot", "aa", 0, "new"), (None, "odd", None, None, "other"), (903, "odd", None, None, "again")]
+    later = write_manifest(frame(spark, rows), str(tmp_path))
+    request.getfixturevalue("large_table_plans")
+    changed = [("odd", doc_id, "changed") for doc_id in (900, 903, None)]
+    others = [(None, 1000, "removed"), ("moved", 1000, "added"), ("", 2000, "removed"), ("hot", 77, "added")]
+    assert as_bag(later.changes_since(manifest)) == as_bag(changed + others)
+    assert manifest.changes_since(manifest).isEmpty()
+
+
+def test_an_empty_manifest_can_be_compared_but_not_one_of_other_fields(spark, manifest, tmp_path):
+    empty = write_manifest(frame(spark, []), str(tmp_path / "empty"))
+    assert as_bag(manifest.changes_since(empty)) == as_bag({(row[1], row[0], "added") for row in ROWS})
+    with pytest.raises(ValueError, match="different fields"):
+        manifest.changes_since(write_manifest(frame(spark, []), str(tmp_path / "texts"), ["text"]))
+
+
 def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark, tmp_path):
     lone, leaf = frame(spark, ROWS[:1]), plain.leaf_of(ROWS[0])
     assert as_bag(jobs.audit_report(lone, lone)) == [(1000, leaf, leaf, leaf, plain.sha256(), leaf, True)]
