@@ -54,8 +54,8 @@ def test_joined_words_get_the_ids_that_each_has_alone(tokenizer_path, library_id
     assert tokenizing.spells_out_bytes(read_definition(tokenizer_path))
     encode = tokenizing.JoinedWords(Tokenizer.from_file(tokenizer_path))
     # In the first case one word vanishes and another falls in two, which leaves their number as it was.
-    cases = [["\xa0", "ab", "c\u2003de"], ["İ", "\u0307x", "e\u0301", "<|ENDOFTEXT|>", "</w>"], ["a<|endoftext|>b"], []]
-    for words in [*cases, [f"A{chr(point)}b" for point in (*range(0x21, 0x3100), *range(0xE000, 0x20000, 13))]]:
+    cases = [["\xa0", "ab", "c\u2003de"], ["İ", "\u0307x", "e\u0301", "<|ENDOFTEXT|>", "</w>"], ["a<|endoftext|>b"]]
+    for words in [*cases, [], [f"A{chr(point)}b" for point in (*range(0x21, 0x3100), *range(0xE000, 0x20000, 13))]]:
         assert encode(words).to_pylist() == list(map(library_ids, words))
 
 
