@@ -14,7 +14,7 @@ from factorframe.model import factor_values
 from factorframe.operators.blocks import stratify
 from factorframe.operators.scoring import cell_errors, squared_loss
 from factorframe.plans.workspace import materialize
-from factorframe.training.grid import TrainingGrid
+from factorframe.training.grid import TrainingGrid, model_of
 from factorframe.training.schedules import train_shuffled
 from factorframe.training.settings import Diverged, InvalidSettings, Settings
 from factorframe.training.sgd import factorize, sgd_pass, training_grid
@@ -127,6 +127,13 @@ def test_a_long_epoch_caches_one_leg_and_moves_only_the_vectors_that_are_due(spa
     assert turns[1][2] < turns[0][2], "a turn in which only the crowded block has a tile takes fewer tasks"
 
 
+@pytest.mark.parametrize("stratum", [0, 1])
+def test_one_stratum_is_trained_alone_when_a_block_needs_several_tiles(small, stratum):
+    with training_grid(small[0], SMALL, [], only_stratum=stratum, tile_size=2) as grid:
+        state = grid.train(grid.start(SMALL, small[1]), SMALL, range(1))
+    assert_same_rows(model_of(state, SMALL.rank).vectors(), sgd_pass(*small, SMALL, 0, stratum).vectors())
+
+
 def test_each_loss_is_logged_while_training_goes_on(small, caplog):
     logged = []
     with caplog.at_level(logging.INFO, "factorframe"):
