@@ -16,6 +16,20 @@ def ratings_frame(spark: SparkSession, observed) -> DataFrame:
     return small_table(spark, rows, "rating_id bigint, row_id bigint, col_id bigint, rating double")
 
 
+def drawn_ratings(spark: SparkSession, count: int, n_rows: int, n_cols: int) -> DataFrame:
+    """Observations with evenly drawn cells and whole ratings from 1 to 5."""
+    cell = f"pmod(xxhash64(id, 1), {n_rows}) AS row_id", f"pmod(xxhash64(id, 2), {n_cols}) AS col_id"
+    rating = "double(1 + pmod(xxhash64(id, 3), 5)) AS rating"
+    return spark.range(0, count, numPartitions=2).selectExpr("id AS rating_id", *cell, rating)
+
+
+def drawn_model(spark: SparkSession, n_rows: int, n_cols: int, rank: int = 10) -> Model:
+    """A model whose values are drawn evenly from 0 to 0.5."""
+    features = f"transform(sequence(1, {rank}), f -> abs(xxhash64(id, f, size) / 1.85e19)) AS features"
+    sides = (spark.range(0, size, numPartitions=2).selectExpr("id", f"{size} AS size") for size in (n_rows, n_cols))
+    return Model(*(side.selectExpr("id", features) for side in sides), rank)
+
+
 def factors_frame(spark: SparkSession, vectors: dict) -> DataFrame:
     return small_table(spark, vectors.items(), VECTORS)
 
