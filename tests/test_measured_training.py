@@ -4,6 +4,8 @@ from dataclasses import replace
 
 import pytest
 
+from factorframe.operators.scoring import measure_fit
+from factorframe.training import schedules
 from factorframe.training.settings import Settings
 from factorframe.training.sgd import factorize, training_grid
 from tests.support import serial
@@ -36,3 +38,12 @@ def test_losses_measured_in_two_shares_add_up_across_saves_and_restarts(spark, t
     models = (serial.train(start, SMALL_RATINGS, replace(settings, epochs=epochs)) for epochs in range(1, 5))
     expected = enumerate(serial.loss(model, SMALL_RATINGS) for model in models)
     assert_same_rows(factorize(observed, settings, **options).history.drop("rmse"), expected)
+
+
+def test_an_adaptive_step_moves_no_observation_to_learn_its_loss(spark, drawn):
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    with traffic(spark) as moved:
+        fit = schedules.train_adaptive_step(drawn[0], Settings(epochs=3, step_size=0.01), drawn[1])
+    assert moved.shuffled + moved.written < 15 * MODEL_BYTES
+    assert fit.history.collect()[-1].loss == pytest.approx(measure_fit(drawn[0], fit.model).loss, rel=1e-12)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
