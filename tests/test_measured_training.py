@@ -6,10 +6,11 @@ import pytest
 
 from factorframe.operators.scoring import measure_fit
 from factorframe.training import schedules
+from factorframe.training.grid import TrainingGrid
 from factorframe.training.settings import Settings
 from factorframe.training.sgd import factorize, training_grid
 from tests.support import serial
-from tests.support.frames import drawn_model, drawn_ratings, ratings_frame
+from tests.support.frames import drawn_model, drawn_ratings, ratings_frame, stop_at_call
 from tests.support.made_up import SMALL_RATINGS
 from tests.support.tables import assert_same_rows
 from tests.support.traffic import traffic
@@ -47,3 +48,13 @@ def test_an_adaptive_step_moves_no_observation_to_learn_its_loss(spark, drawn):
     assert moved.shuffled + moved.written < 15 * MODEL_BYTES
     assert fit.history.collect()[-1].loss == pytest.approx(measure_fit(drawn[0], fit.model).loss, rel=1e-12)
     assert spark.sparkContext._jsc.getPersistentRDDs().size() <= cached
+
+
+def test_reshuffled_epochs_address_their_vectors_once_unless_blocks_are_cut(spark, monkeypatch):
+    observed, settings = drawn_ratings(spark, 600, 4000, 4000), Settings(rank=2, epochs=2)
+    starts = stop_at_call(monkeypatch, TrainingGrid, "start", 0)
+    whole = schedules.train_shuffled(observed, settings).model
+    assert len(starts) == 1
+    monkeypatch.setattr("factorframe.training.grid.VALUES_PER_TILE", 2000)
+    assert_same_rows(schedules.train_shuffled(observed, settings).model.vectors(), whole.vectors())
+    assert len(starts) == 3
