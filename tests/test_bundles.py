@@ -33,3 +33,10 @@ def test_packing_takes_little_disk_per_observation(spark):
     with traffic(spark) as moved, training_grid(observed, Settings(), ["rating_id"]):
         pass
     assert moved.shuffled + moved.written < 16 * 200_000
+
+
+def test_the_routes_of_a_sparse_matrix_take_little_disk(spark):
+    observed = drawn_ratings(spark, 200_000, 100_000, 20_000)
+    with traffic(spark) as moved, training_grid(observed, Settings(num_blocks=4), ["rating_id"]):
+        pass
+    assert moved.shuffled + moved.written < 36 * 200_000
