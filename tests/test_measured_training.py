@@ -4,7 +4,9 @@ from dataclasses import replace
 
 import pytest
 
+from factorframe.operators import scoring
 from factorframe.operators.scoring import measure_fit
+from factorframe.streaming.learning import MonthlyTrainer
 from factorframe.training import schedules
 from factorframe.training.grid import TrainingGrid
 from factorframe.training.settings import Settings
@@ -58,3 +60,13 @@ def test_reshuffled_epochs_address_their_vectors_once_unless_blocks_are_cut(spar
     monkeypatch.setattr("factorframe.training.grid.VALUES_PER_TILE", 2000)
     assert_same_rows(schedules.train_shuffled(observed, settings).model.vectors(), whole.vectors())
     assert len(starts) == 3
+
+
+def test_a_month_is_scored_where_it_is_trained(spark, drawn, tmp_path, monkeypatch):
+    (observed, start), joins = drawn, stop_at_call(monkeypatch, scoring, "with_vectors", 0)
+    job = MonthlyTrainer(spark, str(tmp_path), start, Settings())
+    job.process(observed.selectExpr("*", "timestamp_seconds(rating_id) AS received_at"), 0)
+    job.publish_open_month()
+    assert not joins
+    scores = [measure_fit(observed, model).rmse for model in (start, job.model())]
+    assert_same_rows(job.result().drop("month_start"), [(60_000, *scores)])
