@@ -7,8 +7,11 @@ import numpy as np
 import pytest
 
 from factorframe.jobs import serving, serving_sql
+from factorframe.plans.workspace import materialize
 from factorframe.search import corrections
+from tests.support.frames import drawn_ratings
 from tests.support.tables import Tables, assert_same_rows
+from tests.support.traffic import traffic
 
 
 def test_heavy_raters_and_a_hot_column_count_in_full_across_many_tiles(spark, tmp_path, monkeypatch, large_table_plans):
@@ -28,3 +31,12 @@ def test_heavy_raters_and_a_hot_column_count_in_full_across_many_tiles(spark, tm
     errors = (expected["rating"].to_numpy() - expected[name].to_numpy() for name in ("base_prediction", "prediction"))
     before, after = spark.read.csv(f"{tmp_path}/out/rmse/*", header=True, inferSchema=True).first()
     assert [before, after] == pytest.approx([np.sqrt(np.mean(error**2)) for error in errors]) and after < before
+
+
+def test_the_lists_of_a_tile_are_shuffled_once(spark):
+    error = "if((row_id + col_id) % 5 > 0, sin(row_id * 1000 + col_id), NULL) AS error"
+    cells = drawn_ratings(spark, 60_000, 3000, 20_000).select("row_id", "col_id").distinct()
+    cells = materialize(cells.selectExpr("*", error))
+    with traffic(spark) as moved:
+        assert corrections.corrections(cells).count() < 100
+    assert moved.shuffled + moved.written < 120 * 60_000
