@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from factorframe.operators import scoring
+from factorframe.operators.matrix import is_held_out
 from factorframe.operators.scoring import measure_fit
 from factorframe.streaming.learning import MonthlyTrainer
 from factorframe.training import schedules
@@ -70,3 +71,12 @@ def test_a_month_is_scored_where_it_is_trained(spark, drawn, tmp_path, monkeypat
     assert not joins
     scores = [measure_fit(observed, model).rmse for model in (start, job.model())]
     assert_same_rows(job.result().drop("month_start"), [(60_000, *scores)])
+
+
+def test_an_early_stop_finds_the_untrained_vectors_once(spark, drawn):
+    observed, start = drawn[0].where("row_id >= 100"), drawn[1]
+    best = schedules.train_with_early_stop(observed, is_held_out(), Settings(epochs=2), start).model
+    with traffic(spark) as moved:
+        assert_same_rows(best.w.where("id < 100"), start.w.where("id < 100"))
+        assert len(best.vectors().toArrow()) == 6000
+    assert moved.shuffled == 0
