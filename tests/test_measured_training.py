@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 
+from factorframe.jobs import training
 from factorframe.operators import scoring
 from factorframe.operators.matrix import is_held_out
 from factorframe.operators.scoring import measure_fit
@@ -80,3 +81,9 @@ def test_an_early_stop_finds_the_untrained_vectors_once(spark, drawn):
         assert_same_rows(best.w.where("id < 100"), start.w.where("id < 100"))
         assert len(best.vectors().toArrow()) == 6000
     assert moved.shuffled == 0
+
+
+def test_a_resumed_run_scores_its_snapshots_where_it_trains(spark, awkward, monkeypatch):
+    joins = stop_at_call(monkeypatch, scoring, "with_vectors", 0)
+    assert training.resume_training_from_snapshots(spark, awkward.path, epochs=1).first().rmse > 0
+    assert not joins
