@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from factorframe.jobs.serving import allocate_limited_columns
+from factorframe.search import allocation
 from factorframe.search.allocation import MarketSize, allocate, suitors
-from tests.support.frames import model_from, ratings_frame
+from tests.support.frames import model_from, ratings_frame, stop_at_call
 from tests.support.tables import as_tuples, assert_same_rows
 
 
@@ -37,6 +38,16 @@ def test_a_market_clears_greedily_also_with_many_ties(seed):
     assert_same_rows(found.tolist(), [pair[:2] for pair in greedy(pairs, 2, 1 + seed % 7)])
 
 
+def test_rows_that_give_way_seldom_search_all_columns_again(monkeypatch):
+    draw = np.random.default_rng(0)
+    w, h = (1 + draw.normal(0, 0.6, (count, 4)) for count in (200, 1200))
+    searches = stop_at_call(monkeypatch, allocation, "_shortlist", 0)
+    found = suitors(w, h, np.full(200, 3), np.full(1200, 1), defaultdict(list))
+    expected = greedy(candidates(dict(enumerate(w)), dict(enumerate(h)), ()), 3, 1)
+    assert_same_rows(found.tolist(), [pair[:2] for pair in expected])
+    assert len(searches) < 2 * len(w)
+
+
 def test_many_markets_leave_no_pair_open_and_come_close_to_the_greedy_total(spark, large_table_plans):
     draw = np.random.default_rng(0)
     w, h = (1 + draw.normal(0, 0.6, (count, 4)) for count in (900, 300))
