@@ -7,10 +7,11 @@ from factorframe.operators.blocks import stratify_by_table
 from factorframe.training import packing
 from factorframe.training.grid import TrainingGrid
 from factorframe.training.settings import Settings
-from factorframe.training.sgd import factorize
+from factorframe.training.sgd import factorize, training_grid
 from tests.support import serial
-from tests.support.frames import drawn_ratings, stop_at_call
+from tests.support.frames import drawn_model, drawn_ratings, stop_at_call
 from tests.support.tables import as_tuples, assert_same_rows
+from tests.support.traffic import traffic
 
 
 @pytest.mark.parametrize(("num_blocks", "n_turns"), [(32, 5), (11, 7)])
@@ -30,3 +31,12 @@ def test_blocks_from_a_table_label_every_observation(spark, block):
     blocks = spark.range(35).selectExpr("explode(array('w', 'h')) AS side", "id", f"{block.format('id')} AS block")
     labels = stratify_by_table(ratings, blocks, 9).select("rating_id", "row_block", "col_block")
     assert_same_rows(labels, ratings.selectExpr("rating_id", block.format("row_id"), block.format("col_id")))
+
+
+def test_an_epoch_on_eight_blocks_shuffles_the_model_five_times(spark):
+    settings = Settings(num_blocks=8)
+    with training_grid(drawn_ratings(spark, 50_000, 5000, 1000), settings, ["rating_id"]) as grid:
+        state = grid.train(grid.start(settings, drawn_model(spark, 5000, 1000)), settings, range(1))
+        with traffic(spark) as moved:
+            grid.train(state, settings, range(1, 2))
+    assert moved.shuffled < 6 * 80 * (5000 + 1000)
