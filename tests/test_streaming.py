@@ -186,3 +186,14 @@ def test_a_batch_revisits_only_its_own_cells_on_its_own_days(spark, model, tmp_p
     job.process(events((0, 0, 5, None, 1, 4.0), (1, 0, 61 * day, None, 2, 4.0)), 1)
     assert_same_rows(revisited[0][1].select("request_id").dropna(), [(0,), (160,)])
     assert_same_rows(job.result().select("request_id", "rating_id").dropna(), [(0, 1), (160, 2)])
+
+
+def test_ratings_of_cells_that_nobody_asked_for_are_logged_but_not_walked(spark, model, tmp_path, monkeypatch):
+    schema = "row_id bigint, col_id bigint, micros bigint, request_id bigint, rating_id bigint, rating double"
+    job = FeedbackMatcher(spark, str(tmp_path), model)
+    walked = stop_at_call(monkeypatch, FeedbackMatcher, "_with_feedback", 0)
+    ratings = [(row, 0, 9, None, row, 4.0) for row in range(20)]
+    job.process(small_table(spark, [*ratings, (3, 0, 5, 1, None, None)], schema), 0)
+    assert_same_rows(walked[0][1].select("row_id"), [(3,), (3,)])
+    job.process(small_table(spark, [(7, 0, 5, 2, None, None)], schema), 1)
+    assert_same_rows(job.result().select("request_id", "rating_id"), [(1, 3), (2, 7)])
