@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from factorframe.plans import parts
 from factorframe.plans.workspace import materialize
-from factorframe.training import offsets
-from tests.support.frames import drawn_ratings
+from factorframe.training import least_squares, offsets
+from tests.support.frames import drawn_model, drawn_ratings
 from tests.support.tables import assert_same_rows
 from tests.support.traffic import traffic
 
@@ -35,3 +35,9 @@ def test_a_model_with_offsets_shuffles_no_equations(spark, observed):
     with traffic(spark) as moved:
         offsets.factorize_with_biases(observed, offsets.BiasedSettings(sweeps=1))
     assert moved.shuffled < 75 * 50_000
+
+
+def test_implicit_feedback_shuffles_no_equations(spark, observed):
+    with traffic(spark) as moved:
+        least_squares.factorize_implicit(observed, drawn_model(spark, 10_000, 1000).h, 10, 10.0, 0.1, sweeps=1)
+    assert moved.shuffled < 120 * 50_000
