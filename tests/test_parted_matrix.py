@@ -41,3 +41,9 @@ def test_implicit_feedback_shuffles_no_equations(spark, observed):
     with traffic(spark) as moved:
         least_squares.factorize_implicit(observed, drawn_model(spark, 10_000, 1000).h, 10, 10.0, 0.1, sweeps=1)
     assert moved.shuffled < 120 * 50_000
+
+
+def test_alternating_least_squares_shuffles_no_equations(spark, observed):
+    with traffic(spark) as moved:
+        least_squares.alternating_least_squares(observed, drawn_model(spark, 10_000, 1000), 0.1, sweeps=1)
+    assert moved.shuffled < 120 * 50_000
