@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from factorframe.plans.bundles import MOST_GROUPS, apply_to_groups, compress, decompress
+from factorframe.search.co_rating import shared_raters
 from factorframe.training.settings import Settings
 from factorframe.training.sgd import training_grid
 from tests.support.frames import drawn_ratings
@@ -40,3 +41,9 @@ def test_the_routes_of_a_sparse_matrix_take_little_disk(spark):
     with traffic(spark) as moved, training_grid(observed, Settings(num_blocks=4), ["rating_id"]):
         pass
     assert moved.shuffled + moved.written < 36 * 200_000
+
+
+def test_the_paired_lists_of_raters_take_few_bytes(spark):
+    with traffic(spark) as moved:
+        assert shared_raters(drawn_ratings(spark, 100_000, 5000, 10_000), 3, 10).count() < 1000
+    assert moved.shuffled < 80 * 100_000
